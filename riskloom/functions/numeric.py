@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def finite(value: Column | str) -> Column:
-    """The value, or null for NaN and both infinities. Spark orders NaN above infinity."""
-    value = F.col(value) if isinstance(value, str) else value
+    """A column or SQL expression, with null for NaN and both infinities.
+
+    Spark orders NaN above infinity, so one comparison rules out all three.
+    """
+    if isinstance(value, str):
+        return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
     return F.when(F.abs(value) < math.inf, value)
 
 

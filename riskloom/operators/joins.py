@@ -20,15 +20,15 @@ def lookup_join(
     """Join rows, in which one key may be hot, to a lookup that has few rows per key.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the
-    hot partitions, but only when both sides come straight out of a shuffle, and a lookup that was
-    just grouped by ``keys`` would skip its own. Restating its keys as an expression hides that
-    partitioning from the planner, so the split is always possible.
+    hot partitions, but only if both sides come straight out of a shuffle and no later step relies
+    on the join's partitioning. A null-safe comparison ensures both: it shuffles by expressions of
+    the keys, so it never shares a partitioning with a neighbouring ``groupBy``.
     """
-    restated = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
-    matches = [F.col(key) == F.col(name) for key, name in zip(keys, restated, strict=True)]
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.expr(f"{key} <=> {name}") for key, name in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    return rows.join(lookup.withColumns(restated).drop(*keys), matches, how).drop(*restated)
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 512) -> DataFrame:

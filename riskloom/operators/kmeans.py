@@ -54,14 +54,18 @@ def with_nearest(rows: DataFrame, centers: Sequence[Point], tie: float = _TIE) -
     """Add each ``point``'s ``cluster`` and ``squared_distance``; both are null for a null point."""
     if not centers:
         return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS squared_distance")
-    choices = " ".join(
-        f"WHEN _distances[{number}] <= _least + {tie}D THEN {number}" for number in range(len(centers))
-    )
+    # NaN stands in for null, which keeps the generated code small enough for the JIT compiler.
+    axes = [f"_axis{axis}" for axis in range(len(centers[0]))]
+    coordinates = [f"nvl(point[{n}], double('nan')) AS {axis}" for n, axis in enumerate(axes)]
+    distances = {f"_to{n}": _squared_distance(axes, center) for n, center in enumerate(centers)}
+    least = f"nanvl(least(NULL, {', '.join(distances)}), NULL) AS squared_distance"
+    choices = (f"WHEN {to} <= squared_distance + {tie}D THEN {n}" for n, to in enumerate(distances))
     return (
-        rows.selectExpr("*", f"{_squared_distances(centers)} AS _distances")
-        .selectExpr("*", "array_min(_distances) AS _least")
-        .selectExpr("*", f"CASE {choices} END AS cluster")
-        .selectExpr("* EXCEPT (_distances, _least)", "_distances[cluster] AS squared_distance")
+        rows.selectExpr("*", *coordinates)
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
+        .selectExpr("*", least)
+        .selectExpr("*", f"CASE {' '.join(choices)} END AS cluster")
+        .drop(*axes, *distances)
     )
 
 
@@ -115,7 +119,8 @@ def silhouettes(points: DataFrame, models: Mapping[int, Sequence[Cluster]]) -> d
 
 def _silhouette_scores(points: DataFrame, clusters: Sequence[Cluster]) -> DataFrame:
     variances = [max(c.cost / c.size - c.squared_move, 0.0) if c.size else None for c in clusters]
-    to_means = F.expr(_squared_distances([cluster.mean for cluster in clusters]))
+    coordinates = [f"point[{axis}]" for axis in range(len(clusters[0].mean))]
+    to_means = F.array(*(F.expr(_squared_distance(coordinates, c.mean)) for c in clusters))
     to_members = F.zip_with(to_means, array_of(variances, "double"), lambda a, b: a + b)
     cluster = F.col("cluster")
     size = array_of((cluster.size for cluster in clusters), "bigint")[cluster]
@@ -149,12 +154,8 @@ def _assign(
     return clusters
 
 
-def _squared_distances(centers: Sequence[Point]) -> str:
-    sums = (
-        " + ".join(f"pow(point[{axis}] - {x!r}D, 2)" for axis, x in enumerate(center))
-        for center in centers
-    )
-    return f"array({', '.join(sums)})"
+def _squared_distance(coordinates: Sequence[str], center: Point) -> str:
+    return " + ".join(f"pow({z} - {x!r}D, 2)" for z, x in zip(coordinates, center, strict=True))
 
 
 def _largest_first(clusters: Sequence[Cluster]) -> list[Cluster]:

@@ -25,10 +25,10 @@ class Trailing:
     """A statistic of ``column`` over the current row and the ``length - 1`` rows before it.
 
     ``mean`` and ``std``, the sample deviation, are null unless all ``length`` values are there.
-    One value is enough for ``max``.
+    One value is enough for ``max``. ``first`` is the value in the oldest of the rows.
     """
 
-    statistic: Literal["mean", "std", "max"]
+    statistic: Literal["mean", "std", "max", "first"]
     column: str
     length: int
 
@@ -59,15 +59,22 @@ class _Summaries:
         self._lagged: dict[str, str] = {}
 
     def of(self, function: str, column: str, block: _Block) -> str:
-        frame = f"OVER ({_HISTORY} ROWS {block.size - 1} PRECEDING)"
-        summary = f"{function}({quoted(column)}) {frame}"
-        if function == "sum":
-            summary = f"IF(count({quoted(column)}) {frame} = {block.size}, {summary}, NULL)"
+        # As NaN, one missing value spoils every sum that it is part of, with no need to count.
+        value = quoted(column) if function == "max" else f"nvl({quoted(column)}, double('nan'))"
+        summary = f"{function}({value}) OVER ({_HISTORY} ROWS {block.size - 1} PRECEDING)"
         name = self._sliding.setdefault(summary, f"_block{len(self._sliding)}")
-        if block.lag == 0:
-            return name
-        lagged = f"lag({name}, {block.lag}) OVER ({_HISTORY})"
-        return self._lagged.setdefault(lagged, f"{name}_lag{block.lag}")
+        return self.earlier(name, block.lag)
+
+    def earlier(self, column: str, lag: int) -> str:
+        if lag == 0:
+            return quoted(column)
+        lagged = f"lag({quoted(column)}, {lag}) OVER ({_HISTORY})"
+        return self._lagged.setdefault(lagged, f"_earlier{len(self._lagged)}")
+
+    def if_complete(self, formula: str, length: int) -> str:
+        """The formula's value where there are ``length`` rows and none of them lacks a value."""
+        rows_so_far = self._lagged.setdefault(f"row_number() OVER ({_HISTORY})", "_rows_so_far")
+        return f"IF({rows_so_far} >= {length}, nanvl({formula}, NULL), NULL)"
 
     def add_to(self, panel: DataFrame) -> DataFrame:
         for columns in (self._sliding, self._lagged):
@@ -76,6 +83,8 @@ class _Summaries:
 
 
 def _formula(spec: Trailing, summaries: _Summaries) -> str:
+    if spec.statistic == "first":
+        return summaries.earlier(spec.column, spec.length - 1)
     blocks = [_Block(min(_BLOCK, spec.length - lag), lag) for lag in range(0, spec.length, _BLOCK)]
 
     def per_block(function: str) -> list[str]:
@@ -86,10 +95,13 @@ def _formula(spec: Trailing, summaries: _Summaries) -> str:
     sums = per_block("sum")
     mean = f"({' + '.join(sums)}) / {spec.length}"
     if spec.statistic == "mean":
-        return mean
-    # The law of total variance: the spread within each block, plus that of the blocks' means.
+        return summaries.if_complete(mean, spec.length)
+    # The spread within each block plus that of the blocks' means. Measuring the means from the
+    # latest one keeps the subtraction harmless, and lets all window lengths share their terms.
+    origin = f"{sums[0]} / {blocks[0].size}"
     squares = " + ".join(
-        f"{block.size} * ({variance} + pow({block_sum} / {block.size} - {mean}, 2))"
+        f"{block.size} * ({variance} + pow({block_sum} / {block.size} - {origin}, 2))"
         for block, block_sum, variance in zip(blocks, sums, per_block("var_pop"), strict=True)
     )
-    return f"sqrt(({squares}) / {spec.length - 1})"
+    squares += f" - {spec.length} * pow({mean} - {origin}, 2)"
+    return summaries.if_complete(f"sqrt(({squares}) / {spec.length - 1})", spec.length)

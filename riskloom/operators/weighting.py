@@ -13,12 +13,17 @@ from riskloom.functions.literals import quoted
 _CANCELLATION = 1e-14
 
 
-def divisor(weight: str = "weight") -> Column:
-    """Aggregate: the sum of the weights, or null if that is 0.
+def net_weight(total: str, negative_part: str) -> Column:
+    """A total of weights, or null if it is 0, given the sum of the negative ones among them.
 
     Weights that cancel out count as 0 in whatever order they were added, so no result depends on
     how the rows were partitioned.
     """
+    return F.expr(_net_weight(total, negative_part))
+
+
+def divisor(weight: str = "weight") -> Column:
+    """Aggregate: the ``net_weight`` of a group."""
     return F.expr(_divisor(quoted(weight), quoted(weight)))
 
 
@@ -47,5 +52,8 @@ def _weighted_sum(value: str, weight: str) -> str:
 
 
 def _divisor(counted: str, weight: str) -> str:
-    noise = f"{_CANCELLATION}D * -sum(least({weight}, 0D))"
-    return f"IF(abs(sum({counted})) > {noise}, sum({counted}), NULL)"
+    return _net_weight(f"sum({counted})", f"sum(least({weight}, 0D))")
+
+
+def _net_weight(total: str, negative_part: str) -> str:
+    return f"IF(abs({total}) > -{_CANCELLATION}D * {negative_part}, {total}, NULL)"

@@ -1,21 +1,30 @@
-"""Clipping each factor's outliers across all stocks of a date."""
+"""Clipping each factor's outliers across all stocks of a date.
+
+The first clip is to the exact median ± scaled median absolute deviations (MAD), which gross errors
+cannot move. The second is to the mean ± sample deviations of what the first left. A clip whose
+spread is 0 or undefined changes nothing. Null and non-finite values take no part and stay missing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
+from riskloom.functions.numeric import finite
 from riskloom.operators.ranking import exact_median, largest_group
 from riskloom.scratch import materialize
 from riskloom.session import max_group_rows
 
-# Scales a median absolute deviation (MAD) to the standard deviation of normally distributed data.
+# Scales a MAD to the standard deviation of normally distributed data.
 MAD_TO_SIGMA = 1.4826
 
+# Statistics have one row per date and factor. The calendar bounds them, so they are broadcast.
+_GROUP = ["date", "factor"]
+
 
 @dataclass(frozen=True)
 class ClipWidths:
@@ -29,100 +38,109 @@ DEFAULT_WIDTHS = ClipWidths()
 
 
 def winsorize(
-    panel: DataFrame,
-    factors: Sequence[str],
-    n_stocks: int | None = None,
-    widths: ClipWidths = DEFAULT_WIDTHS,
+    panel: DataFrame, factors: Sequence[str], widths: ClipWidths = DEFAULT_WIDTHS
 ) -> DataFrame:
-    """The panel with each factor replaced by its clipped value; see ``clip_steps``."""
-    return clip_steps(panel, factors, n_stocks, widths).selectExpr(
-        *(
-            f"{quoted(name)}.clipped AS {quoted(name)}" if name in factors else quoted(name)
-            for name in panel.columns
-        )
+    """The panel with each factor replaced by its value after both clips."""
+    panel = _finite_panel(panel, factors)
+    # One clip after another is a single clip, to the first one's bounds as the second clips them.
+    both = _bounds(panel, factors, widths).selectExpr(
+        *_GROUP,
+        f"coalesce({_clip('mad_low', 'sigma')}, sigma_low) AS low",
+        f"coalesce({_clip('mad_high', 'sigma')}, sigma_high) AS high",
+    )
+    by_name = F.map_from_entries(F.collect_list(F.struct("factor", F.struct("low", "high"))))
+    per_date = both.groupBy("date").agg(
+        *(by_name[name].alias(f"_bounds{number}") for number, name in enumerate(factors))
+    )
+    clipped = {
+        name: _between(quoted(name), f"_bounds{number}.low", f"_bounds{number}.high")
+        for number, name in enumerate(factors)
+    }
+    return panel.join(F.broadcast(per_date), "date", "left").selectExpr(
+        *(f"{clipped.get(name, quoted(name))} AS {quoted(name)}" for name in panel.columns)
     )
 
 
 def clip_steps(
-    panel: DataFrame,
-    factors: Sequence[str],
-    n_stocks: int | None = None,
-    widths: ClipWidths = DEFAULT_WIDTHS,
+    panel: DataFrame, factors: Sequence[str], widths: ClipWidths = DEFAULT_WIDTHS
 ) -> DataFrame:
-    """Replace each factor by a struct of its ``raw_value``, ``mad_clipped`` and ``clipped``.
-
-    Per date, the first clip is to the exact median ± scaled MADs, which gross errors cannot move.
-    The second is to the mean ± sample deviations of what the first left. A clip whose spread is 0
-    or undefined changes nothing, and null or non-finite values come out as null.
-
-    ``n_stocks`` is an upper bound on the rows of one date, and is measured if not given. It decides
-    whether a date fits one task or has to be spread over the cluster; the result is the same.
-    """
-    limit = max_group_rows(panel.sparkSession)
-    if n_stocks is None or n_stocks > limit:
-        panel = materialize(panel)
-        n_stocks = largest_group(panel, ["date"])
-    per_date = _WithinTask() if n_stocks <= limit else _AcrossTasks()
-
-    def for_each(**formulas: str) -> dict[str, str]:
-        """Repeat formulas for every factor, with its number in place of ``#``."""
-        return {
-            f"_{name}{number}": formula.replace("#", str(number))
-            for number in range(len(factors))
-            for name, formula in formulas.items()
-        }
-
-    values = [f"double({quoted(name)})" for name in factors]
-    rows = _with_sql(
-        panel,
-        {f"_raw{n}": f"IF(abs({x}) < double('inf'), {x}, NULL)" for n, x in enumerate(values)},
-    )
-    rows = per_date.with_medians(rows, for_each(median="_raw#"))
-    rows = per_date.with_medians(rows, for_each(mad="abs(_raw# - _median#)"))
-    reach = f"{widths.around_median * MAD_TO_SIGMA}D * _mad#"
-    rows = _with_sql(rows, for_each(robust=_clip("_raw#", "_median#", reach)))
-    moments = for_each(mean="avg(_robust#)", sigma="stddev_samp(_robust#)")
-    rows = per_date.with_aggregates(rows, moments)
-    clipped = _clip("_robust#", "_mean#", f"{widths.around_mean}D * _sigma#")
-    steps = f"named_struct('raw_value', _raw#, 'mad_clipped', _robust#, 'clipped', {clipped})"
-    results = dict(zip(factors, for_each(steps=steps).values(), strict=True))
-    return rows.selectExpr(
-        *(f"{results.get(name, quoted(name))} AS {quoted(name)}" for name in panel.columns)
+    """One row per panel row and ``factor`` with a ``raw_value``, ``mad_clipped`` and ``clipped``."""
+    panel = _finite_panel(panel, factors)
+    keys = [quoted(name) for name in panel.columns if name not in factors]
+    values = _long(panel, keys, factors).join(F.broadcast(_bounds(panel, factors, widths)), _GROUP)
+    once = _clip("value", "mad")
+    return values.selectExpr(
+        *keys,
+        "factor",
+        "value AS raw_value",
+        f"{once} AS mad_clipped",
+        f"{_clip(once, 'sigma')} AS clipped",
     )
 
 
-def _clip(value: str, center: str, reach: str) -> str:
-    # greatest and least skip nulls, so a missing value would otherwise turn into a bound.
-    bounded = f"least(greatest({value}, {center} - {reach}), {center} + {reach})"
-    return f"IF({value} IS NOT NULL AND {reach} > 0, {bounded}, {value})"
+def _finite_panel(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
+    values = {name: finite(f"double({quoted(name)})") for name in factors}
+    return materialize(panel.withColumns(values))
+
 
+def _long(panel: DataFrame, keys: list[str], factors: Sequence[str]) -> DataFrame:
+    values = panel.unpivot(keys, [quoted(name) for name in factors], "factor", "value")
+    return values.where(F.isnotnull("value"))
 
-def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
 
+def _bounds(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
+    """Per date and factor, the ``_low`` and ``_high`` of the ``mad`` and ``sigma`` clips, or nulls."""
+    if largest_group(panel, ["date"]) <= max_group_rows(panel.sparkSession):
+        moments = _moments_within_tasks(panel, factors, widths)
+    else:
+        moments = _moments_across_tasks(panel, factors, widths)
+    return moments.selectExpr("*", *_around("mean", "sigma", widths.around_mean))
 
-class _WithinTask:
-    """Per-date statistics as windows. They all share one shuffle, with each date in one task."""
 
-    def with_medians(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-        return self.with_aggregates(rows, {name: f"median({x})" for name, x in values.items()})
+def _moments_within_tasks(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
+    """For dates of a checked size: gather each date's values once, and work on the arrays."""
+    gathered = panel.groupBy("date").agg(
+        *(F.expr(f"collect_list({name}) AS {name}") for name in map(quoted, factors))
+    )
+    middle = "{0}[(size({0}) - 1) DIV 2] / 2 + {0}[size({0}) DIV 2] / 2".format
+    squares = "aggregate(xs, 0D, (total, x) -> total + pow(x - mean, 2))"
+    return (
+        _long(gathered, ["date"], factors)
+        .where("size(value) > 0")
+        .selectExpr(*_GROUP, "sort_array(value) AS xs")
+        .selectExpr("*", f"{middle('xs')} AS median")
+        .selectExpr("*", "sort_array(transform(xs, x -> coalesce(abs(x - median), 0D))) AS gaps")
+        .selectExpr("*", f"{middle('gaps')} AS mad")
+        .selectExpr(*_GROUP, "xs", *_around("median", "mad", widths.around_median * MAD_TO_SIGMA))
+        .withColumn("xs", F.expr(f"transform(xs, x -> {_clip('x', 'mad')})"))
+        .selectExpr("*", "aggregate(xs, 0D, (total, x) -> total + x) / size(xs) AS mean")
+        .selectExpr("*", f"sqrt(try_divide({squares}, size(xs) - 1)) AS sigma")
+    )
+
+
+def _moments_across_tasks(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
+    """For dates of any size: two distributed medians, then an ordinary aggregate."""
+    values = _long(panel, ["date"], factors)
+    medians = materialize(exact_median(values, _GROUP, "value"))
+    gaps = values.join(F.broadcast(medians), _GROUP).selectExpr("*", "abs(value - median) AS gap")
+    mads = materialize(exact_median(gaps, _GROUP, "gap").withColumnRenamed("median", "mad"))
+    first_clip = medians.join(mads, _GROUP).selectExpr(
+        *_GROUP, *_around("median", "mad", widths.around_median * MAD_TO_SIGMA)
+    )
+    clipped = F.expr(_clip("value", "mad"))
+    groups = values.join(F.broadcast(first_clip), _GROUP).groupBy(*first_clip.columns)
+    return groups.agg(F.avg(clipped).alias("mean"), F.stddev_samp(clipped).alias("sigma"))
 
-    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-        windows = {name: f"{sql} OVER (PARTITION BY date)" for name, sql in aggregates.items()}
-        return _with_sql(rows, windows)
 
+def _around(center: str, spread: str, width: float) -> list[str]:
+    reach = f"{float(width)}D * nullif({spread}, 0D)"
+    return [f"{center} - {reach} AS {spread}_low", f"{center} + {reach} AS {spread}_high"]
 
-class _AcrossTasks:
-    """Per-date statistics as distributed aggregates, broadcast back as one row per date."""
 
-    def with_medians(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-        long = _with_sql(rows, values).unpivot("date", list(values), "name", "value")
-        medians = exact_median(long, ["date", "name"], "value")
-        return self._attach(rows, medians.groupBy("date").pivot("name", list(values)).max("median"))
+def _clip(value: str, spread: str) -> str:
+    return _between(value, f"{spread}_low", f"{spread}_high")
 
-    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-        columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-        return self._attach(rows, rows.groupBy("date").agg(*columns))
 
-    def _attach(self, rows: DataFrame, per_date: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(materialize(per_date)), "date", "left")
+def _between(value: str, low: str, high: str) -> str:
+    """``greatest`` and ``least`` skip nulls: right for a missing bound, wrong for a missing value."""
+    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"

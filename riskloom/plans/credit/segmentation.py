@@ -145,7 +145,7 @@ def score(model: SegmentModel, customers: DataFrame) -> DataFrame:
 
 def risk_profile(model: SegmentModel, customers: DataFrame) -> DataFrame:
     """Each cluster's centre, size, and rates of overdue payments and bad debt where these are known."""
-    members = model.assign(customers).where(F.isnotnull("cluster"))
+    members = model.assign(customers.dropna(subset=model.scaling.features))
     rates = {f"{flag}_rate": F.avg((F.col(flag) == YES).cast("double")) for flag in ("overdue", "bad_debt")}
     profile = members.groupBy("cluster").agg(
         F.count("*").alias("n_customers"), *(rate.alias(name) for name, rate in rates.items())

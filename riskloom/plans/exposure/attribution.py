@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import total
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.weighting import divisor, weighted_sums
+from riskloom.operators.weighting import divisor, net_weight, weighted_sums
 from riskloom.plans.allocation.industries import WEIGHT_PLACES, Industries
 from riskloom.plans.common import long_only
 from riskloom.plans.exposure.kernel import scored_positions
@@ -53,11 +53,22 @@ def top_contributors(positions: DataFrame, scores: DataFrame, style: str, leadin
 
 def industry_contributions(positions: DataFrame, scores: DataFrame, industries: Industries) -> DataFrame:
     """Each level-1 industry's ``weight_share`` and its part of each of the unit's style exposures."""
-    rows = scored_positions(positions, scores)
-    classified = industries.classify(rows).fillna("unclassified", "ind1")
-    sums = classified.groupBy(*UNIT_DAY, "ind1").agg(total("weight").alias("weight_share"), *weighted_sums(STYLES))
+    rows = industries.classify(scored_positions(positions, scores)).fillna("unclassified", "ind1")
+    sums = rows.groupBy(*UNIT_DAY, "ind1").agg(
+        total("weight").alias("weight_share"),
+        F.sum(F.least("weight", F.lit(0.0))).alias("negative"),
+        *weighted_sums(STYLES),
+    )
+    all_industries = Window.partitionBy(*UNIT_DAY)
+    totals = sums.withColumns(
+        {
+            "whole": F.sum("weight_share").over(all_industries),
+            "negative": F.sum("negative").over(all_industries),
+        }
+    )
     parts = (f"{name} / whole AS {name}" for name in ("weight_share", *STYLES))
-    return _with_whole(sums, rows).where(F.isnotnull("whole")).selectExpr(*UNIT_DAY, "ind1", *parts)
+    defined = totals.where(net_weight("whole", "negative").isNotNull())
+    return defined.selectExpr(*UNIT_DAY, "ind1", *parts)
 
 
 def _with_whole(rows: DataFrame, positions: DataFrame) -> DataFrame:

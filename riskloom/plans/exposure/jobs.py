@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.panel import count_stocks
 from riskloom.period import Period
 from riskloom.plans.common import UnitJob, Units, read_positions
 from riskloom.plans.exposure.kernel import clipped_exposures, style_exposures, zero_filled
@@ -39,18 +38,16 @@ def basic_exposures(source: Source, period: Period, units: Units = None) -> Data
     values = market.derivative_panel(["total_mv", "float_mv"], market.derivative_dates(period))
     ages = factors.listing_ages(stock_master, trading_days(source, period))
     panel = factors.size_factors(values).join(ages, list(STOCK_DAY), "full")
-    n_stocks = count_stocks(stock_master, *market.derivative_tables)
     positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, BASIC_FACTORS, n_stocks))
+    return zero_filled(clipped_exposures(positions, panel, BASIC_FACTORS))
 
 
 def technical_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
     """Exposure to the distance from the yearly high, and to momentum, volatility and turnover."""
     market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
     panel = factors.technical_factors(market.trading_panel()).where(period.covers())
-    n_stocks = count_stocks(market.quotes)
     positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, factors.TECHNICAL_FACTORS, n_stocks))
+    return zero_filled(clipped_exposures(positions, panel, factors.TECHNICAL_FACTORS))
 
 
 def value_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
@@ -58,9 +55,8 @@ def value_exposures(source: Source, period: Period, units: Units = None) -> Data
     market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
     ratios = market.derivative_panel(list(factors.YIELDS.values()), market.derivative_dates(period))
     panel = factors.valuation_yields(ratios)
-    n_stocks = count_stocks(*market.derivative_tables)
     positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, list(factors.YIELDS), n_stocks))
+    return zero_filled(clipped_exposures(positions, panel, list(factors.YIELDS)))
 
 
 def supplied_style_exposures(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.latest import latest_per_key
-from riskloom.operators.panel import DateAxis, count_stocks
+from riskloom.operators.panel import DateAxis
 from riskloom.operators.segments import DEFAULT_K
 from riskloom.period import Day, Period
 from riskloom.plans.allocation.industries import Industries
@@ -80,7 +80,7 @@ def unit_factor_profile(
 def factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general exposure job on the style scores: each is clipped and averaged on its own."""
     positions, scores = _positions_and_scores(Feeds(spark, data_dir))
-    return by_factor(clipped_exposures(positions, scores, STYLES, count_stocks(scores)))
+    return by_factor(clipped_exposures(positions, scores, STYLES))
 
 
 def renormalized_weights(spark: SparkSession, data_dir: str, factor: str = "beta") -> DataFrame:

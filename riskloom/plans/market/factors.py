@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ TECHNICAL_FACTORS = (
 # Each valuation yield, and the price ratio whose reciprocal it is.
 YIELDS = {"ep_ttm": "pe_ttm", "bp_lf": "pb_lf", "sp_ttm": "ps_ttm"}
 
+_YEARLY_HIGH = Trailing("max", "adj_close", YEAR)
+
 
 def size_factors(panel: DataFrame) -> DataFrame:
     """Market value, floating value and their logarithms, which are null unless it is positive."""
@@ -48,42 +50,60 @@ def listing_ages(stock_master: DataFrame, axis: DateAxis) -> DataFrame:
 
 def with_returns(panel: DataFrame) -> DataFrame:
     """Add ``ret``. It is 0 through a gap, and the whole move falls on the next quoted date."""
-    return _with_price_changes(panel, {"ret": 1})
+    earlier = panel.withColumn("ret", F.lag("adj_close").over(stock_history()))
+    return earlier.withColumn("ret", relative_change("adj_close", "ret"))
 
 
 def with_momentum(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``mom<T>``, the return over the last T dates."""
-    return _with_price_changes(panel, {f"mom{horizon}": horizon for horizon in horizons})
+    earlier = _earlier_prices(horizons)
+    return _as_price_changes(with_trailing(panel, earlier), earlier)
 
 
-def with_volatility(panel: DataFrame, horizons: Sequence[int] = HORIZONS, year: int = YEAR) -> DataFrame:
+def with_volatility(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``std<T>``, the annualised sample deviation of the last T returns if all are there."""
-    annualised = with_returns(panel).withColumn("ret", F.col("ret") * math.sqrt(year))
-    wanted = {f"std{horizon}": Trailing("std", "ret", horizon) for horizon in horizons}
-    return with_trailing(annualised, wanted).drop("ret")
+    return with_trailing(_with_annualised_returns(panel), _volatilities(horizons)).drop("ret")
 
 
 def with_turnover(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Add ``turnover``, volume over free shares, and ``turn<T>``, its mean over T complete dates."""
-    daily = panel.withColumn("turnover", ratio("vol", "free_share"))
-    wanted = {f"turn{horizon}": Trailing("mean", "turnover", horizon) for horizon in horizons}
-    return with_trailing(daily, wanted)
+    """Add ``turnover``, volume over free shares, and ``turn<T>``, its mean over T whole dates."""
+    return with_trailing(_with_daily_turnover(panel), _mean_turnovers(horizons))
 
 
-def with_distance_from_high(panel: DataFrame, year: int = YEAR) -> DataFrame:
-    """Add ``high_1y``, the highest price of up to a year, and the price's ``distance_1y`` from it."""
-    highs = with_trailing(panel, {"high_1y": Trailing("max", "adj_close", year)})
+def with_distance_from_high(panel: DataFrame) -> DataFrame:
+    """Add ``high_1y``, the highest price of up to a year, and the ``distance_1y`` from it."""
+    highs = with_trailing(panel, {"high_1y": _YEARLY_HIGH})
     return highs.withColumn("distance_1y", relative_change("adj_close", "high_1y"))
 
 
 def technical_factors(trading_panel: DataFrame) -> DataFrame:
-    """All nineteen technical factors, from one shuffle and one sort by stock."""
-    panel = with_turnover(with_distance_from_high(with_volatility(with_momentum(trading_panel))))
-    return panel.select("date", "stk_code", *TECHNICAL_FACTORS)
+    """All nineteen technical factors at once, so that they share their passes over the rows."""
+    daily = _with_daily_turnover(_with_annualised_returns(trading_panel))
+    prices = {"distance_1y": _YEARLY_HIGH, **_earlier_prices(HORIZONS)}
+    trailing = with_trailing(daily, prices | _volatilities(HORIZONS) | _mean_turnovers(HORIZONS))
+    return _as_price_changes(trailing, prices).select("date", "stk_code", *TECHNICAL_FACTORS)
+
+
+def _with_annualised_returns(panel: DataFrame) -> DataFrame:
+    return with_returns(panel).withColumn("ret", F.col("ret") * math.sqrt(YEAR))
+
+
+def _with_daily_turnover(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("turnover", ratio("vol", "free_share"))
+
+
+def _earlier_prices(horizons: Sequence[int]) -> dict[str, Trailing]:
+    return {f"mom{dates}": Trailing("first", "adj_close", dates + 1) for dates in horizons}
+
+
+def _volatilities(horizons: Sequence[int]) -> dict[str, Trailing]:
+    return {f"std{dates}": Trailing("std", "ret", dates) for dates in horizons}
+
+
+def _mean_turnovers(horizons: Sequence[int]) -> dict[str, Trailing]:
+    return {f"turn{dates}": Trailing("mean", "turnover", dates) for dates in horizons}
 
 
-def _with_price_changes(panel: DataFrame, lags: Mapping[str, int]) -> DataFrame:
-    history = stock_history()
-    earlier = {name: F.lag("adj_close", lag).over(history) for name, lag in lags.items()}
-    changes = {name: relative_change("adj_close", name) for name in lags}
-    return panel.withColumns(earlier).withColumns(changes)
+def _as_price_changes(panel: DataFrame, prices: Iterable[str]) -> DataFrame:
+    """Replace columns of past prices by the change from each to the current price."""
+    return panel.withColumns({name: relative_change("adj_close", name) for name in prices})

@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.latest import latest_per_key
 from riskloom.operators.panel import DateAxis, fill_forward
 from riskloom.period import Period
 from riskloom.sources.tables import (
@@ -31,11 +30,11 @@ OPEN_FLAGS = {"A": "a_open", "HK": "hk_open"}
 
 def merge_markets(a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK_STAND_INS) -> DataFrame:
     """Both size and valuation tables under the A names. An A row overrides an HK row of its key."""
-    hk_measures = (F.col(stand_ins.get(name, name)).alias(name) for name in MEASURES)
-    both = a.select(*STOCK_DAY, *MEASURES, F.lit(1).alias("priority")).unionByName(
-        hk.select(*STOCK_DAY, *hk_measures, F.lit(0).alias("priority"))
+    hk_measures = (f"{stand_ins.get(name, name)} AS hk_{name}" for name in MEASURES)
+    both = a.withColumn("in_a", F.lit(True)).join(
+        hk.selectExpr(*STOCK_DAY, *hk_measures), list(STOCK_DAY), "full"
     )
-    return latest_per_key(both, STOCK_DAY, "priority").drop("priority")
+    return both.selectExpr(*STOCK_DAY, *(f"IF(in_a, {m}, hk_{m}) AS {m}" for m in MEASURES))
 
 
 def trading_days(source: Source, period: Period | None = None, market: str | None = None) -> DateAxis:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.numeric import reciprocal
+from riskloom.operators.winsorize import clip_steps
 from riskloom.plans.allocation.industries import Industries
 from riskloom.plans.market import factors, quality, research
 from riskloom.plans.market.panels import OPEN_FLAGS, Market, prices_with_staleness, trading_days
@@ -16,6 +17,7 @@ from riskloom.sources.tables import (
     STOCK_DAY,
     STOCK_MASTER,
     STYLE_FACTORS,
+    STYLES,
 )
 
 
@@ -96,7 +98,7 @@ def approx_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorized_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every style score before and after each of the two outlier clips."""
-    return research.clipping_report(Feeds(spark, data_dir).read(STYLE_FACTORS))
+    return clip_steps(Feeds(spark, data_dir).read(STYLE_FACTORS), STYLES)
 
 
 def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +12,9 @@ from riskloom.sources.folders import Folder
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    folder = Folder(spark, _shared_root(spark)) / _own_name(spark.sparkContext.applicationId)
-    if not folder.exists():
-        folder.create_temporary()
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_root(spark)) / f"riskloom-{uuid.uuid4().hex}"
+    folder.create_temporary()
+    return (folder / label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,11 +29,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _own_name(application_id: str) -> str:
-    return f"riskloom-{application_id}-{uuid.uuid4().hex}"
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

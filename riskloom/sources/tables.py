@@ -71,12 +71,12 @@ class Table:
 
 
 def _convert(name: str, found: str, wanted: str) -> Column:
-    value = F.col(quoted(name))
+    converted = f"CAST({quoted(name)} AS {wanted})"
+    if wanted == "double":
+        return finite(converted).alias(name)
     if (found, wanted) == ("string", "date"):
-        value = F.coalesce(parse_day(value), value.cast(wanted))
-    elif found != wanted:
-        value = value.cast(wanted)
-    return (finite(value) if wanted == "double" else value).alias(name)
+        return F.coalesce(parse_day(quoted(name)), F.expr(converted)).alias(name)
+    return F.expr(converted).alias(name)
 
 
 class Source(Protocol):

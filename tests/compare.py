@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import importlib
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def sql_of(query: Callable) -> str:
+    """The statement that stands beside a query, under its name in upper case."""
+    package = query.__module__.removesuffix(".queries")
+    return getattr(importlib.import_module(f"{package}.sql"), query.__name__.upper())
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -16,13 +25,32 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     assert_same_rows(result.toArrow(), run_sql(statement, data_dir))
 
 
+def assert_query_matches_sql(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    data_dirs: Sequence[str],
+) -> None:
+    """Compare on several folders at once, since small jobs spend most of their time waiting."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     assert actual.column_names == expected.column_names
