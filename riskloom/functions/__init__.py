@@ -1 +1 @@
-"""Column expressions. All are built-in Spark SQL, and give null rather than fail on bad input."""
+"""Column expressions, which give null rather than fail on bad input, and two array formulas."""

@@ -16,27 +16,30 @@ def json_object(text: Column | str) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    is_object = F.rlike(text, F.lit(r"\A\s*\{"))
-    return F.when(is_whole & is_object, F.try_variant_get(sealed, "$[0]", "variant"))
+    first = F.try_variant_get(sealed, "$[0]", "variant")
+    is_whole = first.isNotNull() & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
+    return F.when(is_whole & F.rlike(text, F.lit(r"\A\s*\{")), first)
 
 
 def json_number(body: Column | str, name: str) -> Column:
     """The member if it is a finite, unquoted number."""
-    return finite(_member(body, name, "BIGINT|DECIMAL|DOUBLE", "double"))
+    value = finite(_member(body, name, "double"))
+    return F.when(_has_type(body, name, "BIGINT|DECIMAL|DOUBLE"), value)
 
 
 def json_int(body: Column | str, name: str) -> Column:
     """The member if it is an unquoted 32-bit integer."""
-    return _member(body, name, "BIGINT", "int")
+    return F.when(_has_type(body, name, "BIGINT"), _member(body, name, "int"))
 
 
 def json_text(body: Column | str, name: str) -> Column:
     """The decoded member if it is a string."""
-    return _member(body, name, "STRING", "string")
+    return F.when(_has_type(body, name, "STRING"), _member(body, name, "string"))
 
 
-def _member(body: Column | str, name: str, variant_types: str, sql_type: str) -> Column:
-    path = f"$.{name}"
-    found = F.schema_of_variant(F.try_variant_get(body, path, "variant"))
-    return F.when(found.rlike(f"^({variant_types})"), F.try_variant_get(body, path, sql_type))
+def _member(body: Column | str, name: str, sql_type: str) -> Column:
+    return F.try_variant_get(body, f"$.{name}", sql_type)
+
+
+def _has_type(body: Column | str, name: str, variant_types: str) -> Column:
+    return F.schema_of_variant(_member(body, name, "variant")).rlike(f"^({variant_types})")

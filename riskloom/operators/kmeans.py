@@ -8,7 +8,7 @@ several models in the same job.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -50,18 +50,22 @@ class Cluster:
         return self.squared_move <= max(_TIE**2, _SETTLED * self.cost / max(self.size, 1))
 
 
-def with_nearest(rows: DataFrame, centers: Sequence[Point], tie: float = _TIE) -> DataFrame:
-    """Add each ``point``'s ``cluster`` and ``squared_distance``; both are null for a null point."""
+def with_nearest(
+    rows: DataFrame, coordinates: Sequence[str], centers: Sequence[Point], tie: float = _TIE
+) -> DataFrame:
+    """Add each row's ``cluster`` and ``squared_distance``, given its coordinates as SQL.
+
+    Both are null if any coordinate is.
+    """
     if not centers:
         return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS squared_distance")
     # NaN stands in for null, which keeps the generated code small enough for the JIT compiler.
-    axes = [f"_axis{axis}" for axis in range(len(centers[0]))]
-    coordinates = [f"nvl(point[{n}], double('nan')) AS {axis}" for n, axis in enumerate(axes)]
+    axes = {f"_axis{n}": f"nvl({z}, double('nan'))" for n, z in enumerate(coordinates)}
     distances = {f"_to{n}": _squared_distance(axes, center) for n, center in enumerate(centers)}
     least = f"nanvl(least(NULL, {', '.join(distances)}), NULL) AS squared_distance"
     choices = (f"WHEN {to} <= squared_distance + {tie}D THEN {n}" for n, to in enumerate(distances))
     return (
-        rows.selectExpr("*", *coordinates)
+        rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in axes.items()))
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
         .selectExpr("*", least)
         .selectExpr("*", f"CASE {' '.join(choices)} END AS cluster")
@@ -119,7 +123,7 @@ def silhouettes(points: DataFrame, models: Mapping[int, Sequence[Cluster]]) -> d
 
 def _silhouette_scores(points: DataFrame, clusters: Sequence[Cluster]) -> DataFrame:
     variances = [max(c.cost / c.size - c.squared_move, 0.0) if c.size else None for c in clusters]
-    coordinates = [f"point[{axis}]" for axis in range(len(clusters[0].mean))]
+    coordinates = _coordinates(len(clusters[0].mean))
     to_means = F.array(*(F.expr(_squared_distance(coordinates, c.mean)) for c in clusters))
     to_members = F.zip_with(to_means, array_of(variances, "double"), lambda a, b: a + b)
     cluster = F.col("cluster")
@@ -127,7 +131,7 @@ def _silhouette_scores(points: DataFrame, clusters: Sequence[Cluster]) -> DataFr
     own = F.try_divide(F.col("to_members")[cluster] * size, size - 1)
     other = F.array_min(F.filter("to_members", lambda _, number: number != cluster))
     score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
-    assigned = with_nearest(points, [cluster.center for cluster in clusters])
+    assigned = with_nearest(points, coordinates, [cluster.center for cluster in clusters])
     return assigned.withColumn("to_members", to_members).select("weight", score.alias("score"))
 
 
@@ -142,11 +146,12 @@ def _assign(
     dimensions = max((len(centers[0]) for centers in models.values() if centers), default=0)
     if not dimensions:
         return clusters
+    coordinates = _coordinates(dimensions)
     assigned = (
-        with_nearest(points, centers, tie).selectExpr("*", f"{model} AS model")
+        with_nearest(points, coordinates, centers, tie).selectExpr("*", f"{model} AS model")
         for model, centers in models.items()
     )
-    mean = ", ".join(f"sum(weight * point[{axis}]) / sum(weight)" for axis in range(dimensions))
+    mean = ", ".join(f"sum(weight * {z}) / sum(weight)" for z in coordinates)
     totals = ["sum(weight)", f"array({mean})", "sum(weight * squared_distance)", "bit_xor(xxhash64(point))"]
     summary = reduce(DataFrame.union, assigned).groupBy("model", "cluster").agg(*map(F.expr, totals))
     for model, number, *figures in summary.collect():
@@ -154,7 +159,11 @@ def _assign(
     return clusters
 
 
-def _squared_distance(coordinates: Sequence[str], center: Point) -> str:
+def _coordinates(dimensions: int) -> list[str]:
+    return [f"get(point, {axis})" for axis in range(dimensions)]
+
+
+def _squared_distance(coordinates: Iterable[str], center: Point) -> str:
     return " + ".join(f"pow({z} - {x!r}D, 2)" for z, x in zip(coordinates, center, strict=True))
 
 

@@ -1,23 +1,22 @@
 """Statistics over each stock's trailing panel rows.
 
-Spark aggregates a sliding frame afresh for every row, so a year's frame costs 243 updates a row.
-Here only a short block slides. A longer window is put together from the summaries of that block at
-earlier rows, which all window lengths share. Nothing is ever subtracted from a running total, so an
-outlier leaves no rounding error behind once it has left the window.
+Spark partitions and sorts the rows, and NumPy does the arithmetic on Arrow batches. Spark's own
+sliding frames would aggregate every window afresh: 243 updates a row for one statistic of a year.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from collections.abc import Iterator, Mapping
+from dataclasses import astuple, dataclass
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riskloom.functions.literals import quoted
-
-_BLOCK = 20
-_HISTORY = "PARTITION BY stk_code ORDER BY date"
+from riskloom.functions.arrays import Windows, from_arrow, to_arrow
+from riskloom.operators.panel import stock_history
 
 
 @dataclass(frozen=True)
@@ -25,10 +24,10 @@ class Trailing:
     """A statistic of ``column`` over the current row and the ``length - 1`` rows before it.
 
     ``mean`` and ``std``, the sample deviation, are null unless all ``length`` values are there.
-    One value is enough for ``max``. ``first`` is the value in the oldest of the rows.
+    One value is enough for ``max``.
     """
 
-    statistic: Literal["mean", "std", "max", "first"]
+    statistic: Literal["mean", "std", "max"]
     column: str
     length: int
 
@@ -37,71 +36,26 @@ class Trailing:
             raise ValueError(f"{self.length} rows are too few for a trailing {self.statistic}")
 
 
-class _Block(NamedTuple):
-    """``size`` consecutive rows that end ``lag`` rows before the current one."""
-
-    size: int
-    lag: int
-
-
 def with_trailing(panel: DataFrame, wanted: Mapping[str, Trailing]) -> DataFrame:
-    """Add one column per entry of ``wanted``, all in two passes over each stock's sorted rows."""
-    summaries = _Summaries()
-    results = [f"{_formula(spec, summaries)} AS {quoted(name)}" for name, spec in wanted.items()]
-    return summaries.add_to(panel).selectExpr(*map(quoted, panel.columns), *results)
-
-
-class _Summaries:
-    """Collects the block summaries that the formulas ask for, and gives each a column name."""
-
-    def __init__(self) -> None:
-        self._sliding: dict[str, str] = {}
-        self._lagged: dict[str, str] = {}
-
-    def of(self, function: str, column: str, block: _Block) -> str:
-        # As NaN, one missing value spoils every sum that it is part of, with no need to count.
-        value = quoted(column) if function == "max" else f"nvl({quoted(column)}, double('nan'))"
-        summary = f"{function}({value}) OVER ({_HISTORY} ROWS {block.size - 1} PRECEDING)"
-        name = self._sliding.setdefault(summary, f"_block{len(self._sliding)}")
-        return self.earlier(name, block.lag)
-
-    def earlier(self, column: str, lag: int) -> str:
-        if lag == 0:
-            return quoted(column)
-        lagged = f"lag({quoted(column)}, {lag}) OVER ({_HISTORY})"
-        return self._lagged.setdefault(lagged, f"_earlier{len(self._lagged)}")
-
-    def if_complete(self, formula: str, length: int) -> str:
-        """The formula's value where there are ``length`` rows and none of them lacks a value."""
-        rows_so_far = self._lagged.setdefault(f"row_number() OVER ({_HISTORY})", "_rows_so_far")
-        return f"IF({rows_so_far} >= {length}, nanvl({formula}, NULL), NULL)"
-
-    def add_to(self, panel: DataFrame) -> DataFrame:
-        for columns in (self._sliding, self._lagged):
-            panel = panel.selectExpr("*", *(f"{sql} AS {name}" for sql, name in columns.items()))
-        return panel
-
-
-def _formula(spec: Trailing, summaries: _Summaries) -> str:
-    if spec.statistic == "first":
-        return summaries.earlier(spec.column, spec.length - 1)
-    blocks = [_Block(min(_BLOCK, spec.length - lag), lag) for lag in range(0, spec.length, _BLOCK)]
-
-    def per_block(function: str) -> list[str]:
-        return [summaries.of(function, spec.column, block) for block in blocks]
-
-    if spec.statistic == "max":
-        return f"greatest(NULL, {', '.join(per_block('max'))})"
-    sums = per_block("sum")
-    mean = f"({' + '.join(sums)}) / {spec.length}"
-    if spec.statistic == "mean":
-        return summaries.if_complete(mean, spec.length)
-    # The spread within each block plus that of the blocks' means. Measuring the means from the
-    # latest one keeps the subtraction harmless, and lets all window lengths share their terms.
-    origin = f"{sums[0]} / {blocks[0].size}"
-    squares = " + ".join(
-        f"{block.size} * ({variance} + pow({block_sum} / {block.size} - {origin}, 2))"
-        for block, block_sum, variance in zip(blocks, sums, per_block("var_pop"), strict=True)
-    )
-    squares += f" - {spec.length} * pow({mean} - {origin}, 2)"
-    return summaries.if_complete(f"sqrt(({squares}) / {spec.length - 1})", spec.length)
+    """Add one column per entry of ``wanted``, all in one pass that holds a batch at a time."""
+    specs = [astuple(spec) for spec in wanted.values()]
+    inputs = {spec.column for spec in wanted.values()}
+    longest = max(spec.length for spec in wanted.values())
+    kept, names = panel.columns, [*panel.columns, *wanted]
+
+    def add_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead_in = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*lead_in, batch])
+            depth, start = rows["_depth"].to_numpy(), len(rows) - len(batch)
+            windows = {column: Windows(from_arrow(rows[column]), depth) for column in inputs}
+            added = [
+                to_arrow(getattr(windows[column], statistic)(length)[start:])
+                for statistic, column, length in specs
+            ]
+            yield pa.RecordBatch.from_arrays(batch.select(kept).columns + added, names)
+            lead_in = rows[-longest:].to_batches()
+
+    numbered = panel.withColumn("_depth", F.row_number().over(stock_history()) - 1)
+    schema = StructType([*panel.schema, *(StructField(name, DoubleType()) for name in wanted)])
+    return numbered.sortWithinPartitions("stk_code", "date").mapInArrow(add_statistics, schema)

@@ -29,24 +29,20 @@ class Scaling:
         ).first()
         return cls(list(features), [x or 0.0 for x in means], [x or 0.0 for x in deviations])
 
-    def z_scores(self) -> list[Column]:
-        """One column per feature, under its name. Null stays null, and a constant gives 0."""
-        return [F.expr(sql).alias(name) for name, sql in self._formulas().items()]
+    def formulas(self) -> list[str]:
+        """Each feature's z-score as SQL. Null stays null, and a constant gives 0."""
+        figures = zip(map(quoted, self.features), self.means, self.deviations, strict=True)
+        return [
+            f"({x} - {mean!r}D) * {1 / deviation!r}D" if deviation else f"nvl2({x}, 0D, NULL)"
+            for x, mean, deviation in figures
+        ]
 
-    def point(self) -> Column:
-        """All z-scores as one array, or null if any feature is."""
-        complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.features)
-        return F.expr(f"IF({complete}, array({', '.join(self._formulas().values())}), NULL)")
+    def z_scores(self) -> list[Column]:
+        """Each feature's z-score as a column under its name."""
+        named = zip(self.formulas(), self.features, strict=True)
+        return [F.expr(formula).alias(name) for formula, name in named]
 
     def restore(self, point: Sequence[float]) -> list[float]:
         """Turn z-scores back into the features' own units."""
         figures = zip(point, self.means, self.deviations, strict=True)
         return [mean + z * deviation for z, mean, deviation in figures]
-
-    def _formulas(self) -> dict[str, str]:
-        return {
-            name: f"({quoted(name)} - {mean!r}D) / {deviation!r}D"
-            if deviation
-            else f"IF({quoted(name)} IS NULL, NULL, 0D)"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
-        }

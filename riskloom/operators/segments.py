@@ -32,7 +32,7 @@ def distinct_points(rows: DataFrame, scaling: Scaling) -> DataFrame:
     Coded features have few combinations, so the iterations never have to read the rows again.
     """
     combinations = rows.groupBy(*map(quoted, scaling.features)).agg(F.count("*").alias("weight"))
-    return materialize(combinations.dropna().withColumn("point", scaling.point()))
+    return materialize(combinations.dropna().withColumn("point", F.array(*scaling.z_scores())))
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class SegmentModel:
 
         This needs no shuffle, and works on streams too.
         """
-        nearest = kmeans.with_nearest(rows.withColumn("point", self.scaling.point()), self.centers)
+        nearest = kmeans.with_nearest(rows, self.scaling.formulas(), self.centers)
         distance = F.sqrt("squared_distance").alias("distance")
         return nearest.select(*map(quoted, rows.columns), "cluster", distance)
 

@@ -2,27 +2,26 @@
 
 The first clip is to the exact median ± scaled median absolute deviations (MAD), which gross errors
 cannot move. The second is to the mean ± sample deviations of what the first left. A clip whose
-spread is 0 or undefined changes nothing. Null and non-finite values take no part and stay missing.
+spread is 0 or undefined changes nothing. Null and non-finite values take no part and come out null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import quoted
+from riskloom.functions.arrays import MAD_TO_SIGMA, clip_outliers, from_arrow, to_arrow
+from riskloom.functions.literals import frame_of, quoted
 from riskloom.functions.numeric import finite
 from riskloom.operators.ranking import exact_median, largest_group
 from riskloom.scratch import materialize
 from riskloom.session import max_group_rows
 
-# Scales a MAD to the standard deviation of normally distributed data.
-MAD_TO_SIGMA = 1.4826
-
-# Statistics have one row per date and factor. The calendar bounds them, so they are broadcast.
 _GROUP = ["date", "factor"]
 
 
@@ -38,109 +37,107 @@ DEFAULT_WIDTHS = ClipWidths()
 
 
 def winsorize(
-    panel: DataFrame, factors: Sequence[str], widths: ClipWidths = DEFAULT_WIDTHS
+    panel: DataFrame,
+    factors: Sequence[str],
+    widths: ClipWidths = DEFAULT_WIDTHS,
+    n_stocks: int | None = None,
 ) -> DataFrame:
-    """The panel with each factor replaced by its value after both clips."""
-    panel = _finite_panel(panel, factors)
-    # One clip after another is a single clip, to the first one's bounds as the second clips them.
-    both = _bounds(panel, factors, widths).selectExpr(
-        *_GROUP,
-        f"coalesce({_clip('mad_low', 'sigma')}, sigma_low) AS low",
-        f"coalesce({_clip('mad_high', 'sigma')}, sigma_high) AS high",
-    )
-    by_name = F.map_from_entries(F.collect_list(F.struct("factor", F.struct("low", "high"))))
-    per_date = both.groupBy("date").agg(
-        *(by_name[name].alias(f"_bounds{number}") for number, name in enumerate(factors))
-    )
-    clipped = {
-        name: _between(quoted(name), f"_bounds{number}.low", f"_bounds{number}.high")
-        for number, name in enumerate(factors)
-    }
-    return panel.join(F.broadcast(per_date), "date", "left").selectExpr(
-        *(f"{clipped.get(name, quoted(name))} AS {quoted(name)}" for name in panel.columns)
+    """The panel with each factor replaced by its value after both clips.
+
+    ``n_stocks``, an upper bound on the rows of one date, is measured if it is not given. It decides
+    whether a date fits one task or is spread over the cluster; the result is the same.
+    """
+    aliases = {name: f"_factor{number}" for number, name in enumerate(factors)}
+    values = panel.selectExpr(
+        *(
+            f"double({quoted(name)}) AS {aliases[name]}" if name in aliases else quoted(name)
+            for name in panel.columns
+        )
     )
+    clipped = _clip_columns(values, dict.fromkeys(aliases.values(), widths), n_stocks)
+    return clipped.toDF(*panel.columns)
 
 
 def clip_steps(
-    panel: DataFrame, factors: Sequence[str], widths: ClipWidths = DEFAULT_WIDTHS
+    panel: DataFrame,
+    factors: Sequence[str],
+    widths: ClipWidths = DEFAULT_WIDTHS,
+    n_stocks: int | None = None,
 ) -> DataFrame:
-    """One row per panel row and ``factor`` with a ``raw_value``, ``mad_clipped`` and ``clipped``."""
-    panel = _finite_panel(panel, factors)
+    """Each known ``raw_value`` of each ``factor``, with ``mad_clipped`` and ``clipped`` beside it."""
+    first_only = replace(widths, around_mean=math.inf)
+    copies, clips, steps = {}, {}, []
+    for number, name in enumerate(map(quoted, factors)):
+        once, twice = f"_once{number}", f"_twice{number}"
+        copies |= dict.fromkeys([once, twice], F.expr(f"double({name})"))
+        clips |= {once: first_only, twice: widths}
+        fields = f"double({name}) AS raw_value, {once} AS mad_clipped, {twice} AS clipped"
+        steps.append(F.expr(f"struct({fields}) AS {name}"))
     keys = [quoted(name) for name in panel.columns if name not in factors]
-    values = _long(panel, keys, factors).join(F.broadcast(_bounds(panel, factors, widths)), _GROUP)
-    once = _clip("value", "mad")
-    return values.selectExpr(
-        *keys,
-        "factor",
-        "value AS raw_value",
-        f"{once} AS mad_clipped",
-        f"{_clip(once, 'sigma')} AS clipped",
-    )
-
+    wide = _clip_columns(panel.withColumns(copies), clips, n_stocks).select(*keys, *steps)
+    long = wide.unpivot(keys, None, "factor", "steps").select(*keys, "factor", "steps.*")
+    return long.where(F.isnotnull("clipped"))
 
-def _finite_panel(panel: DataFrame, factors: Sequence[str]) -> DataFrame:
-    values = {name: finite(f"double({quoted(name)})") for name in factors}
-    return materialize(panel.withColumns(values))
 
+def _clip_columns(panel: DataFrame, clips: Mapping[str, ClipWidths], n_stocks: int | None) -> DataFrame:
+    limit = max_group_rows(panel.sparkSession)
+    if n_stocks is None or n_stocks > limit:
+        panel = materialize(panel.withColumns({name: finite(name) for name in clips}))
+        n_stocks = largest_group(panel, ["date"])
+    return _within_tasks(panel, clips) if n_stocks <= limit else _across_tasks(panel, clips)
 
-def _long(panel: DataFrame, keys: list[str], factors: Sequence[str]) -> DataFrame:
-    values = panel.unpivot(keys, [quoted(name) for name in factors], "factor", "value")
-    return values.where(F.isnotnull("value"))
 
+def _within_tasks(panel: DataFrame, clips: Mapping[str, ClipWidths]) -> DataFrame:
+    """For dates of a checked size: one shuffle, and NumPy on each date's stocks."""
+    widths = {name: astuple(each) for name, each in clips.items()}
 
-def _bounds(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
-    """Per date and factor, the ``_low`` and ``_high`` of the ``mad`` and ``sigma`` clips, or nulls."""
-    if largest_group(panel, ["date"]) <= max_group_rows(panel.sparkSession):
-        moments = _moments_within_tasks(panel, factors, widths)
-    else:
-        moments = _moments_across_tasks(panel, factors, widths)
-    return moments.selectExpr("*", *_around("mean", "sigma", widths.around_mean))
+    def clip_date(stocks: pa.Table) -> pa.Table:
+        columns = dict(zip(stocks.column_names, stocks.columns, strict=True))
+        for name in widths:
+            columns[name] = to_arrow(clip_outliers(from_arrow(stocks[name]), *widths[name]))
+        return pa.table(columns)
 
+    return panel.groupBy("date").applyInArrow(clip_date, panel.schema.toNullable())
 
-def _moments_within_tasks(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
-    """For dates of a checked size: gather each date's values once, and work on the arrays."""
-    gathered = panel.groupBy("date").agg(
-        *(F.expr(f"collect_list({name}) AS {name}") for name in map(quoted, factors))
-    )
-    middle = "{0}[(size({0}) - 1) DIV 2] / 2 + {0}[size({0}) DIV 2] / 2".format
-    squares = "aggregate(xs, 0D, (total, x) -> total + pow(x - mean, 2))"
-    return (
-        _long(gathered, ["date"], factors)
-        .where("size(value) > 0")
-        .selectExpr(*_GROUP, "sort_array(value) AS xs")
-        .selectExpr("*", f"{middle('xs')} AS median")
-        .selectExpr("*", "sort_array(transform(xs, x -> coalesce(abs(x - median), 0D))) AS gaps")
-        .selectExpr("*", f"{middle('gaps')} AS mad")
-        .selectExpr(*_GROUP, "xs", *_around("median", "mad", widths.around_median * MAD_TO_SIGMA))
-        .withColumn("xs", F.expr(f"transform(xs, x -> {_clip('x', 'mad')})"))
-        .selectExpr("*", "aggregate(xs, 0D, (total, x) -> total + x) / size(xs) AS mean")
-        .selectExpr("*", f"sqrt(try_divide({squares}, size(xs) - 1)) AS sigma")
-    )
 
+def _across_tasks(panel: DataFrame, clips: Mapping[str, ClipWidths]) -> DataFrame:
+    """For dates of any size: distributed statistics, broadcast back.
 
-def _moments_across_tasks(panel: DataFrame, factors: Sequence[str], widths: ClipWidths) -> DataFrame:
-    """For dates of any size: two distributed medians, then an ordinary aggregate."""
-    values = _long(panel, ["date"], factors)
+    The statistics have one row per date and factor, so the calendar bounds their size.
+    """
+    values = panel.unpivot("date", list(clips), "factor", "value").where(F.isnotnull("value"))
+    widths = frame_of(
+        panel.sparkSession,
+        {"factor": "string", "around_median": "double", "around_mean": "double"},
+        ((name, *astuple(each)) for name, each in clips.items()),
+    )
     medians = materialize(exact_median(values, _GROUP, "value"))
     gaps = values.join(F.broadcast(medians), _GROUP).selectExpr("*", "abs(value - median) AS gap")
-    mads = materialize(exact_median(gaps, _GROUP, "gap").withColumnRenamed("median", "mad"))
-    first_clip = medians.join(mads, _GROUP).selectExpr(
-        *_GROUP, *_around("median", "mad", widths.around_median * MAD_TO_SIGMA)
+    mads = exact_median(gaps, _GROUP, "gap").withColumnRenamed("median", "mad")
+    low, high = _around("median", "mad", F.col("around_median") * MAD_TO_SIGMA)
+    first = mads.join(medians, _GROUP).join(widths, "factor").withColumns({"low": low, "high": high})
+    first = materialize(first)
+
+    once = _between("value", "low", "high")
+    groups = values.join(F.broadcast(first), _GROUP).groupBy(*_GROUP, "low", "high", "around_mean")
+    moments = groups.agg(F.avg(once).alias("mean"), F.stddev_samp(once).alias("sigma"))
+    low, high = _around("mean", "sigma", F.col("around_mean"))
+    # One clip after another is a single clip, to the first one's bounds as the second clips them.
+    per_date = moments.groupBy("date").pivot("factor", list(clips))
+    bounds = per_date.agg(
+        F.max(F.coalesce(_between("low", low, high), low)).alias("low"),
+        F.max(F.coalesce(_between("high", low, high), high)).alias("high"),
     )
-    clipped = F.expr(_clip("value", "mad"))
-    groups = values.join(F.broadcast(first_clip), _GROUP).groupBy(*first_clip.columns)
-    return groups.agg(F.avg(clipped).alias("mean"), F.stddev_samp(clipped).alias("sigma"))
-
-
-def _around(center: str, spread: str, width: float) -> list[str]:
-    reach = f"{float(width)}D * nullif({spread}, 0D)"
-    return [f"{center} - {reach} AS {spread}_low", f"{center} + {reach} AS {spread}_high"]
+    clipped = {name: _between(name, f"{name}_low", f"{name}_high") for name in clips}
+    bounded = panel.join(F.broadcast(bounds), "date", "left").withColumns(clipped)
+    return bounded.select(*map(quoted, panel.columns))
 
 
-def _clip(value: str, spread: str) -> str:
-    return _between(value, f"{spread}_low", f"{spread}_high")
+def _around(center: str, spread: str, width: Column) -> tuple[Column, Column]:
+    reach = width * F.nullif(spread, F.lit(0.0))
+    return F.col(center) - reach, F.col(center) + reach
 
 
-def _between(value: str, low: str, high: str) -> str:
-    """``greatest`` and ``least`` skip nulls: right for a missing bound, wrong for a missing value."""
-    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}), {high}))"
+def _between(value: str, low: Column | str, high: Column | str) -> Column:
+    """``greatest`` and ``least`` skip nulls: right for a missing bound, but not a missing value."""
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, low), high))

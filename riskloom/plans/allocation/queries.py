@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.operators.panel import DateAxis
 from riskloom.period import Day
 from riskloom.plans.allocation import analysis, reports
@@ -31,8 +32,7 @@ def unit_industry_detail(
     """Store and return each portfolio's daily weight in every named industry, at both levels."""
     store = scratch_store(spark)
     run = analysis.IndustryAnalysis(Feeds(spark, data_dir), begin, end, units)
-    run.store_detail(store)
-    run.report_skipped(store)
+    together(spark, [lambda: run.store_detail(store), lambda: run.report_skipped(store)])
     return store.read(analysis.INDUSTRY_DETAIL)
 
 

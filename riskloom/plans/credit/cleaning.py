@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.functions.literals import array_of
 from riskloom.sources.customer_csv import read_customers, write_customers
 from riskloom.sources.folders import Folder, Versions
@@ -55,8 +56,8 @@ def clean_file(spark: SparkSession, source: str, output: str | PathLike) -> str:
     """
     customers = read_customers(spark, source)
     with Versions(Folder(spark, output)).new() as draft:
-        for rule_no in RULES:
-            write_customers(customers.where(~hits(rule_no)), (draft / f"rule_{rule_no}").path)
+        copies = {(draft / f"rule_{n}").path: customers.where(~hits(n)) for n in RULES}
+        together(spark, (partial(write_customers, rows, path) for path, rows in copies.items()))
     return draft.path
 
 

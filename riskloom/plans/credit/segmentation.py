@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.functions.literals import array_of, frame_of
 from riskloom.operators import kmeans
 from riskloom.operators.scaling import Scaling
@@ -49,12 +50,13 @@ class Segmentation:
     def fit(
         cls,
         customers: DataFrame,
-        feature_sets: Iterable[str] = tuple(FEATURE_SETS),
+        feature_sets: Sequence[str] = tuple(FEATURE_SETS),
         k: int = DEFAULT_K,
         seed: int = DEFAULT_SEED,
     ) -> Segmentation:
-        models = {name: SegmentModel.fit(customers, FEATURE_SETS[name], k, seed) for name in feature_sets}
-        return cls(customers, models)
+        fits = (partial(SegmentModel.fit, customers, FEATURE_SETS[s], k, seed) for s in feature_sets)
+        models = together(customers.sparkSession, fits)
+        return cls(customers, dict(zip(feature_sets, models, strict=True)))
 
     def labels(self) -> DataFrame:
         """Each customer's ``cluster`` in each ``feature_set`` in which they have no null feature."""
@@ -110,10 +112,10 @@ class Segmentation:
             "sizes": self.sizes(),
             "set_aside": self.set_aside(),
         }
-        with Versions(Folder(self.customers.sparkSession, output)).new() as draft:
-            for name, report in reports.items():
-                report.write.parquet((draft / name).path)
-        n_customers = self.customers.count()
+        spark = self.customers.sparkSession
+        with Versions(Folder(spark, output)).new() as draft:
+            writes = [partial(reports[name].write.parquet, (draft / name).path) for name in reports]
+            n_customers, *_ = together(spark, [self.customers.count, *writes])
         for name, model in self.models.items():
             sizes = [cluster.size for cluster in model.clusters]
             log.info("%s: cluster sizes %s, %d customers set aside", name, sizes, n_customers - sum(sizes))

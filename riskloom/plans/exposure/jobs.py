@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.panel import count_stocks
 from riskloom.period import Period
 from riskloom.plans.common import UnitJob, Units, read_positions
 from riskloom.plans.exposure.kernel import clipped_exposures, style_exposures, zero_filled
@@ -38,16 +39,15 @@ def basic_exposures(source: Source, period: Period, units: Units = None) -> Data
     values = market.derivative_panel(["total_mv", "float_mv"], market.derivative_dates(period))
     ages = factors.listing_ages(stock_master, trading_days(source, period))
     panel = factors.size_factors(values).join(ages, list(STOCK_DAY), "full")
-    positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, BASIC_FACTORS))
+    n_stocks = count_stocks(stock_master, *market.derivative_tables)
+    return _exposures(read_positions(source, period, units), panel, n_stocks)
 
 
 def technical_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
     """Exposure to the distance from the yearly high, and to momentum, volatility and turnover."""
     market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
     panel = factors.technical_factors(market.trading_panel()).where(period.covers())
-    positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, factors.TECHNICAL_FACTORS))
+    return _exposures(read_positions(source, period, units), panel, count_stocks(market.quotes))
 
 
 def value_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
@@ -55,8 +55,8 @@ def value_exposures(source: Source, period: Period, units: Units = None) -> Data
     market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
     ratios = market.derivative_panel(list(factors.YIELDS.values()), market.derivative_dates(period))
     panel = factors.valuation_yields(ratios)
-    positions = read_positions(source, period, units)
-    return zero_filled(clipped_exposures(positions, panel, list(factors.YIELDS)))
+    n_stocks = count_stocks(*market.derivative_tables)
+    return _exposures(read_positions(source, period, units), panel, n_stocks)
 
 
 def supplied_style_exposures(
@@ -66,6 +66,11 @@ def supplied_style_exposures(
     return style_exposures(read_positions(source, period, units), source.read(STYLE_FACTORS, period))
 
 
+def _exposures(positions: DataFrame, panel: DataFrame, n_stocks: int) -> DataFrame:
+    names = [name for name in panel.columns if name not in STOCK_DAY]
+    return zero_filled(clipped_exposures(positions, panel, names, n_stocks=n_stocks))
+
+
 BASIC = UnitJob(unit_day_table("unit_factor_basic", doubles(BASIC_FACTORS)), basic_exposures)
 TECHNICAL = UnitJob(
     unit_day_table("unit_factor_tech", doubles(factors.TECHNICAL_FACTORS)), technical_exposures

@@ -19,13 +19,15 @@ def clipped_exposures(
     panel: DataFrame,
     factors: Sequence[str],
     widths: ClipWidths = DEFAULT_WIDTHS,
+    n_stocks: int | None = None,
 ) -> DataFrame:
     """Per date and unit, the exposure to each of the panel's factors, or null if it has none.
 
     Outliers are clipped across the whole market, held or not, so no unit affects another. A stock
     that lacks a factor is left out of that exposure, and the other weights are scaled up for it.
+    ``n_stocks``, an upper bound on the panel's rows per date, saves a pass if it is known.
     """
-    clipped = winsorize(panel.select(*STOCK_DAY, *factors), factors, widths)
+    clipped = winsorize(panel.select(*STOCK_DAY, *factors), factors, widths, n_stocks)
     weights = long_only(positions).select("unit_id", *STOCK_DAY, "weight")
     return lookup_join(weights, clipped, STOCK_DAY).groupBy(*UNIT_DAY).agg(*covered_means(factors))
 

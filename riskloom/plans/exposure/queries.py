@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import together
 from riskloom.operators.latest import latest_per_key
-from riskloom.operators.panel import DateAxis
+from riskloom.operators.panel import DateAxis, count_stocks
 from riskloom.operators.segments import DEFAULT_K
 from riskloom.period import Day, Period
 from riskloom.plans.allocation.industries import Industries
@@ -74,13 +77,14 @@ def unit_factor_profile(
 ) -> DataFrame:
     """All 38 exposures in one row per portfolio and day."""
     feeds, period = Feeds(spark, data_dir), Period.parse(begin, end)
-    return jobs.side_by_side(job.compute(feeds, period, None) for job in jobs.EXPOSURE_JOBS)
+    plans = (partial(job.compute, feeds, period, None) for job in jobs.EXPOSURE_JOBS)
+    return jobs.side_by_side(together(spark, plans))
 
 
 def factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general exposure job on the style scores: each is clipped and averaged on its own."""
     positions, scores = _positions_and_scores(Feeds(spark, data_dir))
-    return by_factor(clipped_exposures(positions, scores, STYLES))
+    return by_factor(clipped_exposures(positions, scores, STYLES, n_stocks=count_stocks(scores)))
 
 
 def renormalized_weights(spark: SparkSession, data_dir: str, factor: str = "beta") -> DataFrame:

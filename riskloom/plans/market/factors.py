@@ -50,19 +50,18 @@ def listing_ages(stock_master: DataFrame, axis: DateAxis) -> DataFrame:
 
 def with_returns(panel: DataFrame) -> DataFrame:
     """Add ``ret``. It is 0 through a gap, and the whole move falls on the next quoted date."""
-    earlier = panel.withColumn("ret", F.lag("adj_close").over(stock_history()))
-    return earlier.withColumn("ret", relative_change("adj_close", "ret"))
+    return with_momentum(panel, [1]).withColumnRenamed("mom1", "ret")
 
 
 def with_momentum(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``mom<T>``, the return over the last T dates."""
-    earlier = _earlier_prices(horizons)
-    return _as_price_changes(with_trailing(panel, earlier), earlier)
+    earlier = {f"mom{dates}": F.lag("adj_close", dates).over(stock_history()) for dates in horizons}
+    return _as_price_changes(panel.withColumns(earlier), earlier)
 
 
 def with_volatility(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add ``std<T>``, the annualised sample deviation of the last T returns if all are there."""
-    return with_trailing(_with_annualised_returns(panel), _volatilities(horizons)).drop("ret")
+    return with_trailing(_annualised(with_returns(panel)), _volatilities(horizons)).drop("ret")
 
 
 def with_turnover(panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -78,24 +77,21 @@ def with_distance_from_high(panel: DataFrame) -> DataFrame:
 
 def technical_factors(trading_panel: DataFrame) -> DataFrame:
     """All nineteen technical factors at once, so that they share their passes over the rows."""
-    daily = _with_daily_turnover(_with_annualised_returns(trading_panel))
-    prices = {"distance_1y": _YEARLY_HIGH, **_earlier_prices(HORIZONS)}
-    trailing = with_trailing(daily, prices | _volatilities(HORIZONS) | _mean_turnovers(HORIZONS))
-    return _as_price_changes(trailing, prices).select("date", "stk_code", *TECHNICAL_FACTORS)
+    changes = with_momentum(_with_daily_turnover(trading_panel), [1, *HORIZONS])
+    daily = _annualised(changes.withColumnRenamed("mom1", "ret")).drop("vol", "free_share")
+    wanted = {"distance_1y": _YEARLY_HIGH} | _volatilities(HORIZONS) | _mean_turnovers(HORIZONS)
+    panel = _as_price_changes(with_trailing(daily, wanted), ["distance_1y"])
+    return panel.select("date", "stk_code", *TECHNICAL_FACTORS)
 
 
-def _with_annualised_returns(panel: DataFrame) -> DataFrame:
-    return with_returns(panel).withColumn("ret", F.col("ret") * math.sqrt(YEAR))
+def _annualised(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("ret", F.col("ret") * math.sqrt(YEAR))
 
 
 def _with_daily_turnover(panel: DataFrame) -> DataFrame:
     return panel.withColumn("turnover", ratio("vol", "free_share"))
 
 
-def _earlier_prices(horizons: Sequence[int]) -> dict[str, Trailing]:
-    return {f"mom{dates}": Trailing("first", "adj_close", dates + 1) for dates in horizons}
-
-
 def _volatilities(horizons: Sequence[int]) -> dict[str, Trailing]:
     return {f"std{dates}": Trailing("std", "ret", dates) for dates in horizons}
 

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import MAD_TO_SIGMA
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis, stock_history
-from riskloom.operators.winsorize import DEFAULT_WIDTHS, MAD_TO_SIGMA
+from riskloom.operators.winsorize import DEFAULT_WIDTHS
 from riskloom.sources.tables import STOCK_DAY
 
 # A sketched quantile is at most 1 / accuracy of the rows away from the true one.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.numeric import reciprocal
+from riskloom.operators.panel import count_stocks
 from riskloom.operators.winsorize import clip_steps
 from riskloom.plans.allocation.industries import Industries
 from riskloom.plans.market import factors, quality, research
@@ -98,7 +99,8 @@ def approx_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winsorized_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every style score before and after each of the two outlier clips."""
-    return clip_steps(Feeds(spark, data_dir).read(STYLE_FACTORS), STYLES)
+    scores = Feeds(spark, data_dir).read(STYLE_FACTORS)
+    return clip_steps(scores, STYLES, n_stocks=count_stocks(scores))
 
 
 def industry_neutral_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ and returns what is stored then. That shows what a job would do without touching
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.operators.joins import lookup_join
 from riskloom.period import Day, to_day
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, scratch_store, units_of
@@ -70,11 +71,9 @@ def refresh_derivatives(
     end: Day = DEFAULT_END,
 ) -> DataFrame:
     """The two stored size and valuation tables after a range is refreshed, one under the other."""
-    feeds = Feeds(spark, data_dir)
-    a, hk = (
-        _refreshed(feeds, table, as_of, begin, end).withColumn("market", F.lit(market))
-        for market, table in (("A", tables.DERIVATIVE_A), ("HK", tables.DERIVATIVE_HK))
-    )
+    feeds, both = Feeds(spark, data_dir), (tables.DERIVATIVE_A, tables.DERIVATIVE_HK)
+    a, hk = together(spark, (partial(_refreshed, feeds, each, as_of, begin, end) for each in both))
+    a, hk = a.withColumn("market", F.lit("A")), hk.withColumn("market", F.lit("HK"))
     sizes = ["total_mv", "float_mv", "free_share", "float_share"]
     ratios = ["pe_ttm", "pb_lf", "pb", "ps_ttm"]
     return a.unionByName(hk, allowMissingColumns=True).select("market", *tables.STOCK_DAY, *sizes, *ratios)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.period import Day, Period
 from riskloom.plans.common import Units, only_units, read_positions
 from riskloom.scratch import materialize
@@ -79,5 +81,6 @@ def _parse_range(feeds: Feeds, kind: MessageKind, period: Period) -> DataFrame:
 
 def _store_messages(store: Store, kind: MessageKind, parsed: DataFrame) -> None:
     parsed = materialize(parsed)
-    store.upsert(REJECTED_MESSAGES, rejections(parsed))
-    store.upsert(kind.table, current_rows(parsed.where(F.isnull("reason")), kind.table))
+    valid = current_rows(parsed.where(F.isnull("reason")), kind.table)
+    outputs = [(kind.table, valid), (REJECTED_MESSAGES, rejections(parsed))]
+    together(store.spark, (partial(store.upsert, table, rows) for table, rows in outputs))

@@ -7,7 +7,8 @@ extract as a folder of files.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
+_SETTING_LOCK = Lock()
 
 
 def read_csv(
@@ -42,7 +44,7 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
     )
-    if encoding.upper() == "UTF-8":
+    if _is_utf8(encoding):
         return reader.csv(path)
     # Decoding once, now, lets later passes run without the setting and on splittable files.
     with _all_charsets(spark):
@@ -67,16 +69,21 @@ def read_customers(spark: SparkSession, path: str, encoding: str = SOURCE_ENCODI
 def write_customers(customers: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write customers to a new folder under their Chinese headers, with ``row_id`` first."""
     records = customers.selectExpr("row_id", "* EXCEPT (row_id)")
-    with _all_charsets(customers.sparkSession):
+    with nullcontext() if _is_utf8(encoding) else _all_charsets(customers.sparkSession):
         records.withColumnsRenamed(CUSTOMER_HEADERS).write.csv(path, encoding=encoding, **_DIALECT)
 
 
+def _is_utf8(encoding: str) -> bool:
+    return encoding.upper() == "UTF-8"
+
+
 @contextmanager
 def _all_charsets(spark: SparkSession) -> Iterator[None]:
     """Spark accepts only a few encodings unless this setting is on."""
-    before = spark.conf.get(_ALL_CHARSETS)
-    spark.conf.set(_ALL_CHARSETS, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ALL_CHARSETS, before)
+    with _SETTING_LOCK:
+        before = spark.conf.get(_ALL_CHARSETS)
+        spark.conf.set(_ALL_CHARSETS, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ALL_CHARSETS, before)

@@ -36,24 +36,24 @@ class MessageKind:
         market_of = F.map_from_arrays(
             array_of(self.markets, "string"), array_of(self.markets.values(), "string")
         )
-        members = {
-            name: _READERS[sql_type]("body", name)
+        members = [
+            _READERS[sql_type]("body", name).alias(name)
             for name, sql_type in self.table.columns.items()
             if name not in self.table.key
-        }
+        ]
         reason = (
             F.when(F.isnull(self.subject), f"no_{self.subject}")
             .when(F.isnull("date"), "bad_date")
             .when(F.isnull("body"), "bad_payload")
             .when(F.isnull(self.amount), f"bad_{self.amount}")
         )
-        # Behind a generator, the payload is parsed once instead of once per filter and member.
-        body = F.explode(F.array(json_object("payload")))
+        # Filters cannot be pushed past a generator, where each would parse the payload again.
+        parsed_once = F.inline(F.array(F.struct("body", *members)))
         return (
             messages.where(F.col("feed").isin(*self.markets))
-            .withColumn("body", body)
+            .withColumn("body", json_object("payload"))
             .withColumns({"market": market_of[F.col("feed")], "date": parse_day("date_text")})
-            .withColumns(members)
+            .select(*messages.columns, "market", "date", parsed_once)
             .withColumn("reason", reason)
             .drop("body")
         )

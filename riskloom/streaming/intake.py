@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.functions.dates import parse_day
 from riskloom.operators.panel import DateAxis
 from riskloom.sources.store import Store
 from riskloom.sources.tables import Table
-from riskloom.streaming import journal
+from riskloom.streaming.journal import Journal
 from riskloom.streaming.runtime import start
 
 FEED_INTAKE = Table(
@@ -28,17 +29,20 @@ _MESSAGE = ["load_id", "feed", "date", "is_late"]
 
 def keep_feed_intake(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``FEED_INTAKE`` current: per feed and day of arrival, the messages and their faults."""
+    arrival = F.col("loaded_at").cast("date")
+    # Whether a message is late is unknown, so null, if its date is unreadable.
+    dated = messages.withColumns({"date": arrival, "is_late": parse_day("date_text") < arrival})
+    dated = dated.select(*_MESSAGE)
+    schema = StructType([*dated.schema]).add("count", "long").add("batch_no", "long")
+    journal = Journal(store, FEED_INTAKE.name, "receipts", schema)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrival = F.col("loaded_at").cast("date")
-        # Whether a message is late is unknown, so null, if its date is unreadable.
-        dated = batch.withColumns({"date": arrival, "is_late": parse_day("date_text") < arrival})
-        # The batch number tells a resend, which counts, from a replay of this batch, which doesn't.
-        receipts = dated.groupBy(*_MESSAGE).count().withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        seen = journal.record(receipts, store, FEED_INTAKE.name, DateAxis.of(dated))
-        store.upsert(FEED_INTAKE, _daily_counts(seen.distinct()))
-
-    return start(messages.writeStream.foreachBatch(apply), store, FEED_INTAKE.name, every)
+        # The batch number tells a resend, which counts, from a replayed batch, which doesn't.
+        receipts = batch.groupBy(*_MESSAGE).count()
+        journal.append(receipts.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        store.upsert(FEED_INTAKE, _daily_counts(journal.read(DateAxis.of(batch)).distinct()))
+
+    return start(dated.writeStream.foreachBatch(apply), store, FEED_INTAKE.name, every)
 
 
 def _daily_counts(receipts: DataFrame) -> DataFrame:

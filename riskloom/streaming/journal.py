@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from riskloom.functions.dates import month_start
 from riskloom.operators.panel import DateAxis
 from riskloom.sources.store import Store
+from riskloom.streaming.runtime import stream_folder
 
 
-def record(batch: DataFrame, store: Store, name: str, dates: DateAxis | None = None) -> DataFrame:
-    """Append a batch to the journal ``name``, and return all its rows, or those on ``dates``.
+class Journal:
+    """Dated rows, appended batch by batch and partitioned by month.
 
-    An append costs no more than the batch, however old its dates are. A batch that is replayed after
-    a failure is appended twice, so readers must treat equal rows as copies, as they do resends.
+    An append costs no more than the batch, however old its dates are. A batch that is replayed
+    after a failure is appended twice, so readers must treat equal rows as copies, like resends.
     """
-    path = (store.folder / "_streams" / name / "journal").path
-    monthly = batch.withColumn("month", month_start("date"))
-    monthly.hint("rebalance", "month").write.partitionBy("month").mode("append").parquet(path)
-    rows = store.spark.read.schema(monthly.schema).parquet(path)
-    if dates is not None:
-        in_months = F.col("month").isin([month.begin for month in dates.months()])
-        rows = rows.where(in_months & dates.contains("date"))
-    return rows.drop("month")
+
+    def __init__(self, store: Store, stream: str, name: str, schema: StructType) -> None:
+        self._spark = store.spark
+        self._path = (stream_folder(store, stream) / name).path
+        self._schema = schema
+
+    def append(self, batch: DataFrame) -> None:
+        rows = batch.select(*self._schema.names, month_start("date").alias("month"))
+        rows.hint("rebalance", "month").write.parquet(self._path, "append", partitionBy="month")
+
+    def read(self, dates: DateAxis | None = None) -> DataFrame:
+        """All rows so far, or those on ``dates``."""
+        schema = StructType([*self._schema, StructField("month", DateType())])
+        rows = self._spark.read.schema(schema).parquet(self._path)
+        if dates is not None:
+            in_months = F.col("month").isin([month.begin for month in dates.months()])
+            rows = rows.where(in_months & dates.contains("date"))
+        return rows.drop("month")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.concurrency import together
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis
 from riskloom.plans.allocation.industries import (
@@ -30,7 +31,7 @@ from riskloom.sources.tables import (
     doubles,
     unit_day_table,
 )
-from riskloom.streaming import journal
+from riskloom.streaming.journal import Journal
 from riskloom.streaming.runtime import start
 
 LIVE_CONCENTRATION = unit_day_table(
@@ -44,11 +45,13 @@ def keep_industry_concentration(
 ) -> StreamingQuery:
     """Keep the level-1 concentration in ``LIVE_CONCENTRATION`` current; ``memberships`` is static."""
     name = LIVE_CONCENTRATION.name
+    journal = Journal(store, name, "holdings", holdings.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
+        journal.append(batch)
         touched = materialize(batch.select(*UNIT_DAY).distinct())
         dates = DateAxis.of(touched)
-        positions = _positions_of(touched, journal.record(batch, store, name, dates))
+        positions = _positions_of(touched, journal.read(dates))
         weights = level_one_weights(Industries.of(memberships, dates).classify(positions))
         store.upsert(LIVE_CONCENTRATION, concentration(weights, UNIT_DAY))
 
@@ -64,16 +67,26 @@ def keep_style_exposure(
     its unit no scored long position that day.
     """
     name = LIVE_STYLE_EXPOSURE.name
+    holdings_journal = Journal(store, name, "holdings", holdings.schema)
+    scores_journal = Journal(store, name, "scores", scores.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
-        dates = DateAxis.of(batch)
         new_holdings = batch.where(F.isnotnull("unit_id")).select(*holdings.columns)
-        new_scores = batch.where(F.isnull("unit_id")).select(*scores.columns)
-        all_holdings = journal.record(new_holdings, store, f"{name}/holdings", dates)
-        all_scores = journal.record(new_scores, store, f"{name}/scores", dates)
-        rescored = lookup_join(all_holdings, new_scores.select(*STOCK_DAY).distinct(), STOCK_DAY, "left_semi")
-        touched = materialize(new_holdings.unionByName(rescored).select(*UNIT_DAY).distinct())
-        exposures = style_exposures(_positions_of(touched, all_holdings), current_rows(all_scores, STYLE_FACTORS))
+        new_scores = batch.where(F.isnull("unit_id"))
+        dates, *_ = together(
+            batch.sparkSession,
+            [
+                lambda: DateAxis.of(batch),
+                lambda: holdings_journal.append(new_holdings),
+                lambda: scores_journal.append(new_scores),
+            ],
+        )
+        all_holdings = holdings_journal.read(dates)
+        rescored = new_scores.select(*STOCK_DAY).distinct()
+        affected = new_holdings.union(lookup_join(all_holdings, rescored, STOCK_DAY, "left_semi"))
+        touched = materialize(affected.select(*UNIT_DAY).distinct())
+        all_scores = current_rows(scores_journal.read(dates), STYLE_FACTORS)
+        exposures = style_exposures(_positions_of(touched, all_holdings), all_scores)
         store.upsert(LIVE_STYLE_EXPOSURE, exposures, retract=touched)
 
     both = holdings.unionByName(scores, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from riskloom.scratch import materialize
 from riskloom.sources.feeds import current_rows
 from riskloom.sources.store import Store
 from riskloom.sources.tables import QUOTES, STOCK_DAY, Table, doubles
-from riskloom.streaming import journal
+from riskloom.streaming.journal import Journal
 from riskloom.streaming.runtime import start
 
 # Quotes with the number of the delivery that they came from, so an older one cannot replace them.
@@ -48,12 +48,14 @@ def keep_distance_from_high(quotes: DataFrame, store: Store, every: str | None =
     A correction can lower the high, or withdraw a price and so let an older one back into the year.
     A running maximum could follow neither, so the stock's prices are read again from the journal.
     """
+    journal = Journal(store, LIVE_HIGHS.name, "quotes", quotes.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
-        seen = journal.record(batch, store, LIVE_HIGHS.name)
+        journal.append(batch)
         touched = materialize(batch.select("stk_code").distinct())
-        history = current_rows(lookup_join(seen, touched, ["stk_code"], "left_semi"), QUOTES)
-        store.upsert(LIVE_HIGHS, latest_distance_from_high(history), retract=touched)
+        history = lookup_join(journal.read(), touched, ["stk_code"], "left_semi")
+        highs = latest_distance_from_high(current_rows(history, QUOTES))
+        store.upsert(LIVE_HIGHS, highs, retract=touched)
 
     return start(quotes.writeStream.foreachBatch(apply), store, LIVE_HIGHS.name, every)
 

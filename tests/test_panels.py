@@ -74,21 +74,23 @@ def test_listing_age_is_negative_before_listing(spark):
     assert by_date(ages, "list_years_log") == pytest.approx([None, None, log(1 / 365.25)])
 
 
-@pytest.mark.parametrize("length", [2, 19, 20, 21, 90])
-def test_trailing_statistics_stay_exact_around_gaps_and_outliers(spark, length):
+@pytest.mark.parametrize("length", [2, 16, 21, 90])
+def test_trailing_statistics_stay_exact_around_gaps_and_outliers(spark, configure, length):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 33)
     values = 1000 + np.random.default_rng(0).normal(size=400)
     values[[3, 120]], values[150] = np.nan, 1e15
     panel = series(spark, "x", values).withColumn("x", F.nanvl("x", F.lit(None)))
+    neighbour = panel.withColumns({"stk_code": F.lit("0"), "x": F.lit(1e9)})
     statistics = {"mean": np.mean, "std": lambda window: np.std(window, ddof=1)}
-    wanted = {name: Trailing(name, "x", length) for name in [*statistics, "max", "first"]}
-    found = with_trailing(panel, wanted).orderBy("date").toPandas()
+    wanted = {name: Trailing(name, "x", length) for name in [*statistics, "max"]}
+    found = with_trailing(panel.union(neighbour), wanted).toPandas()
+    found = found[found["stk_code"] == "a"].sort_values("date")
 
     padded = np.concatenate([np.full(length - 1, np.nan), values])
     windows = np.lib.stride_tricks.sliding_window_view(padded, length)
     for name, statistic in statistics.items():
         np.testing.assert_allclose(found[name], [statistic(window) for window in windows], rtol=1e-9)
     np.testing.assert_array_equal(found["max"], np.nanmax(windows, axis=1))
-    np.testing.assert_array_equal(found["first"], windows[:, 0])
 
 
 def test_an_older_membership_applies_again_when_a_newer_one_ends(spark):
