@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql import SparkSession
 def together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Return the jobs' results in order, or raise the first failure once all have ended.
 
-    One job's narrow stages then leave no cores idle. Each inherits the caller's job group and pool.
+    One job's narrow stages then leave no cores idle. Each inherits the caller's job group and
+    scratch scope.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

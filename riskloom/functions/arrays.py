@@ -31,7 +31,9 @@ def clip_outliers(values: np.ndarray, around_median: float, around_mean: float)
         return values
 
     def clip(center: float, spread: float, width: float) -> np.ndarray:
-        return values.clip(center - width * spread, center + width * spread) if spread > 0 else values
+        if spread == 0:
+            return values
+        return values.clip(center - width * spread, center + width * spread)
 
     median = np.median(values[known])
     values = clip(median, np.median(abs(values[known] - median)), around_median * MAD_TO_SIGMA)
@@ -67,9 +69,12 @@ class Windows:
         if length not in self._moments:
             recent, older = _split(length)
             mean, squares = self._mean_and_squares(recent)
-            old_mean, old_squares = (self._earlier(x, recent) for x in self._mean_and_squares(older))
+            old_mean, old_squares = (
+                self._earlier(moment, recent) for moment in self._mean_and_squares(older)
+            )
             gap, share = old_mean - mean, older / length
-            self._moments[length] = mean + gap * share, squares + old_squares + gap**2 * recent * share
+            between = gap**2 * recent * share
+            self._moments[length] = mean + gap * share, squares + old_squares + between
         return self._moments[length]
 
     def _earlier(self, values: np.ndarray, rows: int) -> np.ndarray:

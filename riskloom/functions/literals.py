@@ -17,7 +17,9 @@ def array_of(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def frame_of(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
+def frame_of(
+    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]
+) -> DataFrame:
     """A DataFrame of a few rows; ``columns`` maps each name to its SQL type."""
     fields = ", ".join(f"{quoted(name)}: {sql_type}" for name, sql_type in columns.items())
     records = array_of((dict(zip(columns, row, strict=True)) for row in rows), f"struct<{fields}>")

@@ -14,7 +14,7 @@ from riskloom.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links given as two columns of nodes, each ``node`` with the smallest in its ``component``.
+    """From links in two columns, each ``node`` with the smallest node of its ``component``.
 
     Those smallest nodes are not listed themselves; ``component_of`` fills them in.
     """

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.scratch import materialize
 
+_TILE = ("_rows", "_columns")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -31,30 +33,35 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 512) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 256
+) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 
     Such a key makes far more output than input, which adaptive execution cannot see. So its rows
     are salted into a grid of tiles with about ``tile`` rows a side, and each tile joins on its own.
     Both sides are read twice and should be cheap to read.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.select(*keys, F.lit("_rows").alias("_side")).union(
+        right.select(*keys, F.lit("_columns"))
     )
-    grids = sides.groupBy(*keys).agg(
-        F.ceil(F.count_if("_left") / tile).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / tile).alias("_columns"),
+    # More tiles than tasks would only copy rows.
+    extents = (
+        F.least(F.ceil(F.count_if(F.col("_side") == side) / tile), F.lit(n_tasks)).alias(side)
+        for side in _TILE
     )
-    grids = materialize(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    grids = materialize(sides.groupBy(*keys).agg(*extents).where("_rows * _columns > 1"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.coalesce(name, F.lit(1)) for name in (own, other))
-        return lookup_join(side, grids, keys, "left").select(
+        salted = lookup_join(side, grids, keys, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_count).alias(own),
             F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
         )
+        # A stated number keeps adaptive execution from merging these small-looking partitions.
+        return salted.repartition(n_tasks, *keys, *_TILE)
 
-    tiles = ["_rows", "_columns"]
-    joined = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), [*keys, *tiles])
-    return joined.drop(*tiles)
+    joined = tiled(left, *_TILE).join(tiled(right, *reversed(_TILE)), [*keys, *_TILE])
+    return joined.drop(*_TILE)

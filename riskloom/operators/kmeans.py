@@ -152,8 +152,13 @@ def _assign(
         for model, centers in models.items()
     )
     mean = ", ".join(f"sum(weight * {z}) / sum(weight)" for z in coordinates)
-    totals = ["sum(weight)", f"array({mean})", "sum(weight * squared_distance)", "bit_xor(xxhash64(point))"]
-    summary = reduce(DataFrame.union, assigned).groupBy("model", "cluster").agg(*map(F.expr, totals))
+    members = reduce(DataFrame.union, assigned).groupBy("model", "cluster")
+    summary = members.agg(
+        F.sum("weight"),
+        F.expr(f"array({mean})"),
+        F.expr("sum(weight * squared_distance)"),
+        F.bit_xor(F.xxhash64("point")),
+    )
     for model, number, *figures in summary.collect():
         clusters[model][number] = Cluster(models[model][number], *figures)
     return clusters

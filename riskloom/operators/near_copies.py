@@ -52,7 +52,7 @@ def families(books: DataFrame, similarity: Fraction, crowd: int = CROWD) -> Data
 
 
 def _with_originals(books: DataFrame) -> DataFrame:
-    """Each unit's ``size`` and ``original``, the smallest unit whose book has the same fingerprint."""
+    """Each unit's ``size`` and ``original``, the smallest unit with its 128-bit fingerprint."""
     fingerprint = ["size", "left_hash", "right_hash"]
     units = books.groupBy("unit_id").agg(
         F.count("*").alias("size"),
@@ -84,10 +84,13 @@ def _rarest_stocks(books: DataFrame, similarity: Fraction) -> DataFrame:
     )
     remaining = F.col("size") - F.col("place") + 1
     could_link = _is_enough(remaining, F.col("size") + remaining, similarity)
-    return ranked.where(could_link).select("stk_code", "unit_id", "size", remaining.alias("remaining"))
+    rare = ranked.where(could_link)
+    return rare.select("stk_code", "unit_id", "size", remaining.alias("remaining"))
 
 
-def _candidates(smaller: DataFrame, larger: DataFrame, keys: list[str], similarity: Fraction) -> DataFrame:
+def _candidates(
+    smaller: DataFrame, larger: DataFrame, keys: list[str], similarity: Fraction
+) -> DataFrame:
     """Units that meet on a rare stock with enough stocks remaining on both sides to be linked."""
     smaller = smaller.where(_is_enough(F.col("remaining"), 2 * F.col("size"), similarity))
     larger = larger.withColumnsRenamed({c: f"other_{c}" for c in larger.columns if c not in keys})
@@ -105,7 +108,8 @@ def _candidates_across(known: DataFrame, rare: DataFrame, similarity: Fraction)
     """Candidates, except among the members of each stock's largest ``known`` family."""
     rare = materialize(component_of(rare, "unit_id", known, "family"))
     members = rare.groupBy("stk_code", "family").count()
-    largest = members.groupBy("stk_code").agg(F.max(F.struct("count", "family")).family.alias("largest"))
+    leader = F.max(F.struct("count", "family")).family
+    largest = members.groupBy("stk_code").agg(leader.alias("largest"))
     rare = lookup_join(rare, materialize(largest), ["stk_code"])
     inside = F.col("family") == F.col("largest")
     # An insider offers itself to outsiders only, and an outsider to both.
@@ -120,10 +124,8 @@ def _candidates_across(known: DataFrame, rare: DataFrame, similarity: Fraction)
 
 def _likely_copies(books: DataFrame) -> DataFrame:
     """Each unit with the smallest unit in each of its few MinHash buckets."""
-    bands = [
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "stk_code")) for seed in range(first, first + _HASHES_PER_BAND)))
-        for first in range(0, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
-    ]
+    min_hashes = [F.min(F.xxhash64(F.lit(n), "stk_code")) for n in range(_BANDS * _HASHES_PER_BAND)]
+    bands = [F.xxhash64(*min_hashes[band::_BANDS]) for band in range(_BANDS)]
     signatures = books.groupBy("unit_id").agg(F.array(*bands).alias("buckets"))
     buckets = materialize(signatures.select("unit_id", F.explode("buckets").alias("bucket")))
     leaders = buckets.groupBy("bucket").agg(F.min("unit_id").alias("other_unit_id"))

@@ -16,10 +16,13 @@ from riskloom.functions.numeric import total
 from riskloom.operators.joins import lookup_join, tiled_join
 from riskloom.scratch import materialize
 
-FIRST_SLICE = 256
+FIRST_SLICE = 512
 _GROWTH = 8
 _TIERS_PER_DOUBLING = 8
 _PLACES = 12
+# The bar of a unit that has fewer than k partners so far: any overlap beats it.
+_NO_BAR = -1.0
+_POSITION = ["unit_id", "stk_code", "weight"]
 _PAIR = ["unit_id", "other_unit_id"]
 
 
@@ -29,7 +32,7 @@ def closest_books(books: DataFrame, k: int, first_slice: int = FIRST_SLICE) -> D
     ``books`` has one row per ``unit_id`` and ``stk_code``, with a positive ``weight``. Overlaps are
     compared to 12 places, and ties go to the smaller ``other_unit_id``.
     """
-    books = materialize(_with_reach(materialize(books.select("unit_id", "stk_code", "weight"))))
+    books = materialize(_with_reach(materialize(books.select(*_POSITION))))
     partners = books.selectExpr("unit_id AS other_unit_id", "stk_code", "weight AS other_weight")
     first, *later = _slices(books, first_slice)
     best = _top(_overlaps(books, partners.where(first)), k)
@@ -54,7 +57,8 @@ def _with_reach(books: DataFrame) -> DataFrame:
     tiers = holders.select("stk_code", F.floor(F.log2("count") * _TIERS_PER_DOUBLING).alias("tier"))
     books = lookup_join(books, tiers, ["stk_code"])
     popular_first = Window.partitionBy("unit_id").orderBy(F.desc("tier"))
-    reach = books.groupBy("unit_id", "tier").agg(F.sum(F.sum("weight")).over(popular_first).alias("reach"))
+    running_weight = F.sum(F.sum("weight")).over(popular_first)
+    reach = books.groupBy("unit_id", "tier").agg(running_weight.alias("reach"))
     return lookup_join(books, reach, ["unit_id", "tier"]).drop("tier")
 
 
@@ -74,31 +78,31 @@ def _slices(books: DataFrame, first_slice: int) -> list[Column]:
 
 
 def _overlaps(positions: DataFrame, partners: DataFrame) -> DataFrame:
-    shared = tiled_join(positions.select("unit_id", "stk_code", "weight"), partners, ["stk_code"])
-    return (
-        shared.where("unit_id <> other_unit_id")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("n_shared"), F.sum(F.least("weight", "other_weight")).alias("overlap"))
-    )
+    shared = tiled_join(positions.select(*_POSITION), partners, ["stk_code"])
+    pairs = shared.where("unit_id <> other_unit_id").groupBy(*_PAIR)
+    smaller = F.least("weight", "other_weight")
+    return pairs.agg(F.count("*").alias("n_shared"), F.sum(smaller).alias("overlap"))
 
 
 def _challengers(books: DataFrame, bars: DataFrame, partners: DataFrame) -> DataFrame:
-    """The full overlaps with those of the partners who might beat a unit's bar."""
-    positions = lookup_join(books, bars, ["unit_id"], "left")
-    is_resting = F.coalesce(_rounded("reach") <= F.col("bar"), F.lit(False))
-    positions = materialize(positions.withColumn("resting", is_resting))
-    resting = positions.where("resting")
-    slack = resting.groupBy("unit_id").agg((F.max("bar") - F.max("reach")).alias("needed"))
-
-    found = lookup_join(_overlaps(positions.where("NOT resting"), partners), slack, ["unit_id"], "left")
-    promising = found.where("needed IS NULL OR overlap >= needed")
-    unchecked = lookup_join(promising, resting.select("unit_id", "stk_code", "weight"), ["unit_id"], "left")
+    """The full overlaps with those of the partners who reach a unit's bar."""
+    positions = lookup_join(books, bars, ["unit_id"], "left").fillna(_NO_BAR, "bar")
+    positions = materialize(positions.withColumn("resting", _rounded("reach") <= F.col("bar")))
+    limits = positions.groupBy("unit_id", "bar").agg(
+        total(F.when(F.col("resting"), F.col("weight"))).alias("resting_weight")
+    )
+    found = lookup_join(_overlaps(positions.where("NOT resting"), partners), limits, ["unit_id"])
+    promising = found.where("overlap + resting_weight >= bar")
+
+    resting = positions.where("resting").select(*_POSITION)
+    unchecked = lookup_join(promising, resting, ["unit_id"], "left")
     checked = lookup_join(unchecked, partners, ["other_unit_id", "stk_code"], "left")
     smaller = F.when(F.isnotnull("other_weight"), F.least("weight", "other_weight"))
-    return checked.groupBy(*_PAIR).agg(
+    complete = checked.groupBy(*_PAIR, "bar").agg(
         (F.max("n_shared") + F.count("other_weight")).alias("n_shared"),
         (F.max("overlap") + total(smaller)).alias("overlap"),
     )
+    return complete.where("overlap >= bar").drop("bar")
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:

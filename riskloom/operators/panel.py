@@ -6,10 +6,10 @@ partitioned by stock stays small however many stocks there are.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import array_of, quoted
 from riskloom.period import Period
 
-_EPOCH = date(1970, 1, 1)
+_BLOCK_DAYS = 31
 
 
 class DateAxis:
@@ -25,7 +25,6 @@ class DateAxis:
 
     def __init__(self, days: Iterable[date]) -> None:
         self.days = sorted(set(days))
-        self._numbers = [(day - _EPOCH).days for day in self.days]
 
     def __len__(self) -> int:
         return len(self.days)
@@ -44,13 +43,24 @@ class DateAxis:
         return array_of(map(str, self.days), "string").cast("array<date>")
 
     def position(self, day: Column | str) -> Column:
-        """How many dates of the axis come before ``day``, which need not be on it."""
+        """How many dates of the axis come before ``day``, which need not be on it.
+
+        It takes two lookups: a running count per block of days, and a bit for each day of a block.
+        """
         if not self.days:
             return F.lit(0)
-        first, beyond = self._numbers[0], self._numbers[-1] + 1
-        earlier = array_of((bisect_left(self._numbers, n) for n in range(first, beyond + 1)), "int")
-        number = F.least(F.greatest(F.unix_date(day), F.lit(first)), F.lit(beyond))
-        return F.get(earlier, number - first)
+        span = (self.days[-1] - self.days[0]).days + 1
+        masks = [0] * (span // _BLOCK_DAYS + 1)
+        for each in self.days:
+            block, bit = divmod((each - self.days[0]).days, _BLOCK_DAYS)
+            masks[block] |= 1 << bit
+        counts = accumulate((mask.bit_count() for mask in masks), initial=0)
+
+        offset = F.least(F.greatest(F.datediff(day, F.lit(self.days[0])), F.lit(0)), F.lit(span))
+        block = F.floor(offset / _BLOCK_DAYS).cast("int")
+        earlier_bits = F.call_function("shiftleft", F.lit(1), offset % _BLOCK_DAYS) - 1
+        in_block = F.bit_count(F.get(array_of(masks, "int"), block).bitwiseAND(earlier_bits))
+        return F.get(array_of(counts, "int"), block) + in_block
 
     def contains(self, day: Column | str) -> Column:
         return self.position(F.date_add(day, 1)) > self.position(day)

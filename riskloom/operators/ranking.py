@@ -110,7 +110,8 @@ def _subdivide(rows: DataFrame, crowded: DataFrame, range_keys: Sequence[str]) -
         for index in range(len(quantiles))
     )
     with_cuts = lookup_join(rows, materialize(cuts), range_keys, "left")
-    return with_cuts.withColumn("_range", F.expr(f"_range * {2 * _FAN_OUT} + {passed}")).drop("_cuts")
+    finer = F.expr(f"_range * {2 * _FAN_OUT} + {passed}")
+    return with_cuts.withColumn("_range", finer).drop("_cuts")
 
 
 def _with_positions(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,7 +34,7 @@ class Sample:
         uniform = (F.pmod(hashed, F.lit(2**52)) + 1) / 2**52
         remoteness = F.expr("1 + aggregate(point, 0D, (total, z) -> total + z * z) / size(point)")
         priority = F.col("weight") * remoteness / uniform
-        ranked = points.select("point", "weight", remoteness.alias("remoteness"), priority.alias("priority"))
+        ranked = points.withColumns({"remoteness": remoteness, "priority": priority})
         drawn = ranked.orderBy(F.desc("priority"), "point").take(size + 1)
         threshold = drawn.pop().priority if len(drawn) > size else 0.0
         return cls(
@@ -47,9 +47,10 @@ class Sample:
         if len(self.points) == 0:
             return []
         random = np.random.default_rng(seed)
-        starts = (self._polish(self._spread(k, random)) for _ in range(restarts))
+        starts = [self._polish(self._spread(k, random)) for _ in range(restarts)]
+        costs = [self.weights @ self._distances(start).min(0) for start in starts]
         # In single precision, so that rounding noise does not choose between equally good starts.
-        best = min(starts, key=lambda start: np.float32(self.weights @ self._distances(start).min(0)))
+        best = starts[np.float32(costs).argmin()]
         mass = np.bincount(self._distances(best).argmin(0), self.weights, len(best))
         return best[np.argsort(-mass, kind="stable")].tolist()
 

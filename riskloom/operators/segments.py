@@ -13,7 +13,7 @@ from riskloom.functions.literals import array_of, frame_of, quoted
 from riskloom.operators import kmeans
 from riskloom.operators.kmeans import Cluster
 from riskloom.operators.scaling import Scaling
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.folders import Folder, Versions
 
 DEFAULT_K = 5
@@ -27,7 +27,7 @@ _SAVED_COLUMNS = {
 
 
 def distinct_points(rows: DataFrame, scaling: Scaling) -> DataFrame:
-    """Each complete combination of features, with its z-scored ``point`` and a row count ``weight``.
+    """Each complete combination of features, as a z-scored ``point`` with its rows as ``weight``.
 
     Coded features have few combinations, so the iterations never have to read the rows again.
     """
@@ -43,6 +43,7 @@ class SegmentModel:
     clusters: list[Cluster]
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls, rows: DataFrame, features: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
     ) -> SegmentModel:

@@ -64,7 +64,7 @@ def clip_steps(
     widths: ClipWidths = DEFAULT_WIDTHS,
     n_stocks: int | None = None,
 ) -> DataFrame:
-    """Each known ``raw_value`` of each ``factor``, with ``mad_clipped`` and ``clipped`` beside it."""
+    """Each ``factor``'s known ``raw_value``s, with ``mad_clipped`` and ``clipped`` beside them."""
     first_only = replace(widths, around_mean=math.inf)
     copies, clips, steps = {}, {}, []
     for number, name in enumerate(map(quoted, factors)):
@@ -79,7 +79,9 @@ def clip_steps(
     return long.where(F.isnotnull("clipped"))
 
 
-def _clip_columns(panel: DataFrame, clips: Mapping[str, ClipWidths], n_stocks: int | None) -> DataFrame:
+def _clip_columns(
+    panel: DataFrame, clips: Mapping[str, ClipWidths], n_stocks: int | None
+) -> DataFrame:
     limit = max_group_rows(panel.sparkSession)
     if n_stocks is None or n_stocks > limit:
         panel = materialize(panel.withColumns({name: finite(name) for name in clips}))
@@ -115,8 +117,8 @@ def _across_tasks(panel: DataFrame, clips: Mapping[str, ClipWidths]) -> DataFram
     gaps = values.join(F.broadcast(medians), _GROUP).selectExpr("*", "abs(value - median) AS gap")
     mads = exact_median(gaps, _GROUP, "gap").withColumnRenamed("median", "mad")
     low, high = _around("median", "mad", F.col("around_median") * MAD_TO_SIGMA)
-    first = mads.join(medians, _GROUP).join(widths, "factor").withColumns({"low": low, "high": high})
-    first = materialize(first)
+    spreads = mads.join(medians, _GROUP).join(widths, "factor")
+    first = materialize(spreads.withColumns({"low": low, "high": high}))
 
     once = _between("value", "low", "high")
     groups = values.join(F.broadcast(first), _GROUP).groupBy(*_GROUP, "low", "high", "around_mean")

@@ -50,16 +50,19 @@ def with_name(rows: DataFrame, names: DataFrame, code: str, name: str) -> DataFr
     return named.withColumn(name, F.coalesce(name, code))
 
 
+def by_level(classified: DataFrame) -> DataFrame:
+    """Each position once per ``ind_level``, with its ``ind_code`` there."""
+    levels = ", ".join(f"{level}, {code}" for level, code in LEVELS.items())
+    return classified.selectExpr("*", f"stack({len(LEVELS)}, {levels}) AS (ind_level, ind_code)")
+
+
 def industry_weights(classified: DataFrame) -> DataFrame:
     """``weight_ind`` per date, unit, ``ind_level`` and ``ind_code``, net of shorts and unscaled.
 
     Positions without a code at a level add up under a null ``ind_code``.
     """
-    levels = ", ".join(f"{level}, {code}" for level, code in LEVELS.items())
-    stacked = classified.selectExpr(
-        *UNIT_DAY, "weight", f"stack({len(LEVELS)}, {levels}) AS (ind_level, ind_code)"
-    )
-    return stacked.groupBy(*UNIT_DAY, "ind_level", "ind_code").agg(total("weight").alias("weight_ind"))
+    industries = by_level(classified).groupBy(*UNIT_DAY, "ind_level", "ind_code")
+    return industries.agg(total("weight").alias("weight_ind"))
 
 
 def level_one_weights(classified: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def level_one_weights(classified: DataFrame) -> DataFrame:
 
 
 def with_industry_rank(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``avg_rank``, heaviest first. A group has one row per industry, however large the unit."""
+    """Add ``avg_rank``, heaviest first. A group has one row per industry, even for a broad unit."""
     rounded = weights.withColumn("_rounded", F.round("weight_ind", WEIGHT_PLACES))
     return rounded.withColumn("avg_rank", average_rank(keys, F.desc("_rounded"))).drop("_rounded")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.operators.panel import DateAxis
 from riskloom.period import Day
-from riskloom.plans.allocation import analysis, reports
+from riskloom.plans.allocation import analysis, quality, reports
 from riskloom.plans.allocation.industries import (
     LEVELS,
     Industries,
@@ -19,7 +19,7 @@ from riskloom.plans.allocation.industries import (
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, Units, permissions, scratch_store
 from riskloom.plans.market.panels import Market
 from riskloom.sources.feeds import Feeds
-from riskloom.sources.tables import HOLDINGS, INDUSTRY_NAMES, UNIT_DAY
+from riskloom.sources.tables import HOLDINGS, INDUSTRY_MEMBERS, INDUSTRY_NAMES, UNIT_DAY
 
 
 def unit_industry_detail(
@@ -53,7 +53,7 @@ def holdings_with_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with the industry codes and names that applied on its date."""
     feeds = Feeds(spark, data_dir)
     positions, industries = _positions_and_industries(feeds)
-    rows = industries.classify(positions).select(*UNIT_DAY, "stk_code", "mv", "weight", *LEVELS.values())
+    rows = industries.classify(positions.select(*UNIT_DAY, "stk_code", "mv", "weight"))
     for code in LEVELS.values():
         rows = with_name(rows, feeds.read(INDUSTRY_NAMES), code, f"{code}_name")
     return rows
@@ -77,6 +77,17 @@ def empty_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.units_without_industries(industries.classify(positions), permissions(feeds))
 
 
+def unit_unclassified_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each portfolio the industry weights leave out, each day and at each level."""
+    positions, industries = _positions_and_industries(Feeds(spark, data_dir))
+    return quality.unclassified_weight(industries.classify(positions))
+
+
+def industry_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlaps and gaps in the stocks' industry histories, to send back to their supplier."""
+    return quality.history_faults(Feeds(spark, data_dir).read(INDUSTRY_MEMBERS))
+
+
 def active_industry_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's daily industry bets: its share in each industry less the whole market's."""
     feeds = Feeds(spark, data_dir)

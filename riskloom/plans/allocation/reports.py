@@ -22,7 +22,9 @@ from riskloom.sources.tables import UNIT_DAY
 _SKETCH_BITS = 14
 
 
-def active_weights(positions: DataFrame, market_values: DataFrame, industries: Industries) -> DataFrame:
+def active_weights(
+    positions: DataFrame, market_values: DataFrame, industries: Industries
+) -> DataFrame:
     """Each industry's share of a unit's long weight, of the market's value, and the difference."""
     held = industries.classify(long_only(positions).where("weight > 0"))
     listed = industries.classify(market_values.where("total_mv > 0"))
@@ -38,13 +40,16 @@ def active_weights(positions: DataFrame, market_values: DataFrame, industries: I
         lambda _, unit, market: F.struct(unit.alias("unit_share"), market.alias("market_share")),
     )
     shares = both.select(*UNIT_DAY, F.explode(paired).alias("ind1", "shares"))
-    shares = shares.select(*UNIT_DAY, "ind1", "shares.*").fillna(0.0, ["unit_share", "market_share"])
+    shares = shares.select(*UNIT_DAY, "ind1", "shares.*").fillna(0.0)
     return shares.withColumn("active_share", F.col("unit_share") - F.col("market_share"))
 
 
-def _industry_shares(classified: DataFrame, keys: tuple[str, ...], amount: str, name: str) -> DataFrame:
+def _industry_shares(
+    classified: DataFrame, keys: tuple[str, ...], amount: str, name: str
+) -> DataFrame:
     """Per group, a map from each industry to its share of the amount."""
-    sums = classified.where(F.isnotnull("ind1")).groupBy(*keys, "ind1").agg(F.sum(amount).alias("sum"))
+    known = classified.where(F.isnotnull("ind1"))
+    sums = known.groupBy(*keys, "ind1").agg(F.sum(amount).alias("sum"))
     gathered = sums.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("ind1", "sum"))).alias("sums"),
         F.sum("sum").alias("total"),
@@ -81,7 +86,8 @@ def rotation(positions: DataFrame, industries: Industries) -> DataFrame:
 def spells(positions: DataFrame, industries: Industries, limit: float) -> DataFrame:
     """Runs of a unit's own consecutive holdings dates on which its ``cr3`` exceeds ``limit``."""
     ratios = concentration(level_one_weights(industries.classify(positions)), UNIT_DAY)
-    days = positions.select(*UNIT_DAY).distinct().join(ratios, list(UNIT_DAY), "left").fillna(0.0, "cr3")
+    unit_days = positions.select(*UNIT_DAY).distinct()
+    days = unit_days.join(ratios, list(UNIT_DAY), "left").fillna(0.0, "cr3")
     in_breach = F.round("cr3", WEIGHT_PLACES) > limit
     # The dates of one run have the same number of compliant dates before them.
     run = F.count_if(~in_breach).over(Window.partitionBy("unit_id").orderBy("date"))
@@ -103,7 +109,10 @@ def breadth(positions: DataFrame, industries: Industries) -> DataFrame:
     counted = {"n_units": "unit_id", "n_stocks": "stk_code"}
     monthly = held.groupBy("ind1", month_start("date").alias("month")).agg(
         F.count("*").alias("n_positions"),
-        *(F.hll_sketch_agg(F.xxhash64(of), _SKETCH_BITS).alias(name) for name, of in counted.items()),
+        *(
+            F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name)
+            for name, column in counted.items()
+        ),
     )
     periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     return monthly.withColumn("period", periods).groupBy("ind1", "period").agg(

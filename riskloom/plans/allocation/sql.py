@@ -29,6 +29,25 @@ EMPTY_PORTFOLIOS = statement("""
     FROM (SELECT unit_id FROM holdings UNION SELECT l_asset_id FROM user_units)
     LEFT JOIN classified USING (unit_id) GROUP BY unit_id HAVING count(ind1) + count(ind2) = 0""")
 
+UNIT_UNCLASSIFIED_WEIGHT = statement("""
+    SELECT date, unit_id, right(level, 1)::INTEGER AS ind_level,
+        count(*) - count(code) AS n_unclassified,
+        coalesce(sum(weight) FILTER (code IS NULL), 0) AS weight_unclassified,
+        coalesce(sum(abs(weight)) FILTER (code IS NULL), 0) / nullif(sum(abs(weight)), 0)
+            AS gross_share
+    FROM classified UNPIVOT INCLUDE NULLS (code FOR level IN (ind1, ind2)) GROUP BY ALL""")
+
+INDUSTRY_HISTORY_FAULTS = statement("""
+    WITH compared AS (
+        SELECT m.*, max(coalesce(e.valid_to, 'infinity')) FILTER (e.stk_code IS NOT NULL) AS reach
+        FROM memberships m LEFT JOIN memberships e ON e.stk_code = m.stk_code
+            AND e.valid_from < m.valid_from AND e.valid_from < coalesce(e.valid_to, 'infinity')
+        GROUP BY ALL)
+    SELECT * EXCLUDE (reach), nullif(reach, 'infinity') AS covered_until,
+        CASE WHEN valid_to <= valid_from THEN 'empty' WHEN valid_from < reach THEN 'overlap'
+            WHEN valid_from > reach THEN 'gap' END AS fault
+    FROM compared WHERE fault IS NOT NULL""")
+
 ACTIVE_INDUSTRY_WEIGHTS = statement(f"""
     WITH stocks AS (
         SELECT v.*, ind1 FROM {as_of(grid("holdings", "derivatives"), "derivatives", "total_mv")} v

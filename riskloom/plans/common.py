@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import frame_of
 from riskloom.operators.joins import lookup_join
 from riskloom.period import Day, Period
-from riskloom.scratch import scratch_path
+from riskloom.scratch import scratch_path, scratch_scope
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.store import Store
 from riskloom.sources.tables import HOLDINGS, USER_UNITS, Source, Table
@@ -67,7 +67,10 @@ class UnitJob:
     table: Table
     compute: Callable[[Source, Period, Units], DataFrame]
 
-    def update(self, source: Source, store: Store, begin: Day, end: Day, units: Units = None) -> None:
+    @scratch_scope()
+    def update(
+        self, source: Source, store: Store, begin: Day, end: Day, units: Units = None
+    ) -> None:
         """Compute the chosen units and dates, all in one plan, and upsert the rows."""
         store.upsert(self.table, self.compute(source, Period.parse(begin, end), units))
 

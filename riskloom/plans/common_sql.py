@@ -15,7 +15,11 @@ IN_REPORT = "date BETWEEN '2024-01-01' AND '2024-06-30'"
 _FEEDS = {
     "holdings": ("unit_id, date, stk_code", [], ["mv", "weight"]),
     "stock_quotes": ("date, stk_code", ["market"], ["adj_close", "vol"]),
-    "derivative_a": ("date, stk_code", [], "total_mv float_mv free_share pe_ttm pb_lf ps_ttm".split()),
+    "derivative_a": (
+        "date, stk_code",
+        [],
+        "total_mv float_mv free_share pe_ttm pb_lf ps_ttm".split(),
+    ),
     "derivative_hk": ("date, stk_code", [], "total_mv float_share pe_ttm pb ps_ttm".split()),
     "style_factors": ("date, stk_code", [], STYLES),
     "industry_members": ("stk_code, valid_from", ["valid_to", "ind1", "ind2"], []),
@@ -78,11 +82,13 @@ def clipped(panel: str) -> str:
             FROM {panel} UNPIVOT (raw_value FOR factor IN (COLUMNS(* EXCLUDE (date, stk_code))))),
         centred AS (SELECT *, median(raw_value) OVER (PARTITION BY date, factor) AS mid FROM raw),
         spread AS (
-            SELECT *, 3 * 1.4826 * median(abs(raw_value - mid)) OVER (PARTITION BY date, factor) AS far
+            SELECT *,
+                3 * 1.4826 * median(abs(raw_value - mid)) OVER (PARTITION BY date, factor) AS far
             FROM centred),
         once AS (
             SELECT date, stk_code, factor, raw_value,
-                if(far > 0, least(greatest(raw_value, mid - far), mid + far), raw_value) AS mad_clipped
+                if(far > 0, least(greatest(raw_value, mid - far), mid + far), raw_value)
+                    AS mad_clipped
             FROM spread),
         moments AS (
             SELECT *, avg(mad_clipped) OVER w AS mid, 3 * stddev_samp(mad_clipped) OVER w AS far
@@ -120,7 +126,8 @@ classified AS (
     SELECT p.*, ind1, ind2 FROM positions p
     LEFT JOIN memberships m ON m.stk_code = p.stk_code
         AND valid_from <= date AND date < coalesce(valid_to, 'infinity')
-    QUALIFY row_number() OVER (PARTITION BY unit_id, date, p.stk_code ORDER BY valid_from DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY unit_id, date, p.stk_code ORDER BY valid_from DESC) = 1),
 industry_sums AS (
     SELECT date, unit_id, right(level, 1)::INTEGER AS ind_level, ind_code,
         coalesce(sum(weight), 0) AS weight_ind

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
 from riskloom.functions.literals import array_of
+from riskloom.scratch import scratch_scope
 from riskloom.sources.customer_csv import read_customers, write_customers
 from riskloom.sources.folders import Folder, Versions
 from riskloom.sources.tables import CUSTOMER_HEADERS
@@ -37,7 +38,8 @@ RULES = {
 
 def hits(rule_no: int) -> Column:
     """Whether the rule rejects the record. A null code never matches, so this is never null."""
-    return reduce(operator.and_, (F.col(name).eqNullSafe(code) for name, code in RULES[rule_no].items()))
+    matches = (F.col(name).eqNullSafe(code) for name, code in RULES[rule_no].items())
+    return reduce(operator.and_, matches)
 
 
 def rules_hit() -> Column:
@@ -49,6 +51,7 @@ def passes_all() -> Column:
     return ~reduce(operator.or_, map(hits, RULES))
 
 
+@scratch_scope()
 def clean_file(spark: SparkSession, source: str, output: str | PathLike) -> str:
     """Write one UTF-8 copy of a customer file per rule, each without the records that it rejects.
 
@@ -64,27 +67,28 @@ def clean_file(spark: SparkSession, source: str, output: str | PathLike) -> str:
 def read_cleaned(spark: SparkSession, output: str | PathLike) -> DataFrame:
     """The current copies that ``clean_file`` wrote, one under the other, with their ``rule_no``."""
     folder = Versions(Folder(spark, output)).latest()
-    copies = (
-        read_customers(spark, (folder / f"rule_{rule_no}").path, "UTF-8").select(F.lit(rule_no).alias("rule_no"), "*")
-        for rule_no in RULES
-    )
-    return reduce(DataFrame.union, copies)
+    copies = {n: read_customers(spark, (folder / f"rule_{n}").path, "UTF-8") for n in RULES}
+    numbered = (rows.select(F.lit(n).alias("rule_no"), "*") for n, rows in copies.items())
+    return reduce(DataFrame.union, numbered)
 
 
 def rule_audit(customers: DataFrame) -> DataFrame:
     """The number and ``share`` of customers for each combination of rule outcomes that occurs."""
     outcomes = customers.groupBy(*(hits(rule_no).alias(f"hit_{rule_no}") for rule_no in RULES))
     counts = outcomes.agg(F.count("*").alias("n_customers"))
-    everyone = counts.agg(F.sum("n_customers")).scalar()
-    return counts.withColumn("share", F.col("n_customers") / everyone)
+    # Three rules make at most eight rows.
+    whole = counts.agg(F.collect_list(F.struct("*")).alias("rows"), F.sum("n_customers").alias("n"))
+    rows = whole.select(F.inline("rows"), "n")
+    return rows.select(*counts.columns, (F.col("n_customers") / F.col("n")).alias("share"))
 
 
 def code_profile(records: DataFrame) -> DataFrame:
-    """From records under the file's headers, how often each code, null included, is in each column."""
+    """From records under the file's headers, how often each code, or null, is in each column."""
     features = [name for name, header in CUSTOMER_HEADERS.items() if header in records.columns]
     headers = [CUSTOMER_HEADERS[name] for name in features]
     codes = F.array(*(F.col(header).cast("int") for header in headers))
-    counts = records.select(F.posexplode(codes).alias("column", "code")).groupBy("column", "code").count()
+    cells = records.select(F.posexplode(codes).alias("column", "code"))
+    counts = cells.groupBy("column", "code").count()
     return counts.select(
         array_of(features, "string")[F.col("column")].alias("feature"),
         array_of(headers, "string")[F.col("column")].alias("header"),

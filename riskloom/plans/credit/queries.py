@@ -21,9 +21,10 @@ def credit_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's risk features as z-scores, so that no code outweighs another by its range."""
+    """Every customer's risk features as z-scores, so no code outweighs another by its range."""
     customers = _customers(spark, data_dir)
-    used = [name for name in customers.columns if any(name in each for each in FEATURE_SETS.values())]
+    features = {name for names in FEATURE_SETS.values() for name in names}
+    used = [name for name in customers.columns if name in features]
     return customers.select("row_id", *Scaling.fit(customers, used).z_scores())
 
 
@@ -32,6 +33,11 @@ def credit_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Segmentation.fit(_customers(spark, data_dir)).centers()
 
 
+def credit_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of customers in every segment of the three views, largest first."""
+    return Segmentation.fit(_customers(spark, data_dir)).sizes()
+
+
 def credit_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers counted by their history, economic and income segments together."""
     return Segmentation.fit(_customers(spark, data_dir)).crosstab()
@@ -47,17 +53,22 @@ def credit_segmentation_cleaned(spark: SparkSession, data_dir: str) -> DataFrame
 def credit_segment_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the members of each economic segment pay late or not at all."""
     customers = _customers(spark, data_dir)
-    return segmentation.risk_profile(SegmentModel.fit(customers, FEATURE_SETS["economic"]), customers)
+    model = SegmentModel.fit(customers, FEATURE_SETS["economic"])
+    return segmentation.risk_profile(model, customers)
 
 
-def credit_choose_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 9)) -> DataFrame:
-    """Cost and silhouette of the economic segmentation for several k, to check the choice of five."""
-    return segmentation.compare_cluster_counts(_customers(spark, data_dir), FEATURE_SETS["economic"], ks)
+def credit_choose_k(
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 9)
+) -> DataFrame:
+    """Cost and silhouette of the economic segmentation for several k, to check the choice of 5."""
+    customers = _customers(spark, data_dir)
+    return segmentation.compare_cluster_counts(customers, FEATURE_SETS["economic"], ks)
 
 
 def credit_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """An economic segmentation that anyone can reproduce exactly, with any tool."""
-    return segmentation.from_commonest_profiles(_customers(spark, data_dir), FEATURE_SETS["economic"])
+    customers = _customers(spark, data_dir)
+    return segmentation.from_commonest_profiles(customers, FEATURE_SETS["economic"])
 
 
 def credit_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

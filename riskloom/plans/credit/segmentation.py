@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
@@ -19,13 +19,27 @@ from riskloom.operators.scaling import Scaling
 from riskloom.operators.segments import DEFAULT_K, DEFAULT_SEED, SegmentModel, distinct_points
 from riskloom.plans.credit.cleaning import YES
 from riskloom.sources.folders import Folder, Versions
+from riskloom.sources.tables import doubles
 
 log = logging.getLogger(__name__)
 
-# The codes behind each view of risk. Category codes, such as occupation, are scaled like quantities.
+# The codes behind each view of risk. Categories, such as occupation, are scaled like quantities.
 FEATURE_SETS = {
-    "history": ("flawed_account", "overdue", "bad_debt", "forced_stop", "bounced_check", "refused_account"),
-    "economic": ("loan_balance", "personal_income", "personal_expense", "family_income", "card_spend"),
+    "history": (
+        "flawed_account",
+        "overdue",
+        "bad_debt",
+        "forced_stop",
+        "bounced_check",
+        "refused_account",
+    ),
+    "economic": (
+        "loan_balance",
+        "personal_income",
+        "personal_expense",
+        "family_income",
+        "card_spend",
+    ),
     "income": ("occupation", "age_band", "housing"),
 }
 
@@ -54,12 +68,13 @@ class Segmentation:
         k: int = DEFAULT_K,
         seed: int = DEFAULT_SEED,
     ) -> Segmentation:
-        fits = (partial(SegmentModel.fit, customers, FEATURE_SETS[s], k, seed) for s in feature_sets)
+        features = [FEATURE_SETS[name] for name in feature_sets]
+        fits = (partial(SegmentModel.fit, customers, each, k, seed) for each in features)
         models = together(customers.sparkSession, fits)
         return cls(customers, dict(zip(feature_sets, models, strict=True)))
 
     def labels(self) -> DataFrame:
-        """Each customer's ``cluster`` in each ``feature_set`` in which they have no null feature."""
+        """Each customer's ``cluster`` in each ``feature_set`` in which they lack no feature."""
         stacked = ", ".join(f"'{name}', {name}_cluster" for name in self.models)
         labels = self._with_clusters().selectExpr(
             "row_id", f"stack({len(self.models)}, {stacked}) AS (feature_set, cluster)"
@@ -72,7 +87,8 @@ class Segmentation:
             F.when(F.greatest(*map(F.isnull, model.scaling.features), F.lit(False)), name)
             for name, model in self.models.items()
         )
-        return self.customers.select(F.explode(F.array_compact(F.array(*lacking))).alias("feature_set"), "row_id")
+        feature_set = F.explode(F.array_compact(F.array(*lacking))).alias("feature_set")
+        return self.customers.select(feature_set, "row_id")
 
     def sizes(self) -> DataFrame:
         """The number of customers in each cluster, largest first."""
@@ -81,7 +97,7 @@ class Segmentation:
         return frame_of(self.customers.sparkSession, columns, rows)
 
     def centers(self) -> DataFrame:
-        """Each cluster's ``center`` per feature in z-scores, and as ``center_code`` in code units."""
+        """Each cluster's ``center`` per feature in z-scores, and as ``center_code`` in codes."""
         columns = {
             "feature_set": "string",
             "cluster": "int",
@@ -93,7 +109,8 @@ class Segmentation:
         rows = []
         for name, number, cluster in self._occupied():
             scaling = self.models[name].scaling
-            axes = zip(scaling.features, cluster.center, scaling.restore(cluster.center), strict=True)
+            in_codes = scaling.restore(cluster.center)
+            axes = zip(scaling.features, cluster.center, in_codes, strict=True)
             rows += [(name, number, *axis, cluster.size) for axis in axes]
         return frame_of(self.customers.sparkSession, columns, rows)
 
@@ -101,7 +118,10 @@ class Segmentation:
         """The number of customers in each combination of clusters, with those clusters' centres."""
         clusters = [f"{name}_cluster" for name in self.models]
         combinations = self._with_clusters().fillna(UNASSIGNED, clusters).groupBy(*clusters)
-        centers = {f"{name}_center": model.center_of(f"{name}_cluster") for name, model in self.models.items()}
+        centers = {
+            f"{name}_center": model.center_of(f"{name}_cluster")
+            for name, model in self.models.items()
+        }
         return combinations.agg(F.count("*").alias("n_customers")).withColumns(centers)
 
     def publish(self, output: str | PathLike) -> str:
@@ -118,14 +138,15 @@ class Segmentation:
             n_customers, *_ = together(spark, [self.customers.count, *writes])
         for name, model in self.models.items():
             sizes = [cluster.size for cluster in model.clusters]
-            log.info("%s: cluster sizes %s, %d customers set aside", name, sizes, n_customers - sum(sizes))
+            log.info("%s: cluster sizes %s, %d set aside", name, sizes, n_customers - sum(sizes))
         return draft.path
 
     def _with_clusters(self) -> DataFrame:
-        def add(rows: DataFrame, name: str) -> DataFrame:
-            return self.models[name].assign(rows).drop("distance").withColumnRenamed("cluster", f"{name}_cluster")
-
-        return reduce(add, self.models, self.customers)
+        rows = self.customers
+        for name, model in self.models.items():
+            assigned = model.assign(rows).drop("distance")
+            rows = assigned.withColumnRenamed("cluster", f"{name}_cluster")
+        return rows
 
     def _occupied(self) -> list[tuple[str, int, kmeans.Cluster]]:
         return [
@@ -137,8 +158,9 @@ class Segmentation:
 
 
 def score(model: SegmentModel, customers: DataFrame) -> DataFrame:
-    """Each customer's cluster, its ``center``, the ``distance`` to it, and whether that is ``unusual``."""
-    limits = (UNUSUAL_DISTANCE * math.sqrt(cluster.cost / max(cluster.size, 1)) for cluster in model.clusters)
+    """Each customer's cluster, its ``center``, the ``distance`` to it, and if it is ``unusual``."""
+    mean_squares = (cluster.cost / max(cluster.size, 1) for cluster in model.clusters)
+    limits = (UNUSUAL_DISTANCE * math.sqrt(mean_square) for mean_square in mean_squares)
     unusual = F.col("distance") > F.get(array_of(limits, "double"), F.col("cluster"))
     return model.assign(customers).select(
         "row_id", "cluster", model.center_of().alias("center"), "distance", unusual.alias("unusual")
@@ -146,9 +168,12 @@ def score(model: SegmentModel, customers: DataFrame) -> DataFrame:
 
 
 def risk_profile(model: SegmentModel, customers: DataFrame) -> DataFrame:
-    """Each cluster's centre, size, and rates of overdue payments and bad debt where these are known."""
+    """Each cluster's centre, size, and rates of overdue payments and bad debt where known."""
     members = model.assign(customers.dropna(subset=model.scaling.features))
-    rates = {f"{flag}_rate": F.avg((F.col(flag) == YES).cast("double")) for flag in ("overdue", "bad_debt")}
+    rates = {
+        f"{flag}_rate": F.avg((F.col(flag) == YES).cast("double"))
+        for flag in ("overdue", "bad_debt")
+    }
     profile = members.groupBy("cluster").agg(
         F.count("*").alias("n_customers"), *(rate.alias(name) for name, rate in rates.items())
     )
@@ -158,23 +183,30 @@ def risk_profile(model: SegmentModel, customers: DataFrame) -> DataFrame:
 def compare_cluster_counts(
     customers: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """For each k, the fitted ``centers``, their total squared distance ``cost``, and the ``silhouette``."""
+    """For each k, the ``centers``, the total squared distance ``cost``, and the ``silhouette``."""
     points = distinct_points(customers, Scaling.fit(customers, features))
     models = kmeans.fit(points, ks, seed)
     silhouettes = kmeans.silhouettes(points, models)
-    columns = {"k": "int", "centers": "array<array<double>>", "cost": "double", "silhouette": "double"}
+    columns = {"k": "int", "centers": "array<array<double>>", **doubles(["cost", "silhouette"])}
     rows = (
-        (k, [cluster.center for cluster in clusters], sum(cluster.cost for cluster in clusters), silhouettes.get(k))
+        (k, [c.center for c in clusters], sum(c.cost for c in clusters), silhouettes.get(k))
         for k, clusters in models.items()
     )
     return frame_of(customers.sparkSession, columns, rows)
 
 
-def from_commonest_profiles(customers: DataFrame, features: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
-    """K-means started at the k most frequent combinations of codes, so that chance plays no part."""
+def from_commonest_profiles(
+    customers: DataFrame, features: Sequence[str], k: int = DEFAULT_K
+) -> DataFrame:
+    """K-means started at the k most frequent combinations of codes, so chance plays no part."""
     points = distinct_points(customers, Scaling.fit(customers, features))
     start = [row.point for row in points.orderBy(F.desc("weight"), *features).take(k)]
     clusters, iterations = kmeans.fit_from(points, start, FIXED_START_TIE)
-    columns = {"cluster": "int", "center": "array<double>", "n_customers": "bigint", "rounds": "int"}
-    rows = ((number, cluster.mean, cluster.size, iterations) for number, cluster in enumerate(clusters))
+    columns = {
+        "cluster": "int",
+        "center": "array<double>",
+        "n_customers": "bigint",
+        "rounds": "int",
+    }
+    rows = ((n, cluster.mean, cluster.size, iterations) for n, cluster in enumerate(clusters))
     return frame_of(customers.sparkSession, columns, rows)

@@ -15,8 +15,10 @@ CREDIT_RULE_AUDIT = f"""
     SELECT hit_1, hit_2, hit_3, count(*) AS n_customers, count(*) / sum(count(*)) OVER () AS share
     FROM {CUSTOMERS_WITH_HITS} GROUP BY hit_1, hit_2, hit_3"""
 
-_FEATURES = """flawed_account overdue bad_debt forced_stop bounced_check refused_account card_spend
-    loan_balance personal_income personal_expense family_income occupation age_band housing""".split()
+_FEATURES = """
+    flawed_account overdue bad_debt forced_stop bounced_check refused_account
+    card_spend loan_balance personal_income personal_expense family_income
+    occupation age_band housing""".split()
 _Z_SCORE = "(# - avg(#) OVER ()) / coalesce(nullif(stddev_pop(#) OVER (), 0), 1) AS #"
 
 CREDIT_STANDARDIZED_FEATURES = f"SELECT row_id, {each(_Z_SCORE, _FEATURES)} FROM card_customers"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import total
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.weighting import divisor, net_weight, weighted_sums
+from riskloom.operators.weighting import divisor, net_weight, pooled_means, weighted_sums
 from riskloom.plans.allocation.industries import WEIGHT_PLACES, Industries
 from riskloom.plans.common import long_only
 from riskloom.plans.exposure.kernel import scored_positions
@@ -15,7 +15,7 @@ from riskloom.sources.tables import STOCK_DAY, STYLES, UNIT_DAY
 
 
 def coverage(positions: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per date, unit and style, the long positions that have a score and their share of the weight."""
+    """Per date, unit and style, the long positions with a score and their share of the weight."""
     rows = lookup_join(long_only(positions), scores, STOCK_DAY, "left")
     covered = (
         F.struct(
@@ -24,7 +24,9 @@ def coverage(positions: DataFrame, scores: DataFrame) -> DataFrame:
         ).alias(style)
         for style in STYLES
     )
-    sums = rows.groupBy(*UNIT_DAY).agg(F.count("*").alias("n_positions"), divisor().alias("whole"), *covered)
+    sums = rows.groupBy(*UNIT_DAY).agg(
+        F.count("*").alias("n_positions"), divisor().alias("whole"), *covered
+    )
     long = sums.unpivot([*UNIT_DAY, "n_positions", "whole"], list(STYLES), "factor", "covered")
     share = (F.col("covered.weight") / F.col("whole")).alias("coverage")
     return long.select(*UNIT_DAY, "factor", "n_positions", "covered.n_covered", share)
@@ -34,25 +36,30 @@ def rescaled_weights(positions: DataFrame, panel: DataFrame, factor: str) -> Dat
     """Long positions with a ``new_weight``: 0 unless ``covered`` by the factor, and 1 in total."""
     rows = lookup_join(long_only(positions), panel.select(*STOCK_DAY, factor), STOCK_DAY, "left")
     usable = F.coalesce(F.when(F.isnotnull(factor), F.col("weight")), F.lit(0.0))
-    rows = rows.select(*UNIT_DAY, "stk_code", F.isnotnull(factor).alias("covered"), usable.alias("weight"))
+    rows = rows.withColumns({"covered": F.isnotnull(factor), "weight": usable})
     new_weight = (F.col("weight") / F.col("whole")).alias("new_weight")
     return _with_whole(rows, rows).select(*UNIT_DAY, "stk_code", "covered", new_weight)
 
 
-def top_contributors(positions: DataFrame, scores: DataFrame, style: str, leading: int) -> DataFrame:
-    """Per date and unit, the stocks that move its exposure to one style most, in either direction."""
+def top_contributors(
+    positions: DataFrame, scores: DataFrame, style: str, leading: int
+) -> DataFrame:
+    """Per date and unit, the stocks that move its exposure to one style most, up or down."""
     weighted = F.coalesce(F.col("weight") * F.col(style), F.lit(0.0))
-    rows = scored_positions(positions, scores).select(*UNIT_DAY, "stk_code", "weight", weighted.alias("weighted"))
+    rows = scored_positions(positions, scores).withColumn("weighted", weighted)
+    effect = F.round(F.abs("weighted"), WEIGHT_PLACES)
     # Spark keeps only each task's leading rows per unit and date ahead of the shuffle.
-    order = Window.partitionBy(*UNIT_DAY).orderBy(F.round(F.abs("weighted"), WEIGHT_PLACES).desc(), "stk_code")
+    order = Window.partitionBy(*UNIT_DAY).orderBy(effect.desc(), "stk_code")
     top = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leading)
     contribution = (F.col("weighted") / F.col("whole")).alias("contribution")
     defined = _with_whole(top, rows).where(F.isnotnull("whole"))
     return defined.select(*UNIT_DAY, "place", "stk_code", contribution)
 
 
-def industry_contributions(positions: DataFrame, scores: DataFrame, industries: Industries) -> DataFrame:
-    """Each level-1 industry's ``weight_share`` and its part of each of the unit's style exposures."""
+def industry_contributions(
+    positions: DataFrame, scores: DataFrame, industries: Industries
+) -> DataFrame:
+    """Each level-1 industry's ``weight_share``, and its part of the unit's style exposures."""
     rows = industries.classify(scored_positions(positions, scores)).fillna("unclassified", "ind1")
     sums = rows.groupBy(*UNIT_DAY, "ind1").agg(
         total("weight").alias("weight_share"),
@@ -71,6 +78,24 @@ def industry_contributions(positions: DataFrame, scores: DataFrame, industries:
     return defined.selectExpr(*UNIT_DAY, "ind1", *parts)
 
 
+def return_by_style(
+    positions: DataFrame, stocks: DataFrame, factor_returns: DataFrame
+) -> DataFrame:
+    """Split the ``next_return`` of each unit's scored long positions into parts that add up to it.
+
+    ``market`` is what a stock without any style earned, each style's part is the exposure times the
+    style's return, and ``specific`` is the rest: what the choice of single stocks brought.
+    """
+    held = scored_positions(positions, stocks).groupBy(*UNIT_DAY)
+    exposures = held.agg(*pooled_means(["next_return", *STYLES]))
+    earned = factor_returns.selectExpr("date", "intercept AS market", "struct(*) AS earned")
+    # The factor returns have one row per date.
+    both = exposures.where(F.isnotnull("next_return")).join(F.broadcast(earned), "date")
+    parts = both.withColumns({style: F.expr(f"{style} * earned.{style}") for style in STYLES})
+    specific = f"next_return - market - ({' + '.join(STYLES)}) AS specific"
+    return parts.selectExpr(*UNIT_DAY, "next_return", "market", *STYLES, specific)
+
+
 def _with_whole(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Add ``whole``, the weight of all the unit's positions that day, or null if that is 0.
 

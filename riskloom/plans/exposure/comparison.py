@@ -17,6 +17,9 @@ from riskloom.sources.tables import STOCK_DAY, STYLES, UNIT_DAY
 
 _BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# Exposures are ranked to this many places, so that equal ones tie despite rounding noise.
+_RANK_PLACES = 10
+
 
 def against_market(exposures: DataFrame, scores: DataFrame, float_values: DataFrame) -> DataFrame:
     """Each exposure, that of the float-weighted market on the same date, and the difference."""
@@ -47,7 +50,7 @@ def book_exposures(positions: DataFrame, scores: DataFrame, permissions: DataFra
 def peer_ranks(exposures: DataFrame) -> DataFrame:
     """Each exposure's ``avg_rank``, highest first, among the ``n_units`` that have one that day."""
     defined = materialize(exposures.where(F.isnotnull("size")))
-    highest_first = -F.round("exposure", 10)
+    highest_first = -F.round("exposure", _RANK_PLACES)
     n_units = largest_group(defined, ["date"])
     ranked = with_rank(by_factor(defined), ["date", "factor"], highest_first, "avg_rank", n_units)
     # The counts have one row per date.
@@ -71,8 +74,9 @@ def peer_groups(exposures: DataFrame, k: int) -> DataFrame:
 
 
 def monthly_drift(exposures: DataFrame) -> DataFrame:
-    """Per unit, month and style, the mean and range, and the mean's ``drift`` from the month before."""
-    months = by_factor(exposures).groupBy("unit_id", month_start("date").alias("month_start"), "factor")
+    """Per unit, month and style, the mean, the range, and the ``drift`` from the month before."""
+    month = month_start("date").alias("month_start")
+    months = by_factor(exposures).groupBy("unit_id", month, "factor")
     summary = months.agg(
         F.count("*").alias("n_dates"),
         F.avg("exposure").alias("mean_exposure"),

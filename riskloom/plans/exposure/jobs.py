@@ -63,7 +63,8 @@ def supplied_style_exposures(
     source: Source, period: Period | None = None, units: Units = None
 ) -> DataFrame:
     """Exposure to the ten style scores of the risk model."""
-    return style_exposures(read_positions(source, period, units), source.read(STYLE_FACTORS, period))
+    scores = source.read(STYLE_FACTORS, period)
+    return style_exposures(read_positions(source, period, units), scores)
 
 
 def _exposures(positions: DataFrame, panel: DataFrame, n_stocks: int) -> DataFrame:

@@ -39,7 +39,7 @@ def zero_filled(exposures: DataFrame) -> DataFrame:
 
 
 def scored_positions(positions: DataFrame, scores: DataFrame) -> DataFrame:
-    """Long positions with their style scores. The risk model covers a stock if it has a ``size``."""
+    """Long positions with their style scores. The risk model covers the stocks with a ``size``."""
     return lookup_join(long_only(positions), scores.where(F.isnotnull("size")), STOCK_DAY)
 
 
@@ -51,6 +51,8 @@ def style_exposures(positions: DataFrame, scores: DataFrame) -> DataFrame:
     return scored_positions(positions, scores).groupBy(*UNIT_DAY).agg(*pooled_means(STYLES))
 
 
-def by_factor(exposures: DataFrame, keys: Sequence[str] = UNIT_DAY, name: str = "exposure") -> DataFrame:
+def by_factor(
+    exposures: DataFrame, keys: Sequence[str] = UNIT_DAY, name: str = "exposure"
+) -> DataFrame:
     """Turn one column per factor into one row per ``factor`` that has a value."""
     return exposures.unpivot(list(keys), None, "factor", name).where(F.isnotnull(name))

@@ -15,7 +15,9 @@ from riskloom.plans.allocation.industries import Industries
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, Units, permissions
 from riskloom.plans.exposure import attribution, comparison, jobs, yields
 from riskloom.plans.exposure.kernel import by_factor, clipped_exposures, style_exposures
+from riskloom.plans.market import research
 from riskloom.plans.market.panels import Market
+from riskloom.scratch import materialize
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS
 from riskloom.sources.tables import (
@@ -88,12 +90,12 @@ def factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renormalized_weights(spark: SparkSession, data_dir: str, factor: str = "beta") -> DataFrame:
-    """The weights behind an exposure: each portfolio fully invested in the stocks that have a value."""
+    """The weights behind an exposure: each portfolio fully invested in the stocks with a value."""
     return attribution.rescaled_weights(*_positions_and_scores(Feeds(spark, data_dir)), factor)
 
 
 def exposure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each portfolio has a score for each style; a thin exposure deserves less trust."""
+    """How much of each portfolio has a score for each style; thin exposures deserve less trust."""
     return attribution.coverage(*_positions_and_scores(Feeds(spark, data_dir)))
 
 
@@ -113,8 +115,16 @@ def industry_style_contribution(spark: SparkSession, data_dir: str) -> DataFrame
     return attribution.industry_contributions(positions, scores, industries)
 
 
+def unit_return_attribution(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """What each portfolio's styles earned over the next day, and what they leave unexplained."""
+    feeds = Feeds(spark, data_dir)
+    positions, scores = _positions_and_scores(feeds)
+    stocks = materialize(research.with_next_returns(scores, Market(feeds).price_panel()))
+    return attribution.return_by_style(positions, stocks, research.factor_returns(stocks, penalty))
+
+
 def active_style_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portfolio's daily style tilts: its exposures less those of the float-weighted A market."""
+    """Each portfolio's style tilts: its exposures less those of the float-weighted A market."""
     feeds = Feeds(spark, data_dir)
     positions, scores = _positions_and_scores(feeds)
     exposures = style_exposures(positions, scores)
@@ -150,7 +160,8 @@ def style_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each portfolio's stocks paid out over the past year, relative to their prices."""
     feeds = Feeds(spark, data_dir)
-    dividends = latest_per_key(DIVIDENDS.valid(feeds.deliveries(FEED_MESSAGES)), STOCK_DAY, "load_id")
+    messages = DIVIDENDS.valid(feeds.deliveries(FEED_MESSAGES))
+    dividends = latest_per_key(messages, STOCK_DAY, "load_id")
     return yields.dividend_yields(feeds.read(HOLDINGS), Market(feeds), dividends)
 
 

@@ -23,9 +23,8 @@ def _exposures(panel: str) -> str:
 
 
 def _exposure_table(panel: str, factors: list[str]) -> str:
-    return f"""
-        SELECT date, unit_id, {each("coalesce(max(exposure) FILTER (factor = '#'), 0) AS #", factors)}
-        FROM {_exposures(panel)} GROUP BY ALL"""
+    columns = each("coalesce(max(exposure) FILTER (factor = '#'), 0) AS #", factors)
+    return f"SELECT date, unit_id, {columns} FROM {_exposures(panel)} GROUP BY ALL"
 
 
 def _since(rows: str, day: str) -> str:
@@ -52,7 +51,8 @@ _RECENT_DERIVATIVES = _since("derivatives", "2022-12-01")
 
 _TECHNICAL = _exposure_table(
     f"""(
-        WITH traded AS {as_of(grid(_RECENT_QUOTES, _RECENT_QUOTES), _RECENT_QUOTES, "adj_close", "vol")},
+        WITH recent AS {_RECENT_QUOTES},
+        traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
         daily AS (
             SELECT *, {market.RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
             FROM {as_of("traded", _RECENT_DERIVATIVES, "free_share")} {market.HISTORY})

@@ -22,7 +22,8 @@ FORECAST_DAYS = 90
 
 def trailing_cash(dividends: DataFrame, axis: DateAxis) -> DataFrame:
     """Each stock's ``cash`` per share over the year up to each date, where it paid any."""
-    counted_on = axis.between(axis.position("date"), axis.position(F.date_add("date", DIVIDEND_DAYS)))
+    expiry = F.date_add("date", DIVIDEND_DAYS)
+    counted_on = axis.between(axis.position("date"), axis.position(expiry))
     payments = dividends.select(F.explode(counted_on).alias("date"), "stk_code", "cash")
     return payments.groupBy(*STOCK_DAY).agg(F.sum("cash").alias("cash"))
 
@@ -39,7 +40,8 @@ def known_forecasts(forecasts: DataFrame, axis: DateAxis) -> DataFrame:
     daily = arrivals.groupBy(*STOCK_DAY).agg(F.max("forecast").alias("forecast"))
     newest = daily.withColumn("forecast", F.max("forecast").over(stock_history()))
     is_recent = F.datediff("date", "forecast.dated") < FORECAST_DAYS
-    return fill_forward(newest, axis, ["forecast"]).where(is_recent).select(*STOCK_DAY, "forecast.eps")
+    recent = fill_forward(newest, axis, ["forecast"]).where(is_recent)
+    return recent.select(*STOCK_DAY, "forecast.eps")
 
 
 def dividend_yields(positions: DataFrame, market: Market, dividends: DataFrame) -> DataFrame:
@@ -51,15 +53,19 @@ def dividend_yields(positions: DataFrame, market: Market, dividends: DataFrame)
 
 
 def forecast_yields(positions: DataFrame, market: Market, forecasts: DataFrame) -> DataFrame:
-    """Per date and unit, the ``forecast_yield`` of the ``n_covered`` long positions that have one."""
+    """Per date and unit, the ``forecast_yield`` of its ``n_covered`` long positions with one."""
     axis = DateAxis.of(positions)
     stocks = market.price_panel(axis).join(known_forecasts(forecasts, axis), list(STOCK_DAY))
     return _portfolio_yield(positions, stocks, "eps", "forecast_yield")
 
 
-def _portfolio_yield(positions: DataFrame, stocks: DataFrame, per_share: str, name: str) -> DataFrame:
+def _portfolio_yield(
+    positions: DataFrame, stocks: DataFrame, per_share: str, name: str
+) -> DataFrame:
     priced = stocks.where("adj_close > 0")
     stock_yields = priced.select(*STOCK_DAY, F.try_divide(per_share, "adj_close").alias(name))
     covered = lookup_join(long_only(positions), stock_yields, STOCK_DAY)
-    units = covered.groupBy(*UNIT_DAY).agg(*covered_means([name]), F.count("weight").alias("n_covered"))
+    units = covered.groupBy(*UNIT_DAY).agg(
+        *covered_means([name]), F.count("weight").alias("n_covered")
+    )
     return units.where(F.isnotnull(name))

@@ -43,8 +43,9 @@ def valuation_yields(panel: DataFrame) -> DataFrame:
 
 def listing_ages(stock_master: DataFrame, axis: DateAxis) -> DataFrame:
     """Years since listing on every date, negative beforehand, for stocks with a listing date."""
-    listed = stock_master.where(F.isnotnull("list_date")).withColumn("date", F.explode(axis.dates()))
-    ages = listed.select("date", "stk_code", years_between("list_date", "date").alias("list_years"))
+    listed = stock_master.where(F.isnotnull("list_date"))
+    daily = listed.withColumn("date", F.explode(axis.dates()))
+    ages = daily.select("date", "stk_code", years_between("list_date", "date").alias("list_years"))
     return ages.withColumn("list_years_log", F.ln("list_years"))
 
 

@@ -28,7 +28,9 @@ HK_STAND_INS = {"float_mv": "total_mv", "free_share": "float_share", "pb_lf": "p
 OPEN_FLAGS = {"A": "a_open", "HK": "hk_open"}
 
 
-def merge_markets(a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK_STAND_INS) -> DataFrame:
+def merge_markets(
+    a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK_STAND_INS
+) -> DataFrame:
     """Both size and valuation tables under the A names. An A row overrides an HK row of its key."""
     hk_measures = (f"{stand_ins.get(name, name)} AS hk_{name}" for name in MEASURES)
     both = a.withColumn("in_a", F.lit(True)).join(
@@ -37,7 +39,9 @@ def merge_markets(a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK
     return both.selectExpr(*STOCK_DAY, *(f"IF(in_a, {m}, hk_{m}) AS {m}" for m in MEASURES))
 
 
-def trading_days(source: Source, period: Period | None = None, market: str | None = None) -> DateAxis:
+def trading_days(
+    source: Source, period: Period | None = None, market: str | None = None
+) -> DateAxis:
     """The days on which ``market``, or else either market, trades."""
     calendar = source.read(TRADE_CALENDAR, period)
     return DateAxis.of(calendar.where(F.col(OPEN_FLAGS[market])) if market else calendar)
@@ -77,7 +81,8 @@ class Market:
 
     def price_panel(self, axis: DateAxis | None = None) -> DataFrame:
         """Each stock's latest price, from its first one on, on every quote date or on ``axis``."""
-        return fill_forward(self.prices(), self.quote_dates if axis is None else axis, ["adj_close"])
+        axis = self.quote_dates if axis is None else axis
+        return fill_forward(self.prices(), axis, ["adj_close"])
 
     def derivative_panel(
         self, measures: Sequence[str] = MEASURES, axis: DateAxis | None = None
@@ -87,7 +92,7 @@ class Market:
         return fill_forward(self.derivatives, axis, measures)
 
     def trading_panel(self) -> DataFrame:
-        """Latest ``adj_close``, ``vol`` and ``free_share`` on each quote date from a stock's first."""
+        """Latest ``adj_close``, ``vol`` and ``free_share`` from each stock's first quote on."""
         quotes = self.quotes.select(*STOCK_DAY, "adj_close", "vol", F.lit(True).alias("quoted"))
         shares = self.derivatives.select(*STOCK_DAY, "free_share")
         observations = quotes.unionByName(shares, allowMissingColumns=True)

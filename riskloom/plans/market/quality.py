@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +18,16 @@ from riskloom.sources.tables import STOCK_DAY
 SKETCH_ACCURACY = 1000
 
 
-def price_gaps(prices: DataFrame, stock_master: DataFrame, calendars: Mapping[str, DateAxis]) -> DataFrame:
+def price_gaps(
+    prices: DataFrame, stock_master: DataFrame, calendars: Mapping[str, DateAxis]
+) -> DataFrame:
     """Runs of its market's trading days without a price, between a stock's first and last price.
 
     A gap is read off two neighbouring prices, so the missing days are never listed one by one.
     """
 
-    def in_own_market(expression_for) -> Column:
-        cases = (F.when(F.col("market") == name, expression_for(axis)) for name, axis in calendars.items())
+    def in_own_market(on: Callable[[DateAxis], Column]) -> Column:
+        cases = (F.when(F.col("market") == name, on(axis)) for name, axis in calendars.items())
         return F.coalesce(*cases)
 
     markets = stock_master.select("stk_code", "market").where(F.col("market").isin(*calendars))
@@ -51,9 +53,12 @@ def price_gaps(prices: DataFrame, stock_master: DataFrame, calendars: Mapping[st
 def feed_alignment(quotes: DataFrame, derivatives: Sequence[DataFrame]) -> DataFrame:
     """From raw deliveries, each date's stocks by the side that has them, and the corrected ones."""
     feeds = [quotes, *derivatives]
-    tagged = (rows.select(*STOCK_DAY, "load_id", F.lit(n).alias("feed")) for n, rows in enumerate(feeds))
+    tagged = (
+        rows.select(*STOCK_DAY, "load_id", F.lit(n).alias("feed")) for n, rows in enumerate(feeds)
+    )
+    deliveries = reduce(DataFrame.union, tagged)
     load_ids = [F.when(F.col("feed") == n, F.col("load_id")) for n in range(len(feeds))]
-    cells = reduce(DataFrame.union, tagged).groupBy(*STOCK_DAY).agg(
+    cells = deliveries.groupBy(*STOCK_DAY).agg(
         (F.min("feed") == 0).alias("quoted"),
         (F.max("feed") > 0).alias("sized"),
         F.greatest(*(F.min(load_id) < F.max(load_id) for load_id in load_ids)).alias("corrected"),
@@ -68,9 +73,10 @@ def feed_alignment(quotes: DataFrame, derivatives: Sequence[DataFrame]) -> DataF
 
 
 def sketched_clip_bounds(panel: DataFrame, measure: str) -> DataFrame:
-    """Per date, a sketched ``median`` and ``mad`` of the measure, and the outlier bounds they give."""
+    """Per date, a sketched ``median`` and ``mad`` of the measure, and the bounds that they give."""
     values = panel.select("date", F.col(measure).alias("value")).where(F.isnotnull("value"))
-    medians = values.groupBy("date").agg(F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median"))
+    median = F.percentile_approx("value", 0.5, SKETCH_ACCURACY)
+    medians = values.groupBy("date").agg(median.alias("median"))
     deviation = F.abs(F.col("value") - F.col("median"))
     # The medians have one row per date.
     spreads = values.join(F.broadcast(medians), "date").groupBy("date", "median").agg(

@@ -78,7 +78,7 @@ def stock_listing_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspensions and lost quotes: the stretches of trading days that filling forward papers over."""
+    """Suspensions and lost quotes: the runs of trading days that filling forward papers over."""
     feeds = Feeds(spark, data_dir)
     calendars = {market: trading_days(feeds, market=market) for market in OPEN_FLAGS}
     return quality.price_gaps(Market(feeds).prices(), feeds.read(STOCK_MASTER), calendars)
@@ -118,7 +118,7 @@ def style_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_rank_correlation(spark: SparkSession, data_dir: str, dates_ahead: int = 20) -> DataFrame:
-    """How well each style ordered the stocks by their coming return: its information coefficient."""
+    """How well each style ordered the stocks by coming return: its information coefficient."""
     feeds = Feeds(spark, data_dir)
     prices = Market(feeds).price_panel()
     return research.rank_correlations(feeds.read(STYLE_FACTORS), prices, dates_ahead)
@@ -127,4 +127,5 @@ def factor_rank_correlation(spark: SparkSession, data_dir: str, dates_ahead: int
 def style_factor_returns(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """What one unit of each style earned over the next day, with the other styles held equal."""
     feeds = Feeds(spark, data_dir)
-    return research.factor_returns(feeds.read(STYLE_FACTORS), Market(feeds).price_panel(), penalty)
+    stocks = research.with_next_returns(feeds.read(STYLE_FACTORS), Market(feeds).price_panel())
+    return research.factor_returns(stocks, penalty)

@@ -5,7 +5,9 @@ from riskloom.plans.common_sql import HORIZONS, STYLES, as_of, clipped, each, gr
 HISTORY = "WINDOW history AS (PARTITION BY stk_code ORDER BY date)"
 RETURN = "adj_close / nullif(lag(adj_close) OVER history, 0) - 1"
 HIGH = "max(adj_close) OVER (history ROWS 242 PRECEDING)"
-MOMENTUM_COLUMNS = each("adj_close / nullif(lag(adj_close, #) OVER history, 0) - 1 AS mom#", HORIZONS)
+MOMENTUM_COLUMNS = each(
+    "adj_close / nullif(lag(adj_close, #) OVER history, 0) - 1 AS mom#", HORIZONS
+)
 VOLATILITY_COLUMNS = each(
     """if(count(ret) OVER (history ROWS # - 1 PRECEDING) = #,
         sqrt(243) * stddev_samp(ret) OVER (history ROWS # - 1 PRECEDING), NULL) AS std#""",
@@ -31,7 +33,7 @@ MERGED_MARKET_PANEL = statement(f"FROM {filled_derivatives()}")
 
 LIMITED_PRICE_FILL = statement(f"""
     WITH numbered AS (
-        SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM quotes)),
+        SELECT date, row_number() OVER (ORDER BY date) AS n FROM quotes GROUP BY date),
     priced AS (SELECT *, date AS price_date FROM quotes WHERE adj_close IS NOT NULL)
     SELECT p.date, stk_code, if(today.n - quoted.n <= 5, adj_close, NULL) AS adj_close, price_date,
         (today.n - quoted.n)::INTEGER AS stale_dates
@@ -58,7 +60,9 @@ STOCK_TURNOVER = statement(f"""
 
 STOCK_SIZE_FACTORS = statement(f"SELECT date, stk_code, {SIZE_COLUMNS} FROM {filled_derivatives()}")
 
-STOCK_VALUATION_YIELDS = statement(f"SELECT date, stk_code, {YIELD_COLUMNS} FROM {filled_derivatives()}")
+STOCK_VALUATION_YIELDS = statement(
+    f"SELECT date, stk_code, {YIELD_COLUMNS} FROM {filled_derivatives()}"
+)
 
 STOCK_LISTING_AGE = """
     SELECT date, stk_code, (date - list_date) / 365.25::DOUBLE AS list_years,
@@ -122,7 +126,8 @@ FACTOR_RANK_CORRELATION = statement(f"""
     WITH ahead AS (SELECT *, lead(adj_close, 20) OVER history AS later FROM price_panel {HISTORY}),
     paired AS (
         SELECT date, factor, x, round(later / adj_close, 12) AS y
-        FROM scores UNPIVOT (x FOR factor IN ({each("#", STYLES)})) JOIN ahead USING (date, stk_code)
+        FROM scores UNPIVOT (x FOR factor IN ({each("#", STYLES)}))
+        JOIN ahead USING (date, stk_code)
         WHERE adj_close > 0 AND later > 0),
     ranks AS (
         SELECT date, factor, {each(

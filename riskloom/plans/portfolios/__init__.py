@@ -1 +1 @@
-"""The portfolios themselves: their positions, their users, and how much they resemble each other."""
+"""The portfolios themselves: their positions, their users, and how alike they are."""

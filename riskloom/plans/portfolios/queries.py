@@ -33,8 +33,13 @@ def unit_position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.market_summary(feeds.read(HOLDINGS), feeds.read(STOCK_MASTER))
 
 
+def unit_weight_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each portfolio changed hands between one holdings date and the next."""
+    return positions.weight_turnover(Feeds(spark, data_dir).read(HOLDINGS))
+
+
 def stock_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many portfolios hold each stock, and how much of its float; a crowded stock is hard to sell."""
+    """How many portfolios hold each stock, and how much of its float: a measure of exit risk."""
     feeds = Feeds(spark, data_dir)
     held = feeds.read(HOLDINGS)
     return positions.crowding(held, Market(feeds).derivative_panel(["float_mv"], DateAxis.of(held)))

@@ -17,9 +17,10 @@ from riskloom.sources.tables import HOLDINGS, UNIT_DAY
 
 
 def latest_books(deliveries: DataFrame) -> DataFrame:
-    """Each unit's long positions on its own last holdings date. Only that date's rows are settled."""
+    """Each unit's long positions on its own last holdings date. No other rows are settled."""
     last_dates = materialize(deliveries.groupBy("unit_id").agg(F.max("date").alias("date")))
-    return long_only(current_rows(lookup_join(deliveries, last_dates, UNIT_DAY, "left_semi"), HOLDINGS))
+    latest = lookup_join(deliveries, last_dates, UNIT_DAY, "left_semi")
+    return long_only(current_rows(latest, HOLDINGS))
 
 
 def neighbours(deliveries: DataFrame, k: int) -> DataFrame:

@@ -28,6 +28,20 @@ UNIT_POSITION_SUMMARY = statement(f"""
     SELECT date, unit_id, coalesce(market, 'unknown') AS market, {_LONG_AND_SHORT}
     FROM positions LEFT JOIN stock_master USING (stk_code) GROUP BY 1, 2, 3""")
 
+UNIT_WEIGHT_TURNOVER = statement("""
+    WITH steps AS (
+        SELECT *, lag(date) OVER (PARTITION BY unit_id ORDER BY date) AS previous_date
+        FROM (SELECT DISTINCT date, unit_id FROM holdings) QUALIFY previous_date IS NOT NULL),
+    stocks AS (
+        SELECT s.*, stk_code, coalesce(max(weight) FILTER (p.date = s.date), 0) AS now,
+            coalesce(max(weight) FILTER (p.date = previous_date), 0) AS before
+        FROM steps s JOIN positions p ON p.unit_id = s.unit_id AND p.date IN (s.date, previous_date)
+        GROUP BY ALL)
+    SELECT date, unit_id, previous_date, count(*) FILTER (before = 0 AND now <> 0) AS n_opened,
+        count(*) FILTER (before <> 0 AND now = 0) AS n_closed,
+        sum(abs(now - before)) / 2 AS turnover
+    FROM stocks GROUP BY ALL""")
+
 STOCK_CROWDING = statement(f"""
     SELECT date, stk_code, count(*) AS n_units, sum(mv) AS held_mv,
         max(mv) / sum(mv) AS top_holder_share,

@@ -32,7 +32,11 @@ DEFAULT_USER = "equity_desk"
 
 
 def refresh_calendar(
-    spark: SparkSession, data_dir: str, as_of: Day = "20240101", begin: Day = "20231201", end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Day = "20240101",
+    begin: Day = "20231201",
+    end: Day = DEFAULT_END,
 ) -> DataFrame:
     """The trading calendar after a range is refreshed into one that ended before ``as_of``."""
     feeds, store, table = Feeds(spark, data_dir), scratch_store(spark), tables.TRADE_CALENDAR
@@ -76,7 +80,8 @@ def refresh_derivatives(
     a, hk = a.withColumn("market", F.lit("A")), hk.withColumn("market", F.lit("HK"))
     sizes = ["total_mv", "float_mv", "free_share", "float_share"]
     ratios = ["pe_ttm", "pb_lf", "pb", "ps_ttm"]
-    return a.unionByName(hk, allowMissingColumns=True).select("market", *tables.STOCK_DAY, *sizes, *ratios)
+    stacked = a.unionByName(hk, allowMissingColumns=True)
+    return stacked.select("market", *tables.STOCK_DAY, *sizes, *ratios)
 
 
 def refresh_industry_members(
@@ -103,10 +108,17 @@ def refresh_dividends(
 def refresh_consensus_forecasts(
     spark: SparkSession, data_dir: str, ranges: Sequence[tuple[Day, Day]] = DEFAULT_MESSAGE_RANGES
 ) -> DataFrame:
-    """The earnings forecasts that are stored after the messages of each range are parsed in turn."""
+    """The forecasts that are stored after the messages of each range are parsed in turn."""
     return _parsed_in_turn(Feeds(spark, data_dir), FORECASTS, ranges)
 
 
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dividend, forecast and unit messages that a refresh sets aside, each with the reason."""
+    messages = Feeds(spark, data_dir).deliveries(tables.FEED_MESSAGES)
+    kinds = (DIVIDENDS, FORECASTS, UNIT_RECORDS)
+    return reduce(DataFrame.union, (refresh.rejections(kind.parse(messages)) for kind in kinds))
+
+
 def refresh_portfolio_tables(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +137,9 @@ def refresh_portfolio_tables(
     return lookup_join(store.read(tables.HOLDINGS), navs, tables.UNIT_DAY, "left")
 
 
-def restate_style_exposure(spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+def restate_style_exposure(
+    spark: SparkSession, data_dir: str, as_of: Day = DEFAULT_AS_OF
+) -> DataFrame:
     """What recomputing them from all deliveries does to the style exposures stored on ``as_of``."""
     feeds, store = Feeds(spark, data_dir), scratch_store(spark)
     store.upsert(STYLE.table, supplied_style_exposures(feeds.loaded_before(as_of)))
@@ -145,13 +159,15 @@ def full_update_with_restart(
         steps = restartable.full_update_steps(feeds, store, begin, end)
         restartable.run_steps(steps, store, "full_update", stop)
     counts = (
-        store.read(table).select(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+        store.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
         for table in restartable.INPUT_TABLES + restartable.RESULT_TABLES
     )
     return reduce(DataFrame.union, counts)
 
 
-def value_backfill_with_restart(spark: SparkSession, data_dir: str, stop_after_months: int = 2) -> DataFrame:
+def value_backfill_with_restart(
+    spark: SparkSession, data_dir: str, stop_after_months: int = 2
+) -> DataFrame:
     """The valuation exposures after a month-by-month backfill that is stopped once and resumed."""
     feeds, store = Feeds(spark, data_dir), scratch_store(spark)
     steps = restartable.backfill_steps(VALUE, feeds, store)
@@ -172,7 +188,9 @@ def _refreshed(feeds: Feeds, table: tables.Table, as_of: Day, begin: Day, end: D
     return store.read(table)
 
 
-def _parsed_in_turn(feeds: Feeds, kind: MessageKind, ranges: Sequence[tuple[Day, Day]]) -> DataFrame:
+def _parsed_in_turn(
+    feeds: Feeds, kind: MessageKind, ranges: Sequence[tuple[Day, Day]]
+) -> DataFrame:
     store = scratch_store(feeds.spark)
     for begin, end in ranges:
         refresh.refresh_messages(feeds, store, begin, end, kind)

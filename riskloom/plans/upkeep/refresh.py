@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.period import Day, Period
 from riskloom.plans.common import Units, only_units, read_positions
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.feeds import Feeds, current_rows
 from riskloom.sources.messages import UNIT_RECORDS, MessageKind
 from riskloom.sources.store import Store
@@ -19,7 +19,12 @@ from riskloom.sources.tables import FEED_MESSAGES, HOLDINGS, INDUSTRY_MEMBERS, T
 
 REJECTED_MESSAGES = Table(
     "rejected_messages",
-    {"load_id": "bigint", **FEED_MESSAGES.columns, "loaded_at": "timestamp_ntz", "reason": "string"},
+    {
+        "load_id": "bigint",
+        **FEED_MESSAGES.columns,
+        "loaded_at": "timestamp_ntz",
+        "reason": "string",
+    },
     ("load_id",),
 )
 
@@ -55,7 +60,9 @@ def refresh_messages(
     _store_messages(store, kind, _in_market(parsed, market))
 
 
-def refresh_portfolios(feeds: Feeds, store: Store, begin: Day, end: Day, units: Units = None) -> None:
+def refresh_portfolios(
+    feeds: Feeds, store: Store, begin: Day, end: Day, units: Units = None
+) -> None:
     """Upsert the chosen units' records, and then their positions, for the range."""
     period = Period.parse(begin, end)
     parsed = _parse_range(feeds, UNIT_RECORDS, period)
@@ -79,6 +86,7 @@ def _parse_range(feeds: Feeds, kind: MessageKind, period: Period) -> DataFrame:
     return kind.parse(feeds.deliveries(FEED_MESSAGES)).where(period.covers() | F.isnull("date"))
 
 
+@scratch_scope()
 def _store_messages(store: Store, kind: MessageKind, parsed: DataFrame) -> None:
     parsed = materialize(parsed)
     valid = current_rows(parsed.where(F.isnull("reason")), kind.table)

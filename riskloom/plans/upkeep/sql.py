@@ -62,6 +62,21 @@ REFRESH_CONSENSUS_FORECASTS = _stored_messages(
     "consensus", "eps", json_member("analysts", "'BIGINT', 'UBIGINT'", "INTEGER") + " AS analysts"
 )
 
+REJECTED_MESSAGES = statement(
+    " UNION ".join(
+        f"""SELECT * EXCLUDE (date, body),
+            CASE WHEN {subject} IS NULL THEN 'no_{subject}' WHEN date IS NULL THEN 'bad_date'
+                WHEN json_type(body) = 'OBJECT' THEN 'bad_{amount}' ELSE 'bad_payload' END AS reason
+        FROM messages ANTI JOIN {valid_messages(feeds, subject, amount)} USING (load_id)
+        WHERE feed IN ({feeds})"""
+        for feeds, subject, amount in (
+            ("'dividend_a', 'dividend_hk'", "stk_code", "cash"),
+            ("'consensus_a', 'consensus_hk'", "stk_code", "eps"),
+            ("'unit_record'", "unit_id", "nav"),
+        )
+    )
+)
+
 REFRESH_PORTFOLIO_TABLES = statement(f"""
     WITH stored AS {settled("holdings", _EARLY)},
     incoming AS {settled("holdings", _DESK_REFRESH)}

@@ -4,19 +4,37 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.folders import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach. It lasts until the application ends."""
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     folder = Folder(spark, _shared_root(spark)) / f"riskloom-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    remove = folder.create_temporary()
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     return (folder / label).path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working tables made inside, for work that leaves no lazy result behind."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and read that.
 

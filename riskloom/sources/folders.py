@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike
@@ -26,13 +26,22 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the JVM ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, for no longer than the JVM runs.
+
+        Returns a function that removes it sooner. No other folder can be removed through here.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+        def remove() -> None:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+        return remove
+
     def mark(self, name: str) -> bool:
         """Create an empty file in this folder; false if it was there already."""
         return self._file_system.createNewFile((self / name)._hadoop_path)

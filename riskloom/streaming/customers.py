@@ -21,12 +21,16 @@ ACCEPTED = "accepted_customers"
 REJECTED = "rejected_customers"
 SEGMENTS = "customer_segments"
 SEGMENT_SIZES = Table(
-    "live_segment_sizes", {"cluster": "int", "center": "array<double>", "n_customers": "bigint"}, ("cluster",)
+    "live_segment_sizes",
+    {"cluster": "int", "center": "array<double>", "n_customers": "bigint"},
+    ("cluster",),
 )
 
 
-def clean_customers(customers: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Append records that pass all rules to ``ACCEPTED``, and others with ``rules_hit`` to ``REJECTED``."""
+def clean_customers(
+    customers: DataFrame, store: Store, every: str | None = None
+) -> list[StreamingQuery]:
+    """Append each record to ``ACCEPTED``, or else with its ``rules_hit`` to ``REJECTED``."""
     rejected = customers.where(~passes_all()).withColumn("rules_hit", rules_hit())
     return [
         _append(customers.where(passes_all()), store, ACCEPTED, every),
@@ -37,7 +41,7 @@ def clean_customers(customers: DataFrame, store: Store, every: str | None = None
 def score_customers(
     customers: DataFrame, model: SegmentModel, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each customer's cluster under a frozen model to ``SEGMENTS``, and keep ``SEGMENT_SIZES``."""
+    """Append each customer's cluster to ``SEGMENTS``, and keep ``SEGMENT_SIZES`` current."""
     labels = model.assign(customers).select("row_id", "cluster").fillna(UNASSIGNED, "cluster")
     # The running counts are the only state: one row per cluster.
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("n_customers"))
@@ -46,7 +50,10 @@ def score_customers(
         store.replace(SEGMENT_SIZES, counts.withColumn("center", model.center_of()))
 
     counting = sizes.writeStream.outputMode("complete").foreachBatch(apply)
-    return [_append(labels, store, SEGMENTS, every), start(counting, store, SEGMENT_SIZES.name, every)]
+    return [
+        _append(labels, store, SEGMENTS, every),
+        start(counting, store, SEGMENT_SIZES.name, every),
+    ]
 
 
 def read_appended(store: Store, name: str) -> DataFrame:
@@ -56,8 +63,9 @@ def read_appended(store: Store, name: str) -> DataFrame:
 
 def cleaning_outcomes(store: Store) -> DataFrame:
     """Every cleaned customer so far, whether they were ``accepted``, and the ``rules_hit``."""
-    accepted = read_appended(store, ACCEPTED).selectExpr("row_id", "true AS accepted", "array() AS rules_hit")
-    return accepted.union(read_appended(store, REJECTED).selectExpr("row_id", "false", "rules_hit"))
+    accepted = read_appended(store, ACCEPTED).selectExpr("row_id", "true", "array()")
+    rejected = read_appended(store, REJECTED).selectExpr("row_id", "false", "rules_hit")
+    return accepted.union(rejected).toDF("row_id", "accepted", "rules_hit")
 
 
 def _append(rows: DataFrame, store: Store, name: str, every: str | None) -> StreamingQuery:

@@ -19,7 +19,7 @@ from riskloom.plans.allocation.industries import (
     level_one_weights,
 )
 from riskloom.plans.exposure.kernel import style_exposures
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.feeds import current_rows
 from riskloom.sources.store import Store
 from riskloom.sources.tables import (
@@ -43,10 +43,11 @@ LIVE_STYLE_EXPOSURE = unit_day_table("live_style_exposure", doubles(STYLES))
 def keep_industry_concentration(
     holdings: DataFrame, memberships: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the level-1 concentration in ``LIVE_CONCENTRATION`` current; ``memberships`` is static."""
+    """Keep the level-1 figures in ``LIVE_CONCENTRATION`` current; ``memberships`` is static."""
     name = LIVE_CONCENTRATION.name
     journal = Journal(store, name, "holdings", holdings.schema)
 
+    @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
         journal.append(batch)
         touched = materialize(batch.select(*UNIT_DAY).distinct())
@@ -70,6 +71,7 @@ def keep_style_exposure(
     holdings_journal = Journal(store, name, "holdings", holdings.schema)
     scores_journal = Journal(store, name, "scores", scores.schema)
 
+    @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
         new_holdings = batch.where(F.isnotnull("unit_id")).select(*holdings.columns)
         new_scores = batch.where(F.isnull("unit_id"))

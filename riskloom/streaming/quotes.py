@@ -11,7 +11,7 @@ from riskloom.operators.joins import lookup_join
 from riskloom.operators.latest import latest_per_key
 from riskloom.period import Period
 from riskloom.plans.market.factors import YEAR
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.feeds import current_rows
 from riskloom.sources.store import Store
 from riskloom.sources.tables import QUOTES, STOCK_DAY, Table, doubles
@@ -30,19 +30,23 @@ LIVE_HIGHS = Table(
 def keep_quotes(quotes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert each delivery into ``LIVE_QUOTES`` unless a later one is stored already."""
 
+    @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
-        arrived = materialize(latest_per_key(batch, STOCK_DAY, "load_id").select(*LIVE_QUOTES.columns))
+        arrived = materialize(latest_per_key(batch.drop("loaded_at"), STOCK_DAY, "load_id"))
         first, last = arrived.agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
-        stored = store.read(LIVE_QUOTES, Period(first, last)).selectExpr(*STOCK_DAY, "load_id AS stored_id")
-        compared = arrived.join(stored, list(STOCK_DAY), "left")
+        stored = store.read(LIVE_QUOTES, Period(first, last))
+        stored_ids = stored.selectExpr(*STOCK_DAY, "load_id AS stored_id")
+        compared = arrived.join(stored_ids, list(STOCK_DAY), "left")
         store.upsert(LIVE_QUOTES, compared.where("stored_id IS NULL OR load_id > stored_id"))
 
     return start(quotes.writeStream.foreachBatch(apply), store, LIVE_QUOTES.name, every)
 
 
-def keep_distance_from_high(quotes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_distance_from_high(
+    quotes: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_HIGHS`` current for the stocks in each batch.
 
     A correction can lower the high, or withdraw a price and so let an older one back into the year.
@@ -50,6 +54,7 @@ def keep_distance_from_high(quotes: DataFrame, store: Store, every: str | None =
     """
     journal = Journal(store, LIVE_HIGHS.name, "quotes", quotes.schema)
 
+    @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
         journal.append(batch)
         touched = materialize(batch.select("stk_code").distinct())
@@ -63,7 +68,8 @@ def keep_distance_from_high(quotes: DataFrame, store: Store, every: str | None =
 def latest_distance_from_high(quotes: DataFrame, year: int = YEAR) -> DataFrame:
     """Each stock's last price against the highest on its own last ``year`` priced dates."""
     age = F.row_number().over(Window.partitionBy("stk_code").orderBy(F.desc("date")))
-    recent = quotes.where(F.isnotnull("adj_close")).withColumn("age", age).where(F.col("age") <= year)
+    priced = quotes.where(F.isnotnull("adj_close"))
+    recent = priced.withColumn("age", age).where(F.col("age") <= year)
     highs = recent.groupBy("stk_code").agg(
         F.max("date").alias("last_date"),
         F.max_by("adj_close", "date").alias("adj_close"),

@@ -55,7 +55,7 @@ PAYLOADS = [
     '{"#": 0, "analysts": "4", "note": "", "stock_mv": 0}',
 ]
 DATE_TEXTS = [None, "", "20240231", "2024-01-05", "2024015", "20240105\n", " 20240105", "２０２４０１０５"]
-REMARKS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", "#1", "007", "𠀀"]
+REMARKS = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "slash\\", "#1", "007", "𠀀"]
 
 
 def write(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
@@ -103,12 +103,21 @@ class _Maker(random.Random):
         return [(3 * n, *map(code, ranges), "区", self.choice(REMARKS)) for n in range(600)]
 
     def holdings(self) -> list[tuple]:
-        days = [date(2023, 12, 29), date(2024, 3, 31), date(2024, 7, 2), *self.sample(DAYS[400:], 25)]
-        books = {unit: self.sample([*A_STOCKS, "H0", "H1", "?"], 1 + unit % 9) for unit in range(-1, 11)}
+        days = [date(2023, 12, 29), date(2024, 3, 31), date(2024, 7, 2)]
+        days += self.sample(DAYS[400:], 25)
+        codes = [*A_STOCKS, "H0", "H1", "?"]
+        books = {unit: self.sample(codes, 1 + unit % 9) for unit in range(-1, 11)}
         books |= {11: ["?"], 12: books[8], 13: books[8][1:], 2**62: books[7]}
-        keys = [(u, day, code) for u, book in books.items() for day in self.sample(days, 16) for code in book]
+        keys = [
+            (unit, day, code)
+            for unit, book in books.items()
+            for day in self.sample(days, 16)
+            for code in book
+        ]
         weights = [0.1, 0.1, 0.2, 0.2, 0.3, -0.1, -0.3, 0.55]
-        return self._deliver(keys, lambda: (self._number(-100, 900), self._dirty(self.choice(weights))))
+        return self._deliver(
+            keys, lambda: (self._number(-100, 900), self._dirty(self.choice(weights)))
+        )
 
     def stock_quotes(self) -> list[tuple]:
         keys = self._stock_days([*A_STOCKS[:-1], *HK_STOCKS[:-1]], DAYS)
@@ -131,10 +140,13 @@ class _Maker(random.Random):
     def industry_members(self) -> list[tuple]:
         def membership() -> tuple:
             level_one = self.choice([None, *(f"I{n}" for n in range(7))])
-            return self.choice([None, self.choice(DAYS[400:])]), level_one, self.choice([None, "J0", "J1"])
+            valid_to = self.choice([None, self.choice(DAYS[400:])])
+            return valid_to, level_one, self.choice([None, "J0", "J1"])
 
         codes = [*A_STOCKS, *HK_STOCKS[:2]]
-        keys = [(code, day) for code in codes for day in [date(1990, 1, 1), *self.sample(DAYS[300:], 3)]]
+        keys = [
+            (code, day) for code in codes for day in [date(1990, 1, 1), *self.sample(DAYS[300:], 3)]
+        ]
         return self._deliver(keys, membership)
 
     def feed_messages(self) -> list[tuple]:
@@ -143,12 +155,14 @@ class _Maker(random.Random):
         rows = []
         for load_id in range(2500):
             feed, day = self.choice(list(amounts)), self.choice(DAYS[::12] + DAYS[400:440])
-            good = f'{{"#": {self.randrange(1, 900) / 100}, "analysts": 5, "note": "n", "stock_mv": 0}}'
+            amount = self.randrange(1, 900) / 100
+            good = f'{{"#": {amount}, "analysts": 5, "note": "n", "stock_mv": 0}}'
             payload = self.choice(PAYLOADS) if self.random() < 0.3 else good
             subject = self.choice([None, *range(8)]), self.choice([None, *A_STOCKS[:7], "H0"])
             text = self.choice(DATE_TEXTS) if self.random() < 0.1 else f"{day:%Y%m%d}"
             body = payload and payload.replace("#", amounts[feed])
-            rows.append((load_id, feed, *subject, text, body, self._arrival(day, -3, 0, 0, 20, 120)))
+            arrival = self._arrival(day, -3, 0, 0, 20, 120)
+            rows.append((load_id, feed, *subject, text, body, arrival))
         return self._with_resends(rows)
 
     def _stock_days(self, codes: Sequence[str], days: Sequence[date]) -> list[tuple]:
@@ -156,7 +170,9 @@ class _Maker(random.Random):
         for code in codes:
             first, pause = self.choice([0, 0, 0, len(days) - 150]), self.randrange(len(days))
             traded = days[first:pause] + days[max(first, pause) + self.choice([3, 40]) :]
-            keys += [(day, code) for day in traded if self.random() < (0.95 if day.weekday() < 5 else 0.01)]
+            for day in traded:
+                if self.random() < (0.95 if day.weekday() < 5 else 0.01):
+                    keys.append((day, code))
         return keys
 
     def _deliver(self, keys: Sequence[tuple], values: Callable[[], tuple]) -> list[tuple]:
@@ -175,7 +191,8 @@ class _Maker(random.Random):
         return rows
 
     def _arrival(self, day: date, *delays: int) -> datetime:
-        return datetime.combine(day + timedelta(self.choice(delays)), self.choice([time.min, time.max]))
+        arrives = day + timedelta(self.choice(delays))
+        return datetime.combine(arrives, self.choice([time.min, time.max]))
 
     def _dirty(self, value: float, chance: float = 0.05) -> float | None:
         faults = [None, None, math.nan, math.inf, -math.inf, 0.0, -value, 100 * value]

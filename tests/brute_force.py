@@ -42,10 +42,11 @@ def best_cost(points, k: int) -> float:
 
 
 def assert_good_clustering(points, labels, k: int) -> None:
-    """All k clusters are in use, points are with their nearest mean, and the cost is competitive."""
+    """All k clusters are in use, points are with their nearest mean, and the cost is low."""
     points, labels = np.asarray(points), np.asarray(labels)
     assert set(labels) == set(range(min(k, len(np.unique(points, axis=0)))))
-    distances = squared_distances(points, [points[labels == n].mean(0) for n in sorted(set(labels))])
+    means = [points[labels == cluster].mean(0) for cluster in sorted(set(labels))]
+    distances = squared_distances(points, means)
     own = distances[np.arange(len(points)), labels]
     assert np.mean(own <= distances.min(1) + 1e-9) >= 0.99
     assert own.sum() <= 1.05 * best_cost(points, k) + 1e-9

@@ -78,8 +78,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert found.cast(wanted.type).equals(wanted), f"{field.name} differs"
 
 
-def _types(table: pa.Table) -> dict[str, str]:
-    return {
-        field.name: f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type)
-        for field in table.schema
-    }
+def _types(table: pa.Table) -> list[str]:
+    types = table.schema.types
+    return [f"{each.value_type}[]" if pa.types.is_list(each) else str(each) for each in types]

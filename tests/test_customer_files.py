@@ -26,7 +26,7 @@ REMARKS = [
     "007",
     "null",
     "\x00",
-    "﻿€𠀀é",
+    "\ufeff€𠀀é",
 ]
 
 
@@ -50,7 +50,8 @@ def read_output(folder: Path) -> list[dict]:
 
 def test_any_text_survives_cleaning(spark, tmp_path):
     customers = [{"remark": remark, "row_id": n} for n, remark in enumerate([*REMARKS, ""])]
-    folder = cleaning.clean_file(spark, write_file(tmp_path / "in.csv", customers), tmp_path / "out")
+    source = write_file(tmp_path / "in.csv", customers)
+    folder = cleaning.clean_file(spark, source, tmp_path / "out")
     records = read_output(Path(folder) / "rule_1")
     assert list(records[0]) == ["row_id", *CUSTOMER_HEADERS.values(), "remark"]
     assert [record["remark"] for record in records] == [*REMARKS, ""]
@@ -70,13 +71,14 @@ def test_each_rule_filters_the_whole_file_and_a_rerun_replaces_the_copies(spark,
     for name, records in (("old.csv", [{"row_id": 99}]), ("new.csv", customers)):
         source = write_file(tmp_path / name, records)
         assert cli.main(["clean-customers", "--input", source, "--output", output]) == 0
-    kept = [(rule_no, row_id) for rule_no in (1, 2, 3) for row_id in (1, 2, 3, 4) if rule_no != row_id]
+    kept = [(rule, row_id) for rule in (1, 2, 3) for row_id in (1, 2, 3, 4) if rule != row_id]
     assert rows_of(cleaning.read_cleaned(spark, output), "rule_no", "row_id") == kept
 
 
 def test_records_without_a_row_id_are_numbered(spark, tmp_path):
     source = write_file(tmp_path / "in.csv", [{"housing": code} for code in (6, None, 4)], "\r\n")
-    assert rows_of(read_customers(spark, source), "row_id", "housing") == [(0, 6), (1, None), (2, 4)]
+    customers = read_customers(spark, source)
+    assert rows_of(customers, "row_id", "housing") == [(0, 6), (1, None), (2, 4)]
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
@@ -108,4 +110,5 @@ def test_segmenting_from_the_command_line(spark, tmp_path, capsys):
     arguments = ["--input", source, "--output", str(tmp_path / "out"), "-k", "2", "--cleaned"]
     assert cli.main(["segment-customers", *arguments]) == 0
     sizes = spark.read.parquet(f"{capsys.readouterr().out.strip()}/sizes")
-    assert rows_of(sizes) == [("economic", 0, 4), ("history", 0, 4), ("income", 0, 3), ("income", 1, 1)]
+    expected = [("economic", 0, 4), ("history", 0, 4), ("income", 0, 3), ("income", 1, 1)]
+    assert rows_of(sizes) == expected

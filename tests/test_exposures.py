@@ -24,7 +24,8 @@ def positions(spark, weights, unit_id=1):
 def panel(spark, **columns):
     schema = ", ".join(f"`{name}` double" for name in columns)
     stocks = enumerate(zip(*columns.values(), strict=True))
-    return frame(spark, f"date date, stk_code string, {schema}", [(day(1), f"s{n}", *x) for n, x in stocks])
+    rows = [(day(1), f"s{n}", *values) for n, values in stocks]
+    return frame(spark, f"date date, stk_code string, {schema}", rows)
 
 
 def by_stock(rows, column):
@@ -42,7 +43,8 @@ def test_the_second_clip_applies_even_if_the_first_is_skipped(spark):
     widths = ClipWidths(around_mean=1)
     steps = clip_steps(values, ["x"], widths)
     assert by_stock(steps, "mad_clipped") == [0, 0, 0, 4]
-    assert by_stock(steps, "clipped") == by_stock(winsorize(values, ["x"], widths), "x") == [0, 0, 0, 3]
+    assert by_stock(steps, "clipped") == [0, 0, 0, 3]
+    assert by_stock(winsorize(values, ["x"], widths), "x") == [0, 0, 0, 3]
 
 
 def test_a_stock_without_the_factor_gives_its_weight_to_the_others(spark):
@@ -65,7 +67,9 @@ def test_a_missing_style_score_counts_as_zero_but_a_missing_size_drops_the_stock
     assert rows_of(exposures, "beta", "size") == [(1.0, 1.0)]
 
 
-@pytest.mark.parametrize(("weights", "expected"), [([0.1, 0.2, -0.3], None), ([1e-300, 0.0, None], 1.0)])
+@pytest.mark.parametrize(
+    ("weights", "expected"), [([0.1, 0.2, -0.3], None), ([1e-300, 0.0, None], 1.0)]
+)
 def test_weights_that_cancel_out_give_no_exposure_but_tiny_ones_do(spark, weights, expected):
     scores = panel(spark, **dict.fromkeys(STYLES, [1.0, 2.0, 3.0]))
     assert rows_of(style_exposures(positions(spark, weights), scores), "beta") == [(expected,)]
@@ -74,7 +78,8 @@ def test_weights_that_cancel_out_give_no_exposure_but_tiny_ones_do(spark, weight
 def test_scaling_all_weights_changes_no_exposure(feeds):
     held, scores = feeds.read(HOLDINGS), feeds.read(STYLE_FACTORS)
     scaled = held.withColumn("weight", F.col("weight") * 37.3)
-    assert_same_rows(*(clipped_exposures(rows, scores, STYLES).toArrow() for rows in (scaled, held)))
+    before, after = (clipped_exposures(rows, scores, STYLES).toArrow() for rows in (held, scaled))
+    assert_same_rows(after, before)
 
 
 def test_updating_some_units_and_dates_leaves_the_rest_as_stored(feeds, store):
@@ -115,7 +120,8 @@ def test_industry_weights_are_net_of_shorts_and_not_rescaled(spark):
 
 def test_skipped_units_are_reported_with_a_reason(feeds, store, caplog):
     analysis.update_industry_analysis(feeds, store, "20240101", "20240630", units=[8, 11, 404])
-    assert rows_of(store.read(analysis.SKIPPED_UNITS)) == [(11, "unclassified"), (404, "no_holdings")]
+    skipped = store.read(analysis.SKIPPED_UNITS)
+    assert rows_of(skipped) == [(11, "unclassified"), (404, "no_holdings")]
     assert "skipped 2 units" in caplog.text
     for table in (analysis.INDUSTRY_DETAIL, analysis.INDUSTRY_CONCENTRATION):
         assert set(rows_of(store.read(table), "unit_id")) == {(8,)}

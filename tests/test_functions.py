@@ -30,7 +30,8 @@ def test_undefined_and_overflowing_quotients_are_null(spark):
 
 
 def test_a_day_is_exactly_eight_ascii_digits(spark):
-    bad = ["20230229", "20241301", "00000101", "2024-02-29", "2024022", "20240229\n", "２０２４０２２９", ""]
+    bad = ["20230229", "20241301", "00000101", "2024-02-29", "2024022", "20240229\n", ""]
+    bad.append("２０２４０２２９")
     parsed = evaluate(spark, parse_day("x"), "string", ["20240229", None, *bad])
     assert parsed == [date(2024, 2, 29)] + [None] * (1 + len(bad))
 

@@ -1,4 +1,4 @@
-"""What happens when one key holds much of the data: the same results, from work that is spread out."""
+"""When one key holds much of the data: the same results, from work that is spread out."""
 
 import numpy as np
 import pandas as pd

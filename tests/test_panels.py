@@ -1,3 +1,5 @@
+from bisect import bisect_left
+from datetime import date
 from math import log, sqrt
 
 import numpy as np
@@ -19,11 +21,12 @@ def series(spark, column, values):
 
 
 def test_positions_on_and_off_the_axis(spark):
-    axis = DateAxis([day(5), day(2), day(3)])
-    days = frame(spark, "date date", [(day(number),) for number in range(8)])
-    placed = days.withColumns({"position": axis.position("date"), "on": axis.contains("date")})
-    assert by_date(placed, "position") == [0, 0, 0, 1, 2, 2, 3, 3]
-    assert [date for date, on in rows_of(placed, "date", "on") if on] == axis.days
+    axis = DateAxis([date.max, *(day(number) for number in range(2, 150) if number % 7 < 5)])
+    days = [*map(day, range(200)), date.max]
+    rows = frame(spark, "date date", [(each,) for each in days])
+    placed = rows.withColumns({"position": axis.position("date"), "on": axis.contains("date")})
+    assert by_date(placed, "position") == [bisect_left(axis.days, each) for each in days]
+    assert by_date(placed, "on") == [each in axis.days for each in days]
 
 
 def test_each_measure_is_filled_on_its_own_from_observations_off_the_axis(spark):
@@ -89,7 +92,7 @@ def test_trailing_statistics_stay_exact_around_gaps_and_outliers(spark, configur
     padded = np.concatenate([np.full(length - 1, np.nan), values])
     windows = np.lib.stride_tricks.sliding_window_view(padded, length)
     for name, statistic in statistics.items():
-        np.testing.assert_allclose(found[name], [statistic(window) for window in windows], rtol=1e-9)
+        np.testing.assert_allclose(found[name], list(map(statistic, windows)), rtol=1e-9)
     np.testing.assert_array_equal(found["max"], np.nanmax(windows, axis=1))
 
 
@@ -103,6 +106,6 @@ def test_an_older_membership_applies_again_when_a_newer_one_ends(spark):
     expected = {2: None, 3: "outer", 30: "inner", 32: "inner", 33: "outer", 40: None}
     expected |= {47: "outer", 50: "outer", 69: "outer", 70: None}
     rows = frame(spark, "date date, stk_code string", [(day(number), "a") for number in expected])
-    intervals = frame(spark, "stk_code string, valid_from date, valid_to date, code string", history)
-    spans = monthly_spans(intervals, ["code"], DateAxis.of(rows).months())
+    schema = "stk_code string, valid_from date, valid_to date, code string"
+    spans = monthly_spans(frame(spark, schema, history), ["code"], DateAxis.of(rows).months())
     assert by_date(join_spans(rows, spans), "code") == list(expected.values())

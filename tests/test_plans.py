@@ -52,7 +52,7 @@ def test_all_technical_factors_share_one_shuffle_by_stock(feeds, capsys):
         ("stock_listing_age", "stock_master"),
     ],
 )
-def test_one_scan_and_no_nested_loops_single_tasks_or_python(spark, awkward_dir, capsys, name, table):
+def test_one_scan_and_no_operator_that_cannot_scale(spark, awkward_dir, capsys, name, table):
     plan = final_plan(QUERIES[name](spark, awkward_dir), capsys)
     assert len(scans(plan, table)) == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython|BroadcastExchange", plan)

@@ -39,12 +39,11 @@ def merged(nodes, links):
 def nearest(books, k):
     rows = []
     for unit, book in books.items():
-        shared = {other: book.keys() & books[other].keys() for other in books if other != unit}
-        scores = [
-            (-round(sum(min(book[code], books[other][code]) for code in codes), 12), other, len(codes))
-            for other, codes in shared.items()
-            if codes
-        ]
+        scores = []
+        for other, other_book in books.items():
+            if other != unit and (codes := book.keys() & other_book.keys()):
+                shared_weight = sum(min(book[code], other_book[code]) for code in codes)
+                scores.append((-round(shared_weight, 12), other, len(codes)))
         for place, (score, other, n_shared) in enumerate(sorted(scores)[:k], 1):
             rows.append((unit, place, other, n_shared, pytest.approx(-score)))
     return sorted(rows)
@@ -67,7 +66,8 @@ def pairs_formed(monkeypatch):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(200), 200)
-    links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 700)), (-1, -2), (-2, -1), (-9, -9)]
+    hub = [(999, leaf) for leaf in range(500, 700)]
+    links = [*pairwise(chain), *hub, (-1, -2), (-2, -1), (-9, -9)]
     expected = merged({node for link in links for node in link}, links)
     found = rows_of(connected_components(frame(spark, "a bigint, b bigint", links)))
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
@@ -89,7 +89,8 @@ def test_families_match_a_comparison_of_all_pairs(spark, similarity, crowd):
 
 def test_a_large_family_is_found_without_pairing_its_members(spark, pairs_formed):
     chance = random.Random(2)
-    books = {unit: dict.fromkeys(map(str, chance.sample(range(30), 26)), 1.0) for unit in range(3000)}
+    codes = [str(code) for code in range(30)]
+    books = {unit: dict.fromkeys(chance.sample(codes, 26), 1.0) for unit in range(3000)}
     found = near_copies.families(as_frame(spark, books), Fraction(3, 5))
     assert set(rows_of(found, "family_id")) == {(0,)}
     assert sum(pairs_formed) < 20 * len(books)
@@ -98,11 +99,13 @@ def test_a_large_family_is_found_without_pairing_its_members(spark, pairs_formed
 @pytest.mark.parametrize("first_slice", [1000, 5])
 def test_neighbours_match_a_comparison_of_all_pairs(spark, first_slice):
     books = crowded_books(300) | {-99: {"alone": 1.0}, -98: {"x": 0.5}, 9999: {"x": 1e-15}}
-    assert rows_of(overlap.closest_books(as_frame(spark, books), 5, first_slice)) == nearest(books, 5)
+    found = overlap.closest_books(as_frame(spark, books), 5, first_slice)
+    assert rows_of(found) == nearest(books, 5)
 
 
 def test_neighbours_are_found_without_pairing_all_holders_of_a_stock(spark, pairs_formed):
     chance = random.Random(2)
     books = {unit: {"hot": chance.random(), str(unit // 3): 0.01} for unit in range(6000)}
-    assert overlap.closest_books(as_frame(spark, books), 5, first_slice=16).count() == 5 * len(books)
+    found = overlap.closest_books(as_frame(spark, books), 5, first_slice=16)
+    assert found.count() == 5 * len(books)
     assert sum(pairs_formed) < 200 * len(books)

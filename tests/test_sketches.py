@@ -25,7 +25,8 @@ def test_clip_bounds(spark, any_dir):
         assert row.n_stocks == len(values)
         assert_is_quantile(row.median_mv, values, 0.5)
         assert_is_quantile(row.mad, abs(values - row.median_mv), 0.5)
-        bounds = [row.median_mv + side * 3 * 1.4826 * row.mad if row.mad else None for side in (-1, 1)]
+        reach = 3 * 1.4826 * row.mad
+        bounds = [row.median_mv - reach, row.median_mv + reach] if reach else [None, None]
         assert [row.lower_bound, row.upper_bound] == pytest.approx(bounds)
     assert not groups
 
@@ -42,7 +43,8 @@ def test_exposure_quantiles(spark, any_dir):
 
 
 def test_industry_breadth(spark, any_dir):
-    query = "SELECT *, unnest([strftime(date, '%Y-%m'), 'all']) AS period FROM classified WHERE mv > 0"
+    query = """SELECT *, unnest([strftime(date, '%Y-%m'), 'all']) AS period
+        FROM classified WHERE mv > 0"""
     groups = exact(query, any_dir, "ind1", "period")
     for row in approx_industry_breadth(spark, any_dir).collect():
         held = groups.pop((row.ind1, row.period))

@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom import Period, Store
-from riskloom.scratch import materialize
-from riskloom.sources.folders import ConcurrentWrite, Versions
+from riskloom.concurrency import together
+from riskloom.scratch import materialize, scratch_scope
+from riskloom.sources.folders import ConcurrentWrite, Folder, Versions
 from riskloom.sources.store import KeyViolation
 from riskloom.sources.tables import stock_day_table
 from tests.frames import day, frame, rows_of
@@ -117,3 +118,14 @@ def test_working_tables_go_to_the_shared_checkpoint_folder(spark):
     [path] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in path
+
+
+def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
+    def working_table():
+        return Folder(spark, materialize(spark.range(1, numPartitions=1)).inputFiles()[0])
+
+    before = working_table()
+    with scratch_scope():
+        inside = together(spark, [working_table, working_table])
+    after = working_table()
+    assert [table.exists() for table in (before, *inside, after)] == [True, False, False, True]

@@ -1,6 +1,7 @@
-"""Streams end up with the batch results, through shuffled arrivals, restarts and a replayed batch."""
+"""Streams reach the batch results, through shuffled arrivals, restarts and a replayed batch."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,8 +28,8 @@ NOON = datetime(2024, 1, 9, 12)
 class Inboxes:
     """Folders that files are dropped into, and a job that is run until it has read them."""
 
-    def __init__(self, store, inputs, start):
-        self.store, self.start = store, start
+    def __init__(self, store, inputs, job, **arguments):
+        self.store, self.start = store, partial(job, store=store, **arguments)
         self.root = Path(store.folder.path).parent
         self.inputs = inputs
         for table in inputs:
@@ -70,13 +71,12 @@ def assert_holds(stored, expected):
 
 
 def test_quotes(feeds, store):
-    Inboxes(store, [tables.QUOTES], lambda rows: quotes.keep_quotes(rows, store)).replay(feeds.folder)
+    Inboxes(store, [tables.QUOTES], quotes.keep_quotes).replay(feeds.folder)
     assert_holds(store.read(quotes.LIVE_QUOTES).drop("load_id"), feeds.read(tables.QUOTES))
 
 
 def test_distance_from_high(feeds, store):
-    inboxes = Inboxes(store, [tables.QUOTES], lambda rows: quotes.keep_distance_from_high(rows, store))
-    inboxes.replay(feeds.folder)
+    Inboxes(store, [tables.QUOTES], quotes.keep_distance_from_high).replay(feeds.folder)
     prices = feeds.read(tables.QUOTES).dropna(subset="adj_close").orderBy("date").toPandas()
     years = {code: rows["adj_close"].tail(243) for code, rows in prices.groupby("stk_code")}
     expected = {code: year.iloc[-1] / year.max() - 1 for code, year in years.items()}
@@ -87,28 +87,25 @@ def test_corrections_lower_a_high_and_remove_a_stock(store):
     def quote(load_id, number, code, price):
         return load_id, day(number), code, "A", price, 1.0, NOON
 
-    inboxes = Inboxes(store, [tables.QUOTES], lambda rows: quotes.keep_distance_from_high(rows, store))
-    inboxes.send(tables.QUOTES, quote(1, 1, "a", 100.0), quote(2, 2, "a", 5.0), quote(3, 1, "b", 1.0))
-    assert rows_of(store.read(quotes.LIVE_HIGHS), "stk_code", "high_1y") == [("a", 100.0), ("b", 1.0)]
+    inboxes = Inboxes(store, [tables.QUOTES], quotes.keep_distance_from_high)
+    originals = [quote(1, 1, "a", 100.0), quote(2, 2, "a", 5.0), quote(3, 1, "b", 1.0)]
+    inboxes.send(tables.QUOTES, *originals)
+    assert rows_of(store.read(quotes.LIVE_HIGHS), "stk_code", "high_1y") == [("a", 100), ("b", 1)]
     inboxes.send(tables.QUOTES, quote(4, 1, "a", 10.0), quote(5, 1, "b", None))
     assert rows_of(store.read(quotes.LIVE_HIGHS)) == [("a", day(2), 5.0, 10.0, -0.5)]
 
 
 def test_industry_concentration(feeds, store):
     memberships, held = feeds.read(tables.INDUSTRY_MEMBERS), feeds.read(tables.HOLDINGS)
-    Inboxes(
-        store,
-        [tables.HOLDINGS],
-        lambda rows: portfolios.keep_industry_concentration(rows, memberships, store),
-    ).replay(feeds.folder)
+    job = portfolios.keep_industry_concentration
+    Inboxes(store, [tables.HOLDINGS], job, memberships=memberships).replay(feeds.folder)
     weights = level_one_weights(Industries.of(memberships, DateAxis.of(held)).classify(held))
     assert_holds(store.read(portfolios.LIVE_CONCENTRATION), concentration(weights, tables.UNIT_DAY))
 
 
 @pytest.fixture
 def style_inboxes(store):
-    inputs = [tables.HOLDINGS, tables.STYLE_FACTORS]
-    return Inboxes(store, inputs, lambda *streams: portfolios.keep_style_exposure(*streams, store))
+    return Inboxes(store, [tables.HOLDINGS, tables.STYLE_FACTORS], portfolios.keep_style_exposure)
 
 
 def test_style_exposure(feeds, store, style_inboxes):
@@ -129,8 +126,7 @@ def test_an_exposure_comes_with_a_late_score_and_goes_with_its_correction(store,
 
 
 def test_feed_intake_counts_resends_but_not_replays(feeds, store):
-    inboxes = Inboxes(store, [tables.FEED_MESSAGES], lambda rows: intake.keep_feed_intake(rows, store))
-    inboxes.replay(feeds.folder)
+    Inboxes(store, [tables.FEED_MESSAGES], intake.keep_feed_intake).replay(feeds.folder)
     arrival, dated = F.col("loaded_at").cast("date"), parse_day("date_text")
     days = feeds.deliveries(tables.FEED_MESSAGES).groupBy("feed", arrival.alias("load_date"))
     expected = days.agg(
@@ -143,8 +139,7 @@ def test_feed_intake_counts_resends_but_not_replays(feeds, store):
 
 
 def test_customer_cleaning(feeds, store):
-    inboxes = Inboxes(store, [tables.CARD_CUSTOMERS], lambda rows: customers.clean_customers(rows, store))
-    inboxes.replay(feeds.folder)
+    Inboxes(store, [tables.CARD_CUSTOMERS], customers.clean_customers).replay(feeds.folder)
     everyone = feeds.read(tables.CARD_CUSTOMERS)
     rejected = everyone.where(~passes_all()).withColumn("rules_hit", rules_hit())
     assert_holds(customers.read_appended(store, customers.ACCEPTED), everyone.where(passes_all()))
@@ -155,9 +150,8 @@ def test_customer_cleaning(feeds, store):
 def test_customer_scoring(feeds, store):
     everyone = feeds.read(tables.CARD_CUSTOMERS)
     model = SegmentModel.fit(everyone, FEATURE_SETS["income"])
-    Inboxes(
-        store, [tables.CARD_CUSTOMERS], lambda rows: customers.score_customers(rows, model, store)
-    ).replay(feeds.folder)
+    inboxes = Inboxes(store, [tables.CARD_CUSTOMERS], customers.score_customers, model=model)
+    inboxes.replay(feeds.folder)
     labels = model.assign(everyone).select("row_id", "cluster").fillna(-1)
     assert_holds(customers.read_appended(store, customers.SEGMENTS), labels)
     assigned = [(number, each.center, each.size) for number, each in enumerate(model.clusters)]

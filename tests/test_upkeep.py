@@ -5,7 +5,7 @@ from riskloom.plans.common import units_of
 from riskloom.plans.exposure.jobs import STYLE
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS, position_analysis
 from riskloom.plans.upkeep.refresh import REJECTED_MESSAGES
-from riskloom.plans.upkeep.restartable import run_steps
+from riskloom.plans.upkeep.restartable import INPUT_TABLES, run_steps
 from riskloom.plans.upkeep.tasks import REFRESH_TASKS, Request, run_task
 from riskloom.sources import tables
 from riskloom.sources.messages import DIVIDENDS, FORECASTS, UNIT_RECORDS
@@ -29,7 +29,8 @@ def run(code, feeds, store, **options):
 )
 def test_a_bad_request_writes_nothing(feeds, store, capsys, code, begin, complaint):
     places = ["--feeds", feeds.folder, "--store", store.folder.path]
-    assert cli.main(["task", code, "--user", "x", "--begin", begin, "--end", "20240630", *places]) == 1
+    dates = ["--begin", begin, "--end", "20240630"]
+    assert cli.main(["task", code, "--user", "equity_desk", *dates, *places]) == 1
     assert complaint in capsys.readouterr().out
     assert not store.folder.exists()
 
@@ -39,8 +40,7 @@ def test_all_refresh_tasks_together_reproduce_the_feeds(feeds, store):
         run(code, feeds, store)
 
     messages, desk = feeds.deliveries(tables.FEED_MESSAGES), units_of(feeds, "equity_desk")
-    market_wide = [tables.TRADE_CALENDAR, tables.STOCK_MASTER, tables.INDUSTRY_NAMES, tables.QUOTES]
-    market_wide += [tables.INDUSTRY_MEMBERS, tables.DERIVATIVE_A, tables.DERIVATIVE_HK, tables.STYLE_FACTORS]
+    market_wide = [table for table in INPUT_TABLES if table != tables.HOLDINGS]
     expected = [
         *((table, feeds.read(table)) for table in market_wide),
         *((kind.table, kind.current(messages)) for kind in (DIVIDENDS, FORECASTS)),
@@ -98,5 +98,6 @@ def test_a_backfill_resumes_from_the_command_line(feeds, store, capsys):
 
 def test_a_query_can_be_written_from_the_command_line(spark, feeds, tmp_path):
     output = str(tmp_path / "audit")
-    assert cli.main(["query", "credit_rule_audit", "--feeds", feeds.folder, "--output", output]) == 0
-    assert sum(share for (share,) in rows_of(spark.read.parquet(output), "share")) == pytest.approx(1)
+    places = ["--feeds", feeds.folder, "--output", output]
+    assert cli.main(["query", "credit_rule_audit", *places]) == 0
+    assert spark.read.parquet(output).toPandas()["share"].sum() == pytest.approx(1)
