@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.segments import DEFAULT_K, DEFAULT_SEED
+from riskloom.operators.segments import DEFAULT_K, DEFAULT_SEED, SegmentModel
 from riskloom.plans.allocation import queries as allocation_queries
 from riskloom.plans.credit import cleaning
 from riskloom.plans.credit import queries as credit_queries
@@ -26,6 +26,8 @@ from riskloom.session import build_session
 from riskloom.sources.customer_csv import read_customers
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.store import Store
+from riskloom.sources.tables import INDUSTRY_MEMBERS
+from riskloom.streaming.jobs import STREAMS, run_stream
 
 QUERY_MODULES = (
     exposure_queries,
@@ -74,6 +76,22 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return _steps_outcome(run_steps(steps, store, args.run_id, args.stop_after))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Start or resume a streaming job."""
+    store = Store(spark, args.store, args.grain)
+    options = {"every": args.every}
+    if args.name == "industry_concentration":
+        options["memberships"] = store.read(INDUSTRY_MEMBERS)
+        if options["memberships"].isEmpty():
+            return Outcome(False, f"{args.name} needs {INDUSTRY_MEMBERS.name} in the store")
+    if args.name == "customer_scoring":
+        if not args.model:
+            return Outcome(False, f"{args.name} needs --model")
+        options["model"] = SegmentModel.load(spark, args.model)
+    run_stream(args.name, args.inboxes, store, **options)
+    return Outcome(True, f"{args.name} has caught up")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Write the result of one query to a new Parquet folder."""
     QUERIES[args.name](spark, args.feeds).write.parquet(args.output)
@@ -90,7 +108,11 @@ def _segment_customers(spark: SparkSession, args: argparse.Namespace) -> Outcome
     customers = read_customers(spark, args.input)
     if args.cleaned:
         customers = customers.where(cleaning.passes_all())
-    return Outcome(True, Segmentation.fit(customers, k=args.k, seed=args.seed).publish(args.output))
+    segmentation = Segmentation.fit(customers, k=args.k, seed=args.seed)
+    if args.save_models:
+        for name, model in segmentation.models.items():
+            model.save(spark, f"{args.save_models}/{name}")
+    return Outcome(True, segmentation.publish(args.output))
 
 
 def _steps_outcome(ran: Sequence[str]) -> Outcome:
@@ -126,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
     command("full-update", _full_update, feeds, store, dates, resumable)
     backfill = command("backfill", _backfill, feeds, store, resumable)
     backfill.add_argument("table", choices=_BACKFILLS)
+    stream = command("stream", _stream, store)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inboxes", required=True, help="holds a folder of files per table")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    stream.add_argument("--model", help="a saved model, for customer_scoring")
     query = command("query", _query, feeds, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command("clean-customers", _clean_customers, customers, output)
@@ -133,4 +160,5 @@ def _parser() -> argparse.ArgumentParser:
     segment.add_argument("--cleaned", action="store_true", help="apply all cleaning rules first")
     segment.add_argument("-k", type=int, default=DEFAULT_K, help="clusters per segmentation")
     segment.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    segment.add_argument("--save-models", metavar="FOLDER", help="keep the models for scoring")
     return parser

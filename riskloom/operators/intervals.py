@@ -12,6 +12,8 @@ from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis
 from riskloom.period import Period
 
+_BROADCAST_ROWS = 1_000_000
+
 
 def monthly_spans(history: DataFrame, values: Sequence[str], months: Sequence[Period]) -> DataFrame:
     """Cut each stock's validity intervals into spans that neither overlap nor leave a month.
@@ -38,12 +40,15 @@ def monthly_spans(history: DataFrame, values: Sequence[str], months: Sequence[Pe
         & (row.valid_to.isNull() | (first_day < row.valid_to)),
     )
     next_start = F.get("starts", F.col("index") + 1)
-    return (
+    spans = (
         starts.select("*", F.posexplode("starts").alias("index", "_first_day"))
         .withColumn("_last_day", F.coalesce(F.date_sub(next_start, 1), F.last_day("_month")))
         .withColumn("applies", F.array_max(in_force))
         .select("stk_code", "_month", "_first_day", "_last_day", *(f"applies.{v}" for v in values))
     )
+    # The planner cannot see that stocks are repeated per month, and would broadcast too readily.
+    is_small = history.count() * len(months) <= _BROADCAST_ROWS
+    return spans if is_small else spans.hint("merge")
 
 
 def join_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:

@@ -102,3 +102,12 @@ def fill_forward(observations: DataFrame, axis: DateAxis, measures: Sequence[str
     )
     covered = axis.between(F.col("_start"), F.col("_stop"))
     return spans.select(F.explode(covered).alias("date"), "stk_code", *names)
+
+
+def align(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair two panels cell by cell.
+
+    The planner sizes a panel by the rows that it was exploded from, which may be a hundredth of its
+    own. So neither side is allowed to be broadcast.
+    """
+    return left.join(right.hint("merge"), ["date", "stk_code"], how)

@@ -18,6 +18,7 @@ from riskloom.operators.joins import lookup_join
 from riskloom.scratch import materialize
 from riskloom.session import max_group_rows
 
+# Into how many parts a crowded range is cut at a time: a power of two.
 _FAN_OUT = 32
 _SAMPLE_ROWS = 100 * _FAN_OUT
 
@@ -48,18 +49,18 @@ def with_rank(
     if group_rows <= max_group_rows(rows.sparkSession):
         first, last = _tied_positions(Window.partitionBy(*keys).orderBy("_value"))
     else:
-        placed = _with_positions(_split_by_value(placed, keys), keys)
+        placed = _with_positions(_split_by_value(placed, keys, wanted=F.lit(True)), keys)
         first, last = F.col("_first"), F.col("_last")
     rank = first if ties == "lowest" else (first + last) / 2
     return placed.select(*rows.columns, rank.alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values, sorting only the ranges in its middle."""
+    """The ``median`` of each group's non-null values, shuffling only those near its middle."""
     values = rows.select(*keys, F.col(value).alias("_value")).where(F.isnotnull("_value"))
     lower, upper = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
     in_middle = (F.col("_before") < upper) & (F.col("_before") + F.col("_rows") >= lower)
-    placed = _with_positions(_split_by_value(values, keys).where(in_middle), keys)
+    placed = _with_positions(_split_by_value(values, keys, wanted=in_middle), keys)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(position.between(F.col("_first"), F.col("_last")), F.col("_value")))
@@ -72,32 +73,34 @@ def _tied_positions(window: WindowSpec) -> tuple[Column, Column]:
     return F.rank().over(window), F.count("*").over(window)
 
 
-def _split_by_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _split_by_value(rows: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
     """Assign each row to a ``_range`` of values that is small, or holds only equal values.
 
-    Adds the range's ``_rows``, whether it ``_varies``, the rows ``_before`` it, and the group's
-    ``_total``.
+    Only the ranges whose description meets ``wanted`` are cut further, and only their rows return.
     """
     limit = max_group_rows(rows.sparkSession)
     range_keys = [*keys, "_range"]
-    rows = materialize(rows.withColumn("_range", F.lit(0).cast("bigint")))
+    rows = materialize(rows).withColumn("_range", F.lit(0).cast("bigint"))
     while True:
-        ranges = rows.groupBy(*range_keys).agg(
-            F.count("*").alias("_rows"), varies("_value").alias("_varies")
-        )
-        ranges = materialize(ranges)
+        ranges = materialize(_describe_ranges(rows, keys).where(wanted))
         crowded = ranges.where(F.col("_varies") & (F.col("_rows") > limit))
         if crowded.isEmpty():
-            break
+            return lookup_join(rows, ranges, range_keys)
         rows = _subdivide(rows, crowded, range_keys)
+
+
+def _describe_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each range's ``_rows``, whether it ``_varies``, the rows ``_before`` it and in ``_total``."""
+    ranges = rows.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_rows"), varies("_value").alias("_varies")
+    )
     group = Window.partitionBy(*keys)
-    ranges = ranges.withColumns(
+    return ranges.withColumns(
         {
             "_before": F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows"),
             "_total": F.sum("_rows").over(group),
         }
     )
-    return lookup_join(rows, ranges, range_keys)
 
 
 def _subdivide(rows: DataFrame, crowded: DataFrame, range_keys: Sequence[str]) -> DataFrame:
@@ -105,13 +108,13 @@ def _subdivide(rows: DataFrame, crowded: DataFrame, range_keys: Sequence[str]) -
     sample = lookup_join(rows, crowded, range_keys).where(F.rand(0) * F.col("_rows") < _SAMPLE_ROWS)
     quantiles = [step / _FAN_OUT for step in range(1, _FAN_OUT)]
     cuts = sample.groupBy(*range_keys).agg(F.percentile_approx("_value", quantiles).alias("_cuts"))
-    passed = " + ".join(
-        f"IF(_value > _cuts[{index}], 2, IF(_value = _cuts[{index}], 1, 0))"
-        for index in range(len(quantiles))
-    )
-    with_cuts = lookup_join(rows, materialize(cuts), range_keys, "left")
-    finer = F.expr(f"_range * {2 * _FAN_OUT} + {passed}")
-    return with_cuts.withColumn("_range", finer).drop("_cuts")
+    rows = lookup_join(rows, materialize(cuts), range_keys, "left").withColumn("_passed", F.lit(0))
+    # A binary search for the number of cuts below the value; it stays 0 in a range without cuts.
+    for step in (_FAN_OUT >> halvings for halvings in range(1, _FAN_OUT.bit_length())):
+        further = f"_passed + IF(_value > get(_cuts, _passed + {step - 1}), {step}, 0)"
+        rows = rows.withColumn("_passed", F.expr(further))
+    finer = f"2 * (_range * {_FAN_OUT} + _passed) + IF(_value = get(_cuts, _passed), 1, 0)"
+    return rows.withColumn("_range", F.expr(finer)).drop("_cuts", "_passed")
 
 
 def _with_positions(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:

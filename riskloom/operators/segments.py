@@ -76,6 +76,10 @@ class SegmentModel:
         distance = F.sqrt("squared_distance").alias("distance")
         return nearest.select(*map(quoted, rows.columns), "cluster", distance)
 
+    def members(self, rows: DataFrame) -> DataFrame:
+        """Like ``assign``, but without the rows that join no cluster."""
+        return self.assign(rows.dropna(subset=list(map(quoted, self.scaling.features))))
+
     def center_of(self, cluster: str = "cluster") -> Column:
         """The centre, in z-scores, of the cluster that a column names; null if there is none."""
         return F.get(array_of(self.centers, "array<double>"), F.col(cluster))

@@ -24,7 +24,7 @@ def net_weight(total: str, negative_part: str) -> Column:
 
 def divisor(weight: str = "weight") -> Column:
     """Aggregate: the ``net_weight`` of a group."""
-    return F.expr(_divisor(quoted(weight), quoted(weight)))
+    return F.expr(_divisor(quoted(weight)))
 
 
 def weighted_sums(values: Sequence[str], weight: str = "weight") -> list[Column]:
@@ -35,24 +35,30 @@ def weighted_sums(values: Sequence[str], weight: str = "weight") -> list[Column]
 def pooled_means(values: Sequence[str], weight: str = "weight") -> list[Column]:
     """Aggregates: means over one shared divisor. A null value counts as 0 and keeps its weight."""
     w = quoted(weight)
-    return [F.expr(f"{_weighted_sum(x, w)} / {_divisor(w, w)} AS {x}") for x in map(quoted, values)]
+    return [F.expr(f"{_weighted_sum(x, w)} / {_divisor(w)} AS {x}") for x in map(quoted, values)]
 
 
 def covered_means(values: Sequence[str], weight: str = "weight") -> list[Column]:
     """Aggregates: means over the rows that have a value, so each column has its own divisor."""
     w = quoted(weight)
-    return [
-        F.expr(f"sum({w} * {x}) / {_divisor(f'IF({x} IS NULL, NULL, {w})', w)} AS {x}")
-        for x in map(quoted, values)
-    ]
+
+    def mean(x: str) -> Column:
+        covered = _net_weight(f"sum(nvl2({x}, {w}, NULL))", _negative_part(w))
+        return F.expr(f"try_divide(sum({w} * {x}), {covered}) AS {x}")
+
+    return [mean(quoted(name)) for name in values]
 
 
 def _weighted_sum(value: str, weight: str) -> str:
     return f"coalesce(sum({weight} * {value}), 0D)"
 
 
-def _divisor(counted: str, weight: str) -> str:
-    return _net_weight(f"sum({counted})", f"sum(least({weight}, 0D))")
+def _negative_part(weight: str) -> str:
+    return f"sum(least({weight}, 0D))"
+
+
+def _divisor(weight: str) -> str:
+    return _net_weight(f"sum({weight})", _negative_part(weight))
 
 
 def _net_weight(total: str, negative_part: str) -> str:

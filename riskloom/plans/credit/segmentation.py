@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame
@@ -75,11 +75,11 @@ class Segmentation:
 
     def labels(self) -> DataFrame:
         """Each customer's ``cluster`` in each ``feature_set`` in which they lack no feature."""
-        stacked = ", ".join(f"'{name}', {name}_cluster" for name in self.models)
-        labels = self._with_clusters().selectExpr(
-            "row_id", f"stack({len(self.models)}, {stacked}) AS (feature_set, cluster)"
+        labels = (
+            model.members(self.customers).withColumn("feature_set", F.lit(name))
+            for name, model in self.models.items()
         )
-        return labels.where(F.isnotnull("cluster")).select("feature_set", "row_id", "cluster")
+        return reduce(DataFrame.union, labels).select("feature_set", "row_id", "cluster")
 
     def set_aside(self) -> DataFrame:
         """The customers that a null feature keeps out of each ``feature_set``."""
@@ -116,12 +116,13 @@ class Segmentation:
 
     def crosstab(self) -> DataFrame:
         """The number of customers in each combination of clusters, with those clusters' centres."""
-        clusters = [f"{name}_cluster" for name in self.models]
-        combinations = self._with_clusters().fillna(UNASSIGNED, clusters).groupBy(*clusters)
-        centers = {
-            f"{name}_center": model.center_of(f"{name}_cluster")
-            for name, model in self.models.items()
-        }
+        rows, clusters, centers = self.customers, [], {}
+        for name, model in self.models.items():
+            cluster = f"{name}_cluster"
+            rows = model.assign(rows).drop("distance").withColumnRenamed("cluster", cluster)
+            clusters.append(cluster)
+            centers[f"{name}_center"] = model.center_of(cluster)
+        combinations = rows.fillna(UNASSIGNED, clusters).groupBy(*clusters)
         return combinations.agg(F.count("*").alias("n_customers")).withColumns(centers)
 
     def publish(self, output: str | PathLike) -> str:
@@ -141,13 +142,6 @@ class Segmentation:
             log.info("%s: cluster sizes %s, %d set aside", name, sizes, n_customers - sum(sizes))
         return draft.path
 
-    def _with_clusters(self) -> DataFrame:
-        rows = self.customers
-        for name, model in self.models.items():
-            assigned = model.assign(rows).drop("distance")
-            rows = assigned.withColumnRenamed("cluster", f"{name}_cluster")
-        return rows
-
     def _occupied(self) -> list[tuple[str, int, kmeans.Cluster]]:
         return [
             (name, number, cluster)
@@ -169,7 +163,7 @@ def score(model: SegmentModel, customers: DataFrame) -> DataFrame:
 
 def risk_profile(model: SegmentModel, customers: DataFrame) -> DataFrame:
     """Each cluster's centre, size, and rates of overdue payments and bad debt where known."""
-    members = model.assign(customers.dropna(subset=model.scaling.features))
+    members = model.members(customers)
     rates = {
         f"{flag}_rate": F.avg((F.col(flag) == YES).cast("double"))
         for flag in ("overdue", "bad_debt")

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.panel import count_stocks
+from riskloom.operators.panel import align, count_stocks
 from riskloom.period import Period
 from riskloom.plans.common import UnitJob, Units, read_positions
 from riskloom.plans.exposure.kernel import clipped_exposures, style_exposures, zero_filled
@@ -38,7 +38,7 @@ def basic_exposures(source: Source, period: Period, units: Units = None) -> Data
     stock_master = source.read(STOCK_MASTER)
     values = market.derivative_panel(["total_mv", "float_mv"], market.derivative_dates(period))
     ages = factors.listing_ages(stock_master, trading_days(source, period))
-    panel = factors.size_factors(values).join(ages, list(STOCK_DAY), "full")
+    panel = align(factors.size_factors(values), ages, "full")
     n_stocks = count_stocks(stock_master, *market.derivative_tables)
     return _exposures(read_positions(source, period, units), panel, n_stocks)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import quoted
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.weighting import covered_means, pooled_means
 from riskloom.operators.winsorize import DEFAULT_WIDTHS, ClipWidths, winsorize
@@ -34,8 +35,9 @@ def clipped_exposures(
 
 def zero_filled(exposures: DataFrame) -> DataFrame:
     """Keep the rows that have any exposure, with 0 for those that they lack."""
-    factors = [name for name in exposures.columns if name not in UNIT_DAY]
-    return exposures.dropna(how="all", subset=factors).fillna(0.0, factors)
+    factors = [quoted(name) for name in exposures.columns if name not in UNIT_DAY]
+    filled = (f"coalesce({name}, 0D) AS {name}" for name in factors)
+    return exposures.dropna(how="all", subset=factors).selectExpr(*UNIT_DAY, *filled)
 
 
 def scored_positions(positions: DataFrame, scores: DataFrame) -> DataFrame:

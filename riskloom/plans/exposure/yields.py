@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.panel import DateAxis, fill_forward, stock_history
-from riskloom.operators.weighting import covered_means
+from riskloom.operators.panel import DateAxis, align, fill_forward, stock_history
+from riskloom.operators.weighting import pooled_means
 from riskloom.plans.common import long_only
 from riskloom.plans.market.panels import Market
 from riskloom.sources.tables import STOCK_DAY, UNIT_DAY
@@ -47,7 +47,7 @@ def known_forecasts(forecasts: DataFrame, axis: DateAxis) -> DataFrame:
 def dividend_yields(positions: DataFrame, market: Market, dividends: DataFrame) -> DataFrame:
     """Per date and unit, the trailing ``dividend_yield`` of its priced long positions."""
     axis = DateAxis.of(positions)
-    stocks = market.price_panel(axis).join(trailing_cash(dividends, axis), list(STOCK_DAY), "left")
+    stocks = align(market.price_panel(axis), trailing_cash(dividends, axis), "left")
     yields = _portfolio_yield(positions, stocks.fillna(0.0, "cash"), "cash", "dividend_yield")
     return yields.drop("n_covered")
 
@@ -55,7 +55,7 @@ def dividend_yields(positions: DataFrame, market: Market, dividends: DataFrame)
 def forecast_yields(positions: DataFrame, market: Market, forecasts: DataFrame) -> DataFrame:
     """Per date and unit, the ``forecast_yield`` of its ``n_covered`` long positions with one."""
     axis = DateAxis.of(positions)
-    stocks = market.price_panel(axis).join(known_forecasts(forecasts, axis), list(STOCK_DAY))
+    stocks = align(market.price_panel(axis), known_forecasts(forecasts, axis))
     return _portfolio_yield(positions, stocks, "eps", "forecast_yield")
 
 
@@ -66,6 +66,6 @@ def _portfolio_yield(
     stock_yields = priced.select(*STOCK_DAY, F.try_divide(per_share, "adj_close").alias(name))
     covered = lookup_join(long_only(positions), stock_yields, STOCK_DAY)
     units = covered.groupBy(*UNIT_DAY).agg(
-        *covered_means([name]), F.count("weight").alias("n_covered")
+        *pooled_means([name]), F.count("weight").alias("n_covered")
     )
     return units.where(F.isnotnull(name))

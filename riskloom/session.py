@@ -27,4 +27,4 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may sort; larger groups are split by value."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))

@@ -20,9 +20,10 @@ from riskloom.streaming.runtime import start
 ACCEPTED = "accepted_customers"
 REJECTED = "rejected_customers"
 SEGMENTS = "customer_segments"
+# The sizes carry the number of the last batch in them, so a replayed batch is not counted twice.
 SEGMENT_SIZES = Table(
     "live_segment_sizes",
-    {"cluster": "int", "center": "array<double>", "n_customers": "bigint"},
+    {"cluster": "int", "center": "array<double>", "n_customers": "bigint", "last_batch": "bigint"},
     ("cluster",),
 )
 
@@ -43,16 +44,20 @@ def score_customers(
 ) -> list[StreamingQuery]:
     """Append each customer's cluster to ``SEGMENTS``, and keep ``SEGMENT_SIZES`` current."""
     labels = model.assign(customers).select("row_id", "cluster").fillna(UNASSIGNED, "cluster")
-    # The running counts are the only state: one row per cluster.
-    sizes = labels.groupBy("cluster").agg(F.count("*").alias("n_customers"))
 
-    def apply(counts: DataFrame, _: int) -> None:
-        store.replace(SEGMENT_SIZES, counts.withColumn("center", model.center_of()))
+    def add_counts(batch: DataFrame, batch_no: int) -> None:
+        counts = batch.groupBy("cluster").agg(F.count("*").alias("n_customers"))
+        stored = store.read(SEGMENT_SIZES)
+        is_new = stored.where(F.col("last_batch") >= batch_no).isEmpty()
+        if is_new:
+            both = stored.select(*counts.columns).union(counts)
+            sizes = both.groupBy("cluster").agg(F.sum("n_customers").alias("n_customers"))
+            described = {"center": model.center_of(), "last_batch": F.lit(batch_no)}
+            store.replace(SEGMENT_SIZES, sizes.withColumns(described))
 
-    counting = sizes.writeStream.outputMode("complete").foreachBatch(apply)
     return [
         _append(labels, store, SEGMENTS, every),
-        start(counting, store, SEGMENT_SIZES.name, every),
+        start(labels.writeStream.foreachBatch(add_counts), store, SEGMENT_SIZES.name, every),
     ]
 
 

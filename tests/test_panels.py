@@ -96,7 +96,9 @@ def test_trailing_statistics_stay_exact_around_gaps_and_outliers(spark, configur
     np.testing.assert_array_equal(found["max"], np.nanmax(windows, axis=1))
 
 
-def test_an_older_membership_applies_again_when_a_newer_one_ends(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_an_older_membership_resumes_when_a_newer_one_ends(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("riskloom.operators.intervals._BROADCAST_ROWS", broadcast_rows)
     history = [
         ("a", day(3), day(70), "outer"),
         ("a", day(30), day(33), "inner"),

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskloom import cli
 from riskloom.functions.dates import parse_day
 from riskloom.operators.panel import DateAxis
 from riskloom.operators.segments import SegmentModel
@@ -17,6 +19,7 @@ from riskloom.plans.credit.segmentation import FEATURE_SETS
 from riskloom.plans.exposure.jobs import supplied_style_exposures
 from riskloom.sources import tables
 from riskloom.streaming import customers, intake, portfolios, quotes
+from riskloom.streaming.jobs import run_stream
 from riskloom.streaming.runtime import read_inbox
 from tests.awkward_tables import to_arrow
 from tests.compare import assert_same_rows
@@ -156,4 +159,25 @@ def test_customer_scoring(feeds, store):
     assert_holds(customers.read_appended(store, customers.SEGMENTS), labels)
     assigned = [(number, each.center, each.size) for number, each in enumerate(model.clusters)]
     unassigned = (-1, None, labels.where("cluster = -1").count())
-    assert rows_of(store.read(customers.SEGMENT_SIZES)) == [unassigned, *assigned]
+    sizes = store.read(customers.SEGMENT_SIZES)
+    assert rows_of(sizes, "cluster", "center", "n_customers") == [unassigned, *assigned]
+
+
+def test_scoring_from_the_command_line_needs_a_model(spark, feeds, store, tmp_path):
+    everyone = feeds.read(tables.CARD_CUSTOMERS)
+    everyone.write.parquet(str(tmp_path / tables.CARD_CUSTOMERS.name))
+    SegmentModel.fit(everyone, FEATURE_SETS["income"]).save(spark, tmp_path / "model")
+    command = ["stream", "customer_scoring", f"--inboxes={tmp_path}", "--store", store.folder.path]
+    assert cli.main(command) == 1
+    assert cli.main([*command, f"--model={tmp_path}/model"]) == 0
+    assert customers.read_appended(store, customers.SEGMENTS).count() == everyone.count()
+
+
+def test_an_unreadable_file_fails_the_job_and_leaves_no_query_running(spark, store, tmp_path):
+    inbox = tmp_path / tables.CARD_CUSTOMERS.name
+    inbox.mkdir()
+    # Made up for the test: this is no Parquet file.
+    (inbox / "broken.parquet").write_text("cut off in transit")
+    with pytest.raises(StreamingQueryException):
+        run_stream("customer_cleaning", tmp_path, store, every="1 second")
+    assert not spark.streams.active
