@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
-from riskloom.functions.numeric import varies
+
+# A deviation this small, relative to the mean, is rounding noise around a constant.
+_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -23,11 +25,12 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         names = [quoted(name) for name in features]
-        means, deviations = rows.agg(
-            F.array(*map(F.avg, names)),
-            F.array(*(F.when(varies(name), F.stddev_pop(name)) for name in names)),
-        ).first()
-        return cls(list(features), [x or 0.0 for x in means], [x or 0.0 for x in deviations])
+        means = (f"coalesce(avg({x}), 0D)" for x in names)
+        deviations = (
+            f"IF(stddev_pop({x}) > {_NOISE}D * abs(avg({x})), stddev_pop({x}), 0D)" for x in names
+        )
+        figures = rows.selectExpr(f"array({', '.join(means)})", f"array({', '.join(deviations)})")
+        return cls(list(features), *figures.first())
 
     def formulas(self) -> list[str]:
         """Each feature's z-score as SQL. Null stays null, and a constant gives 0."""

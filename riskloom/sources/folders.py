@@ -82,6 +82,11 @@ class Versions:
         """The names of the published folders, oldest first."""
         return self._marked(self._PUBLISHED)
 
+    def closed(self) -> list[str]:
+        """The folders before the latest published one, whether published or abandoned."""
+        latest = max(self.published(), default="")
+        return [version for version in self._marked(self._STARTED) if version < latest]
+
     def latest(self) -> Folder:
         published = self.published()
         if not published:

@@ -7,6 +7,7 @@ the latest published version that has it.
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterable
 from os import PathLike
@@ -78,9 +79,17 @@ class Store:
             _create_parts(draft, stored.keys() - written.keys())
 
     def superseded(self, table: Table) -> list[str]:
-        """Partition folders that no new read will use, for a retention policy to clear away."""
-        current = set(self._parts(table).values())
-        return [path for _, path in self._history(table) if path not in current]
+        """Folders that no new read will use, for a retention policy to clear away.
+
+        These are whole versions where possible, and single partitions of the others.
+        """
+        folder = self.folder / table.name
+        closed = {(folder / version).path for version in Versions(folder).closed()}
+        history = self._history(table)
+        current = set(dict(history).values())
+        unused = closed - set(map(posixpath.dirname, current))
+        outdated = {path for _, path in history} - current
+        return sorted(unused | {path for path in outdated if posixpath.dirname(path) not in unused})
 
     def _history(self, table: Table) -> list[tuple[str, str]]:
         """Each published partition with its path, oldest first."""

@@ -17,8 +17,9 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that appear in ``inbox``, as a stream with the table's declared schema."""
     schema = table.schema if table.snapshot else table.delivery_schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    # By default, Spark skips a file whose timestamp is a week behind the newest one's.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(str(inbox))
 
 
 def stream_folder(store: Store, name: str) -> Folder:

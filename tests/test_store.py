@@ -1,3 +1,4 @@
+import shutil
 from math import inf
 from pathlib import Path
 
@@ -59,6 +60,20 @@ def test_bad_keys_are_refused_before_anything_is_written(spark, filled, bad):
     assert rows_of(filled.read(PRICES)) == STORED
 
 
+def test_the_table_stays_whole_when_superseded_folders_are_cleared(spark, filled):
+    for price in (8.0, 9.0):
+        with pytest.raises(KeyViolation):
+            filled.upsert(PRICES, frame(spark, PRICES.schema, [(None, "a", price)]))
+        filled.upsert(PRICES, frame(spark, PRICES.schema, [(FEBRUARY, "a", price)]))
+    superseded = filled.superseded(PRICES)
+    versions = [f"version={number:08d}" for number in (2, 3, 4)]
+    assert [Path(path).name for path in superseded] == ["part=2024-02", *versions]
+    for path in superseded:
+        shutil.rmtree(path)
+    filled.upsert(PRICES, frame(spark, PRICES.schema, [(FEBRUARY, "b", 1.0)]))
+    assert rows_of(filled.read(PRICES)) == [*STORED[:2], (FEBRUARY, "a", 9.0), (FEBRUARY, "b", 1.0)]
+
+
 def test_a_failing_job_leaves_the_table_as_it_was(filled):
     with pytest.raises(PySparkException, match="executor lost"):
         filled.replace(PRICES, filled.read(PRICES).where(F.raise_error("executor lost").isNull()))

@@ -1,5 +1,6 @@
 """Streams reach the batch results, through shuffled arrivals, restarts and a replayed batch."""
 
+import os
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -40,7 +41,11 @@ class Inboxes:
 
     def drop(self, table, rows):
         inbox = self.root / table.name
-        pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        number = len(list(inbox.iterdir()))
+        pq.write_table(rows, inbox / f"{number}.parquet")
+        # Each file looks a month older than the last, as a copy from an archive would.
+        modified = NOON.timestamp() - number * 30 * 86400
+        os.utime(inbox / f"{number}.parquet", (modified, modified))
 
     def run(self):
         spark = self.store.spark
