@@ -15,7 +15,7 @@ from riskloom.streaming.runtime import stream_folder
 class Journal:
     """Dated rows, appended batch by batch and partitioned by month.
 
-    An append costs no more than the batch, however old its dates are. A batch that is replayed
+    An append shuffles and rewrites nothing, however old its dates are. A batch that is replayed
     after a failure is appended twice, so readers must treat equal rows as copies, like resends.
     """
 
@@ -26,7 +26,7 @@ class Journal:
 
     def append(self, batch: DataFrame) -> None:
         rows = batch.select(*self._schema.names, month_start("date").alias("month"))
-        rows.hint("rebalance", "month").write.parquet(self._path, "append", partitionBy="month")
+        rows.write.parquet(self._path, "append", partitionBy="month")
 
     def read(self, dates: DateAxis | None = None) -> DataFrame:
         """All rows so far, or those on ``dates``."""
