@@ -90,9 +90,8 @@ def _forests(tiles: DataFrame, linked: Linked) -> DataFrame:
     """Each ``node`` that has a link in a tile, with the first node it reaches there as ``root``."""
 
     def forest(tile: pa.Table) -> pa.Table:
-        roles = tile["role"].to_numpy()
-        tile = tile.take(np.lexsort((tile["turn"].to_numpy(), roles)))
-        n_probes = int((roles != _PASSIVE).sum())
+        tile = tile.sort_by([("role", "ascending"), ("node", "ascending")])
+        n_probes = int((tile["role"].to_numpy() != _PASSIVE).sum())
         links = np.zeros((len(tile), len(tile)), bool)
         links[:n_probes] = linked(tile["payload"], n_probes)
         np.fill_diagonal(links, False)
@@ -102,7 +101,7 @@ def _forests(tiles: DataFrame, linked: Linked) -> DataFrame:
         return tile.select(["group", "node"]).take(found).append_column("root", reached)
 
     schema = tiles.select("group", "node", F.col("node").alias("root")).schema
-    rows = tiles.selectExpr("group", "tile", "role", "xxhash64(node) AS turn", "node", "payload")
+    rows = tiles.select("group", "tile", "role", "node", "payload")
     # Tiles are much more work than their bytes suggest, so their tasks must not be merged.
     dealt = rows.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
     return dealt.groupBy("group", "tile").applyInArrow(forest, schema)

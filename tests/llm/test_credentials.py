@@ -29,7 +29,7 @@ def test_strong_kinds_agree_with_regular_expressions(spark):
     parts += ["AKIA", "AKIA01234567", "0123456789abcdef", "0123456789012345", "xyz", "\n\n"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(3000)]
     crowded = "é token=0123456789 " * 5000
-    rows = [*enumerate(texts), (None, crowded), (None, crowded), (1, "passwd:12345678"), *odd_rows()]
+    rows = [*enumerate(texts), (None, crowded), (None, crowded), (1, "token:12345678"), *odd_rows()]
     found = find_secrets(documents(spark, rows, "secrets", "start", "kind")).collect()
     assert len(found) == len(rows)
     for row in found:

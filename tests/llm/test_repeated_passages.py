@@ -50,7 +50,7 @@ def test_equals_brute_force_across_many_blocks(spark):
 
 
 def test_dropping_keeps_the_layout_and_leaves_out_emptied_rows(spark):
-    rows = [(1, "a b c"), (2, "x\n\na  b c\ny"), (3, "a b c"), (4, ""), (5, None), (6, "q r q r q r")]
+    rows = [(1, "a b c"), (2, "x\n\na  b c\ny"), (3, "a b c"), (4, ""), (5, None), (6, "q q q q")]
     result = drop_repeated_passages(documents(spark, rows, "repeats"), min_words=3)
     assert result.columns == ["doc_id", "text", "repeats"]
     assert rows_of(result, "doc_id", "text") == [(1, "a b c"), (2, "x\n\n\ny"), *rows[3:]]

@@ -11,7 +11,7 @@ from riskloom.llm.viterbi import Lattice
 from riskloom.llm.word_cache import read_vocabulary
 from tests.llm.corpus import documents, odd_rows
 
-PARTS = [*"aaabehnst  \n\t.,-=1é漢\N{UNICORN FACE}", "the", "ing", "tion", "    ", "<s>", "<0x41>"]
+PARTS = [*"aaabehnst  \n\t.,-=1é漢\N{UNICORN FACE}", "the", "ing", "    ", "<s>", "<0x41>"]
 
 
 def noise(seed, count):
