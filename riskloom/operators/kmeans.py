@@ -1,38 +1,44 @@
 """Euclidean k-means over rows of a ``point`` array and an integer ``weight``.
 
-Each iteration is one Spark aggregation that sends back a row per cluster. Unlike MLlib's estimator,
-this takes a stated start, gives the same clusters however the rows are partitioned, and advances
-several models in the same job.
+Each iteration is one Spark pass over all points, which sends back only the clusters' sums. Unlike
+MLlib's estimator, this takes a stated start, gives the same clusters however the rows are
+partitioned, and advances all restarts and all values of k in the same pass.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.centers import Point
 from riskloom.functions.literals import array_of
-from riskloom.operators.seeding import SAMPLE_SIZE, Sample
+from riskloom.operators.seeding import PointTable, spread_starts
 
+log = logging.getLogger(__name__)
+
+RESTARTS = 16
 MAX_ITERATIONS = 300
 
 # Squared distances this close are a tie, which goes to the lowest cluster number.
 _TIE = 1e-12
 # A centre has settled once its squared move is this share of its members' mean squared distance.
 _SETTLED = 1e-6
-
-Point = list[float]
+# A restart is given up once this many more of its last gains would not make it the cheapest.
+_PATIENCE = 10
 
 
 @dataclass(frozen=True)
 class Cluster:
     """A centre, with the weight, mean and total squared distance of the points nearest to it.
 
-    ``members`` is a hash of which points those are.
+    ``members`` is a checksum of which points those are.
     """
 
     center: Point
@@ -74,29 +80,36 @@ def with_nearest(
 
 
 def fit(
-    points: DataFrame, ks: Sequence[int], seed: int, sample_size: int = SAMPLE_SIZE
+    points: DataFrame, ks: Sequence[int], seed: int, restarts: int = RESTARTS
 ) -> dict[int, list[Cluster]]:
-    """For each k, at most k clusters of z-scored points, largest first."""
-    sample = Sample.draw(points, seed, sample_size)
-    moving = {k: sample.best_start(k, seed) for k in ks}
-    fitted: dict[int, list[Cluster]] = {}
+    """For each k, the cheapest restart's at most k clusters of the points, largest first."""
+    table = PointTable(points)
+    starts = spread_starts(table, max(ks), seed, restarts)
+    moving = {(k, restart): start[:k] for k in ks for restart, start in enumerate(starts)}
+    runs: dict[tuple[int, int], list[Cluster]] = {}
     for _ in range(MAX_ITERATIONS):
-        fitted.update(_assign(points, moving, _TIE))
-        moving = {
-            k: [cluster.mean for cluster in _largest_first(fitted[k])]
-            for k in moving
-            if fitted[k] != _largest_first(fitted[k]) or not all(c.is_settled for c in fitted[k])
-        }
+        before = {run: _cost(clusters) for run, clusters in runs.items()}
+        runs.update(_assign(table, moving, _TIE))
+        best = {k: min((_cost(runs[run]), run) for run in runs if run[0] == k)[1] for k in ks}
+        moving = {}
+        for run, clusters in runs.items():
+            ordered, cost = _largest_first(clusters), _cost(clusters)
+            hope = cost - _PATIENCE * max(before.get(run, math.inf) - cost, 0)
+            is_final = clusters == ordered and all(cluster.is_settled for cluster in clusters)
+            if not is_final and hope <= _cost(runs[best[run[0]]]):
+                moving[run] = [cluster.mean for cluster in ordered]
         if not moving:
             break
-    return fitted
+    else:
+        log.warning("k-means has not settled in %d iterations", MAX_ITERATIONS)
+    return {k: runs[run] for k, run in best.items()}
 
 
 def fit_from(points: DataFrame, start: Sequence[Point], tie: float) -> tuple[list[Cluster], int]:
     """Iterate from ``start`` until an assignment repeats; also return the number of iterations."""
-    centers, assignments = list(start), []
+    table, centers, assignments = PointTable(points), list(start), []
     while len(assignments) < MAX_ITERATIONS:
-        clusters = _assign(points, {0: centers}, tie)[0]
+        clusters = _assign(table, {0: centers}, tie)[0]
         centers = [cluster.mean for cluster in clusters]
         assignments.append([(cluster.size, cluster.members) for cluster in clusters])
         if assignments[-2:-1] == assignments[-1:]:
@@ -135,35 +148,33 @@ def _silhouette_scores(points: DataFrame, clusters: Sequence[Cluster]) -> DataFr
     return assigned.withColumn("to_members", to_members).select("weight", score.alias("score"))
 
 
-def _assign(
-    points: DataFrame, models: Mapping[int, Sequence[Point]], tie: float
-) -> dict[int, list[Cluster]]:
-    """Assign all points under every model, in one job. An empty cluster's mean is its centre."""
+def _assign[Model](
+    points: PointTable, models: Mapping[Model, Sequence[Point]], tie: float
+) -> dict[Model, list[Cluster]]:
+    """Assign all points under every model, in one pass. An empty cluster's mean is its centre."""
     clusters = {
         model: [Cluster(center, 0, center, 0.0, 0) for center in centers]
         for model, centers in models.items()
     }
-    dimensions = max((len(centers[0]) for centers in models.values() if centers), default=0)
-    if not dimensions:
-        return clusters
-    coordinates = _coordinates(dimensions)
-    assigned = (
-        with_nearest(points, coordinates, centers, tie).selectExpr("*", f"{model} AS model")
-        for model, centers in models.items()
+    tried = list(models.values())
+    sums = points.summarize(
+        lambda batch: np.vstack([batch.cluster_sums(centers, tie) for centers in tried]), np.add
     )
-    mean = ", ".join(f"sum(weight * {z}) / sum(weight)" for z in coordinates)
-    members = reduce(DataFrame.union, assigned).groupBy("model", "cluster")
-    summary = members.agg(
-        F.sum("weight"),
-        F.expr(f"array({mean})"),
-        F.expr("sum(weight * squared_distance)"),
-        F.bit_xor(F.xxhash64("point")),
-    )
-    for model, number, *figures in summary.collect():
-        clusters[model][number] = Cluster(models[model][number], *figures)
+    if sums is None:
+        return clusters
+    places = [(model, number) for model in models for number in range(len(models[model]))]
+    for (model, number), (size, cost, members, *totals) in zip(places, sums.tolist(), strict=True):
+        if size:
+            center, mean = models[model][number], [total / size for total in totals]
+            clusters[model][number] = Cluster(center, int(size), mean, cost, int(members))
     return clusters
 
 
+def _cost(clusters: Sequence[Cluster]) -> float:
+    """In single precision, so that rounding noise does not choose between equal restarts."""
+    return float(np.float32(sum(cluster.cost for cluster in clusters)))
+
+
 def _coordinates(dimensions: int) -> list[str]:
     return [f"get(point, {axis})" for axis in range(dimensions)]
 

@@ -32,6 +32,11 @@ class Scaling:
         figures = rows.selectExpr(f"array({', '.join(means)})", f"array({', '.join(deviations)})")
         return cls(list(features), *figures.first())
 
+    def only(self, features: Sequence[str]) -> Scaling:
+        places = [self.features.index(name) for name in features]
+        means, deviations = ([each[at] for at in places] for each in (self.means, self.deviations))
+        return Scaling(list(features), means, deviations)
+
     def formulas(self) -> list[str]:
         """Each feature's z-score as SQL. Null stays null, and a constant gives 0."""
         figures = zip(map(quoted, self.features), self.means, self.deviations, strict=True)

@@ -1,82 +1,73 @@
-"""Starting centres for k-means.
+"""Starting centres for k-means, drawn from all points by greedy k-means++.
 
-A poor start costs many passes over the data and can end far from the best clustering. Restarts are
-therefore compared on a weighted sample of fixed size, and only the winner runs on all the points.
+Each further centre takes one pass, which all restarts share (Arthur and Vassilvitskii, 2007).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 4096
-RESTARTS = 16
-_TRIALS_PER_CENTER = 4
-_POLISH_STEPS = 100
+from riskloom.functions.centers import Point, Points, merge_draws
 
+_TRIALS_PER_CENTER = 3
 
-@dataclass(frozen=True)
-class Sample:
-    points: np.ndarray
-    weights: np.ndarray
 
-    @classmethod
-    def draw(cls, points: DataFrame, seed: int, size: int = SAMPLE_SIZE) -> Sample:
-        """A priority sample (Duffield, Lund and Thorup, 2007) of z-scored, weighted points.
+class PointTable:
+    """Rows of ``point`` and ``weight``, for repeated passes that each return a small array."""
 
-        Heavy and far-off points are favoured, as they decide the cost, and the weights make up for
-        it. Draws come from a hash of the point, so partitioning does not affect them.
+    def __init__(self, points: DataFrame) -> None:
+        rows = points.selectExpr("point", "weight", "xxhash64(CAST(point AS array<float>)) AS hash")
+        self._rows = rows.coalesce(points.sparkSession.sparkContext.defaultParallelism)
+
+    def summarize(
+        self,
+        measure: Callable[[Points], np.ndarray],
+        merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> np.ndarray | None:
+        """The matrices that ``measure`` gives for all batches, merged; None if there is no point.
+
+        Each task merges its own batches, so one matrix per core comes back, at any data size.
         """
-        hashed = F.xxhash64(F.col("point").cast("array<float>"), F.lit(seed))
-        uniform = (F.pmod(hashed, F.lit(2**52)) + 1) / 2**52
-        remoteness = F.expr("1 + aggregate(point, 0D, (total, z) -> total + z * z) / size(point)")
-        priority = F.col("weight") * remoteness / uniform
-        ranked = points.withColumns({"remoteness": remoteness, "priority": priority})
-        drawn = ranked.orderBy(F.desc("priority"), "point").take(size + 1)
-        threshold = drawn.pop().priority if len(drawn) > size else 0.0
-        return cls(
-            np.array([row.point for row in drawn]),
-            np.array([max(row.weight, threshold / row.remoteness) for row in drawn], dtype=float),
-        )
-
-    def best_start(self, k: int, seed: int, restarts: int = RESTARTS) -> list[list[float]]:
-        """The cheapest of several k-means++ starts, heaviest cluster first."""
-        if len(self.points) == 0:
-            return []
-        random = np.random.default_rng(seed)
-        starts = [self._polish(self._spread(k, random)) for _ in range(restarts)]
-        costs = [self.weights @ self._distances(start).min(0) for start in starts]
-        # In single precision, so that rounding noise does not choose between equally good starts.
-        best = starts[np.float32(costs).argmin()]
-        mass = np.bincount(self._distances(best).argmin(0), self.weights, len(best))
-        return best[np.argsort(-mass, kind="stable")].tolist()
-
-    def _distances(self, centers: np.ndarray) -> np.ndarray:
-        offsets = centers[:, None, :] - self.points
-        return np.einsum("cpd,cpd->cp", offsets, offsets).astype(np.float32)
-
-    def _spread(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer centres if points run out."""
-        chosen = [random.choice(len(self.points), p=self.weights / self.weights.sum())]
-        nearest = self._distances(self.points[chosen])[0]
-        while len(chosen) < k and (odds := self.weights * nearest).any():
-            trials = random.choice(len(odds), _TRIALS_PER_CENTER, p=odds / odds.sum())
-            outcomes = np.minimum(nearest, self._distances(self.points[trials]))
-            winner = (outcomes @ self.weights).argmin()
-            chosen.append(trials[winner])
-            nearest = outcomes[winner]
-        return self.points[chosen]
-
-    def _polish(self, centers: np.ndarray) -> np.ndarray:
-        for _ in range(_POLISH_STEPS):
-            labels = self._distances(centers).argmin(0)
-            members = (labels == np.arange(len(centers))[:, None]) * self.weights
-            mass = members.sum(axis=1, keepdims=True)
-            moved = np.divide(members @ self.points, mass, out=centers.copy(), where=mass > 0)
-            if np.array_equal(moved, centers):
-                break
-            centers = moved
-        return centers
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            measured = (measure(Points(batch)) for batch in batches if len(batch))
+            if (first := next(measured, None)) is not None:
+                yield pa.record_batch({"figures": [reduce(merge, measured, first).tolist()]})
+
+        parts = self._rows.mapInArrow(per_task, "figures array<array<double>>").collect()
+        return reduce(merge, (np.array(part.figures) for part in parts)) if parts else None
+
+
+def spread_starts(points: PointTable, k: int, seed: int, restarts: int) -> list[list[Point]]:
+    """``k`` centres per restart, or fewer if points run out. Any prefix is a start for fewer.
+
+    A pass both prices the trials for one centre and, under each of them, draws those for the next.
+    """
+    chance = Random(seed)
+    options: list[list[list[Point]]] = [[[]] for _ in range(restarts)]
+    for _ in range(k + 1):
+        trials = [centers for own in options for centers in own]
+        drawn = _draw(points, trials, chance)
+        if drawn is None:
+            return [[] for _ in range(restarts)]
+        starts, first = [], 0
+        for restart, own in enumerate(options):
+            # In single precision, so that rounding noise does not choose between equal trials.
+            best = first + np.float32(drawn[first : first + len(own), 0, 0]).argmin()
+            first += len(own)
+            further = [draw[2:].tolist() for draw in drawn[best] if np.isfinite(draw[1])]
+            starts.append(trials[best])
+            options[restart] = [[*trials[best], point] for point in further] or [trials[best]]
+    return starts
+
+
+def _draw(points: PointTable, trials: list[list[Point]], chance: Random) -> np.ndarray | None:
+    salts = [[chance.getrandbits(64) for _ in range(_TRIALS_PER_CENTER)] for _ in trials]
+    drawn = points.summarize(lambda part: np.vstack([*map(part.draws, trials, salts)]), merge_draws)
+    return None if drawn is None else drawn.reshape(len(trials), _TRIALS_PER_CENTER, -1)

@@ -43,12 +43,15 @@ class SegmentModel:
     clusters: list[Cluster]
 
     @classmethod
-    @scratch_scope()
     def fit(
         cls, rows: DataFrame, features: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
     ) -> SegmentModel:
         """Rows with a null feature count for the other features' scaling, but join no cluster."""
-        scaling = Scaling.fit(rows, features)
+        return cls.fit_scaled(rows, Scaling.fit(rows, features), k, seed)
+
+    @classmethod
+    @scratch_scope()
+    def fit_scaled(cls, rows: DataFrame, scaling: Scaling, k: int, seed: int) -> SegmentModel:
         return cls(scaling, kmeans.fit(distinct_points(rows, scaling), [k], seed)[k])
 
     @classmethod

@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame
@@ -69,17 +69,17 @@ class Segmentation:
         seed: int = DEFAULT_SEED,
     ) -> Segmentation:
         features = [FEATURE_SETS[name] for name in feature_sets]
-        fits = (partial(SegmentModel.fit, customers, each, k, seed) for each in features)
+        scaling = Scaling.fit(customers, sorted(set().union(*features)))
+        scalings = map(scaling.only, features)
+        fits = (partial(SegmentModel.fit_scaled, customers, each, k, seed) for each in scalings)
         models = together(customers.sparkSession, fits)
         return cls(customers, dict(zip(feature_sets, models, strict=True)))
 
     def labels(self) -> DataFrame:
         """Each customer's ``cluster`` in each ``feature_set`` in which they lack no feature."""
-        labels = (
-            model.members(self.customers).withColumn("feature_set", F.lit(name))
-            for name, model in self.models.items()
-        )
-        return reduce(DataFrame.union, labels).select("feature_set", "row_id", "cluster")
+        clusters = self._assigned().toDF("row_id", *self.models)
+        labels = clusters.unpivot("row_id", None, "feature_set", "cluster")
+        return labels.dropna(subset="cluster").select("feature_set", "row_id", "cluster")
 
     def set_aside(self) -> DataFrame:
         """The customers that a null feature keeps out of each ``feature_set``."""
@@ -116,13 +116,12 @@ class Segmentation:
 
     def crosstab(self) -> DataFrame:
         """The number of customers in each combination of clusters, with those clusters' centres."""
-        rows, clusters, centers = self.customers, [], {}
-        for name, model in self.models.items():
-            cluster = f"{name}_cluster"
-            rows = model.assign(rows).drop("distance").withColumnRenamed("cluster", cluster)
-            clusters.append(cluster)
-            centers[f"{name}_center"] = model.center_of(cluster)
-        combinations = rows.fillna(UNASSIGNED, clusters).groupBy(*clusters)
+        clusters = [f"{name}_cluster" for name in self.models]
+        centers = {
+            f"{name}_center": model.center_of(f"{name}_cluster")
+            for name, model in self.models.items()
+        }
+        combinations = self._assigned().fillna(UNASSIGNED, clusters).groupBy(*clusters)
         return combinations.agg(F.count("*").alias("n_customers")).withColumns(centers)
 
     def publish(self, output: str | PathLike) -> str:
@@ -142,6 +141,14 @@ class Segmentation:
             log.info("%s: cluster sizes %s, %d set aside", name, sizes, n_customers - sum(sizes))
         return draft.path
 
+    def _assigned(self) -> DataFrame:
+        """Each ``row_id`` with its ``<feature set>_cluster`` under every model, in one pass."""
+        rows = self.customers
+        for name, model in self.models.items():
+            rows = model.assign(rows).drop("distance")
+            rows = rows.withColumnRenamed("cluster", f"{name}_cluster")
+        return rows.select("row_id", *(f"{name}_cluster" for name in self.models))
+
     def _occupied(self) -> list[tuple[str, int, kmeans.Cluster]]:
         return [
             (name, number, cluster)
