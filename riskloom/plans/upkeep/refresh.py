@@ -26,6 +26,7 @@ REJECTED_MESSAGES = Table(
         "reason": "string",
     },
     ("load_id",),
+    dated_by="loaded_at",
 )
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+_OWNER = "_owner.json"
+
 
 class Folder:
     """A path, seen through the session's Hadoop configuration."""
@@ -20,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -46,6 +55,35 @@ class Folder:
         """Create an empty file in this folder; false if it was there already."""
         return self._file_system.createNewFile((self / name)._hadoop_path)
 
+    def claim(self, owner: str) -> bool:
+        """Create this folder for ``owner``; false if it is somebody else's.
+
+        It is prepared under another name and then renamed, which cannot replace a folder that has
+        content. So one of many claims wins, wherever renaming a folder is atomic.
+        """
+        if not self.exists():
+            prepared = Folder(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+            prepared.write_json(_OWNER, owner)
+            self._file_system.rename(prepared._hadoop_path, self._hadoop_path)
+        return self.owner() == owner
+
+    def owner(self) -> str:
+        return self.read_json(_OWNER)
+
+    def write_json(self, name: str, value: Any) -> None:
+        stream = self._file_system.create((self / name)._hadoop_path, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def read_json(self, name: str) -> Any:
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """What matches a glob below this folder, each as the names that lead to it."""
         depth = pattern.count("/") + 1
@@ -68,44 +106,50 @@ class ConcurrentWrite(RuntimeError):
 class Versions:
     """An output kept as ``version=N`` folders, of which only the published ones count.
 
-    A writer fills a new folder and then marks it with one empty file. A run that is cut off thus
-    leaves the output as it was, and readers are never disturbed, because nothing is overwritten.
+    A writer fills a new folder. It then claims the commit record that follows the one it started
+    from, which only one writer can do. A run that is cut off or overtaken thus leaves the output as
+    it was, and readers are never disturbed, because nothing is overwritten.
     """
 
-    _STARTED = "_STARTED"
-    _PUBLISHED = "_PUBLISHED"
-
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
-    def published(self) -> list[str]:
-        """The names of the published folders, oldest first."""
-        return self._marked(self._PUBLISHED)
+    def latest(self) -> Folder:
+        n_commits = self._count_commits()
+        if not n_commits:
+            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
+        return self._version(self._published_by(n_commits))
 
     def closed(self) -> list[str]:
         """The folders before the latest published one, whether published or abandoned."""
-        latest = max(self.published(), default="")
-        return [version for version in self._marked(self._STARTED) if version < latest]
-
-    def latest(self) -> Folder:
-        published = self.published()
-        if not published:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        return self.folder / published[-1]
+        latest = self._version(self._published_by(self._count_commits())).name
+        return sorted(name for (name,) in self.folder.find("version=*") if name < latest)
 
     @contextmanager
     def new(self) -> Iterator[Folder]:
         """Give a fresh folder to fill, and publish it unless the block raises."""
-        base = self.published()
-        started = self._marked(self._STARTED)
-        number = int(started[-1].removeprefix("version=")) + 1 if started else 1
-        draft = self.folder / f"version={number:08d}"
-        if not draft.mark(self._STARTED):
-            raise ConcurrentWrite(self.folder.path)
-        yield draft
-        if self.published() != base:
+        base, writer = self._count_commits(), uuid.uuid4().hex
+        number = self._published_by(base) + 1
+        while not self._version(number).claim(writer):
+            number += 1
+        yield self._version(number)
+        if not self._commit(base + 1).claim(str(number)):
             raise ConcurrentWrite(self.folder.path)
-        draft.mark(self._PUBLISHED)
 
-    def _marked(self, marker: str) -> list[str]:
-        return sorted(version for version, _ in self.folder.find(f"version=*/{marker}"))
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"version={number:08d}"
+
+    def _commit(self, number: int) -> Folder:
+        return self.folder / "_commits" / f"{number:08d}"
+
+    def _published_by(self, commit: int) -> int:
+        return int(self._commit(commit).owner()) if commit else 0
+
+    def _count_commits(self) -> int:
+        """Commit records are numbered without gaps, so a few probes find the last of any number."""
+        count, step = 0, 1
+        while self._commit(count + step).exists():
+            count, step = count + step, 2 * step
+        while step := step // 2:
+            count += step * self._commit(count + step).exists()
+        return count

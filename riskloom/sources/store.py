@@ -1,15 +1,15 @@
 """Parquet tables that are kept up to date by key.
 
-A time series is partitioned by month or by day. An upsert writes the partitions that it touches
-into a new version folder, ``<table>/version=N/part=2024-03``, and a read takes each partition from
-the latest published version that has it.
+A table is partitioned by month, by day or by a hash of its key. A write puts the partitions that it
+touches into a new version folder, ``<table>/version=N/part=2024-03``, with a manifest that says in
+which versions every partition now lies. A read needs only the latest manifest.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.errors import SparkRuntimeException
@@ -24,6 +24,12 @@ from riskloom.sources.tables import Table
 # How much of an ISO date names its partition.
 _GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 _UNPARTITIONED = "all"
+_MANIFEST = "_manifest.json"
+# So many appended segments of one generation are merged into one of the next.
+_MERGE_WIDTH = 8
+
+# Each partition's segments, oldest first: the version that holds it, and how often it was merged.
+Manifest = dict[str, list[tuple[str, int]]]
 
 
 class KeyViolation(ValueError):
@@ -31,7 +37,7 @@ class KeyViolation(ValueError):
 
 
 class Store:
-    """A folder of keyed tables, for one writer per table at a time and any number of readers.
+    """A folder of keyed tables. Of two writes to a table at once, one raises ``ConcurrentWrite``.
 
     Choose ``grain="day"`` when a month of a table is too much to rewrite for a daily update.
     """
@@ -45,38 +51,57 @@ class Store:
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The rows stored now, within ``period`` if given. Later writes don't change the result."""
-        parts = self._parts(table)
-        if period and table.is_time_series:
-            first, last = (str(day)[: _GRAINS[self.grain]] for day in (period.begin, period.end))
-            parts = {part: path for part, path in parts.items() if first <= part <= last}
-        rows = self._scan(table, parts.values())
+        parts = manifest = self._manifest(table)
+        if period and table.date_column == "date":
+            length = self._date_length(table)
+            first, last = str(period.begin)[:length], str(period.end)[:length]
+            parts = [part for part in manifest if first <= part <= last]
+        rows = self._scan(table, manifest, parts)
         return rows.where(period.covers()) if period else rows
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions into which ``rows`` would fall."""
+        return self._scan(table, self._manifest(table), self._parts_of(table, rows))
+
     def upsert(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Add rows, each replacing the stored row of its key whole. Other stored rows stay.
 
         Stored rows whose keys are in ``retract`` go even if ``rows`` has no successor for them.
         """
-        with Versions(self.folder / table.name).new() as draft:
-            stored = self._parts(table)
-            written = self._write_checked(table, rows, draft)
-            touched = set(written)
-            outdated = self._scan(table, written.values()).select(*table.key)
-            if retract is not None and stored:
-                parts = retract.select(self._part_of(table)).distinct()
-                touched.update(part for (part,) in parts.collect())
+        with self._change(table) as (draft, manifest):
+            touched = self._write_checked(table, rows, draft)
+            outdated = self._scan(table, touched, touched).select(*table.key)
+            if retract is not None and manifest:
+                touched = touched.keys() | self._parts_of(table, retract)
                 outdated = outdated.unionByName(retract.select(*table.key))
-            if rewritten := touched & stored.keys():
-                old_rows = self._scan(table, (stored[part] for part in rewritten))
+            if rewritten := {part: manifest.pop(part) for part in touched if part in manifest}:
+                old_rows = self._scan(table, rewritten, rewritten)
                 self._write(table, old_rows.join(outdated, list(table.key), "left_anti"), draft)
-                _create_parts(draft, rewritten - written.keys())
+            manifest.update(_contents(draft))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        with Versions(self.folder / table.name).new() as draft:
-            stored = self._parts(table)
-            written = self._write_checked(table, rows, draft)
-            _create_parts(draft, stored.keys() - written.keys())
+        with self._change(table) as (draft, manifest):
+            manifest.clear()
+            manifest.update(self._write_checked(table, rows, draft))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a journal: a table that may hold equal rows, which readers take as copies.
+
+        Nothing is checked or replaced. Now and then, a partition's newest segments are merged, so
+        their number and the times that a row is rewritten both grow only logarithmically.
+        """
+        with self._change(table) as (draft, manifest):
+            self._write(table, rows, draft)
+            merged: Manifest = {}
+            for part in _contents(draft):
+                segments, generation, peers = manifest.get(part, []), 0, _MERGE_WIDTH - 1
+                while [age for _, age in segments[-peers:]] == [generation] * peers:
+                    merged[part] = segments[-peers:] + merged.get(part, [])
+                    segments, generation = segments[:-peers], generation + 1
+                manifest[part] = [*segments, (draft.name, generation)]
+            if merged:
+                self._write(table, self._scan(table, merged, merged).distinct(), draft)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that no new read will use, for a retention policy to clear away.
@@ -84,46 +109,61 @@ class Store:
         These are whole versions where possible, and single partitions of the others.
         """
         folder = self.folder / table.name
-        closed = {(folder / version).path for version in Versions(folder).closed()}
-        history = self._history(table)
-        current = set(dict(history).values())
-        unused = closed - set(map(posixpath.dirname, current))
-        outdated = {path for _, path in history} - current
-        return sorted(unused | {path for path in outdated if posixpath.dirname(path) not in unused})
-
-    def _history(self, table: Table) -> list[tuple[str, str]]:
-        """Each published partition with its path, oldest first."""
-        folder = self.folder / table.name
-        published = set(Versions(folder).published())
-        return [
-            (name.removeprefix("part="), f"{folder.path}/{version}/{name}")
-            for version, name in sorted(folder.find("version=*/part=*"))
-            if version in published
-        ]
+        closed, manifest = set(Versions(folder).closed()), self._manifest(table)
+        current = {(version, f"part={part}") for part in manifest for version, _ in manifest[part]}
+        in_use = closed & {version for version, _ in current}
+        outdated = set(folder.find("version=*/part=*")) - current
+        names = [*(closed - in_use), *("/".join(part) for part in outdated if part[0] in in_use)]
+        return sorted((folder / name).path for name in names)
+
+    @contextmanager
+    def _change(self, table: Table) -> Iterator[tuple[Folder, Manifest]]:
+        """A new version to fill, and the manifest to edit, which is published with it."""
+        with Versions(self.folder / table.name).new() as draft:
+            manifest = self._manifest(table)
+            yield draft, manifest
+            _save_manifest(draft, manifest)
 
-    def _parts(self, table: Table) -> dict[str, str]:
-        parts = dict(self._history(table))
-        if table.is_time_series and any(len(part) != _GRAINS[self.grain] for part in parts):
-            raise ValueError(f"{table.name} is not partitioned by {self.grain}")
-        return parts
+    def _manifest(self, table: Table) -> Manifest:
+        try:
+            latest = Versions(self.folder / table.name).latest()
+        except FileNotFoundError:
+            return {}
+        manifest = latest.read_json(_MANIFEST)
+        if table.date_column and any(len(part) != self._date_length(table) for part in manifest):
+            raise ValueError(f"{table.name} is not partitioned by {table.grain or self.grain}")
+        return manifest
 
-    def _part_of(self, table: Table) -> Column:
-        if not table.is_time_series:
-            return F.lit(_UNPARTITIONED)
-        return F.substring(F.col("date").cast("string"), 1, _GRAINS[self.grain])
+    def _date_length(self, table: Table) -> int:
+        return _GRAINS[table.grain or self.grain]
 
-    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        if paths := sorted(paths):
-            return self.spark.read.schema(table.schema).parquet(*paths)
+    def _part_of(self, table: Table) -> Column:
+        if table.date_column:
+            return F.substring(F.col(table.date_column).cast("string"), 1, self._date_length(table))
+        if table.buckets:
+            return F.pmod(F.xxhash64(table.key[0]), F.lit(table.buckets)).cast("string")
+        return F.lit(_UNPARTITIONED)
+
+    def _parts_of(self, table: Table, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part_of(table)).distinct().collect()}
+
+    def _scan(self, table: Table, manifest: Manifest, parts: Iterable[str]) -> DataFrame:
+        paths = [
+            f"{self.folder.path}/{table.name}/{version}/part={part}"
+            for part in parts
+            for version, _ in manifest.get(part, [])
+        ]
+        if paths:
+            return self.spark.read.schema(table.schema).parquet(*sorted(paths))
         return frame_of(self.spark, table.columns, []).limit(0)
 
     def _write(self, table: Table, rows: DataFrame, draft: Folder) -> None:
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         rows = rows.select(*table.columns, self._part_of(table).alias("part"))
-        rows = rows.hint("rebalance", "part") if table.is_time_series else rows.hint("rebalance")
-        rows.write.partitionBy("part").mode("append").parquet(draft.path)
+        by = ["part"] if table.date_column or table.buckets else []
+        rows.hint("rebalance", *by).write.partitionBy("part").mode("append").parquet(draft.path)
 
-    def _write_checked(self, table: Table, rows: DataFrame, draft: Folder) -> dict[str, str]:
+    def _write_checked(self, table: Table, rows: DataFrame, draft: Folder) -> Manifest:
         """Write incoming rows and return their partitions.
 
         Keys are checked in the stage ahead of the rebalancing shuffle, so every row has passed
@@ -135,8 +175,7 @@ class Store:
             if found := re.search(r"null or repeated key \{.*?\}", str(error)):
                 raise KeyViolation(f"{table.name} refuses the {found.group()}") from error
             raise
-        names = [name for (name,) in draft.find("part=*")]
-        return {name.removeprefix("part="): f"{draft.path}/{name}" for name in names}
+        return _contents(draft)
 
 
 def _refuse_bad_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -149,7 +188,9 @@ def _refuse_bad_keys(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("_copy", copy).where(F.isnull(refusal)).drop("_copy")
 
 
-def _create_parts(draft: Folder, parts: Iterable[str]) -> None:
-    """A partition that lost all its rows still needs a folder, to hide its older versions."""
-    for part in parts:
-        (draft / f"part={part}").create()
+def _contents(draft: Folder) -> Manifest:
+    return {name.removeprefix("part="): [(draft.name, 0)] for (name,) in draft.find("part=*")}
+
+
+def _save_manifest(draft: Folder, manifest: Manifest) -> None:
+    draft.write_json(_MANIFEST, manifest)

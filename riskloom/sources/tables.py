@@ -38,12 +38,18 @@ class Table:
 
     A ``snapshot`` arrives whole. Any other input arrives as numbered deliveries, of which the
     highest-numbered one per key counts.
+
+    A store partitions a table by its ``date_column``, at the table's ``grain`` or else its own. A
+    table without one may be split into ``buckets`` by its first key column.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     snapshot: bool = False
+    dated_by: str | None = None
+    grain: str | None = None
+    buckets: int = 0
 
     @property
     def schema(self) -> str:
@@ -54,8 +60,9 @@ class Table:
         return f"load_id bigint, {self.schema}, loaded_at timestamp_ntz"
 
     @property
-    def is_time_series(self) -> bool:
-        return "date" in self.key and not self.snapshot
+    def date_column(self) -> str | None:
+        """The ``date`` of a time series, or else ``dated_by``, which the key must determine."""
+        return "date" if "date" in self.key and not self.snapshot else self.dated_by
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bring rows to this layout: its columns, order and types, with non-finite numbers null.

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from riskloom.functions.dates import parse_day
-from riskloom.operators.panel import DateAxis
 from riskloom.sources.store import Store
 from riskloom.sources.tables import Table
-from riskloom.streaming.journal import Journal
 from riskloom.streaming.runtime import start
 
 FEED_INTAKE = Table(
@@ -22,9 +19,17 @@ FEED_INTAKE = Table(
         **dict.fromkeys(["n_messages", "n_resent", "n_bad_date", "n_late"], "bigint"),
     },
     ("feed", "load_date"),
+    dated_by="load_date",
 )
 
-_MESSAGE = ["load_id", "feed", "date", "is_late"]
+_MESSAGE = {"load_id": "bigint", "feed": "string", "date": "date", "is_late": "boolean"}
+# How often each message was in each batch, by its day of arrival.
+RECEIPTS = Table(
+    "live_feed_intake_receipts",
+    {**_MESSAGE, "count": "bigint", "batch_no": "bigint"},
+    ("date", "load_id", "batch_no"),
+    grain="day",
+)
 
 
 def keep_feed_intake(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -33,14 +38,12 @@ def keep_feed_intake(messages: DataFrame, store: Store, every: str | None = None
     # Whether a message is late is unknown, so null, if its date is unreadable.
     dated = messages.withColumns({"date": arrival, "is_late": parse_day("date_text") < arrival})
     dated = dated.select(*_MESSAGE)
-    schema = StructType([*dated.schema]).add("count", "long").add("batch_no", "long")
-    journal = Journal(store, FEED_INTAKE.name, "receipts", schema)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         # The batch number tells a resend, which counts, from a replayed batch, which doesn't.
         receipts = batch.groupBy(*_MESSAGE).count()
-        journal.append(receipts.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-        store.upsert(FEED_INTAKE, _daily_counts(journal.read(DateAxis.of(batch)).distinct()))
+        store.append(RECEIPTS, receipts.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        store.upsert(FEED_INTAKE, _daily_counts(store.read_around(RECEIPTS, batch).distinct()))
 
     return start(dated.writeStream.foreachBatch(apply), store, FEED_INTAKE.name, every)
 

@@ -2,37 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from riskloom.sources.tables import Table
 
-from riskloom.functions.dates import month_start
-from riskloom.operators.panel import DateAxis
-from riskloom.sources.store import Store
-from riskloom.streaming.runtime import stream_folder
 
+def journal_of(feed: Table, result: Table) -> Table:
+    """The table to which the stream behind ``result`` appends a feed's deliveries, day by day.
 
-class Journal:
-    """Dated rows, appended batch by batch and partitioned by month.
-
-    An append shuffles and rewrites nothing, however old its dates are. A batch that is replayed
-    after a failure is appended twice, so readers must treat equal rows as copies, like resends.
+    A batch that is replayed after a failure is appended twice, which is no different from a resend.
     """
-
-    def __init__(self, store: Store, stream: str, name: str, schema: StructType) -> None:
-        self._spark = store.spark
-        self._path = (stream_folder(store, stream) / name).path
-        self._schema = schema
-
-    def append(self, batch: DataFrame) -> None:
-        rows = batch.select(*self._schema.names, month_start("date").alias("month"))
-        rows.write.parquet(self._path, "append", partitionBy="month")
-
-    def read(self, dates: DateAxis | None = None) -> DataFrame:
-        """All rows so far, or those on ``dates``."""
-        schema = StructType([*self._schema, StructField("month", DateType())])
-        rows = self._spark.read.schema(schema).parquet(self._path)
-        if dates is not None:
-            in_months = F.col("month").isin([month.begin for month in dates.months()])
-            rows = rows.where(in_months & dates.contains("date"))
-        return rows.drop("month")
+    columns = {"load_id": "bigint", **feed.columns}
+    return Table(f"{result.name}_{feed.name}", columns, (*feed.key, "load_id"), grain="day")

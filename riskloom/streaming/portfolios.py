@@ -1,10 +1,13 @@
 """Portfolio results that follow the position stream.
 
 Each batch recomputes the units and dates that it touches, with the same code as the batch jobs.
+It reads and rewrites only those days.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,13 +34,12 @@ from riskloom.sources.tables import (
     doubles,
     unit_day_table,
 )
-from riskloom.streaming.journal import Journal
+from riskloom.streaming.journal import journal_of
 from riskloom.streaming.runtime import start
 
-LIVE_CONCENTRATION = unit_day_table(
-    "live_industry_concentration", {"n_industries": "bigint", **doubles(CONCENTRATION_RATIOS)}
-)
-LIVE_STYLE_EXPOSURE = unit_day_table("live_style_exposure", doubles(STYLES))
+_RATIOS = {"n_industries": "bigint", **doubles(CONCENTRATION_RATIOS)}
+LIVE_CONCENTRATION = replace(unit_day_table("live_industry_concentration", _RATIOS), grain="day")
+LIVE_STYLE_EXPOSURE = replace(unit_day_table("live_style_exposure", doubles(STYLES)), grain="day")
 
 
 def keep_industry_concentration(
@@ -45,14 +47,14 @@ def keep_industry_concentration(
 ) -> StreamingQuery:
     """Keep the level-1 figures in ``LIVE_CONCENTRATION`` current; ``memberships`` is static."""
     name = LIVE_CONCENTRATION.name
-    journal = Journal(store, name, "holdings", holdings.schema)
+    journal = journal_of(HOLDINGS, LIVE_CONCENTRATION)
 
     @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
-        journal.append(batch)
+        store.append(journal, batch)
         touched = materialize(batch.select(*UNIT_DAY).distinct())
         dates = DateAxis.of(touched)
-        positions = _positions_of(touched, journal.read(dates))
+        positions = _positions_of(touched, store.read_around(journal, touched))
         weights = level_one_weights(Industries.of(memberships, dates).classify(positions))
         store.upsert(LIVE_CONCENTRATION, concentration(weights, UNIT_DAY))
 
@@ -68,26 +70,26 @@ def keep_style_exposure(
     its unit no scored long position that day.
     """
     name = LIVE_STYLE_EXPOSURE.name
-    holdings_journal = Journal(store, name, "holdings", holdings.schema)
-    scores_journal = Journal(store, name, "scores", scores.schema)
+    holdings_journal = journal_of(HOLDINGS, LIVE_STYLE_EXPOSURE)
+    scores_journal = journal_of(STYLE_FACTORS, LIVE_STYLE_EXPOSURE)
 
     @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
-        new_holdings = batch.where(F.isnotnull("unit_id")).select(*holdings.columns)
+        new_holdings = batch.where(F.isnotnull("unit_id")).select(*holdings_journal.columns)
         new_scores = batch.where(F.isnull("unit_id"))
         dates, *_ = together(
             batch.sparkSession,
             [
-                lambda: DateAxis.of(batch),
-                lambda: holdings_journal.append(new_holdings),
-                lambda: scores_journal.append(new_scores),
+                lambda: materialize(batch.select("date").distinct()),
+                lambda: store.append(holdings_journal, new_holdings),
+                lambda: store.append(scores_journal, new_scores),
             ],
         )
-        all_holdings = holdings_journal.read(dates)
+        all_holdings = store.read_around(holdings_journal, dates)
         rescored = new_scores.select(*STOCK_DAY).distinct()
         affected = new_holdings.union(lookup_join(all_holdings, rescored, STOCK_DAY, "left_semi"))
         touched = materialize(affected.select(*UNIT_DAY).distinct())
-        all_scores = current_rows(scores_journal.read(dates), STYLE_FACTORS)
+        all_scores = current_rows(store.read_around(scores_journal, dates), STYLE_FACTORS)
         exposures = style_exposures(_positions_of(touched, all_holdings), all_scores)
         store.upsert(LIVE_STYLE_EXPOSURE, exposures, retract=touched)
 

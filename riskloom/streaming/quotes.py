@@ -2,41 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.numeric import relative_change
+from riskloom.functions.numeric import finite, relative_change
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.latest import latest_per_key
-from riskloom.period import Period
 from riskloom.plans.market.factors import YEAR
 from riskloom.scratch import materialize, scratch_scope
-from riskloom.sources.feeds import current_rows
 from riskloom.sources.store import Store
 from riskloom.sources.tables import QUOTES, STOCK_DAY, Table, doubles
-from riskloom.streaming.journal import Journal
 from riskloom.streaming.runtime import start
 
 # Quotes with the number of the delivery that they came from, so an older one cannot replace them.
-LIVE_QUOTES = Table("live_quotes", {**QUOTES.columns, "load_id": "bigint"}, STOCK_DAY)
+LIVE_QUOTES = Table("live_quotes", {**QUOTES.columns, "load_id": "bigint"}, STOCK_DAY, grain="day")
+
+_STOCK_BUCKETS = 32
+_PRICE = {"date": "date", "load_id": "bigint", "adj_close": "double"}
+
 LIVE_HIGHS = Table(
     "live_distance_from_high",
     {"stk_code": "string", "last_date": "date", **doubles(["adj_close", "high_1y", "distance_1y"])},
     ("stk_code",),
+    buckets=_STOCK_BUCKETS,
+)
+# Each stock's quotes, newest first, back to its ``horizon``: the oldest of a year of priced dates.
+# The horizon is null while it has fewer.
+RECENT_PRICES = Table(
+    "live_distance_from_high_recent",
+    {
+        "stk_code": "string",
+        "horizon": "date",
+        "prices": "array<struct<date: date, load_id: bigint, adj_close: double>>",
+    },
+    ("stk_code",),
+    buckets=_STOCK_BUCKETS,
+)
+PRICE_JOURNAL = Table(
+    "live_distance_from_high_prices",
+    {"stk_code": "string", **_PRICE},
+    ("stk_code", "load_id"),
+    buckets=_STOCK_BUCKETS,
 )
 
+_PRICED = "filter(prices, price -> price.adj_close IS NOT NULL)"
+
 
 def keep_quotes(quotes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert each delivery into ``LIVE_QUOTES`` unless a later one is stored already."""
+    """Upsert each delivery into ``LIVE_QUOTES`` unless a later one is stored already.
+
+    A batch reads and rewrites only the days that it has quotes for.
+    """
 
     @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
         arrived = materialize(latest_per_key(batch.drop("loaded_at"), STOCK_DAY, "load_id"))
-        first, last = arrived.agg(F.min("date"), F.max("date")).first()
-        if first is None:
-            return
-        stored = store.read(LIVE_QUOTES, Period(first, last))
+        stored = store.read_around(LIVE_QUOTES, arrived)
         stored_ids = stored.selectExpr(*STOCK_DAY, "load_id AS stored_id")
         compared = arrived.join(stored_ids, list(STOCK_DAY), "left")
         store.upsert(LIVE_QUOTES, compared.where("stored_id IS NULL OR load_id > stored_id"))
@@ -45,34 +67,55 @@ def keep_quotes(quotes: DataFrame, store: Store, every: str | None = None) -> St
 
 
 def keep_distance_from_high(
-    quotes: DataFrame, store: Store, every: str | None = None
+    quotes: DataFrame, store: Store, every: str | None = None, year: int = YEAR
 ) -> StreamingQuery:
-    """Keep ``LIVE_HIGHS`` current for the stocks in each batch.
+    """Keep ``LIVE_HIGHS`` current: each stock's last price against the highest on its own last
+    ``year`` priced dates.
 
-    A correction can lower the high, or withdraw a price and so let an older one back into the year.
-    A running maximum could follow neither, so the stock's prices are read again from the journal.
+    A batch is merged into the ``RECENT_PRICES`` of its stocks. Only if it withdraws a price, and so
+    lets an older one back into the year, is that stock looked up in the ``PRICE_JOURNAL``.
     """
-    journal = Journal(store, LIVE_HIGHS.name, "quotes", quotes.schema)
 
     @scratch_scope()
     def apply(batch: DataFrame, _: int) -> None:
-        journal.append(batch)
-        touched = materialize(batch.select("stk_code").distinct())
-        history = lookup_join(journal.read(), touched, ["stk_code"], "left_semi")
-        highs = latest_distance_from_high(current_rows(history, QUOTES))
-        store.upsert(LIVE_HIGHS, highs, retract=touched)
+        arrived = batch.withColumn("adj_close", finite("adj_close")).select(*PRICE_JOURNAL.columns)
+        store.append(PRICE_JOURNAL, arrived)
+        touched = materialize(arrived.select("stk_code").distinct())
+        before = store.read_around(RECENT_PRICES, touched).join(touched, "stk_code", "left_semi")
+        known = before.select("stk_code", F.inline("prices"))
+        recent = materialize(_last_year(known.unionByName(arrived), year))
+
+        horizons = recent.join(before.selectExpr("stk_code", "horizon AS known_from"), "stk_code")
+        reaches_back = "known_from IS NOT NULL AND (horizon IS NULL OR horizon < known_from)"
+        short = materialize(horizons.where(reaches_back).select("stk_code"))
+        if not short.isEmpty():
+            journal = store.read_around(PRICE_JOURNAL, short)
+            refilled = _last_year(lookup_join(journal, short, ["stk_code"], "left_semi"), year)
+            recent = materialize(recent.join(short, "stk_code", "left_anti").unionByName(refilled))
+        store.upsert(RECENT_PRICES, recent)
+        store.upsert(LIVE_HIGHS, _distance_from_high(recent), retract=touched)
 
     return start(quotes.writeStream.foreachBatch(apply), store, LIVE_HIGHS.name, every)
 
 
-def latest_distance_from_high(quotes: DataFrame, year: int = YEAR) -> DataFrame:
-    """Each stock's last price against the highest on its own last ``year`` priced dates."""
-    age = F.row_number().over(Window.partitionBy("stk_code").orderBy(F.desc("date")))
-    priced = quotes.where(F.isnotnull("adj_close"))
-    recent = priced.withColumn("age", age).where(F.col("age") <= year)
-    highs = recent.groupBy("stk_code").agg(
-        F.max("date").alias("last_date"),
-        F.max_by("adj_close", "date").alias("adj_close"),
-        F.max("adj_close").alias("high_1y"),
+def _last_year(deliveries: DataFrame, year: int) -> DataFrame:
+    newest_first = F.sort_array(F.collect_list(F.struct(*_PRICE)), asc=False)
+    since_horizon = F.expr("filter(prices, price -> nvl(price.date >= horizon, true))")
+    return (
+        latest_per_key(deliveries, STOCK_DAY, "load_id")
+        .groupBy("stk_code")
+        .agg(newest_first.alias("prices"))
+        .withColumn("horizon", F.get(F.expr(_PRICED), year - 1)["date"])
+        .select("stk_code", "horizon", since_horizon.alias("prices"))
+    )
+
+
+def _distance_from_high(recent: DataFrame) -> DataFrame:
+    priced = recent.selectExpr("stk_code", f"{_PRICED} AS priced").where("size(priced) > 0")
+    highs = priced.selectExpr(
+        "stk_code",
+        "priced[0].date AS last_date",
+        "priced[0].adj_close AS adj_close",
+        "array_max(priced.adj_close) AS high_1y",
     )
     return highs.withColumn("distance_1y", relative_change("adj_close", "high_1y"))

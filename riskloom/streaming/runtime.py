@@ -7,7 +7,6 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.sources.folders import Folder
 from riskloom.sources.store import Store
 from riskloom.sources.tables import Table
 
@@ -22,17 +21,12 @@ def read_inbox(
     return reader.schema(schema).parquet(str(inbox))
 
 
-def stream_folder(store: Store, name: str) -> Folder:
-    """Where the query ``name`` keeps what it needs to resume: in the store, beside its output."""
-    return store.folder / "_streams" / name
-
-
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start or resume the query ``name``.
+    """Start or resume the query ``name``, which keeps its progress in the store.
 
     It looks for files at an interval such as ``"1 minute"``, or, without one, works off those that
     are waiting and then stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = stream_folder(store, name) / "checkpoint"
+    checkpoint = store.folder / "_streams" / name / "checkpoint"
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

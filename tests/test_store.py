@@ -86,7 +86,7 @@ def test_an_upsert_that_is_cut_off_halfway_loses_and_repeats_nothing(spark, fill
 
     incoming = frame(spark, PRICES.schema, [(JANUARY, "a", 9.0)])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("riskloom.sources.store._create_parts", power_cut)
+        patch.setattr("riskloom.sources.store._save_manifest", power_cut)
         filled.upsert(PRICES, incoming)
     assert rows_of(filled.read(PRICES)) == STORED
     filled.upsert(PRICES, incoming)
@@ -129,6 +129,44 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert versions.latest().path == faster.path
 
 
+def test_an_upsert_that_is_overtaken_just_before_its_commit_is_refused(spark, filled, monkeypatch):
+    claim = Folder.claim
+
+    def overtaken(folder, owner):
+        if "_commits" in folder.path:
+            monkeypatch.undo()
+            filled.upsert(PRICES, frame(spark, PRICES.schema, [(FEBRUARY, "fast", 1.0)]))
+            # As if the other commit had come between this writer's look and its rename.
+            folder.exists = lambda: False
+        return claim(folder, owner)
+
+    monkeypatch.setattr(Folder, "claim", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        filled.upsert(PRICES, frame(spark, PRICES.schema, [(FEBRUARY, "slow", 1.0)]))
+    assert rows_of(filled.read(PRICES)) == [*STORED, (FEBRUARY, "fast", 1.0)]
+
+
+def test_opening_a_table_with_a_long_history_takes_a_few_probes(filled, monkeypatch):
+    commits = Path(filled.folder.path, PRICES.name, "_commits")
+    for number in range(2, 1001):
+        shutil.copytree(commits / "00000001", commits / f"{number:08d}")
+    probed, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder: probed.append(folder) or exists(folder))
+    monkeypatch.delattr(Folder, "find")
+    assert rows_of(filled.read(PRICES)) == STORED
+    assert len(probed) <= 20
+
+
+def test_a_journal_merges_its_segments_and_loses_no_row(spark, store, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.store._MERGE_WIDTH", 2)
+    rows, n_segments = [(JANUARY, code, 1.0) for code in "abcde"], []
+    for row in rows:
+        store.append(PRICES, frame(spark, PRICES.schema, [row]))
+        n_segments.append(len({Path(path).parent for path in store.read(PRICES).inputFiles()}))
+    assert n_segments == [1, 1, 2, 1, 2]
+    assert rows_of(store.read(PRICES)) == rows
+
+
 def test_working_tables_go_to_the_shared_checkpoint_folder(spark):
     [path] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -3,14 +3,16 @@
 import os
 from datetime import datetime
 from functools import partial
+from itertools import product
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskloom import cli
+from riskloom import Store, cli
 from riskloom.functions.dates import parse_day
 from riskloom.operators.panel import DateAxis
 from riskloom.operators.segments import SegmentModel
@@ -20,7 +22,7 @@ from riskloom.plans.credit.segmentation import FEATURE_SETS
 from riskloom.plans.exposure.jobs import supplied_style_exposures
 from riskloom.sources import tables
 from riskloom.streaming import customers, intake, portfolios, quotes
-from riskloom.streaming.jobs import run_stream
+from riskloom.streaming.jobs import STREAMS, run_stream
 from riskloom.streaming.runtime import read_inbox
 from tests.awkward_tables import to_arrow
 from tests.compare import assert_same_rows
@@ -103,6 +105,50 @@ def test_corrections_lower_a_high_and_remove_a_stock(store):
     assert rows_of(store.read(quotes.LIVE_HIGHS)) == [("a", day(2), 5.0, 10.0, -0.5)]
 
 
+def test_a_withdrawn_price_lets_an_older_one_back_into_the_year(store):
+    def high_after(*changes):
+        rows = ((load_id, day(n), "a", "A", price, 1.0, NOON) for load_id, n, price in changes)
+        inboxes.send(tables.QUOTES, *rows)
+        return rows_of(store.read(quotes.LIVE_HIGHS), "high_1y")[0][0]
+
+    inboxes = Inboxes(store, [tables.QUOTES], quotes.keep_distance_from_high, year=2)
+    assert high_after((5, 2, 50.0), (6, 3, 7.0), (7, 4, 6.0)) == 7
+    assert high_after((8, 3, None), (1, 2, 99.0), (2, 1, 80.0)) == 50
+
+
+def months_of(table):
+    """Three months of made-up deliveries for 40 stocks."""
+    details = {
+        tables.QUOTES.name: lambda date, code: (date, code, "A", 1.0, 1.0),
+        tables.HOLDINGS.name: lambda date, code: (7, date, code, 1.0, 0.1),
+        tables.FEED_MESSAGES.name: lambda date, code: ("dividend_a", None, code, "20240101", "{}"),
+    }[table.name]
+    keys = product(map(day, range(1, 91, 5)), map(str, range(40)))
+    return [
+        (load_id, *details(date, code), datetime.combine(date, NOON.time()))
+        for load_id, (date, code) in enumerate(keys)
+    ]
+
+
+@pytest.mark.parametrize("name", ["quotes", "distance_from_high", "style_exposure", "feed_intake"])
+def test_one_late_row_costs_what_it_touches(store, monkeypatch, name):
+    job, inputs = STREAMS[name]
+    inboxes, history = Inboxes(store, inputs, job), months_of(inputs[0])
+    inboxes.send(inputs[0], *history)
+    before, read, scan = set(Path(store.folder.path).rglob("*.parquet")), set(), Store._scan
+
+    def noting_scan(*arguments):
+        rows = scan(*arguments)
+        read.update(Path(urlsplit(path).path) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "_scan", noting_scan)
+    inboxes.send(inputs[0], (9999, *history[100][1:]))
+    written = set(Path(store.folder.path).rglob("*.parquet")) - before
+    for files in (read, written):
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in files) < len(history) / 12
+
+
 def test_industry_concentration(feeds, store):
     memberships, held = feeds.read(tables.INDUSTRY_MEMBERS), feeds.read(tables.HOLDINGS)
     job = portfolios.keep_industry_concentration
