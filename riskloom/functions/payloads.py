@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_object(text: Column | str) -> Column:
-    """The text as a variant if it is one well-formed JSON object with distinct names, else null.
+    """The text if it is one well-formed JSON object, else null. Names may repeat, at any depth;
+    where a wanted member does, its last value counts.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an array,
     ahead of its own hash: the hash comes out second only if nothing trails the object.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    first = F.try_variant_get(sealed, "$[0]", "variant")
-    is_whole = first.isNotNull() & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
-    return F.when(is_whole & F.rlike(text, F.lit(r"\A\s*\{")), first)
+    text = F.col(text) if isinstance(text, str) else text
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    return F.when(text.rlike(r"\A\s*\{") & is_whole, text)
 
 
 def json_number(body: Column | str, name: str) -> Column:
@@ -38,7 +41,7 @@ def json_text(body: Column | str, name: str) -> Column:
 
 
 def _member(body: Column | str, name: str, sql_type: str) -> Column:
-    return F.try_variant_get(body, f"$.{name}", sql_type)
+    return F.try_variant_get(F.from_json(body, f"{name} variant", _STRICT)[name], "$", sql_type)
 
 
 def _has_type(body: Column | str, name: str, variant_types: str) -> Column:

@@ -46,6 +46,10 @@ def test_a_day_is_exactly_eight_ascii_digits(spark):
                 '{"a": 0.1}': 0.1,
                 ' { "b": [], "a" : -2e3 }\n': -2000.0,
                 '{"a": 7}': 7.0,
+                '{"a": 1.5, "src": "a", "src": "b"}': 1.5,
+                '{"meta": {"k": 1, "k": 1}, "a": 1.5}': 1.5,
+                '{"a": 1, "a": 2}': 2.0,
+                '{"a": {"k": 1, "k": 1, "a": 3}}': None,
                 '{"a": "7"}': None,
                 '{"a": true}': None,
                 '{"a": 1e999}': None,
