@@ -34,6 +34,9 @@ class DateAxis:
         """Every ``date`` that occurs in any of the tables."""
         return cls(day for (day,) in _distinct_in_each(tables, "date").collect())
 
+    def within(self, period: Period | None) -> DateAxis:
+        return DateAxis(day for day in self.days if not period or period.begin <= day <= period.end)
+
     def months(self) -> list[Period]:
         """The calendar months that have a date on the axis, oldest first."""
         return list(dict.fromkeys(Period.month_of(day) for day in self.days))
@@ -62,14 +65,23 @@ class DateAxis:
         in_block = F.bit_count(F.get(array_of(masks, "int"), block).bitwiseAND(earlier_bits))
         return F.get(array_of(counts, "int"), block) + in_block
 
-    def contains(self, day: Column | str) -> Column:
-        return self.position(F.date_add(day, 1)) > self.position(day)
+    def contains(self, column: str) -> Column:
+        """A plain list of dates, which a Parquet scan can skip row groups by."""
+        listed = ", ".join(f"DATE'{day}'" for day in self.days)
+        return F.expr(f"{quoted(column)} IN ({listed})") if self.days else F.lit(False)
 
     def between(self, start: Column, stop: Column) -> Column:
         """The array of dates from position ``start`` up to, but without, position ``stop``."""
         return F.slice(self.dates(), start + 1, F.greatest(stop - start, F.lit(0)))
 
 
+def dates_and_stocks(*tables: DataFrame) -> tuple[DateAxis, int]:
+    """``DateAxis.of`` and ``count_stocks`` together, from one scan of each table's keys."""
+    figures = "collect_list(DISTINCT date) AS dates", "count(DISTINCT stk_code) AS n_stocks"
+    found = reduce(DataFrame.union, (table.selectExpr(*figures) for table in tables)).collect()
+    return DateAxis(day for row in found for day in row.dates), sum(row.n_stocks for row in found)
+
+
 def count_stocks(*tables: DataFrame) -> int:
     """An upper bound on the rows per date of any panel that is built from the tables."""
     return _distinct_in_each(tables, "stk_code").count()

@@ -43,7 +43,7 @@ def covered_means(values: Sequence[str], weight: str = "weight") -> list[Column]
     w = quoted(weight)
 
     def mean(x: str) -> Column:
-        covered = _net_weight(f"sum(nvl2({x}, {w}, NULL))", _negative_part(w))
+        covered = _divisor(f"nvl2({x}, {w}, NULL)")
         return F.expr(f"try_divide(sum({w} * {x}), {covered}) AS {x}")
 
     return [mean(quoted(name)) for name in values]

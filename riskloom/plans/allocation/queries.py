@@ -18,6 +18,8 @@ from riskloom.plans.allocation.industries import (
 )
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, Units, permissions, scratch_store
 from riskloom.plans.market.panels import Market
+from riskloom.plans.market.research import next_returns
+from riskloom.scratch import materialize
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.tables import HOLDINGS, INDUSTRY_MEMBERS, INDUSTRY_NAMES, UNIT_DAY
 
@@ -97,6 +99,16 @@ def active_industry_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_weights(positions, market_values, Industries.read(feeds, dates))
 
 
+def industry_allocation_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each portfolio's industry bets, and its choice of stocks within them, paid off."""
+    feeds = Feeds(spark, data_dir)
+    positions, market = feeds.read(HOLDINGS), Market(feeds)
+    dates = DateAxis.of(positions)
+    returns = materialize(next_returns(market.price_panel()).where(dates.contains("date")))
+    values = market.derivative_panel(["total_mv"], dates)
+    return reports.allocation_effects(positions, values, returns, Industries.read(feeds, dates))
+
+
 def industry_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each portfolio moved into or out of each industry between month ends."""
     return reports.rotation(*_positions_and_industries(Feeds(spark, data_dir)))

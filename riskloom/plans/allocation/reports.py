@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import month_start
 from riskloom.functions.numeric import total
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.panel import align
 from riskloom.plans.allocation.industries import (
     WEIGHT_PLACES,
     Industries,
@@ -16,7 +17,7 @@ from riskloom.plans.allocation.industries import (
 )
 from riskloom.plans.common import long_only
 from riskloom.scratch import materialize
-from riskloom.sources.tables import UNIT_DAY
+from riskloom.sources.tables import STOCK_DAY, UNIT_DAY
 
 # 2^14 registers per distinct-count sketch give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -58,6 +59,56 @@ def _industry_shares(
     return gathered.select(*keys, shares.alias(name))
 
 
+def allocation_effects(
+    positions: DataFrame, market_values: DataFrame, returns: DataFrame, industries: Industries
+) -> DataFrame:
+    """Split each unit's next-day gain over the market by industry, after Brinson and Fachler.
+
+    ``allocation`` is what the industry's weight brought, and ``selection`` the choice of stocks in
+    it. Only stocks with a next return count, and those without an industry are ``unclassified``.
+    """
+    held = lookup_join(long_only(positions).where("weight > 0"), returns, STOCK_DAY)
+    listed = align(market_values.where("total_mv > 0"), returns)
+    both = lookup_join(
+        _industry_returns(industries.classify(held), UNIT_DAY, "weight", "in_unit").drop("overall"),
+        _industry_returns(industries.classify(listed), ("date",), "total_mv", "in_market"),
+        ["date"],
+    )
+    paired = F.map_zip_with(
+        "in_unit", "in_market", lambda _, own, other: F.struct(own.alias("u"), other.alias("m"))
+    )
+    sides = both.select(*UNIT_DAY, "overall", F.explode(paired).alias("ind1", "side")).selectExpr(
+        *UNIT_DAY,
+        "ind1",
+        "nvl(side.u.share, 0D) AS unit_share",
+        "nvl(side.m.share, 0D) AS market_share",
+        "coalesce(side.u.earned, side.m.earned) AS unit_return",
+        "coalesce(side.m.earned, overall) AS market_return",
+        "overall",
+    )
+    return sides.selectExpr(
+        "* EXCEPT (overall)",
+        "(unit_share - market_share) * (market_return - overall) AS allocation",
+        "unit_share * (unit_return - market_return) AS selection",
+    )
+
+
+def _industry_returns(
+    classified: DataFrame, keys: tuple[str, ...], amount: str, name: str
+) -> DataFrame:
+    """Per group, its ``overall`` return, and a map from each industry to its share and return."""
+    sums = classified.fillna("unclassified", "ind1").groupBy(*keys, "ind1").agg(
+        F.sum(amount).alias("sum"), F.sum(F.col(amount) * F.col("next_return")).alias("gain")
+    )
+    gathered = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("ind1", F.struct("sum", "gain")))).alias("sums"),
+        F.sum("sum").alias("total"),
+        (F.sum("gain") / F.sum("sum")).alias("overall"),
+    )
+    figures = "(_, x) -> struct(x.sum / total AS share, x.gain / x.sum AS earned)"
+    return gathered.selectExpr(*keys, "overall", f"transform_values(sums, {figures}) AS {name}")
+
+
 def rotation(positions: DataFrame, industries: Industries) -> DataFrame:
     """Each industry's weight at a unit's last date in a month, and in the month just before."""
     unit_month = ["unit_id", "month"]

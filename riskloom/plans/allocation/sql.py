@@ -93,3 +93,39 @@ CONCENTRATION_SPELLS = statement("""
     SELECT unit_id, min(date) AS start_date, max(date) AS end_date, count(*) AS n_dates,
         max(cr3) AS peak_cr3
     FROM breaches GROUP BY unit_id, run""")
+
+_MARKET_VALUES = as_of(grid("holdings", "derivatives"), "derivatives", "total_mv")
+
+INDUSTRY_ALLOCATION_EFFECTS = statement(f"""
+    WITH returns AS (
+        SELECT date, stk_code, next / adj_close - 1 AS earned
+        FROM (
+            SELECT *, lead(adj_close) OVER (PARTITION BY stk_code ORDER BY date) AS next
+            FROM price_panel)
+        WHERE adj_close > 0 AND next > 0),
+    stocks AS (
+        SELECT v.*, ind1 FROM {_MARKET_VALUES} v
+        LEFT JOIN memberships m ON m.stk_code = v.stk_code
+            AND valid_from <= date AND date < coalesce(valid_to, 'infinity')
+        QUALIFY row_number() OVER (PARTITION BY date, v.stk_code ORDER BY valid_from DESC) = 1),
+    market AS (
+        SELECT date, coalesce(ind1, 'unclassified') AS code,
+            sum(total_mv) / sum(sum(total_mv)) OVER (PARTITION BY date) AS share,
+            sum(total_mv * earned) / sum(total_mv) AS mean
+        FROM stocks JOIN returns USING (date, stk_code) WHERE total_mv > 0 GROUP BY date, code),
+    units AS (
+        SELECT date, unit_id, coalesce(ind1, 'unclassified') AS code,
+            sum(weight) / sum(sum(weight)) OVER (PARTITION BY date, unit_id) AS share,
+            sum(weight * earned) / sum(weight) AS mean
+        FROM classified JOIN returns USING (date, stk_code)
+        WHERE mv > 0 AND weight > 0 GROUP BY date, unit_id, code)
+    SELECT date, unit_id, code AS ind1, coalesce(units.share, 0) AS unit_share,
+        coalesce(offered.share, 0) AS market_share,
+        coalesce(units.mean, offered.mean) AS unit_return,
+        coalesce(offered.mean, overall) AS market_return,
+        (unit_share - market_share) * (market_return - overall) AS allocation,
+        unit_share * (unit_return - market_return) AS selection
+    FROM units
+    FULL JOIN (FROM (SELECT DISTINCT date, unit_id FROM units) JOIN market USING (date)) offered
+        USING (date, unit_id, code)
+    JOIN (SELECT date, sum(share * mean) AS overall FROM market GROUP BY date) USING (date)""")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import total
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.panel import align
 from riskloom.operators.weighting import divisor, net_weight, pooled_means, weighted_sums
 from riskloom.plans.allocation.industries import WEIGHT_PLACES, Industries
 from riskloom.plans.common import long_only
@@ -79,21 +80,31 @@ def industry_contributions(
 
 
 def return_by_style(
-    positions: DataFrame, stocks: DataFrame, factor_returns: DataFrame
+    positions: DataFrame, returns: DataFrame, scores: DataFrame, factor_returns: DataFrame
 ) -> DataFrame:
-    """Split the ``next_return`` of each unit's scored long positions into parts that add up to it.
+    """Split the ``next_return`` of each unit's priced long positions into parts that add up to it.
 
-    ``market`` is what a stock without any style earned, each style's part is the exposure times the
-    style's return, and ``specific`` is the rest: what the choice of single stocks brought.
+    ``covered_weight`` is the share of those positions that has style scores. On that share,
+    ``market`` is what a stock without any style earned, each style's part is its exposure times its
+    return, and ``specific`` is the rest. ``unscored`` is what the others, such as HK stocks, added.
     """
-    held = scored_positions(positions, stocks).groupBy(*UNIT_DAY)
-    exposures = held.agg(*pooled_means(["next_return", *STYLES]))
-    earned = factor_returns.selectExpr("date", "intercept AS market", "struct(*) AS earned")
+    covered = scores.where(F.isnotnull("size")).withColumn("covered_weight", F.lit(1.0))
+    unscored = F.when(F.isnull("covered_weight"), F.col("next_return"))
+    stocks = align(returns, covered, "left").withColumn("unscored", unscored)
+    held = lookup_join(long_only(positions), stocks, STOCK_DAY).groupBy(*UNIT_DAY)
+    means = held.agg(*pooled_means(["next_return", "covered_weight", "unscored", *STYLES]))
     # The factor returns have one row per date.
-    both = exposures.where(F.isnotnull("next_return")).join(F.broadcast(earned), "date")
-    parts = both.withColumns({style: F.expr(f"{style} * earned.{style}") for style in STYLES})
-    specific = f"next_return - market - ({' + '.join(STYLES)}) AS specific"
-    return parts.selectExpr(*UNIT_DAY, "next_return", "market", *STYLES, specific)
+    earned = F.broadcast(factor_returns.selectExpr("date", "struct(*) AS earned"))
+    parts = means.where(F.isnotnull("next_return")).join(earned, "date", "left").selectExpr(
+        *UNIT_DAY,
+        "next_return",
+        "covered_weight",
+        "nvl(covered_weight * earned.intercept, 0D) AS market",
+        *(f"nvl({style} * earned.{style}, 0D) AS {style}" for style in STYLES),
+        "unscored",
+    )
+    explained = " + ".join(["market", *STYLES, "unscored"])
+    return parts.withColumn("specific", F.expr(f"next_return - ({explained})"))
 
 
 def _with_whole(rows: DataFrame, positions: DataFrame) -> DataFrame:

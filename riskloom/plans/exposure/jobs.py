@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.panel import align, count_stocks
+from riskloom.operators.panel import DateAxis, align, count_stocks, dates_and_stocks
+from riskloom.operators.winsorize import DEFAULT_WIDTHS, ClipWidths
 from riskloom.period import Period
 from riskloom.plans.common import UnitJob, Units, read_positions
 from riskloom.plans.exposure.kernel import clipped_exposures, style_exposures, zero_filled
 from riskloom.plans.market import factors
-from riskloom.plans.market.panels import Market, trading_days
+from riskloom.plans.market.panels import HK_STAND_INS, Market, trading_days
 from riskloom.sources.tables import (
-    STOCK_DAY,
     STOCK_MASTER,
     STYLE_FACTORS,
     STYLES,
@@ -32,31 +33,69 @@ HISTORY_LOOKBACK_MONTHS = 13
 BASIC_FACTORS = factors.SIZE_FACTORS + factors.AGE_FACTORS
 
 
-def basic_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
-    """Exposure to market value, floating value and listing age, and to their logarithms."""
-    market = Market(source, period.with_lookback(days=SIZE_LOOKBACK_DAYS))
-    stock_master = source.read(STOCK_MASTER)
-    values = market.derivative_panel(["total_mv", "float_mv"], market.derivative_dates(period))
-    ages = factors.listing_ages(stock_master, trading_days(source, period))
-    panel = align(factors.size_factors(values), ages, "full")
-    n_stocks = count_stocks(stock_master, *market.derivative_tables)
-    return _exposures(read_positions(source, period, units), panel, n_stocks)
-
-
-def technical_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
-    """Exposure to the distance from the yearly high, and to momentum, volatility and turnover."""
-    market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
-    panel = factors.technical_factors(market.trading_panel()).where(period.covers())
-    return _exposures(read_positions(source, period, units), panel, count_stocks(market.quotes))
-
-
-def value_exposures(source: Source, period: Period, units: Units = None) -> DataFrame:
-    """Exposure to earnings, book and sales yield."""
-    market = Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS))
-    ratios = market.derivative_panel(list(factors.YIELDS.values()), market.derivative_dates(period))
-    panel = factors.valuation_yields(ratios)
-    n_stocks = count_stocks(*market.derivative_tables)
-    return _exposures(read_positions(source, period, units), panel, n_stocks)
+@dataclass(frozen=True)
+class FactorPanel:
+    """Factors per date and stock, with their dates and an upper bound on the stocks per date."""
+
+    rows: DataFrame
+    dates: DateAxis
+    n_stocks: int
+
+
+@dataclass(frozen=True)
+class MarketFactors:
+    """How stock factors are derived and clipped. The stored tables use the defaults."""
+
+    horizons: Sequence[int] = factors.HORIZONS
+    widths: ClipWidths = DEFAULT_WIDTHS
+    stand_ins: Mapping[str, str] = field(default_factory=HK_STAND_INS.copy)
+
+    def basic(self, source: Source, period: Period) -> FactorPanel:
+        """Market value, floating value and listing age, and their logarithms."""
+        market = Market(source, period.with_lookback(days=SIZE_LOOKBACK_DAYS), self.stand_ins)
+        dates, n_stocks = dates_and_stocks(*market.derivative_tables)
+        dates, calendar = dates.within(period), trading_days(source, period)
+        stock_master = source.read(STOCK_MASTER)
+        sizes = factors.size_factors(market.derivative_panel(["total_mv", "float_mv"], dates))
+        rows = align(sizes, factors.listing_ages(stock_master, calendar), "full")
+        n_stocks += count_stocks(stock_master)
+        return FactorPanel(rows, DateAxis(dates.days + calendar.days), n_stocks)
+
+    def technical(self, source: Source, period: Period) -> FactorPanel:
+        """The distance from the yearly high, and momentum, volatility and turnover."""
+        market = self._with_history(source, period)
+        dates, n_stocks = dates_and_stocks(market.quotes)
+        rows = factors.technical_factors(market.trading_panel(dates), self.horizons)
+        return FactorPanel(rows.where(period.covers()), dates.within(period), n_stocks)
+
+    def value(self, source: Source, period: Period) -> FactorPanel:
+        """Earnings, book and sales yield."""
+        market = self._with_history(source, period)
+        dates, n_stocks = dates_and_stocks(*market.derivative_tables)
+        ratios = market.derivative_panel(list(factors.YIELDS.values()), dates.within(period))
+        return FactorPanel(factors.valuation_yields(ratios), dates.within(period), n_stocks)
+
+    def jobs(self) -> tuple[UnitJob, UnitJob, UnitJob]:
+        """The jobs that store each unit's exposure to the basic, technical and value factors."""
+        return (
+            self._job("unit_factor_basic", BASIC_FACTORS, self.basic),
+            self._job("unit_factor_tech", factors.technical_names(self.horizons), self.technical),
+            self._job("unit_factor_value", list(factors.YIELDS), self.value),
+        )
+
+    def _job(
+        self, table: str, names: Sequence[str], derive: Callable[[Source, Period], FactorPanel]
+    ) -> UnitJob:
+        def compute(source: Source, period: Period, units: Units = None) -> DataFrame:
+            held, panel = read_positions(source, period, units), derive(source, period)
+            return zero_filled(
+                clipped_exposures(held, panel.rows, names, self.widths, panel.n_stocks, panel.dates)
+            )
+
+        return UnitJob(unit_day_table(table, doubles(names)), compute)
+
+    def _with_history(self, source: Source, period: Period) -> Market:
+        return Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS), self.stand_ins)
 
 
 def supplied_style_exposures(
@@ -67,16 +106,7 @@ def supplied_style_exposures(
     return style_exposures(read_positions(source, period, units), scores)
 
 
-def _exposures(positions: DataFrame, panel: DataFrame, n_stocks: int) -> DataFrame:
-    names = [name for name in panel.columns if name not in STOCK_DAY]
-    return zero_filled(clipped_exposures(positions, panel, names, n_stocks=n_stocks))
-
-
-BASIC = UnitJob(unit_day_table("unit_factor_basic", doubles(BASIC_FACTORS)), basic_exposures)
-TECHNICAL = UnitJob(
-    unit_day_table("unit_factor_tech", doubles(factors.TECHNICAL_FACTORS)), technical_exposures
-)
-VALUE = UnitJob(unit_day_table("unit_factor_value", doubles(factors.YIELDS)), value_exposures)
+BASIC, TECHNICAL, VALUE = MarketFactors().jobs()
 STYLE = UnitJob(unit_day_table("unit_factor_style", doubles(STYLES)), supplied_style_exposures)
 
 EXPOSURE_JOBS = (BASIC, TECHNICAL, VALUE, STYLE)

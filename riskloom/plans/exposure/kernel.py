@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.panel import DateAxis
 from riskloom.operators.weighting import covered_means, pooled_means
 from riskloom.operators.winsorize import DEFAULT_WIDTHS, ClipWidths, winsorize
 from riskloom.plans.common import long_only
@@ -21,14 +22,18 @@ def clipped_exposures(
     factors: Sequence[str],
     widths: ClipWidths = DEFAULT_WIDTHS,
     n_stocks: int | None = None,
+    dates: DateAxis | None = None,
 ) -> DataFrame:
     """Per date and unit, the exposure to each of the panel's factors, or null if it has none.
 
     Outliers are clipped across the whole market, held or not, so no unit affects another. A stock
     that lacks a factor is left out of that exposure, and the other weights are scaled up for it.
-    ``n_stocks``, an upper bound on the panel's rows per date, saves a pass if it is known.
+    Only the positions' dates are clipped. Passing these ``dates``, or ``n_stocks``, an upper bound
+    on the panel's rows per date, saves a pass each.
     """
-    clipped = winsorize(panel.select(*STOCK_DAY, *factors), factors, widths, n_stocks)
+    dates = DateAxis.of(positions) if dates is None else dates
+    needed = panel.where(dates.contains("date")).select(*STOCK_DAY, *factors)
+    clipped = winsorize(needed, factors, widths, n_stocks)
     weights = long_only(positions).select("unit_id", *STOCK_DAY, "weight")
     return lookup_join(weights, clipped, STOCK_DAY).groupBy(*UNIT_DAY).agg(*covered_means(factors))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
 from riskloom.operators.latest import latest_per_key
@@ -12,10 +13,18 @@ from riskloom.operators.panel import DateAxis, count_stocks
 from riskloom.operators.segments import DEFAULT_K
 from riskloom.period import Day, Period
 from riskloom.plans.allocation.industries import Industries
-from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, Units, permissions
-from riskloom.plans.exposure import attribution, comparison, jobs, yields
+from riskloom.plans.common import (
+    DEFAULT_BEGIN,
+    DEFAULT_END,
+    UnitJob,
+    Units,
+    permissions,
+    scratch_store,
+)
+from riskloom.plans.exposure import attribution, audit, comparison, jobs, risk, yields
 from riskloom.plans.exposure.kernel import by_factor, clipped_exposures, style_exposures
 from riskloom.plans.market import research
+from riskloom.plans.market.factors import YEAR
 from riskloom.plans.market.panels import Market
 from riskloom.scratch import materialize
 from riskloom.sources.feeds import Feeds
@@ -83,6 +92,24 @@ def unit_factor_profile(
     return jobs.side_by_side(together(spark, plans))
 
 
+def unit_zero_fill_audit(
+    spark: SparkSession, data_dir: str, begin: Day = DEFAULT_BEGIN, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Store the four exposure tables, and tell their real zeros from the undefined exposures."""
+    feeds, store, period = Feeds(spark, data_dir), scratch_store(spark), Period.parse(begin, end)
+    market = jobs.MarketFactors()
+    panels = [each(feeds, period).rows for each in (market.basic, market.technical, market.value)]
+    panels.append(feeds.read(STYLE_FACTORS, period).where(F.isnotnull("size")))
+
+    def zeros_of(job: UnitJob, panel: DataFrame) -> DataFrame:
+        job.update(feeds, store, begin, end)
+        zeros = audit.explain_zeros(store.read(job.table), feeds.read(HOLDINGS, period), panel)
+        return zeros.select(F.lit(job.table.name).alias("table_name"), "*")
+
+    audits = (partial(zeros_of, *pair) for pair in zip(jobs.EXPOSURE_JOBS, panels, strict=True))
+    return reduce(DataFrame.union, together(spark, audits))
+
+
 def factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The general exposure job on the style scores: each is clipped and averaged on its own."""
     positions, scores = _positions_and_scores(Feeds(spark, data_dir))
@@ -116,11 +143,28 @@ def industry_style_contribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unit_return_attribution(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
-    """What each portfolio's styles earned over the next day, and what they leave unexplained."""
+    """The next-day return of each portfolio's long side, and how much of it each style earned."""
     feeds = Feeds(spark, data_dir)
     positions, scores = _positions_and_scores(feeds)
-    stocks = materialize(research.with_next_returns(scores, Market(feeds).price_panel()))
-    return attribution.return_by_style(positions, stocks, research.factor_returns(stocks, penalty))
+    returns = materialize(research.next_returns(Market(feeds).price_panel()))
+    earned = research.factor_returns(research.with_next_returns(scores, returns), penalty)
+    return attribution.return_by_style(positions, returns, scores, materialize(earned))
+
+
+def unit_risk_forecast(
+    spark: SparkSession, data_dir: str, n_fits: int = 60, penalty: float = 1.0
+) -> DataFrame:
+    """Each portfolio's expected yearly volatility, from its styles and from its single stocks."""
+    feeds = Feeds(spark, data_dir)
+    return risk.forecast(*_positions_and_scores(feeds), Market(feeds), n_fits, penalty)
+
+
+def unit_value_at_risk(
+    spark: SparkSession, data_dir: str, n_scenarios: int = YEAR, one_in: int = 20
+) -> DataFrame:
+    """What each portfolio would lose on the worst day in twenty, going by the past year."""
+    feeds = Feeds(spark, data_dir)
+    return risk.value_at_risk(feeds.read(HOLDINGS), Market(feeds), n_scenarios, one_in)
 
 
 def active_style_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

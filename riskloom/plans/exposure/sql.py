@@ -36,33 +36,35 @@ def value_table(ratios: str) -> str:
     return _exposure_table(panel, ["ep_ttm", "bp_lf", "sp_ttm"])
 
 
+_BASIC_PANEL = f"""(
+    FROM (
+        SELECT date, stk_code, {market.SIZE_COLUMNS}
+        FROM {market.filled_derivatives(_since("derivatives", "2023-12-18"))}
+        UNION ALL BY NAME {market.STOCK_LISTING_AGE})
+    WHERE {IN_REPORT})"""
 _BASIC = _exposure_table(
-    f"""(
-        FROM (
-            SELECT date, stk_code, {market.SIZE_COLUMNS}
-            FROM {market.filled_derivatives(_since("derivatives", "2023-12-18"))}
-            UNION ALL BY NAME {market.STOCK_LISTING_AGE})
-        WHERE {IN_REPORT})""",
-    ["mv", "float_mv", "mv_log", "float_mv_log", "list_years", "list_years_log"],
+    _BASIC_PANEL, ["mv", "float_mv", "mv_log", "float_mv_log", "list_years", "list_years_log"]
 )
 
 _RECENT_QUOTES = _since("quotes", "2022-12-01")
 _RECENT_DERIVATIVES = _since("derivatives", "2022-12-01")
 
+_TECHNICAL_PANEL = f"""(
+    WITH recent AS {_RECENT_QUOTES},
+    traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
+    daily AS (
+        SELECT *, {market.RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
+        FROM {as_of("traded", _RECENT_DERIVATIVES, "free_share")} {market.HISTORY})
+    SELECT date, stk_code, adj_close / nullif({market.HIGH}, 0) - 1 AS distance_1y,
+        {market.MOMENTUM_COLUMNS}, {market.VOLATILITY_COLUMNS}, {market.TURNOVER_COLUMNS}
+    FROM daily {market.HISTORY} QUALIFY {IN_REPORT})"""
 _TECHNICAL = _exposure_table(
-    f"""(
-        WITH recent AS {_RECENT_QUOTES},
-        traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
-        daily AS (
-            SELECT *, {market.RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
-            FROM {as_of("traded", _RECENT_DERIVATIVES, "free_share")} {market.HISTORY})
-        SELECT date, stk_code, adj_close / nullif({market.HIGH}, 0) - 1 AS distance_1y,
-            {market.MOMENTUM_COLUMNS}, {market.VOLATILITY_COLUMNS}, {market.TURNOVER_COLUMNS}
-        FROM daily {market.HISTORY} QUALIFY {IN_REPORT})""",
+    _TECHNICAL_PANEL,
     ["distance_1y", *(f"{kind}{days}" for days in HORIZONS for kind in ("mom", "std", "turn"))],
 )
 
-_VALUE = value_table(f"(FROM {market.filled_derivatives(_RECENT_DERIVATIVES)} WHERE {IN_REPORT})")
+_RATIOS = f"(FROM {market.filled_derivatives(_RECENT_DERIVATIVES)} WHERE {IN_REPORT})"
+_VALUE = value_table(_RATIOS)
 _STYLE = f"FROM styles_wide WHERE {IN_REPORT}"
 
 UNIT_FACTOR_BASIC = statement(_BASIC)
@@ -164,3 +166,56 @@ UNIT_FORECAST_YIELD = statement(f"""
     SELECT date, unit_id, sum(weight * eps / adj_close) / {WHOLE} AS forecast_yield,
         count(*) AS n_covered
     FROM covered GROUP BY ALL HAVING forecast_yield IS NOT NULL""")
+
+
+def _zeros(name: str, table: str, panel: str) -> str:
+    return f"""(
+        SELECT '{name}' AS table_name, date, unit_id, factor, count(*) AS n_positions,
+            count(covered) AS n_covered,
+            CASE WHEN n_covered = 0 THEN 'no_value'
+                WHEN abs(sum(covered)) <= 1e-12 * sum(abs(covered)) THEN 'no_weight'
+                ELSE 'real' END AS status
+        FROM (
+            SELECT *, if(isfinite(x), weight, NULL) AS covered
+            FROM (FROM ({table}) UNPIVOT (e FOR factor IN (COLUMNS(* EXCLUDE (date, unit_id)))))
+            JOIN positions USING (date, unit_id)
+            LEFT JOIN (FROM {panel} UNPIVOT (x FOR factor IN (COLUMNS(* EXCLUDE (date, stk_code)))))
+                USING (date, stk_code, factor))
+        WHERE abs(e) < 1e-12 AND mv > 0 GROUP BY date, unit_id, factor)"""
+
+
+_VALUE_PANEL = f"(SELECT date, stk_code, {market.YIELD_COLUMNS} FROM {_RATIOS})"
+
+UNIT_ZERO_FILL_AUDIT = statement(f"""
+    {_zeros("unit_factor_basic", _BASIC, _BASIC_PANEL)}
+    UNION ALL {_zeros("unit_factor_tech", _TECHNICAL, _TECHNICAL_PANEL)}
+    UNION ALL {_zeros("unit_factor_value", _VALUE, _VALUE_PANEL)}
+    UNION ALL {_zeros("unit_factor_style", _STYLE, "(FROM scores WHERE size IS NOT NULL)")}""")
+
+UNIT_VALUE_AT_RISK = statement("""
+    WITH returns AS (
+        SELECT date AS scenario, stk_code, adj_close / before - 1 AS earned
+        FROM (
+            SELECT *, lag(adj_close) OVER (PARTITION BY stk_code ORDER BY date) AS before
+            FROM price_panel)
+        WHERE adj_close > 0 AND before > 0),
+    scenarios AS (
+        FROM (SELECT DISTINCT date FROM holdings)
+        JOIN (SELECT DISTINCT date AS scenario FROM stock_quotes) ON scenario <= date
+        QUALIFY row_number() OVER (PARTITION BY date ORDER BY scenario DESC) <= 243),
+    replayed AS NOT MATERIALIZED (
+        FROM positions JOIN scenarios USING (date) LEFT JOIN returns USING (scenario, stk_code)),
+    worst AS (
+        SELECT date, unit_id, coalesce(-sum(weight * earned), 0) AS loss
+        FROM replayed GROUP BY date, unit_id, scenario
+        QUALIFY row_number() OVER (PARTITION BY date, unit_id ORDER BY loss DESC)
+            <= ceil(count(*) OVER (PARTITION BY date, unit_id) / 20)),
+    unpriced AS (
+        SELECT date, unit_id, sum(gross) AS gross
+        FROM (
+            SELECT date, unit_id, max(abs(weight)) AS gross
+            FROM replayed GROUP BY date, unit_id, stk_code HAVING count(earned) = 0)
+        GROUP BY ALL)
+    SELECT date, unit_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall,
+        coalesce(max(gross), 0) AS unpriced_weight
+    FROM worst LEFT JOIN unpriced USING (date, unit_id) GROUP BY ALL""")

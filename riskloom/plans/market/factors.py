@@ -19,10 +19,6 @@ HORIZONS = (20, 40, 60, 90, 120, 243)
 
 SIZE_FACTORS = ("mv", "float_mv", "mv_log", "float_mv_log")
 AGE_FACTORS = ("list_years", "list_years_log")
-TECHNICAL_FACTORS = (
-    "distance_1y",
-    *(f"{kind}{horizon}" for horizon in HORIZONS for kind in ("mom", "std", "turn")),
-)
 # Each valuation yield, and the price ratio whose reciprocal it is.
 YIELDS = {"ep_ttm": "pe_ttm", "bp_lf": "pb_lf", "sp_ttm": "ps_ttm"}
 
@@ -76,13 +72,18 @@ def with_distance_from_high(panel: DataFrame) -> DataFrame:
     return highs.withColumn("distance_1y", relative_change("adj_close", "high_1y"))
 
 
-def technical_factors(trading_panel: DataFrame) -> DataFrame:
-    """All nineteen technical factors at once, so that they share their passes over the rows."""
-    changes = with_momentum(_with_daily_turnover(trading_panel), [1, *HORIZONS])
+def technical_names(horizons: Sequence[int] = HORIZONS) -> list[str]:
+    kinds = ("mom", "std", "turn")
+    return ["distance_1y", *(f"{kind}{horizon}" for horizon in horizons for kind in kinds)]
+
+
+def technical_factors(trading_panel: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """All the technical factors at once, so that they share their passes over the rows."""
+    changes = with_momentum(_with_daily_turnover(trading_panel), [1, *horizons])
     daily = _annualised(changes.withColumnRenamed("mom1", "ret")).drop("vol", "free_share")
-    wanted = {"distance_1y": _YEARLY_HIGH} | _volatilities(HORIZONS) | _mean_turnovers(HORIZONS)
+    wanted = {"distance_1y": _YEARLY_HIGH} | _volatilities(horizons) | _mean_turnovers(horizons)
     panel = _as_price_changes(with_trailing(daily, wanted), ["distance_1y"])
-    return panel.select("date", "stk_code", *TECHNICAL_FACTORS)
+    return panel.select("date", "stk_code", *technical_names(horizons))
 
 
 def _annualised(panel: DataFrame) -> DataFrame:

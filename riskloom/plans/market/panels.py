@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.panel import DateAxis, fill_forward
+from riskloom.operators.latest import latest_per_key
+from riskloom.operators.panel import DateAxis, dates_and_stocks, fill_forward
 from riskloom.period import Period
 from riskloom.sources.tables import (
     DERIVATIVE_A,
@@ -32,11 +33,11 @@ def merge_markets(
     a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK_STAND_INS
 ) -> DataFrame:
     """Both size and valuation tables under the A names. An A row overrides an HK row of its key."""
-    hk_measures = (f"{stand_ins.get(name, name)} AS hk_{name}" for name in MEASURES)
-    both = a.withColumn("in_a", F.lit(True)).join(
-        hk.selectExpr(*STOCK_DAY, *hk_measures), list(STOCK_DAY), "full"
+    from_hk = (f"{stand_ins.get(name, name)} AS {name}" for name in MEASURES)
+    both = a.selectExpr(*STOCK_DAY, *MEASURES, "true AS in_a").union(
+        hk.selectExpr(*STOCK_DAY, *from_hk, "false")
     )
-    return both.selectExpr(*STOCK_DAY, *(f"IF(in_a, {m}, hk_{m}) AS {m}" for m in MEASURES))
+    return latest_per_key(both, STOCK_DAY, "in_a").drop("in_a")
 
 
 def trading_days(
@@ -50,9 +51,15 @@ def trading_days(
 class Market:
     """A source's quotes and size and valuation data. Nothing dated outside ``period`` is seen."""
 
-    def __init__(self, source: Source, period: Period | None = None) -> None:
+    def __init__(
+        self,
+        source: Source,
+        period: Period | None = None,
+        stand_ins: Mapping[str, str] = HK_STAND_INS,
+    ) -> None:
         self._source = source
         self._period = period
+        self._stand_ins = stand_ins
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -69,11 +76,10 @@ class Market:
     @cached_property
     def derivatives(self) -> DataFrame:
         """Size and valuation of both markets as delivered, unfilled."""
-        return merge_markets(*self.derivative_tables)
+        return merge_markets(*self.derivative_tables, self._stand_ins)
 
-    def derivative_dates(self, period: Period | None = None) -> DateAxis:
-        tables = self.derivative_tables
-        return DateAxis.of(*(table.where(period.covers()) if period else table for table in tables))
+    def derivative_dates(self) -> DateAxis:
+        return DateAxis.of(*self.derivative_tables)
 
     def prices(self) -> DataFrame:
         """The quotes that have an ``adj_close``."""
@@ -91,13 +97,14 @@ class Market:
         axis = self.derivative_dates() if axis is None else axis
         return fill_forward(self.derivatives, axis, measures)
 
-    def trading_panel(self) -> DataFrame:
+    def trading_panel(self, axis: DateAxis | None = None) -> DataFrame:
         """Latest ``adj_close``, ``vol`` and ``free_share`` from each stock's first quote on."""
         quotes = self.quotes.select(*STOCK_DAY, "adj_close", "vol", F.lit(True).alias("quoted"))
         shares = self.derivatives.select(*STOCK_DAY, "free_share")
         observations = quotes.unionByName(shares, allowMissingColumns=True)
         measures = ["adj_close", "vol", "free_share", "quoted"]
-        return fill_forward(observations, self.quote_dates, measures).where("quoted").drop("quoted")
+        axis = self.quote_dates if axis is None else axis
+        return fill_forward(observations, axis, measures).where("quoted").drop("quoted")
 
 
 def prices_with_staleness(market: Market, limit: int) -> DataFrame:

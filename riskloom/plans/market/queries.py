@@ -127,5 +127,6 @@ def factor_rank_correlation(spark: SparkSession, data_dir: str, dates_ahead: int
 def style_factor_returns(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """What one unit of each style earned over the next day, with the other styles held equal."""
     feeds = Feeds(spark, data_dir)
-    stocks = research.with_next_returns(feeds.read(STYLE_FACTORS), Market(feeds).price_panel())
+    returns = research.next_returns(Market(feeds).price_panel())
+    stocks = research.with_next_returns(feeds.read(STYLE_FACTORS), returns)
     return research.factor_returns(stocks, penalty)

@@ -45,6 +45,14 @@ def stock_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.crowding(held, Market(feeds).derivative_panel(["float_mv"], DateAxis.of(held)))
 
 
+def unit_active_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each portfolio departs from the market, stock by stock: 0 is an index fund."""
+    feeds = Feeds(spark, data_dir)
+    held = feeds.read(HOLDINGS)
+    float_values = Market(feeds).derivative_panel(["float_mv"], DateAxis.of(held))
+    return positions.active_share(held, float_values)
+
+
 def holdings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each portfolio's positions add up to the stock value in its own records."""
     feeds = Feeds(spark, data_dir)

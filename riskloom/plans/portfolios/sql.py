@@ -1,6 +1,6 @@
 """What the position and similarity queries return, in DuckDB SQL."""
 
-from riskloom.plans.common_sql import IN_REPORT, as_of, json_number, statement, valid_messages
+from riskloom.plans.common_sql import IN_REPORT, as_of, grid, json_number, statement, valid_messages
 
 _LONG_AND_SHORT = """
     count(*) FILTER (mv > 0) AS n_long, count(*) FILTER (mv < 0) AS n_short,
@@ -33,14 +33,15 @@ UNIT_WEIGHT_TURNOVER = statement("""
         SELECT *, lag(date) OVER (PARTITION BY unit_id ORDER BY date) AS previous_date
         FROM (SELECT DISTINCT date, unit_id FROM holdings) QUALIFY previous_date IS NOT NULL),
     stocks AS (
-        SELECT s.*, stk_code, coalesce(max(weight) FILTER (p.date = s.date), 0) AS now,
-            coalesce(max(weight) FILTER (p.date = previous_date), 0) AS before
+        SELECT s.*, stk_code, bool_or(p.date = s.date) AS is_held,
+            bool_or(p.date = previous_date) AS was_held, bool_or(weight IS NULL) AS is_unknown,
+            sum(if(p.date = s.date, weight, -weight)) AS change
         FROM steps s JOIN positions p ON p.unit_id = s.unit_id AND p.date IN (s.date, previous_date)
-        GROUP BY ALL)
-    SELECT date, unit_id, previous_date, count(*) FILTER (before = 0 AND now <> 0) AS n_opened,
-        count(*) FILTER (before <> 0 AND now = 0) AS n_closed,
-        sum(abs(now - before)) / 2 AS turnover
-    FROM stocks GROUP BY ALL""")
+        WHERE mv IS DISTINCT FROM 0 GROUP BY ALL)
+    SELECT date, unit_id, previous_date, count(*) FILTER (NOT was_held) AS n_opened,
+        count(*) FILTER (NOT is_held) AS n_closed, count(*) FILTER (is_unknown) AS n_unknown,
+        coalesce(sum(abs(change)) FILTER (NOT is_unknown), 0) / 2 AS turnover
+    FROM steps LEFT JOIN stocks USING (date, unit_id, previous_date) GROUP BY ALL""")
 
 STOCK_CROWDING = statement(f"""
     SELECT date, stk_code, count(*) AS n_units, sum(mv) AS held_mv,
@@ -93,3 +94,20 @@ PORTFOLIO_FAMILIES = statement(f"""
     reached(unit_id, member) AS (
         FROM links UNION SELECT unit_id, there FROM reached JOIN links ON here = member)
     SELECT unit_id, min(member) AS family_id, count(*) AS family_size FROM reached GROUP BY ALL""")
+
+UNIT_ACTIVE_SHARE = statement(f"""
+    WITH market AS (
+        SELECT date, stk_code, float_mv / sum(float_mv) OVER (PARTITION BY date) AS in_market
+        FROM {as_of(grid("holdings", "derivatives"), "derivatives", "float_mv")}
+        WHERE float_mv > 0),
+    book AS (
+        SELECT date, unit_id, stk_code,
+            weight / sum(weight) OVER (PARTITION BY date, unit_id) AS in_book
+        FROM positions WHERE mv > 0 AND weight > 0)
+    SELECT date, unit_id, count(in_book) AS n_positions, count(*) - count(in_market) AS n_outside,
+        if(count(in_market) > 0, sum(abs(coalesce(in_book, 0) - coalesce(in_market, 0))) / 2, NULL)
+            AS active_share
+    FROM book
+    FULL JOIN (FROM (SELECT DISTINCT date, unit_id FROM book) JOIN market USING (date))
+        USING (date, unit_id, stk_code)
+    GROUP BY ALL""")

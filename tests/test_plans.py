@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from riskloom import Period
+from riskloom import Feeds, Period
 from riskloom.cli import QUERIES
+from riskloom.operators.panel import DateAxis
 from riskloom.plans.exposure.jobs import supplied_style_exposures
 from riskloom.plans.market import factors
 from riskloom.plans.market.panels import Market
+from riskloom.sources.tables import HOLDINGS
 from tests.frames import final_plan
 
 
@@ -29,6 +31,14 @@ def test_the_date_range_reaches_every_scan(feeds, capsys):
         assert "GreaterThanOrEqual(date,2024-02-01), LessThanOrEqual(date,2024-02-29)" in scan
 
 
+def test_only_dates_with_holdings_are_read_and_clipped(spark, data_dir, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    [scan] = scans(final_plan(QUERIES["factor_exposure"](spark, data_dir), capsys), "style_factors")
+    pushed = re.search(r"PushedFilters: .*In\(date, \[(.*?)\]", scan)[1]
+    held = DateAxis.of(Feeds(spark, data_dir).read(HOLDINGS))
+    assert sorted(pushed.split(",")) == list(map(str, held.days))
+
+
 def test_only_the_needed_columns_are_read(spark, awkward_dir, capsys):
     [scan] = scans(final_plan(QUERIES["daily_returns"](spark, awkward_dir), capsys), "stock_quotes")
     assert "ReadSchema: struct<load_id:bigint,date:date,stk_code:string,adj_close:double>" in scan
