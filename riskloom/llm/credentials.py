@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import ROW, keyed_texts, unused_name, with_results, working_table
+from riskloom.llm.documents import (
+    ROW,
+    keyed_texts,
+    unused_name,
+    with_rare_results,
+    with_results,
+    working_table,
+)
 from riskloom.llm.spans import masked
 
 REACH = 256
@@ -81,17 +88,18 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A null or empty text has no spans. Each row is scanned whole and gets the result of its own
     text, whether its ``doc_id`` is null or repeated.
     """
-    return _with_spans(docs, "secrets", reach)
+    found = with_results(docs, _spans(docs, "secrets", reach))
+    return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """Put ``mask`` in place of what ``find_secrets`` finds. Only ``text`` changes."""
     spans = unused_name()
-    found = _with_spans(docs, spans, reach)
+    found = with_rare_results(docs, working_table(_spans(docs, spans, reach)))
     return found.withColumn("text", masked(F.col("text"), F.col(spans), mask)).drop(spans)
 
 
-def _with_spans(docs: DataFrame, name: str, reach: int) -> DataFrame:
+def _spans(docs: DataFrame, name: str, reach: int) -> DataFrame:
     if reach < 1:
         raise ValueError("reach must be at least one character")
     candidates = working_table(_candidates(keyed_texts(docs)))
@@ -100,8 +108,7 @@ def _with_spans(docs: DataFrame, name: str, reach: int) -> DataFrame:
     spans = F.transform(
         ordered, lambda span: F.struct(*(span[key].alias(key) for key in ("kind", "start", "end")))
     )
-    found = with_results(docs, reported.groupBy(*ROW).agg(spans.alias(name)))
-    return found.withColumn(name, F.coalesce(name, F.array()))
+    return reported.groupBy(*ROW).agg(spans.alias(name))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:

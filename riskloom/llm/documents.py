@@ -41,6 +41,18 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return keyed.join(found, same, "left").drop(doc_id, text_key, own_key)
 
 
+def with_rare_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """``with_results`` for a working table that covers few rows. The other texts are not shuffled,
+    at the price of a second scan."""
+    key = unused_name()
+    wanted = results.select(F.xxhash64(*ROW).alias(key))
+    keyed = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    maybe, others = (sieved(keyed, wanted, key, how).drop(key) for how in ("semi", "anti"))
+    added = [name for name in results.columns if name not in ROW]
+    nulls = dict.fromkeys(added, F.lit(None))
+    return with_results(maybe, results).union(others.drop(*added).withColumns(nulls))
+
+
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, computing the struct once."""
     name = unused_name()
@@ -49,6 +61,20 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The rows whose ``key`` may be in ``wanted``, so that a join need not shuffle all the others.
+
+    What is broadcast is a bitmap of at most 2^20 words. The more keys it holds, the more rows pass.
+    With ``how="anti"``, the other rows are returned.
+    """
+    word, bits = unused_name(), unused_name()
+    own_word = F.shiftrightunsigned(F.xxhash64(key), 44)
+    own_bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+    is_set = (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 

@@ -30,6 +30,7 @@ from riskloom.llm.documents import (
     keyed_texts,
     unused_name,
     with_fields,
+    with_rare_results,
     with_results,
     working_table,
 )
@@ -62,7 +63,8 @@ def remove_repeated_passages(
     no part. Repeats within one ``doc_id``, such as a repeated row, don't count against each other.
     A task holds one block, plus the longest text.
     """
-    marked = _with_repeats(docs, "repeats", min_words, seed_words, block_bytes)
+    marked = with_results(docs, _repeats(docs, "repeats", min_words, seed_words, block_bytes))
+    marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
     return with_fields(marked, in_slices(_cut, _CUT, F.col("text").cast("string"), "repeats"))
 
 
@@ -75,7 +77,7 @@ def drop_repeated_passages(
     """Cut texts as ``remove_repeated_passages`` does, but add no column, and leave out the rows
     that had words and lost them all."""
     name = unused_name()
-    marked = _with_repeats(docs, name, min_words, seed_words, block_bytes)
+    marked = with_rare_results(docs, _repeats(docs, name, min_words, seed_words, block_bytes))
     cut = F.array(in_slices(_cut, _CUT, F.col("text").cast("string"), name))
     # A plain filter would have Spark cut each text a second time.
     left = F.filter(cut, lambda row: (row["n_removed"] < row["n_words"]) | (row["n_words"] == 0))
@@ -100,7 +102,7 @@ def longest_repeats(
     return with_results(docs, longest).fillna(0, ["repeat_words"])
 
 
-def _with_repeats(
+def _repeats(
     docs: DataFrame, name: str, min_words: int, seed_words: int | None, block_bytes: int
 ) -> DataFrame:
     seed_words = seed_words or max(2, math.ceil(min_words / 4))
@@ -109,8 +111,7 @@ def _with_repeats(
         candidates = survivors
     last = _Level(min_words, min_words, _count_blocks(candidates, block_bytes), decisive=True)
     runs = F.sort_array(F.collect_set(F.struct("start", "n_words"))).alias(name)
-    repeats = working_table(last.apply(candidates).groupBy(*ROW).agg(runs))
-    return with_results(docs, repeats).withColumn(name, F.coalesce(name, F.array()))
+    return working_table(last.apply(candidates).groupBy(*ROW).agg(runs))
 
 
 def _whole_texts(docs: DataFrame) -> DataFrame:
