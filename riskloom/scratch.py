@@ -47,6 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """One task per core, for narrow rows in a job whose partitions are sized for wide ones.
+
+    A task still works through its shuffle partitions one at a time, so it needs no more memory.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
