@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import keyed_texts, working_table
+from riskloom.scratch import per_core
 
 # Keeps the broadcast of a sample's ids to some tens of megabytes.
 MAX_TRAINING_ROWS = 1_000_000
@@ -25,10 +26,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     texts, label = keyed_texts(docs), F.col(column).cast("int")
     votes = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     present = votes.where("label IN (0, 1)").join(texts, "doc_id", "left_semi")
-    chosen = working_table(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    by_hash = per_core(present).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = working_table(by_hash.limit(max_rows))
     found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
-    sample = found.agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
-    return working_table(sample.select("text", "label").distinct())
+    sample = per_core(found.agg(F.coalesce(F.min("text"), F.lit("")).alias("text")))
+    return working_table(per_core(sample.select("text", "label").distinct()))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
