@@ -20,6 +20,7 @@ from riskloom.llm.batches import in_slices
 from riskloom.llm.documents import (
     ROW,
     keyed_texts,
+    sieved,
     unused_name,
     with_fields,
     with_results,
@@ -120,7 +121,8 @@ def _clusters(sets: DataFrame, minhash: MinHash, threshold: float, tile_rows: in
     )
     # Near copies meet in most bands, and one bucket with the same members is enough.
     shared = rosters.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group"))
-    members = lookup_join(banded, shared, ["group"], "left_semi").join(sets, "node")
+    shared = working_table(shared.select("group"))
+    members = lookup_join(sieved(banded, shared, "group"), shared, ["group"]).join(sets, "node")
     lowest = minhash.lowest_estimate(threshold)
 
     def plausible(signatures: pa.ChunkedArray, n_probes: int) -> np.ndarray:
@@ -147,7 +149,7 @@ def _confirm(
     clustered = clusters.select(F.col("component").alias("group"), ends).distinct()
     share = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1)) / tile_rows
     members = (
-        texts.withColumn("node", F.struct(*ROW))
+        sieved(texts.withColumn("node", F.struct(*ROW)), clusters.select(ends), "node")
         .join(clustered, "node")
         .dropDuplicates(["node"])
         .select("group", "node", F.col("text").alias("payload"), share.alias("share"))
