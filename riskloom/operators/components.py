@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup_join
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, per_core
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Those smallest nodes are not listed themselves; ``component_of`` fills them in.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = materialize(links.select(*ends).where("high <> low").distinct())
+    edges = materialize(per_core(links.select(*ends).where("high <> low").distinct()))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(per_core(_small_star(per_core(_large_star(edges)))))
     return edges.toDF("node", "component")
 
 
@@ -32,7 +32,8 @@ def component_of(rows: DataFrame, node: str, components: DataFrame, name: str) -
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min(edges["low"]).alias("lowest"))
+    lowest = F.min(edges["low"]).alias("lowest")
+    return per_core(edges.groupBy(F.col("high").alias(name)).agg(lowest))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,4 +52,4 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that hangs on a lower one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
     nodes = ends.groupBy("node").agg((F.bool_or("hangs") & (F.count("*") > 1)).alias("open"))
-    return nodes.where("open").isEmpty()
+    return per_core(nodes.where("open")).isEmpty()
