@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.documents import shuffle_partitions, working_table
 from riskloom.operators.components import connected_components
 from riskloom.operators.joins import lookup_join
+from riskloom.scratch import per_core
 
 # From payloads and a number n: whether each of the first n is linked with each payload.
 Linked = Callable[[pa.ChunkedArray, int], np.ndarray]
@@ -33,14 +34,15 @@ def components_within_groups(members: DataFrame, linked: Linked) -> DataFrame:
     takes up. It is read several times and should be a working table.
     """
     sizes = members.groupBy("group").agg(_tiles_needed("n_chunks"), F.count("*").alias("n_members"))
-    large = working_table(sizes.where("n_chunks > 1"))
+    large = working_table(per_core(sizes.where("n_chunks > 1")))
     if large.isEmpty():
         tiles = members.withColumns({"tile": F.lit(0), "role": F.lit(_PROBE)})
         return connected_components(_forests(tiles, linked).select("node", "root"))
 
     forests = working_table(_forests(_chunks_with_pivots(members, large), linked))
     crowded = lookup_join(members, large, ["group"])
-    strays = working_table(crowded.join(_cores(forests, large), ["group", "node"], "left_anti"))
+    strays = crowded.join(_cores(forests, large), ["group", "node"], "left_anti")
+    strays = working_table(per_core(strays))
     if not strays.isEmpty():
         forests = forests.union(_forests(_strays_against_chunks(strays, crowded), linked))
     return connected_components(forests.select("node", "root"))
@@ -69,13 +71,13 @@ def _chunks_with_pivots(members: DataFrame, large: DataFrame) -> DataFrame:
 
 def _cores(forests: DataFrame, large: DataFrame) -> DataFrame:
     trees = lookup_join(forests, large, ["group"], "left_semi")
-    sizes = trees.groupBy("group", "root").count()
+    sizes = per_core(trees.groupBy("group", "root").count())
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    return lookup_join(trees, largest, ["group", "root"], "left_semi")
+    return lookup_join(trees, per_core(largest), ["group", "root"], "left_semi")
 
 
 def _strays_against_chunks(strays: DataFrame, crowded: DataFrame) -> DataFrame:
-    parts = working_table(strays.groupBy("group").agg(_tiles_needed("n_parts")))
+    parts = working_table(per_core(strays.groupBy("group").agg(_tiles_needed("n_parts"))))
 
     def dealt(rows: DataFrame, role: int, part: Column, chunk: Column) -> DataFrame:
         placed = lookup_join(rows, parts, ["group"]).withColumns({"part": part, "chunk": chunk})
@@ -104,7 +106,7 @@ def _forests(tiles: DataFrame, linked: Linked) -> DataFrame:
     rows = tiles.select("group", "tile", "role", "node", "payload")
     # Tiles are much more work than their bytes suggest, so their tasks must not be merged.
     dealt = rows.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
-    return dealt.groupBy("group", "tile").applyInArrow(forest, schema)
+    return per_core(dealt.groupBy("group", "tile").applyInArrow(forest, schema))
 
 
 def _roots(links: np.ndarray) -> np.ndarray:

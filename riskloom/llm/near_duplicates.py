@@ -30,6 +30,7 @@ from riskloom.llm.linking import components_within_groups
 from riskloom.llm.minhash import SKETCH, MinHash, intersection_sizes, shingle_sets
 from riskloom.operators.components import component_of
 from riskloom.operators.joins import lookup_join
+from riskloom.scratch import per_core
 
 # A longer text takes up more than one place in a tile.
 _BYTES_PER_PLACE = 8192
@@ -121,7 +122,7 @@ def _clusters(sets: DataFrame, minhash: MinHash, threshold: float, tile_rows: in
     )
     # Near copies meet in most bands, and one bucket with the same members is enough.
     shared = rosters.where("size > 1").groupBy("size", "roster").agg(F.min("group").alias("group"))
-    shared = working_table(shared.select("group"))
+    shared = working_table(per_core(shared.select("group")))
     members = lookup_join(sieved(banded, shared, "group"), shared, ["group"]).join(sets, "node")
     lowest = minhash.lowest_estimate(threshold)
 
@@ -130,7 +131,7 @@ def _clusters(sets: DataFrame, minhash: MinHash, threshold: float, tile_rows: in
 
     share = F.lit(1 / tile_rows).alias("share")
     members = members.select("group", "node", F.col("signature").alias("payload"), share)
-    return components_within_groups(working_table(members), plausible)
+    return components_within_groups(working_table(per_core(members)), plausible)
 
 
 def _confirm(
@@ -146,7 +147,7 @@ def _confirm(
         return scale * shared >= needed * (sizes[:n_probes, None] + sizes - shared)
 
     ends = F.explode(F.array("node", "component")).alias("node")
-    clustered = clusters.select(F.col("component").alias("group"), ends).distinct()
+    clustered = per_core(clusters.select(F.col("component").alias("group"), ends).distinct())
     share = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1)) / tile_rows
     members = (
         sieved(texts.withColumn("node", F.struct(*ROW)), clusters.select(ends), "node")
@@ -154,4 +155,4 @@ def _confirm(
         .dropDuplicates(["node"])
         .select("group", "node", F.col("text").alias("payload"), share.alias("share"))
     )
-    return components_within_groups(working_table(members), similar)
+    return components_within_groups(working_table(per_core(members)), similar)
