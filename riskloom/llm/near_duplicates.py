@@ -73,7 +73,6 @@ def drop_near_duplicates(
     found = _components(docs, shingle_words, threshold, minhash, tile_rows)
     dropped = found.where("NOT kept").select(F.struct(*ROW).alias(key))
     own_key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_key)")
-    # The join reuses the shuffle of this window, so the texts travel once.
     first = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
     distinct = docs.withColumn(key, own_key).withColumn(copy, first).where(F.col(copy) == 1)
     return distinct.join(dropped, key, "left_anti").drop(key, copy)
