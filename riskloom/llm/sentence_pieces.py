@@ -6,8 +6,8 @@ shared-prefix Viterbi. The ``sentencepiece`` library only supplies the vocabular
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ class PieceCodec:
         self._padded = np.zeros(len(surfaces), bool)
         if self._normalize("a").startswith(_MARK):
             self._padded[[n for piece, n in self._ids.items() if piece.startswith(_MARK)]] = True
-        self._breaks_lines = bool(self._byte_ids) and not any("\n" in piece for piece in self._ids)
+        self._apart = _unjoined_bytes(self._ids)
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._lattice = Lattice(scores, _has_merges(definition))
         self._cache = WordCache(self._encode_words)
@@ -115,15 +115,16 @@ class PieceCodec:
         return pc.if_else(lists.is_valid(), texts, None)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Where no piece reaches across: at the first of a run of marks, and around line breaks."""
+        """Where no piece reaches across: at the first of a run of marks, and between two
+        characters that no piece joins, such as a letter and a comma."""
         first, second, third = _MARK.encode()
         marks = np.zeros(len(data), bool)
         marks[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
         cuts = marks.copy()
         cuts[3:] &= ~marks[:-3]
-        if self._breaks_lines:
-            breaks = data == ord("\n")
-            cuts[1:] |= breaks[1:] | breaks[:-1]
+        # Without byte pieces, a run of unknown characters is one id and must stay whole.
+        if self._byte_ids:
+            cuts[1:] |= self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return cuts
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
@@ -131,6 +132,8 @@ class PieceCodec:
         return [encoded[word] for word in words]
 
     def _to_ids(self, pieces: list[str]) -> list[int]:
+        if None not in (ids := list(map(self._ids.get, pieces))):
+            return ids
         ids = []
         for known, run in groupby(pieces, self._ids.__contains__):
             if known:
@@ -142,6 +145,15 @@ class PieceCodec:
         return ids
 
 
+def _unjoined_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether a character begins between them and no piece holds them both."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        apart[pair] = False
+    return apart.ravel()
+
+
 def _has_merges(definition: bytes) -> bool:
     """Whether the model is BPE and not unigram, which the library doesn't tell."""
     kind = _UNIGRAM

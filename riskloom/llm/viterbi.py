@@ -14,6 +14,9 @@ from itertools import pairwise
 # SentencePiece scores an unknown character so far below its worst piece.
 _UNKNOWN_PENALTY = 10
 
+# A prefix's best score, the last piece on that path, and its end that a piece could still extend.
+_State = tuple[float, str, str]
+
 
 class Lattice:
     """Segments words into pieces with the given ``scores``; unknown characters stand alone.
@@ -26,56 +29,63 @@ class Lattice:
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
         self._scores = dict(scores)
-        self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
         self._unknown = min(scores.values(), default=0) - _UNKNOWN_PENALTY
+        self._advance = lru_cache(1 << 16)(self._pieces_ending)
         self._may_follow = lru_cache(1 << 18)(self._stay_apart) if merges else None
         self.n_states = 0
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces, in sorted order. ``n_states`` counts the prefixes scored."""
-        forward, last, previous = [0.0], [""], ""
+        path, previous = [(0.0, "", "")], ""
         for word in sorted(words):
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del forward[shared + 1 :], last[shared + 1 :]
-            self._extend(word, forward, last)
+            del path[shared + 1 :]
+            self._extend(path, word[shared:])
             self.n_states += len(word) - shared
 
             pieces, end = [], len(word)
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
+                pieces.append(path[end][1])
+                end -= len(pieces[-1])
             yield word, pieces[::-1]
             previous = word
 
-    def _extend(self, word: str, forward: list[float], last: list[str]) -> None:
-        """Append the best score and the last piece of each prefix that the stacks don't cover."""
-        scores, endings, may_follow = self._scores, self._endings, self._may_follow
-        for end in range(len(last), len(word) + 1):
-            earliest = end - 1
-            while earliest and word[earliest - 1 : end] in endings:
-                earliest -= 1
+    def _extend(self, path: list[_State], characters: str) -> None:
+        advance, may_follow, unfinished = self._advance, self._may_follow, path[-1][2]
+        for character in characters:
+            unfinished, candidates = advance(unfinished + character)
             best, chosen = -math.inf, ""
-            for start in range(earliest, end):
-                piece = word[start:end]
-                alone = start == end - 1
-                score = scores.get(piece, self._unknown if alone else None)
-                if score is None or (may_follow and not (alone or may_follow(last[start], piece))):
-                    continue
-                if forward[start] + score > best:
-                    best, chosen = forward[start] + score, piece
-                if may_follow:
+            for piece, size, score in candidates:
+                so_far, before, _ = path[-size]
+                if may_follow is None:
+                    if so_far + score > best:
+                        best, chosen = so_far + score, piece
+                elif size == 1 or may_follow(before, piece):
+                    best, chosen = so_far + score, piece
                     break
-            forward.append(best)
-            last.append(chosen)
+            path.append((best, chosen, unfinished))
+
+    def _pieces_ending(self, text: str) -> tuple[str, tuple[tuple[str, int, float], ...]]:
+        """The text's longest end that begins a piece, and the pieces it ends in, longest first."""
+        ends = [text[start:] for start in range(len(text))]
+        pieces = (end for end in ends if end in self._scores or len(end) == 1)
+        unfinished = next((end for end in ends if end in self._beginnings), "")
+        return unfinished, tuple((p, len(p), self._scores.get(p, self._unknown)) for p in pieces)
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        symbols = list(left + right)
-        while True:
-            gains = [self._scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
-            best = max(gains, default=-math.inf)
-            if best == -math.inf:
-                return symbols == ([left, right] if left else [right])
+        """Merge the best pair, the leftmost of equals, for as long as none crosses the border."""
+        score, symbols, border = self._scores.get, [*left, *right], len(left)
+        gains = [score(one + other, -math.inf) for one, other in pairwise(symbols)]
+        while gains and (best := max(gains)) > -math.inf:
             at = gains.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            if at == border - 1:
+                return False
+            border -= at < border
+            symbols[at] += symbols.pop(at + 1)
+            del gains[at]
+            for beside in range(max(at - 1, 0), min(at + 1, len(gains))):
+                gains[beside] = score(symbols[beside] + symbols[beside + 1], -math.inf)
+        return symbols[-1] == right
