@@ -13,7 +13,7 @@ from riskloom.llm.packing import pack_documents
 from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import QualityModel, judge_quality
 from riskloom.llm.repeated_passages import remove_repeated_passages
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import encode_and_verify
 from riskloom.llm.toxicity import ToxicityModel, score_toxicity
 from riskloom.llm.vector_search import ApproximationFile, to_fixed_point
 
@@ -62,13 +62,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    coded = decode_pieces(encode_pieces(_texts(spark, data_dir), PIECE_MODEL), PIECE_MODEL)
-    return coded.select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        "ids",
-        F.expr("decoded <=> text").alias("round_trip"),
-    )
+    coded = encode_and_verify(_texts(spark, data_dir), PIECE_MODEL)
+    n_pieces = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
+    return coded.select("doc_id", n_pieces.alias("n_pieces"), "ids", "round_trip")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

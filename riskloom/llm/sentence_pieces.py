@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.arrays import offsets_of, to_lists
+from riskloom.llm.arrays import offsets_of, to_lists, to_structs
 from riskloom.llm.batches import in_slices, per_worker
+from riskloom.llm.documents import with_fields
 from riskloom.llm.viterbi import Lattice
 from riskloom.llm.word_cache import WordCache, read_vocabulary
 from riskloom.llm.words import Texts
@@ -59,6 +60,20 @@ def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
     return rows.withColumn("decoded", in_slices(decode, "string", "ids"))
 
 
+def encode_and_verify(docs: DataFrame, model: str) -> DataFrame:
+    """``encode_pieces``, with ``round_trip``: whether decoding the ids gives the text back, as it
+    does for null. Both steps share one worker, and so one copy of the model and its caches."""
+    definition = _checked(model)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        codec = per_worker(PieceCodec, definition)
+        ids = codec.encode(texts)
+        return to_structs(ids=ids, round_trip=pc.equal(codec.decode(ids), texts).fill_null(True))
+
+    returns = "ids array<int>, round_trip boolean"
+    return with_fields(docs, in_slices(encode, returns, F.col("text").cast("string")))
+
+
 def _checked(model: str) -> bytes:
     """The model's file, refused here if tasks would refuse it."""
     definition = read_vocabulary(model)

@@ -6,9 +6,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.queries import PIECE_MODEL
-from riskloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_and_verify, encode_pieces
 from riskloom.llm.viterbi import Lattice
 from riskloom.llm.word_cache import read_vocabulary
+from tests.frames import rows_of
 from tests.llm.corpus import documents, odd_rows
 
 PARTS = [*"aaabehnst  \n\t.,-=1é漢\N{UNICORN FACE}", "the", "ing", "    ", "<s>", "<0x41>"]
@@ -43,6 +44,16 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark):
         assert row["decoded"] == row["text"]
 
 
+def test_only_the_mark_for_a_space_fails_the_round_trip(spark):
+    docs = documents(spark, enumerate(["a a", "a▁a", "", None]), "round_trip")
+    assert rows_of(encode_and_verify(docs, PIECE_MODEL), "doc_id", "ids", "round_trip") == [
+        (0, [264, 264], True),
+        (1, [264, 264], False),
+        (2, [], True),
+        (3, None, True),
+    ]
+
+
 def test_a_unigram_model_gets_its_most_likely_pieces():
     rng = random.Random(12)
     pieces = {"".join(rng.choices("abehnst", k=rng.randint(1, 4))) for _ in range(400)}
