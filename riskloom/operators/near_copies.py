@@ -3,9 +3,9 @@
 Three steps keep the number of comparisons down without losing a link that matters:
 
 * Identical books count as one.
-* Similar books must share one of their rarest stocks (prefix filtering, Xiao et al., 2008), so a
-  stock that everybody holds brings no books together.
-* Where many books do share a rare stock, they are mostly near copies. MinHash links these to one
+* Similar books must share two of their rarest stocks (prefix filtering, Xiao et al., 2008). Single
+  stocks all become common as units grow, but pairs of the rarer ones hardly do.
+* Where many books do share such a pair, they are mostly near copies. MinHash links these to one
   another with a few comparisons each, and books that are already linked are not compared again.
 """
 
@@ -22,6 +22,8 @@ from riskloom.operators.ranking import largest_group, with_rank
 from riskloom.scratch import materialize
 
 CROWD = 64
+# Books of more stocks have too many pairs of them, and meet on single stocks.
+_BROAD = 96
 _BANDS = 6
 _HASHES_PER_BAND = 3
 
@@ -31,7 +33,7 @@ def families(books: DataFrame, similarity: Fraction, crowd: int = CROWD) -> Data
 
     ``books`` has one row per ``unit_id`` and ``stk_code``. Two units are linked if the stocks in
     both books are at least ``similarity`` of the stocks in either. Near copies are sought first
-    once more than ``crowd`` books share a rare stock.
+    once more than ``crowd`` books meet in one place.
     """
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
@@ -39,9 +41,11 @@ def families(books: DataFrame, similarity: Fraction, crowd: int = CROWD) -> Data
     units = materialize(_with_originals(books))
     originals = units.where("unit_id = original").select("unit_id", "size")
     books = materialize(lookup_join(books, originals, ["unit_id"]))
-    rare = materialize(_rarest_stocks(books, similarity))
-    if largest_group(rare, ["stk_code"]) <= crowd:
-        pairs = _candidates(rare, rare, ["stk_code"], similarity)
+    places = materialize(_meeting_places(_rarest_stocks(books, similarity), similarity))
+    visited = places.groupBy("meeting").count().where("count > 1")
+    rare = materialize(lookup_join(places, visited, ["meeting"], "left_semi"))
+    if largest_group(rare, ["meeting"]) <= crowd:
+        pairs = _candidates(rare, rare, ["meeting"], similarity)
         links = _linked(pairs, books, similarity)
     else:
         known = connected_components(_linked(_likely_copies(books), books, similarity))
@@ -68,7 +72,7 @@ def _is_enough(shared: Column, sizes: Column, similarity: Fraction) -> Column:
 
 
 def _rarest_stocks(books: DataFrame, similarity: Fraction) -> DataFrame:
-    """The stocks that could be the rarest that a book shares with a linked one.
+    """The stocks that could be among the two rarest that a book shares with a linked one.
 
     ``remaining`` counts the stock and the book's less rare ones: the most it could then share.
     """
@@ -83,15 +87,38 @@ def _rarest_stocks(books: DataFrame, similarity: Fraction) -> DataFrame:
         ties="lowest",
     )
     remaining = F.col("size") - F.col("place") + 1
-    could_link = _is_enough(remaining, F.col("size") + remaining, similarity)
+    could_link = _is_enough(remaining + 1, F.col("size") + remaining + 1, similarity)
     rare = ranked.where(could_link)
     return rare.select("stk_code", "unit_id", "size", remaining.alias("remaining"))
 
 
+def _meeting_places(rare: DataFrame, similarity: Fraction) -> DataFrame:
+    """The hashes under which a book can be met, with the most stocks it could then share.
+
+    These are of two stocks. Single stocks serve the books that are so small that one shared stock
+    links them, and the broad ones. A book that could be linked with either sort has both.
+    """
+    size, remaining = F.col("size"), F.col("remaining")
+    alone = (size > _BROAD) | _is_enough(F.lit(1), size + 1, similarity)
+    singles = rare.where(alone & _is_enough(remaining, size + remaining, similarity))
+    narrow = rare.where(size * similarity.numerator <= _BROAD * similarity.denominator)
+    ordered = F.sort_array(F.collect_list(F.struct("remaining", "stk_code"))).alias("stocks")
+    pairs = (
+        narrow.groupBy("unit_id", "size")
+        .agg(ordered)
+        .select("*", F.posexplode("stocks").alias("at", "second"))
+        .withColumn("first", F.expr("explode(slice(stocks.stk_code, at + 2, size(stocks)))"))
+    )
+    book = "unit_id", "size"
+    return singles.selectExpr(*book, "xxhash64(stk_code) AS meeting", "remaining").union(
+        pairs.selectExpr(*book, "xxhash64(first, second.stk_code)", "second.remaining + 1")
+    )
+
+
 def _candidates(
     smaller: DataFrame, larger: DataFrame, keys: list[str], similarity: Fraction
 ) -> DataFrame:
-    """Units that meet on a rare stock with enough stocks remaining on both sides to be linked."""
+    """Units that meet with enough stocks remaining on both sides to be linked."""
     smaller = smaller.where(_is_enough(F.col("remaining"), 2 * F.col("size"), similarity))
     larger = larger.withColumnsRenamed({c: f"other_{c}" for c in larger.columns if c not in keys})
     sizes = F.col("size") + F.col("other_size")
@@ -105,19 +132,19 @@ def _candidates(
 
 
 def _candidates_across(known: DataFrame, rare: DataFrame, similarity: Fraction) -> DataFrame:
-    """Candidates, except among the members of each stock's largest ``known`` family."""
+    """Candidates, except among the members of each meeting's largest ``known`` family."""
     rare = materialize(component_of(rare, "unit_id", known, "family"))
-    members = rare.groupBy("stk_code", "family").count()
+    members = rare.groupBy("meeting", "family").count()
     leader = F.max(F.struct("count", "family")).family
-    largest = members.groupBy("stk_code").agg(leader.alias("largest"))
-    rare = lookup_join(rare, materialize(largest), ["stk_code"])
+    largest = members.groupBy("meeting").agg(leader.alias("largest"))
+    rare = lookup_join(rare, materialize(largest), ["meeting"])
     inside = F.col("family") == F.col("largest")
     # An insider offers itself to outsiders only, and an outsider to both.
     offers = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     return _candidates(
         rare.withColumn("inside", inside),
         rare.withColumn("inside", F.explode(offers)),
-        ["stk_code", "inside"],
+        ["meeting", "inside"],
         similarity,
     )
 

@@ -1,111 +1,80 @@
 """Each book's exact nearest neighbours by overlap, the sum of the smaller weights in shared stocks.
 
-Joining the holders of each stock to one another would be quadratic in the holders of a popular one.
-Instead, partners are visited in growing slices of ascending ``unit_id``, and after each slice a
-unit's k-th best overlap is the bar that later partners must beat. The unit then stops searching
-through its most popular stocks, as many as together weigh no more than the bar: a partner who
-shares only those cannot beat it. So a popular stock is searched only while slices are small.
+Joining the holders of each stock to one another would make rows for nearly all pairs of units. So
+partners are gathered in blocks, and a position is only sent to the blocks that hold its stock.
+There a task adds up the overlaps in an array, and returns just the best k of each visiting unit.
+
+The units with the smallest ids go first, and a unit's k-th best overlap among them is its bar. It
+skips a later block if even that block's heaviest holders of its stocks could not beat the bar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import total
+from riskloom.functions.postings import PLACES, closest_in_block
 from riskloom.operators.joins import lookup_join, tiled_join
 from riskloom.scratch import materialize
 
 FIRST_SLICE = 512
-_GROWTH = 8
-_TIERS_PER_DOUBLING = 8
-_PLACES = 12
+BLOCK_POSITIONS = 250_000
+_VISITORS_PER_BLOCK = 0.25
 # The bar of a unit that has fewer than k partners so far: any overlap beats it.
 _NO_BAR = -1.0
-_POSITION = ["unit_id", "stk_code", "weight"]
-_PAIR = ["unit_id", "other_unit_id"]
 
 
-def closest_books(books: DataFrame, k: int, first_slice: int = FIRST_SLICE) -> DataFrame:
+def closest_books(
+    books: DataFrame,
+    k: int,
+    first_slice: int = FIRST_SLICE,
+    block_positions: int = BLOCK_POSITIONS,
+) -> DataFrame:
     """Per unit, the ``k`` others that overlap most with it, with ``place`` and ``n_shared``.
 
     ``books`` has one row per ``unit_id`` and ``stk_code``, with a positive ``weight``. Overlaps are
-    compared to 12 places, and ties go to the smaller ``other_unit_id``.
+    compared to 12 places, and ties go to the smaller ``other_unit_id``. The number of units that
+    set the bars and the size of a block change no result.
     """
-    books = materialize(_with_reach(materialize(books.select(*_POSITION))))
-    partners = books.selectExpr("unit_id AS other_unit_id", "stk_code", "weight AS other_weight")
-    first, *later = _slices(books, first_slice)
-    best = _top(_overlaps(books, partners.where(first)), k)
-    for in_slice in later:
+    books = materialize(books.select("unit_id", "stk_code", "weight"))
+    earliest = books.select("unit_id").distinct().orderBy("unit_id").limit(first_slice)
+    is_early = F.col("unit_id") <= earliest.agg(F.max("unit_id")).first()[0]
+    unbarred = books.withColumn("bar", F.lit(_NO_BAR))
+    best = _top(_search(unbarred, books.where(is_early), k, block_positions), k)
+    if not books.where(~is_early).isEmpty():
         best = materialize(best)
-        bars = best.where(F.col("place") == k).select("unit_id", _rounded("overlap").alias("bar"))
-        challengers = _challengers(books, bars, partners.where(in_slice))
+        bar = F.round("overlap", PLACES).alias("bar")
+        bars = best.where(F.col("place") == k).select("unit_id", bar)
+        barred = materialize(lookup_join(books, bars, ["unit_id"], "left").fillna(_NO_BAR, "bar"))
+        challengers = _search(barred, books.where(~is_early), k, block_positions)
         best = _top(best.drop("place").unionByName(challengers), k)
     return best.select("unit_id", "place", "other_unit_id", "n_shared", "overlap")
 
 
-def _rounded(overlap: Column | str) -> Column:
-    return F.round(overlap, _PLACES)
-
-
-def _with_reach(books: DataFrame) -> DataFrame:
-    """Positions in shared stocks, each with the unit's weight in stocks at least as popular.
-
-    Popularity comes in tiers, so the running sum covers few rows even for a unit that holds all.
-    """
-    holders = books.groupBy("stk_code").count().where("count > 1")
-    tiers = holders.select("stk_code", F.floor(F.log2("count") * _TIERS_PER_DOUBLING).alias("tier"))
-    books = lookup_join(books, tiers, ["stk_code"])
-    popular_first = Window.partitionBy("unit_id").orderBy(F.desc("tier"))
-    running_weight = F.sum(F.sum("weight")).over(popular_first)
-    reach = books.groupBy("unit_id", "tier").agg(running_weight.alias("reach"))
-    return lookup_join(books, reach, ["unit_id", "tier"]).drop("tier")
-
-
-def _slices(books: DataFrame, first_slice: int) -> list[Column]:
-    """Conditions on ``other_unit_id`` that cover every unit once, in ascending, growing ranges."""
-    units = books.select("unit_id").distinct()
-    other = F.col("other_unit_id")
-    slices, rest, n_units = [], F.lit(True), units.count()
-    while n_units > first_slice:
-        cut = units.agg(F.percentile_approx("unit_id", 1 / _GROWTH)).first()[0]
-        if cut is None:
-            break
-        slices.append(rest & (other > cut))
-        rest &= other <= cut
-        units, n_units = units.where(F.col("unit_id") <= cut), n_units // _GROWTH
-    return [rest, *reversed(slices)]
-
-
-def _overlaps(positions: DataFrame, partners: DataFrame) -> DataFrame:
-    shared = tiled_join(positions.select(*_POSITION), partners, ["stk_code"])
-    pairs = shared.where("unit_id <> other_unit_id").groupBy(*_PAIR)
-    smaller = F.least("weight", "other_weight")
-    return pairs.agg(F.count("*").alias("n_shared"), F.sum(smaller).alias("overlap"))
-
-
-def _challengers(books: DataFrame, bars: DataFrame, partners: DataFrame) -> DataFrame:
-    """The full overlaps with those of the partners who reach a unit's bar."""
-    positions = lookup_join(books, bars, ["unit_id"], "left").fillna(_NO_BAR, "bar")
-    positions = materialize(positions.withColumn("resting", _rounded("reach") <= F.col("bar")))
-    limits = positions.groupBy("unit_id", "bar").agg(
-        total(F.when(F.col("resting"), F.col("weight"))).alias("resting_weight")
+def _search(positions: DataFrame, partners: DataFrame, k: int, block_positions: int) -> DataFrame:
+    """Each unit's ``k`` best in each block of partners. A task takes a block and one party."""
+    n_blocks = 1 + partners.count() // block_positions
+    n_parties = max(1, math.ceil(positions.count() / block_positions / _VISITORS_PER_BLOCK))
+    blocks = partners.withColumn("block", F.pmod(F.hash("unit_id"), F.lit(n_blocks)))
+    visitors = tiled_join(positions, blocks.select("stk_code", "block").distinct(), ["stk_code"])
+    sides = (
+        visitors.withColumn("party", F.pmod(F.hash("unit_id"), F.lit(n_parties))),
+        blocks.withColumn("party", F.explode(F.sequence(F.lit(0), F.lit(n_parties - 1)))),
     )
-    found = lookup_join(_overlaps(positions.where("NOT resting"), partners), limits, ["unit_id"])
-    promising = found.where("overlap + resting_weight >= bar")
-
-    resting = positions.where("resting").select(*_POSITION)
-    unchecked = lookup_join(promising, resting, ["unit_id"], "left")
-    checked = lookup_join(unchecked, partners, ["other_unit_id", "stk_code"], "left")
-    smaller = F.when(F.isnotnull("other_weight"), F.least("weight", "other_weight"))
-    complete = checked.groupBy(*_PAIR, "bar").agg(
-        (F.max("n_shared") + F.count("other_weight")).alias("n_shared"),
-        (F.max("overlap") + total(smaller)).alias("overlap"),
+    # A stated number keeps adaptive execution from merging tasks that are small but laborious.
+    n_tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (side.repartition(n_tasks, "block", "party").toDF(*side.columns) for side in sides)
+    left, right = (side.groupBy("block", "party") for side in dealt)
+    return left.cogroup(right).applyInArrow(
+        lambda party, block: closest_in_block(party, block, k),
+        "unit_id bigint, other_unit_id bigint, n_shared bigint, overlap double",
     )
-    return complete.where("overlap >= bar").drop("bar")
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
     # Spark keeps only each task's best k rows per unit ahead of the shuffle.
-    order = Window.partitionBy("unit_id").orderBy(_rounded("overlap").desc(), "other_unit_id")
-    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    best_first = F.round("overlap", PLACES).desc(), "other_unit_id"
+    place = F.row_number().over(Window.partitionBy("unit_id").orderBy(*best_first))
+    return pairs.withColumn("place", place).where(F.col("place") <= k)

@@ -1,6 +1,6 @@
 import random
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -96,10 +96,10 @@ def test_a_large_family_is_found_without_pairing_its_members(spark, pairs_formed
     assert sum(pairs_formed) < 20 * len(books)
 
 
-@pytest.mark.parametrize("first_slice", [1000, 5])
-def test_neighbours_match_a_comparison_of_all_pairs(spark, first_slice):
+@pytest.mark.parametrize("sizes", [(1000, 100_000), (5, 300)])
+def test_neighbours_match_a_comparison_of_all_pairs(spark, sizes):
     books = crowded_books(300) | {-99: {"alone": 1.0}, -98: {"x": 0.5}, 9999: {"x": 1e-15}}
-    found = overlap.closest_books(as_frame(spark, books), 5, first_slice)
+    found = overlap.closest_books(as_frame(spark, books), 5, *sizes)
     assert rows_of(found) == nearest(books, 5)
 
 
@@ -109,3 +109,31 @@ def test_neighbours_are_found_without_pairing_all_holders_of_a_stock(spark, pair
     found = overlap.closest_books(as_frame(spark, books), 5, first_slice=16)
     assert found.count() == 5 * len(books)
     assert sum(pairs_formed) < 200 * len(books)
+
+
+def skewed_books(n_units):
+    """Books of 5 to 60 of 3,000 stocks, of which the nth is drawn 1/n as often as the first."""
+    chance, odds = random.Random(3), list(accumulate(1 / n for n in range(1, 3001)))
+    books = {unit: {} for unit in range(n_units)}
+    for book in books.values():
+        size = chance.randint(5, 60)
+        while len(book) < size:
+            book[str(*chance.choices(range(3000), cum_weights=odds))] = chance.random() / size
+    return books
+
+
+@pytest.mark.parametrize(
+    ("search", "argument", "most_rows", "most_growth"),
+    [(overlap.closest_books, 5, 1_000_000, 8), (near_copies.families, Fraction(3, 5), 400_000, 20)],
+)
+def test_skewed_books_form_few_of_their_64_million_pairs(
+    spark, pairs_formed, search, argument, most_rows, most_growth
+):
+    formed = []
+    for n_units in (2000, 8000):
+        pairs_formed.clear()
+        found = search(as_frame(spark, skewed_books(n_units)), argument)
+        assert found.select("unit_id").distinct().count() == n_units
+        formed.append(sum(pairs_formed))
+    print(formed)
+    assert formed[1] < min(most_rows, most_growth * formed[0])
