@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Groups, from_blobs, run_offsets, to_blobs, to_structs, true_runs
+from riskloom.llm.arrays import Groups, to_blobs, to_structs, true_runs
 from riskloom.llm.batches import in_slices
 from riskloom.llm.documents import (
     ROW,
@@ -34,21 +34,30 @@ from riskloom.llm.documents import (
     with_results,
     working_table,
 )
+from riskloom.llm.inquiries import MAX_DIRECT_BLOCKS, Inquiry, Records
 from riskloom.llm.words import Words
 
-BLOCK_BYTES = 4 << 20
-
 _PASSAGES = "doc_id long, text_key long, start long, n_words long, text string"
-_QUESTIONS = "bucket long, block long, tags binary, hashes binary, first_docs binary"
-_ANSWERS = "block long, bucket long, found binary"
 _CUT = "text string, n_words long, n_removed long"
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """A task works on ``n_bytes`` of text at a time. More than ``max_direct`` such blocks reach
+    their buckets through the relays of ``Inquiry``. Neither changes a result."""
+
+    n_bytes: int = 4 << 20
+    max_direct: int = MAX_DIRECT_BLOCKS
+
+    def count(self, passages: DataFrame) -> int:
+        return 1 + (passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self.n_bytes
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     seed_words: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Cut every word that lies in ``min_words`` consecutive words which a document with a smaller
     ``doc_id`` has too. Windows are judged on the input, not on what is left.
@@ -57,13 +66,13 @@ def remove_repeated_passages(
     ``text`` loses each stretch from its first cut word to its last and is otherwise unchanged.
     Added are ``n_words`` before the cut, ``n_removed``, and ``repeats``: the ``start`` and
     ``n_words`` of each run of repeated windows. The first level's windows have ``seed_words``,
-    by default a quarter of ``min_words``. Neither that nor ``block_bytes`` changes the result.
+    by default a quarter of ``min_words``. Neither that nor ``blocks`` changes the result.
 
     A null, empty or short text stays as it is, and so does a row without ``doc_id``, which takes
     no part. Repeats within one ``doc_id``, such as a repeated row, don't count against each other.
     A task holds one block, plus the longest text.
     """
-    marked = with_results(docs, _repeats(docs, "repeats", min_words, seed_words, block_bytes))
+    marked = with_results(docs, _repeats(docs, "repeats", min_words, seed_words, blocks))
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
     return with_fields(marked, in_slices(_cut, _CUT, F.col("text").cast("string"), "repeats"))
 
@@ -72,12 +81,12 @@ def drop_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     seed_words: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    blocks: Blocks = Blocks(),
 ) -> DataFrame:
     """Cut texts as ``remove_repeated_passages`` does, but add no column, and leave out the rows
     that had words and lost them all."""
     name = unused_name()
-    marked = with_rare_results(docs, _repeats(docs, name, min_words, seed_words, block_bytes))
+    marked = with_rare_results(docs, _repeats(docs, name, min_words, seed_words, blocks))
     cut = F.array(in_slices(_cut, _CUT, F.col("text").cast("string"), name))
     # A plain filter would have Spark cut each text a second time.
     left = F.filter(cut, lambda row: (row["n_removed"] < row["n_words"]) | (row["n_words"] == 0))
@@ -85,9 +94,7 @@ def drop_repeated_passages(
     return rows.withColumn("text", F.col(name)["text"]).drop(name)
 
 
-def longest_repeats(
-    docs: DataFrame, seed_words: int = 8, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def longest_repeats(docs: DataFrame, seed_words: int = 8, blocks: Blocks = Blocks()) -> DataFrame:
     """Add ``repeat_words``, which helps to choose ``min_words``: the longest of the doubled
     windows that a row seems to share with another. It is 0 if there is none.
 
@@ -96,20 +103,20 @@ def longest_repeats(
     """
     levels = [
         survivors.select(*ROW, F.lit(length).alias("length"))
-        for length, survivors in _doubling(_whole_texts(docs), seed_words, None, block_bytes)
+        for length, survivors in _doubling(_whole_texts(docs), seed_words, None, blocks)
     ]
     longest = reduce(DataFrame.union, levels).groupBy(*ROW).max("length").toDF(*ROW, "repeat_words")
     return with_results(docs, longest).fillna(0, ["repeat_words"])
 
 
 def _repeats(
-    docs: DataFrame, name: str, min_words: int, seed_words: int | None, block_bytes: int
+    docs: DataFrame, name: str, min_words: int, seed_words: int | None, blocks: Blocks
 ) -> DataFrame:
     seed_words = seed_words or max(2, math.ceil(min_words / 4))
     candidates = _whole_texts(docs)
-    for _, survivors in _doubling(candidates, seed_words, min_words, block_bytes):
+    for _, survivors in _doubling(candidates, seed_words, min_words, blocks):
         candidates = survivors
-    last = _Level(min_words, min_words, _count_blocks(candidates, block_bytes), decisive=True)
+    last = _Level(min_words, min_words, blocks.count(candidates), blocks.max_direct, decisive=True)
     runs = F.sort_array(F.collect_set(F.struct("start", "n_words"))).alias(name)
     return working_table(last.apply(candidates).groupBy(*ROW).agg(runs))
 
@@ -119,16 +126,12 @@ def _whole_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("start", F.lit(0).cast("long"))
 
 
-def _count_blocks(passages: DataFrame, block_bytes: int) -> int:
-    return 1 + (passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-
-
 def _doubling(
-    passages: DataFrame, length: int, goal: int | None, block_bytes: int
+    passages: DataFrame, length: int, goal: int | None, blocks: Blocks
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each window length below ``goal``, with the surviving passages that could still reach it."""
     while goal is None or length < goal:
-        level = _Level(length, goal or length, _count_blocks(passages, block_bytes))
+        level = _Level(length, goal or length, blocks.count(passages), blocks.max_direct)
         passages = working_table(level.apply(passages))
         yield length, passages
         if passages.isEmpty():
@@ -147,6 +150,7 @@ class _Level:
     length: int
     shortest: int
     n_blocks: int
+    max_direct_blocks: int
     decisive: bool = False
 
     def __post_init__(self) -> None:
@@ -156,41 +160,32 @@ class _Level:
     def apply(self, passages: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64(*ROW), F.lit(self.n_blocks)).alias("block")
         blocks = passages.select(block, *ROW, "start", "text").groupBy("block")
-        buckets = blocks.applyInArrow(lambda rows: self._ask(rows), _QUESTIONS).groupBy("bucket")
-        answers = buckets.applyInArrow(lambda rows: self._answer(rows), _ANSWERS)
-        answered = blocks.cogroup(answers.groupBy("block"))
+        questions = blocks.applyInArrow(lambda rows: self._ask(rows), self._inquiry.schema)
+        answers = self._inquiry.answers(questions, self._judge)
+        answered = blocks.cogroup(answers.groupBy("sender"))
         return answered.applyInArrow(lambda rows, replies: self._trim(rows, replies), _PASSAGES)
 
+    @property
+    def _inquiry(self) -> Inquiry:
+        details = {"hashes": np.uint64, "first_docs": np.int64} if self.decisive else {}
+        return Inquiry({"tags": np.uint32, **details}, self.n_blocks, self.max_direct_blocks)
+
     def _ask(self, block: pa.Table) -> pa.Table:
         windows = _Windows(block, self)
-        offsets = run_offsets(windows.buckets)
-        details = offsets if self.decisive else np.zeros_like(offsets)
-        return pa.table(
-            {
-                "bucket": windows.buckets[offsets[:-1]].astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                "tags": to_blobs(windows.tags, offsets),
-                "hashes": to_blobs(windows.hashes[: details[-1]], details),
-                "first_docs": to_blobs(windows.first_docs[: details[-1]], details),
-            }
-        )
+        records = {name: getattr(windows, name) for name in self._inquiry.fields}
+        return self._inquiry.questions(block["block"][0].as_py(), windows.buckets, records)
 
-    def _answer(self, questions: pa.Table) -> pa.Table:
-        tags, offsets = from_blobs(questions["tags"], np.uint32)
+    def _judge(self, windows: Records) -> np.ndarray:
         if self.decisive:
-            first_docs, _ = from_blobs(questions["first_docs"], np.int64)
-            groups = Groups(from_blobs(questions["hashes"], np.uint64)[0], tags)
-            found = first_docs > groups.spread(groups.reduce(np.minimum, first_docs))
-        else:
-            groups = Groups(tags)
-            found = groups.spread(groups.sizes > 1)
-        addresses = questions.select(["block", "bucket"])
-        return addresses.append_column("found", to_blobs(found, offsets))
+            groups, first_docs = Groups(windows["hashes"], windows["tags"]), windows["first_docs"]
+            return first_docs > groups.spread(groups.reduce(np.minimum, first_docs))
+        groups = Groups(windows["tags"])
+        return groups.spread(groups.sizes > 1)
 
     def _trim(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         windows = _Windows(block, self)
         words, groups = windows.words, windows.groups
-        elsewhere, _ = from_blobs(answers.sort_by("bucket")["found"], bool)
+        elsewhere = Inquiry.flags(answers)
         repeated = np.zeros(len(words), bool)
         if self.decisive:
             here = windows.docs > groups.spread(windows.first_docs)

@@ -6,6 +6,7 @@ import pytest
 from riskloom.llm import queries, sql
 from riskloom.llm.arrays import Groups
 from riskloom.llm.repeated_passages import (
+    Blocks,
     drop_repeated_passages,
     longest_repeats,
     remove_repeated_passages,
@@ -30,7 +31,8 @@ def brute_force(rows, length):
         yield doc_id, len(words), len(cut), kept
 
 
-def test_equals_brute_force_across_many_blocks(spark):
+@pytest.mark.parametrize("blocks", [Blocks(4_000), Blocks(4_000, max_direct=1)])
+def test_equals_brute_force_across_many_blocks(spark, blocks):
     rng = random.Random(1)
     passages = [prose(rng, size) for size in (5, 12, 13, 14, 26, 70)]
     rows = [
@@ -40,7 +42,7 @@ def test_equals_brute_force_across_many_blocks(spark):
     # With two words only, short windows all repeat and long ones seldom do.
     rows += [(600 + n, " ".join(rng.choices("ab", k=40))) for n in range(30)] + odd_rows()
     docs = documents(spark, rows, "start", "block", "text_key", "N_WORDS", "repeats")
-    result = remove_repeated_passages(docs, min_words=13, block_bytes=4_000).collect()
+    result = remove_repeated_passages(docs, min_words=13, blocks=blocks).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result]
     assert ordered(found) == ordered(brute_force(rows, 13))
     assert {(row.doc_id, row.text) for row in result if not row.n_removed} <= set(rows)
