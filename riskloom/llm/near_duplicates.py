@@ -55,7 +55,8 @@ def find_near_duplicates(
     is kept, with a null ``component_id``. Rows that share a ``doc_id`` are each judged by their own
     text, so repeated rows get the same result. Texts of any length are read whole.
     """
-    return with_results(docs, _components(docs, shingle_words, threshold, minhash, tile_rows))
+    found = _components(docs, shingle_words, threshold, minhash, tile_rows)
+    return with_results(docs, found.drop("n_rows"))
 
 
 def drop_near_duplicates(
@@ -67,15 +68,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with their columns unchanged.
 
-    Of rows with the same ``doc_id`` and text, only one stays.
+    Of rows with the same ``doc_id`` and text, only one stays. Texts that are neither dropped nor
+    repeated bypass the shuffle, at the price of a second scan.
     """
     key, copy = unused_name(), unused_name()
     found = _components(docs, shingle_words, threshold, minhash, tile_rows)
-    dropped = found.where("NOT kept").select(F.struct(*ROW).alias(key))
+    affected = found.where("NOT kept OR n_rows > 1").select(F.struct(*ROW).alias(key), "kept")
+    affected = working_table(per_core(affected))
     own_key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_key)")
+    keyed = docs.withColumn(key, own_key)
+    maybe, others = (sieved(keyed, affected, key, how) for how in ("semi", "anti"))
     first = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    distinct = docs.withColumn(key, own_key).withColumn(copy, first).where(F.col(copy) == 1)
-    return distinct.join(dropped, key, "left_anti").drop(key, copy)
+    distinct = maybe.withColumn(copy, first).where(F.col(copy) == 1)
+    left = distinct.join(affected.where("NOT kept").select(key), key, "left_anti")
+    return left.drop(key, copy).union(others.drop(key))
 
 
 def _components(
@@ -104,11 +110,11 @@ def _components(
     clusters = _clusters(sets, minhash, threshold, tile_rows)
     confirmed = _confirm(texts, clusters, shingle_words, threshold, tile_rows)
     firsts = component_of(sets, "node", confirmed, "first").select("set_key", "first")
-    rows = sketches.select(*ROW, "n_shingles", "set_key").distinct()
+    rows = sketches.groupBy(*ROW, "n_shingles", "set_key").agg(F.count("*").alias("n_rows"))
     component_id = F.when(takes_part, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     return (
         lookup_join(rows, firsts, ["set_key"], "left")
-        .select(*ROW, "n_shingles", component_id.alias("component_id"))
+        .select(*ROW, "n_rows", "n_shingles", component_id.alias("component_id"))
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 

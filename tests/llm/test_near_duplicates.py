@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.llm.linking import components_within_groups
 from riskloom.llm.minhash import MinHash, shingle_sets
-from riskloom.llm.near_duplicates import find_near_duplicates
+from riskloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.frames import frame, rows_of
 from tests.llm.corpus import documents, odd_rows, ordered, prose, words_of
 
@@ -56,6 +56,16 @@ def test_equals_brute_force_when_groups_span_many_tiles(spark):
     assert rows_of(found, *columns) == ordered((*r, "node", "group") for r in brute_force(rows, 4))
 
 
+def test_dropping_leaves_one_row_of_each_group_and_all_others(spark):
+    rng = random.Random(5)
+    base = prose(rng, 200)
+    rows = [(3, base), (2, edited(rng, base, 1)), (4, base), (5, prose(rng, 80)), *odd_rows()]
+    left = drop_near_duplicates(documents(spark, [*rows, *rows[:2]], "kept", "n_rows"))
+    expected = {row for row in rows if row[0] not in (3, 4)}
+    assert left.columns == ["doc_id", "text", "kept", "n_rows"]
+    assert rows_of(left) == ordered((*row, "kept", "n_rows") for row in expected)
+
+
 def test_a_crowd_is_linked_in_linear_work(spark):
     size, compared = 4000, spark.sparkContext.accumulator(0)
 
