@@ -7,7 +7,7 @@ partitioned by stock stays small however many stocks there are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from itertools import accumulate
 
@@ -18,6 +18,7 @@ from riskloom.functions.literals import array_of, quoted
 from riskloom.period import Period
 
 _BLOCK_DAYS = 31
+_SHORT_PERIOD_DAYS = 366
 
 
 class DateAxis:
@@ -34,6 +35,18 @@ class DateAxis:
         """Every ``date`` that occurs in any of the tables."""
         return cls(day for (day,) in _distinct_in_each(tables, "date").collect())
 
+    @classmethod
+    def covering(cls, table: DataFrame, period: Period) -> DateAxis:
+        """At least the dates of a table that was read for ``period``.
+
+        Up to a year, these are simply all its days, which takes no scan. A longer period may be
+        mostly empty, so there the table is asked.
+        """
+        n_days = (period.end - period.begin).days + 1
+        if n_days > _SHORT_PERIOD_DAYS:
+            return cls.of(table)
+        return cls(period.begin + timedelta(offset) for offset in range(n_days))
+
     def within(self, period: Period | None) -> DateAxis:
         return DateAxis(day for day in self.days if not period or period.begin <= day <= period.end)
 

@@ -4,14 +4,15 @@ import re
 
 import pytest
 
-from riskloom import Feeds, Period
+from riskloom import Feeds, Period, Store
 from riskloom.cli import QUERIES
 from riskloom.operators.panel import DateAxis
+from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, IndustryAnalysis
 from riskloom.plans.exposure.jobs import supplied_style_exposures
 from riskloom.plans.market import factors
 from riskloom.plans.market.panels import Market
 from riskloom.sources.tables import HOLDINGS
-from tests.frames import final_plan
+from tests.frames import final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +40,20 @@ def test_only_dates_with_holdings_are_read_and_clipped(spark, data_dir, configur
     assert sorted(pushed.split(",")) == list(map(str, held.days))
 
 
+def test_only_a_long_industry_analysis_scans_for_its_months(feeds, tmp_path, monkeypatch):
+    scanned, scan, results = [], DateAxis.of, []
+    monkeypatch.setattr(DateAxis, "of", lambda table: scanned.append(table) or scan(table))
+    for end, n_scans in (("20241231", 0), ("99991231", 1)):
+        analysis = IndustryAnalysis(feeds, "20240101", end)
+        assert len(scanned) == n_scans
+        store = Store(feeds.spark, tmp_path / end)
+        analysis.store_concentration(store)
+        stored = store.read(INDUSTRY_CONCENTRATION)
+        results.append(rows_of(stored.selectExpr(*INDUSTRY_CONCENTRATION.key, "round(cr3, 9)")))
+        scanned.clear()
+    assert results[0] and results[0] == results[1]
+
+
 def test_only_the_needed_columns_are_read(spark, awkward_dir, capsys):
     [scan] = scans(final_plan(QUERIES["daily_returns"](spark, awkward_dir), capsys), "stock_quotes")
     assert "ReadSchema: struct<load_id:bigint,date:date,stk_code:string,adj_close:double>" in scan
