@@ -1,17 +1,20 @@
 """Families of books, which are sets of stocks, linked by an exact Jaccard similarity.
 
-Three steps keep the number of comparisons down without losing a link that matters:
+Four steps keep the number of comparisons down without losing a link that matters:
 
 * Identical books count as one.
 * Similar books must share two of their rarest stocks (prefix filtering, Xiao et al., 2008). Single
   stocks all become common as units grow, but pairs of the rarer ones hardly do.
 * Where many books do share such a pair, they are mostly near copies. MinHash links these to one
   another with a few comparisons each, and books that are already linked are not compared again.
+* With enough units, unrelated books crowd a pair too. These move on to meet on three stocks, then
+  on four, so that meetings grow in number instead of in size.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,9 @@ from riskloom.scratch import materialize
 CROWD = 64
 # Books of more stocks have too many pairs of them, and meet on single stocks.
 _BROAD = 96
+# The most stocks that a meeting is on, and how many pairs cost as much as one more visit.
+_MAX_DEPTH = 6
+_PAIRS_PER_VISIT = 4
 _BANDS = 6
 _HASHES_PER_BAND = 3
 
@@ -41,7 +47,8 @@ def families(books: DataFrame, similarity: Fraction, crowd: int = CROWD) -> Data
     units = materialize(_with_originals(books))
     originals = units.where("unit_id = original").select("unit_id", "size")
     books = materialize(lookup_join(books, originals, ["unit_id"]))
-    places = materialize(_meeting_places(_rarest_stocks(books, similarity), similarity))
+    stocks = _by_rarity(books)
+    places = materialize(_meeting_places(stocks, similarity))
     visited = places.groupBy("meeting").count().where("count > 1")
     rare = materialize(lookup_join(places, visited, ["meeting"], "left_semi"))
     if largest_group(rare, ["meeting"]) <= crowd:
@@ -49,7 +56,8 @@ def families(books: DataFrame, similarity: Fraction, crowd: int = CROWD) -> Data
         links = _linked(pairs, books, similarity)
     else:
         known = connected_components(_linked(_likely_copies(books), books, similarity))
-        pairs = _candidates_across(known, rare, similarity)
+        rare = materialize(component_of(rare, "unit_id", known, "family"))
+        pairs = _candidates_across(_thinned(rare, stocks, similarity), similarity)
         links = _linked(pairs, books, similarity).union(known)
     found = component_of(units, "original", connected_components(links), "family_id")
     return found.select("unit_id", "family_id")
@@ -71,11 +79,13 @@ def _is_enough(shared: Column, sizes: Column, similarity: Fraction) -> Column:
     return shared * similarity.denominator >= (sizes - shared) * similarity.numerator
 
 
-def _rarest_stocks(books: DataFrame, similarity: Fraction) -> DataFrame:
-    """The stocks that could be among the two rarest that a book shares with a linked one.
+def _could_link(shared: Column, similarity: Fraction) -> Column:
+    """Whether sharing so many stocks could link the row's book with any other."""
+    return _is_enough(shared, F.col("size") + shared, similarity)
 
-    ``remaining`` counts the stock and the book's less rare ones: the most it could then share.
-    """
+
+def _by_rarity(books: DataFrame) -> DataFrame:
+    """Each book's stocks. ``remaining`` counts the stock and the book's less rare ones."""
     tie_break = F.pmod(F.xxhash64("stk_code"), F.lit(2**30)) / 2**30
     popularity = books.groupBy("stk_code").agg((F.count("*") + tie_break).alias("popularity"))
     ranked = with_rank(
@@ -86,21 +96,20 @@ def _rarest_stocks(books: DataFrame, similarity: Fraction) -> DataFrame:
         group_rows=books.agg(F.max("size")).first()[0] or 0,
         ties="lowest",
     )
-    remaining = F.col("size") - F.col("place") + 1
-    could_link = _is_enough(remaining + 1, F.col("size") + remaining + 1, similarity)
-    rare = ranked.where(could_link)
-    return rare.select("stk_code", "unit_id", "size", remaining.alias("remaining"))
+    return ranked.selectExpr("stk_code", "unit_id", "size", "size - place + 1 AS remaining")
 
 
-def _meeting_places(rare: DataFrame, similarity: Fraction) -> DataFrame:
+def _meeting_places(stocks: DataFrame, similarity: Fraction) -> DataFrame:
     """The hashes under which a book can be met, with the most stocks it could then share.
 
     These are of two stocks. Single stocks serve the books that are so small that one shared stock
     links them, and the broad ones. A book that could be linked with either sort has both.
+    ``depth`` is the number of a meeting's stocks, and ``last_code`` the least rare of them.
     """
     size, remaining = F.col("size"), F.col("remaining")
-    alone = (size > _BROAD) | _is_enough(F.lit(1), size + 1, similarity)
-    singles = rare.where(alone & _is_enough(remaining, size + remaining, similarity))
+    rare = stocks.where(_could_link(remaining + 1, similarity))
+    alone = (size > _BROAD) | _could_link(F.lit(1), similarity)
+    singles = rare.where(alone & _could_link(remaining, similarity))
     narrow = rare.where(size * similarity.numerator <= _BROAD * similarity.denominator)
     ordered = F.sort_array(F.collect_list(F.struct("remaining", "stk_code"))).alias("stocks")
     pairs = (
@@ -110,15 +119,71 @@ def _meeting_places(rare: DataFrame, similarity: Fraction) -> DataFrame:
         .withColumn("first", F.expr("explode(slice(stocks.stk_code, at + 2, size(stocks)))"))
     )
     book = "unit_id", "size"
-    return singles.selectExpr(*book, "xxhash64(stk_code) AS meeting", "remaining").union(
-        pairs.selectExpr(*book, "xxhash64(first, second.stk_code)", "second.remaining + 1")
+    on_one = "xxhash64(stk_code) AS meeting", "remaining", "1 AS depth", "stk_code AS last_code"
+    on_two = "xxhash64(first, second.stk_code)", "second.remaining + 1", "2", "second.stk_code"
+    return singles.selectExpr(*book, *on_one).union(pairs.selectExpr(*book, *on_two))
+
+
+def _thinned(places: DataFrame, stocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """Move the books of busy meetings on to meetings of one more stock, while that saves pairs.
+
+    Books that are so small that a meeting's own stocks could link them stay there as well.
+    """
+    settled = []
+    for _ in range(_MAX_DEPTH - 2):
+        worth_it = F.col("n_pairs") > _PAIRS_PER_VISIT * F.col("n_onward")
+        busy = materialize(_traffic(places, similarity).where(worth_it))
+        if busy.isEmpty():
+            break
+        crowded = lookup_join(places, busy, ["meeting"], "left_semi")
+        onward = materialize(_onward(crowded, stocks, similarity))
+        if _total_pairs(_traffic(onward, similarity)) >= _total_pairs(busy):
+            break
+        settled.append(lookup_join(places, busy, ["meeting"], "left_anti"))
+        settled.append(crowded.where(_could_link(F.col("depth"), similarity)))
+        places = onward
+    return materialize(reduce(DataFrame.unionByName, settled, places)) if settled else places
+
+
+def _traffic(places: DataFrame, similarity: Fraction) -> DataFrame:
+    """Per meeting, about how many pairs it would form, and how many visits moving on would make."""
+    spare = F.floor(F.col("remaining") - F.col("size") * float(similarity)) + 1
+    members = places.groupBy("meeting", "family").agg(
+        F.count("*").cast("double").alias("n"), F.sum(spare).alias("n_onward")
+    )
+    return members.groupBy("meeting").agg(
+        F.expr("sum(n) * (sum(n) - max(n)) AS n_pairs"), F.sum("n_onward").alias("n_onward")
+    )
+
+
+def _total_pairs(traffic: DataFrame) -> float:
+    return traffic.agg(F.sum("n_pairs")).first()[0] or 0
+
+
+def _onward(places: DataFrame, stocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each visit once for every less rare stock that its book could share next."""
+    in_reach = stocks.where(_could_link(F.col("remaining") + _MAX_DEPTH - 1, similarity))
+    following = in_reach.selectExpr("unit_id", "remaining AS rest", "stk_code")
+    less_rare = F.expr(
+        "rest + depth <= remaining OR (rest + depth = remaining + 1 AND stk_code < last_code)"
+    )
+    moved = lookup_join(places, following, ["unit_id"], condition=less_rare).withColumns(
+        {
+            "meeting": F.xxhash64("meeting", "stk_code"),
+            "remaining": F.col("rest") + F.col("depth"),
+            "depth": F.col("depth") + 1,
+            "last_code": F.col("stk_code"),
+        }
     )
+    return moved.where(_could_link(F.col("remaining"), similarity)).select(*places.columns)
 
 
 def _candidates(
     smaller: DataFrame, larger: DataFrame, keys: list[str], similarity: Fraction
 ) -> DataFrame:
     """Units that meet with enough stocks remaining on both sides to be linked."""
+    needed = *keys, "unit_id", "size", "remaining"
+    smaller, larger = smaller.select(*needed), larger.select(*needed)
     smaller = smaller.where(_is_enough(F.col("remaining"), 2 * F.col("size"), similarity))
     larger = larger.withColumnsRenamed({c: f"other_{c}" for c in larger.columns if c not in keys})
     sizes = F.col("size") + F.col("other_size")
@@ -131,9 +196,8 @@ def _candidates(
     )
 
 
-def _candidates_across(known: DataFrame, rare: DataFrame, similarity: Fraction) -> DataFrame:
-    """Candidates, except among the members of each meeting's largest ``known`` family."""
-    rare = materialize(component_of(rare, "unit_id", known, "family"))
+def _candidates_across(rare: DataFrame, similarity: Fraction) -> DataFrame:
+    """Candidates, except among the members of each meeting's largest known ``family``."""
     members = rare.groupBy("meeting", "family").count()
     leader = F.max(F.struct("count", "family")).family
     largest = members.groupBy("meeting").agg(leader.alias("largest"))

@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
+import numpy as np
 import pytest
 
 from riskloom.operators import joins, near_copies, overlap
@@ -96,6 +97,23 @@ def test_a_large_family_is_found_without_pairing_its_members(spark, pairs_formed
     assert sum(pairs_formed) < 20 * len(books)
 
 
+def test_unrelated_books_that_crowd_few_stocks_meet_on_more_of_them(spark, pairs_formed):
+    formed = []
+    for n_units in (2000, 8000):
+        chance, held = random.Random(4), np.zeros((n_units, 48), np.float32)
+        for book in held:
+            book[chance.sample(range(48), chance.choice([1, 3, 4, 5, 5, *range(8, 15)]))] = 1
+        sizes, shared = held.sum(axis=1), held @ held.T
+        links = np.argwhere(4 * shared >= 3 * (sizes[:, None] + sizes - shared)).tolist()
+        positions = [(unit, str(code)) for unit, code in np.argwhere(held).tolist()]
+        books = frame(spark, "unit_id bigint, stk_code string", positions)
+        pairs_formed.clear()
+        found = near_copies.families(books, Fraction(3, 4), crowd=8)
+        assert rows_of(found) == sorted(merged(range(n_units), links).items())
+        formed.append(sum(pairs_formed))
+    assert formed[1] < 8 * formed[0]
+
+
 @pytest.mark.parametrize("sizes", [(1000, 100_000), (5, 300)])
 def test_neighbours_match_a_comparison_of_all_pairs(spark, sizes):
     books = crowded_books(300) | {-99: {"alone": 1.0}, -98: {"x": 0.5}, 9999: {"x": 1e-15}}
@@ -135,5 +153,4 @@ def test_skewed_books_form_few_of_their_64_million_pairs(
         found = search(as_frame(spark, skewed_books(n_units)), argument)
         assert found.select("unit_id").distinct().count() == n_units
         formed.append(sum(pairs_formed))
-    print(formed)
     assert formed[1] < min(most_rows, most_growth * formed[0])
