@@ -1,10 +1,10 @@
 """Blocks asking buckets about millions of small records, without a Spark row for each record.
 
 A block sends each bucket one row with all its records for it, and gets one flag per record back, in
-the order asked. With n blocks and n buckets that makes n * n rows, which on a very large corpus hold
-one record each. There the rows take two shuffles instead: a relay gathers what a team of sqrt(n)
-blocks has for a range of sqrt(n) buckets, and asks in their name. A relay holds about as many
-records as a block does, and nobody sends more than sqrt(n) rows.
+the order asked. With n blocks and n buckets that makes n * n rows, which on a very large corpus
+hold one record each. There the rows take two shuffles instead: a relay gathers what a team of
+sqrt(n) blocks has for a range of sqrt(n) buckets, and asks in their name. A relay holds about as
+many records as a block does, and nobody sends more than sqrt(n) rows.
 """
 
 from __future__ import annotations

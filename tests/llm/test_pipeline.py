@@ -61,6 +61,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     "query",
     [
         corpus_pipeline.run,
+        queries.repeated_passages,
+        queries.near_duplicates,
+        queries.document_quality,
+        queries.packed_pieces,
+        queries.secrets,
         queries.personal_data,
         queries.sentence_pieces,
         queries.toxicity,
