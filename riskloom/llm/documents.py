@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, per_core
 
 # Identifies a row's text even where ids are null or repeat.
 ROW = ("doc_id", "text_key")
@@ -30,6 +30,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``keyed_texts`` with each repeated row once. Texts whose id is unique bypass the shuffle."""
+    texts = keyed_texts(docs)
+    repeated = working_table(per_core(texts.groupBy("doc_id").count().where("count > 1")))
+    if repeated.isEmpty():
+        return texts
+    maybe, others = (sieved(texts, repeated, "doc_id", how) for how in ("semi", "anti"))
+    return others.union(working_table(maybe.distinct()))
+
+
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``ROW``; null where none."""
     doc_id, text_key, own_key = unused_name(), unused_name(), unused_name()

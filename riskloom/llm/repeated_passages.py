@@ -27,7 +27,7 @@ from riskloom.llm.arrays import Groups, to_blobs, to_structs, true_runs
 from riskloom.llm.batches import in_slices
 from riskloom.llm.documents import (
     ROW,
-    keyed_texts,
+    distinct_texts,
     unused_name,
     with_fields,
     with_rare_results,
@@ -122,7 +122,8 @@ def _repeats(
 
 
 def _whole_texts(docs: DataFrame) -> DataFrame:
-    texts = keyed_texts(docs).where("doc_id IS NOT NULL AND text <> ''")
+    # All copies of one row would fall into the same block, however many they are.
+    texts = distinct_texts(docs.where("doc_id IS NOT NULL")).where("text <> ''")
     return texts.withColumn("start", F.lit(0).cast("long"))
 
 

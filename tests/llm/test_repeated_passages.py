@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from riskloom.llm import queries, sql
+from riskloom.llm import queries, repeated_passages, sql
 from riskloom.llm.arrays import Groups
 from riskloom.llm.repeated_passages import (
     Blocks,
@@ -58,6 +58,12 @@ def test_dropping_keeps_the_layout_and_leaves_out_emptied_rows(spark):
     assert rows_of(result, "doc_id", "text") == [(1, "a b c"), (2, "x\n\n\ny"), *rows[3:]]
 
 
+def test_a_row_that_is_sent_many_times_enters_its_block_once(spark):
+    rows = [(1, "a b"), (1, "c d"), (2, "a b")]
+    docs = documents(spark, [*rows, *rows[:1] * 5000, (None, "a b"), (3, None), (3, None)])
+    assert rows_of(repeated_passages._whole_texts(docs), "doc_id", "text") == rows
+
+
 def test_doubling_goes_on_until_nothing_survives(spark):
     rng = random.Random(2)
     short, long = prose(rng, 9), prose(rng, 20)
