@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns
-that they were given. Nulls, repeated rows and long texts fare as each stage's operator describes.
+Each stage takes the documents that the one before it kept, and reads their texts whole. All but the
+last return the columns that they were given, whatever their names. Only ``doc_id`` and ``text``
+decide anything, so nulls elsewhere pass through. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,27 +20,43 @@ from riskloom.llm.repeated_passages import drop_repeated_passages
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with a classifier fitted on the folder's ``labels``."""
+    """Drop what the quality rules reject, with a classifier fitted on the folder's ``labels``.
+
+    Null and empty texts go. Repeated rows and rows without ``doc_id`` are judged like any other.
+    """
     return drop_low_quality(docs, QualityModel.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies."""
+    """Keep the smallest ``doc_id`` of each group of near copies.
+
+    A repeated row stays once. Rows without words or without ``doc_id`` are in no group, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 or more words in its first document only."""
+    """Leave each passage of 50 or more words only in the document with the smallest ``doc_id``.
+
+    A document that loses all its words goes. Null and empty texts and rows without ``doc_id`` stay
+    uncut, and rows that share a ``doc_id`` don't count against each other.
+    """
     return _recounted(drop_repeated_passages(docs, min_words=50))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets, and the user names and hosts that belong to them."""
+    """Mask secrets, and the user names and hosts that belong to them.
+
+    Every row stays, also with a null or repeated ``doc_id``. A null text stays null.
+    """
     return _recounted(redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, each with its ids and their checksum."""
+    """The pieces of sequences of 1,024 tokens, each with its ids and their checksum.
+
+    Every row is packed, a repeated one again, and a null or empty text as the end id alone.
+    """
     pieces = pack_documents(docs, BYTE_TOKENIZER, sequence_length=1024)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
