@@ -5,12 +5,13 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskloom.llm import queries
 from riskloom.scratch import materialize
 from tests.frames import rows_of
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, ordered, prose, words_of
 
 
 def write_table(folder, name, **columns):
@@ -57,6 +58,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == [None, *ids["near_dedup"]]
 
 
+@pytest.mark.parametrize(
+    ("name", "keep"),
+    [
+        ("quality_rules", lambda rows: [row for row in rows if len(words_of(row[1])) >= 50]),
+        ("near_dedup", set),
+        ("substring_dedup", list),
+        ("secret_scan", list),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows_on_its_own(spark, no_rows, name, keep):
+    docs = documents(spark, odd_rows(), "count", "text_key")
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, no_rows))
+    assert left.dtypes == docs.dtypes
+    assert rows_of(left) == ordered((*row, "count", "text_key", None) for row in keep(odd_rows()))
+
+
+def test_the_packing_stage_takes_odd_rows_on_its_own(spark, no_rows):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows(), "ids"), no_rows)
+    packed = rows_of(pieces.where("start = 0"), "doc_id", "doc_tokens")
+    assert [row[:1] for row in packed] == ordered(row[:1] for row in odd_rows())
+    assert [doc_id for doc_id, n_tokens in packed if n_tokens == 1] == [None, 9001, 9002]
+
+
 @pytest.mark.parametrize(
     "query",
     [
