@@ -167,6 +167,16 @@ def unit_value_at_risk(
     return risk.value_at_risk(feeds.read(HOLDINGS), Market(feeds), n_scenarios, one_in)
 
 
+def unit_var_backtest(
+    spark: SparkSession, data_dir: str, n_scenarios: int = YEAR, one_in: int = 20
+) -> DataFrame:
+    """Whether each portfolio's value at risk holds: about one day in twenty should lose more."""
+    feeds = Feeds(spark, data_dir)
+    positions, market = feeds.read(HOLDINGS), Market(feeds)
+    limits = risk.value_at_risk(positions, market, n_scenarios, one_in)
+    return risk.backtest(limits, positions, market)
+
+
 def active_style_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's style tilts: its exposures less those of the float-weighted A market."""
     feeds = Feeds(spark, data_dir)

@@ -192,7 +192,7 @@ UNIT_ZERO_FILL_AUDIT = statement(f"""
     UNION ALL {_zeros("unit_factor_value", _VALUE, _VALUE_PANEL)}
     UNION ALL {_zeros("unit_factor_style", _STYLE, "(FROM scores WHERE size IS NOT NULL)")}""")
 
-UNIT_VALUE_AT_RISK = statement("""
+_VALUES_AT_RISK = """
     WITH returns AS (
         SELECT date AS scenario, stk_code, adj_close / before - 1 AS earned
         FROM (
@@ -218,4 +218,25 @@ UNIT_VALUE_AT_RISK = statement("""
         GROUP BY ALL)
     SELECT date, unit_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall,
         coalesce(max(gross), 0) AS unpriced_weight
-    FROM worst LEFT JOIN unpriced USING (date, unit_id) GROUP BY ALL""")
+    FROM worst LEFT JOIN unpriced USING (date, unit_id) GROUP BY ALL"""
+
+UNIT_VALUE_AT_RISK = statement(_VALUES_AT_RISK)
+
+UNIT_VAR_BACKTEST = statement(f"""
+    WITH limits AS MATERIALIZED ({_VALUES_AT_RISK}),
+    outcomes AS (
+        SELECT date, stk_code, later / adj_close - 1 AS earned
+        FROM (
+            SELECT *, lead(adj_close) OVER (PARTITION BY stk_code ORDER BY date) AS later
+            FROM price_panel)
+        WHERE adj_close > 0 AND later > 0),
+    losses AS (
+        SELECT date, unit_id, -sum(weight * earned) AS loss
+        FROM positions JOIN outcomes USING (date, stk_code) WHERE weight <> 0 GROUP BY ALL),
+    tested AS (
+        SELECT date, unit_id, loss - value_at_risk AS excess, excess > 1e-12 AS breached
+        FROM losses JOIN limits USING (date, unit_id))
+    SELECT unit_id, date_trunc('month', date)::DATE AS month_start, count(*) AS n_dates,
+        count(*) FILTER (breached) AS n_breaches, n_breaches / n_dates AS breach_rate,
+        max(excess) FILTER (breached) AS worst_excess
+    FROM tested GROUP BY unit_id, month_start""")

@@ -202,6 +202,23 @@ def test_value_at_risk_nets_a_short_position(report):
     assert rows_of(found) == [(day(3), 1, approx(0.15), approx(0.15), 0.2)]
 
 
+def test_a_backtest_counts_the_losses_beyond_the_previous_value_at_risk(report):
+    # The stock returns -10%, +10%, -20% and -20%. The second fall of 20% only equals the first.
+    prices = [10.0, 9.0, 9.9, 7.92, 6.336]
+    books = {1: {"a": 1.0, "unpriced": 0.5}, 2: {"a": -0.5}, 3: {"unpriced": 1.0}}
+    holdings = [row for unit in books for n in (2, 3, 4, 5) for row in held(unit, n, **books[unit])]
+    found = report(
+        "unit_var_backtest",
+        holdings=[*holdings, *held(4, 4, a=1.0)],
+        stock_quotes=[row for n, price in enumerate(prices, 1) for row in quoted(n, a=price)],
+    )
+    assert rows_of(found) == [
+        (1, day(1), 3, 1, approx(1 / 3), approx(0.1)),
+        (2, day(1), 3, 1, approx(1 / 3), approx(0.05)),
+        (4, day(1), 1, 0, 0, None),
+    ]
+
+
 def test_an_uncovered_short_weight_does_not_hide_a_tiny_covered_one(spark):
     rows = frame(spark, "weight double, x double", [(1e-15, 3.0), (-0.5, None)])
     assert rows_of(rows.agg(*covered_means(["x"]))) == [approx((3.0,))]
