@@ -42,6 +42,26 @@ def to_fixed_point(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.groupBy(ids).agg(F.max(vector).alias("vector"))
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """A task scans a party of queries against the cells of a stripe of pages, ``block_rows``
+    queries at a time. None of these sizes changes a result.
+
+    Each stripe travels once per party and each party once per stripe, so the shuffle is smallest
+    when both are of one size. By default that is about 16 MB, at 64 dimensions.
+    """
+
+    party_rows: int = 32_768
+    stripe_pages: int = 64
+    block_rows: int = 512
+
+    def grid(self, n_queries: int, n_pages: int, n_cores: int) -> tuple[int, int]:
+        """The numbers of parties and stripes. Parties are only made smaller to use idle cores."""
+        n_stripes = math.ceil(n_pages / self.stripe_pages)
+        to_fill_cores = min(math.ceil(n_cores / n_stripes), math.ceil(n_queries / self.block_rows))
+        return max(1, to_fill_cores, math.ceil(n_queries / self.party_rows)), n_stripes
+
+
 @dataclass(frozen=True)
 class ApproximationFile:
     """Integer ``vectors`` in pages, and one row of ``approximations`` for each page."""
@@ -63,40 +83,39 @@ class ApproximationFile:
         pages = paged.groupBy("page").applyInArrow(lambda rows: _approximate(rows, bits), _PAGES)
         return cls(paged, working_table(pages), n_pages, bits)
 
-    def search(
-        self, queries: DataFrame, k: int, block_rows: int = 512, stripe_pages: int = 64
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
         ``queries`` are rows of ``to_fixed_point``, and none finds the row with its own id. Ties go
         to the smaller ``vec_id``. A query gets all rows if there are fewer than ``k``. The shorter
-        of two vectors counts as padded with zeros. A task scans ``block_rows`` queries against the
-        cells of ``stripe_pages`` pages; these sizes change no result.
+        of two vectors counts as padded with zeros. Without queries or vectors there are no rows.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = working_table(queries.selectExpr("vec_id AS query_id", "vector AS query"))
-        bounds = working_table(self._scan(asked, k, block_rows, stripe_pages))
+        bounds = working_table(self._scan(asked, k, tiling))
         floors = bounds.select("query_id", F.explode("floors").alias("bar"))
         bars = _ranked(floors, k, F.desc("bar")).where(F.col("rank") == k)
         reached = bounds.select("query_id", F.inline(F.arrays_zip("pages", "ceilings")))
         visits = reached.join(bars, "query_id").where("ceilings >= bar")
         visits = working_table(visits.selectExpr("query_id", "pages AS page", "bar"))
-        scores = self._read(visits, asked, k, block_rows)
+        scores = self._read(visits, asked, k, tiling.block_rows)
         best = _ranked(scores, k, F.desc("score"), F.asc("vec_id"))
         return best.select("query_id", "rank", "vec_id", "score")
 
-    def _scan(self, asked: DataFrame, k: int, block_rows: int, stripe_pages: int) -> DataFrame:
-        bits, n_stripes = self.bits, F.lit(math.ceil(self.n_pages / stripe_pages))
-        n_blocks = F.lit(max(1, math.ceil(asked.count() / block_rows)))
-        blocks = asked.withColumns(
-            {"block": _dealt("query_id", n_blocks), "stripe": _each(n_stripes)}
+    def _scan(self, asked: DataFrame, k: int, tiling: Tiling) -> DataFrame:
+        bits, n_cores = self.bits, asked.sparkSession.sparkContext.defaultParallelism
+        n_parties, n_stripes = map(F.lit, tiling.grid(asked.count(), self.n_pages, n_cores))
+        parties = asked.withColumns(
+            {"party": _dealt("query_id", n_parties), "stripe": _each(n_stripes)}
         )
         stripes = self.approximations.withColumns(
-            {"block": _each(n_blocks), "stripe": F.col("page") % n_stripes}
+            {"party": _each(n_parties), "stripe": F.col("page") % n_stripes}
+        )
+        tiles = parties.groupBy("party", "stripe").cogroup(stripes.groupBy("party", "stripe"))
+        return tiles.applyInArrow(
+            lambda party, pages: _bound(party, pages, bits, k, tiling.block_rows), _BOUNDS
         )
-        tiles = blocks.groupBy("block", "stripe").cogroup(stripes.groupBy("block", "stripe"))
-        return tiles.applyInArrow(lambda block, pages: _bound(block, pages, bits, k), _BOUNDS)
 
     def _read(self, visits: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
         """A page's exact vectors are opened only if it has visitors, once per block of them."""
@@ -171,21 +190,24 @@ class _Cells:
         return np.ceil(middle - margin), np.floor(middle + margin)
 
 
-def _bound(block: pa.Table, pages: pa.Table, bits: int, k: int) -> pa.Table:
+def _bound(party: pa.Table, pages: pa.Table, bits: int, k: int, block_rows: int) -> pa.Table:
     """Each query's ``k`` best lower bounds, and the pages whose best upper bound reaches them."""
-    query_ids = block["query_id"].to_numpy()
-    floors, ceilings = np.full((len(block), k), -np.inf), np.empty((len(block), len(pages)))
+    query_ids = party["query_id"].to_numpy()
+    floors, ceilings = np.full((len(party), k), -np.inf), np.empty((len(party), len(pages)))
     for number, page in enumerate(pages.to_pylist()):
         cells = _Cells(page, bits)
-        lower, upper = cells.bounds(query_ids, _matrix(block["query"], cells.width))
-        floors = np.partition(np.hstack([floors, lower]), -k, axis=1)[:, -k:]
-        ceilings[:, number] = upper.max(axis=1)
+        for start in range(0, len(party), block_rows):
+            block = slice(start, start + block_rows)
+            queries = _matrix(party["query"][block], cells.width)
+            lower, upper = cells.bounds(query_ids[block], queries)
+            floors[block] = np.partition(np.hstack([floors[block], lower]), -k, axis=1)[:, -k:]
+            ceilings[block, number] = upper.max(axis=1)
     rows, reached = np.nonzero(ceilings >= floors.min(axis=1, keepdims=True))
-    offsets = np.searchsorted(rows, np.arange(len(block) + 1))
+    offsets = np.searchsorted(rows, np.arange(len(party) + 1))
     return pa.table(
         {
             "query_id": query_ids,
-            "floors": to_lists(floors.ravel(), np.arange(len(block) + 1) * k),
+            "floors": to_lists(floors.ravel(), np.arange(len(party) + 1) * k),
             "pages": to_lists(pages["page"].to_numpy()[reached], offsets),
             "ceilings": to_lists(ceilings[rows, reached], offsets),
         }

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.llm import queries, sql, vector_search
-from riskloom.llm.vector_search import ApproximationFile, to_fixed_point
+from riskloom.llm.vector_search import ApproximationFile, Tiling, to_fixed_point
 from tests.compare import assert_matches_sql
 from tests.frames import frame, rows_of
 
@@ -36,7 +36,7 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark):
     usable = list(zip(rng.sample(range(-50, 900), len(vectors)), vectors, strict=True))
     unusable = [(None, [1.0]), (901, None), (902, [None]), (903, [math.nan]), (904, [-math.inf])]
     index = indexed(spark, [*usable, usable[0], *unusable, (905, [1e30])], bits=3, page_rows=40)
-    found = index.search(index.vectors, k=5, block_rows=100, stripe_pages=3)
+    found = index.search(index.vectors, 5, Tiling(party_rows=150, stripe_pages=3, block_rows=40))
     assert rows_of(found) == list(brute_force(usable, 5))
 
 
@@ -46,6 +46,14 @@ def test_with_fewer_rows_than_k_all_are_returned(spark):
     assert rows_of(index.search(index.vectors, k=5)) == list(brute_force(rows, 5))
 
 
+def test_parties_are_as_large_as_idle_cores_allow():
+    tiling = Tiling(party_rows=1000, stripe_pages=10, block_rows=50)
+    assert tiling.grid(n_queries=100_000, n_pages=200, n_cores=8) == (100, 20)
+    assert tiling.grid(n_queries=1000, n_pages=20, n_cores=8) == (4, 2)
+    assert tiling.grid(n_queries=60, n_pages=1, n_cores=8) == (2, 1)
+    assert tiling.grid(n_queries=0, n_pages=1, n_cores=8) == (1, 1)
+
+
 def test_bounds_hold_and_rule_out_most_vectors():
     vectors = np.random.default_rng(20).normal(0, 32, (4000, 64)).astype(np.int64)
     page = pa.table({"page": [0] * 4000, "vec_id": range(4000), "vector": vectors.tolist()})
