@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -35,15 +35,23 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table and read that.
 
     This cuts the lineage, outlives any executor, and shows the planner the real size of the rows,
     so it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
+    return keep_only(rows.sparkSession, lambda: rows, compression)
+
+
+def keep_only(
+    spark: SparkSession, compute: Callable[[], DataFrame], compression: str | None = None
+) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the working tables that led to it."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -35,6 +35,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def resolved(self) -> str:
+        """The full URI of this existing path, behind any mount table or link."""
+        return self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString()
+
     def create_temporary(self) -> Callable[[], None]:
         """Create this folder, which must be new, for no longer than the JVM runs.
 
