@@ -22,9 +22,11 @@ _SLICE_SIZE = 1 << 20
 _ROW_SIZE = 256
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about a million bytes or list elements in ``column``."""
-    return (batch[rows] for batch in batches for rows in _slices(batch[column]))
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes or list elements in ``column``."""
+    return (batch[rows] for batch in batches for rows in _slices(batch[column], size))
 
 
 def in_slices(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
@@ -53,8 +55,8 @@ def per_worker[T](make: Callable[..., T], *arguments: Hashable) -> T:
     return kept[name][1]
 
 
-def _slices(column: pa.Array) -> Iterator[slice]:
+def _slices(column: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
     length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     sizes = length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_SIZE
-    for start, end in pairwise(run_offsets(np.cumsum(sizes) // _SLICE_SIZE).tolist()):
+    for start, end in pairwise(run_offsets(np.cumsum(sizes) // size).tolist()):
         yield slice(start, end)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.scratch import materialize, per_core
+from riskloom.scratch import keep_only, per_core
 
 # Identifies a row's text even where ids are null or repeat.
 ROW = ("doc_id", "text_key")
@@ -17,7 +19,6 @@ ROW = ("doc_id", "text_key")
 _HEAVY_WRITE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -91,21 +92,48 @@ def unused_name() -> str:
 
 def working_table(rows: DataFrame) -> DataFrame:
     """``materialize`` for a step over a whole corpus: its shuffle files go as soon as it ends."""
-    with _settings(rows.sparkSession, _HEAVY_WRITE):
-        return materialize(rows)
+    return final_table(rows.sparkSession, lambda: rows)
+
+
+def final_table(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A ``working_table`` of what ``compute`` returns. Those that it made on the way are removed."""
+    with _heavy_writes.on(spark):
+        return keep_only(spark, compute, "zstd")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in wanted}
-    for key, value in wanted.items():
+class _SharedSettings:
+    """Session settings that change no result, and hold for as long as any thread needs them."""
+
+    def __init__(self, wanted: Mapping[str, str]) -> None:
+        self._wanted = wanted
+        self._lock = Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, dict[str, str]] = {}
+
+    @contextmanager
+    def on(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._users[spark]:
+                self._before[spark] = _exchange_settings(spark, self._wanted)
+            self._users[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._users -= Counter([spark])
+                if not self._users[spark]:
+                    _exchange_settings(spark, self._before.pop(spark))
+
+
+def _exchange_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    return before
+
+
+_heavy_writes = _SharedSettings(_HEAVY_WRITE)

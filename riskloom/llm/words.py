@@ -7,8 +7,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from riskloom.llm.arrays import from_blobs, mix, owners
+from riskloom.llm.batches import in_slices
 
 _LANE = 8
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE + 1)], np.uint64)
@@ -91,3 +93,8 @@ class Words:
             joined[:-step] += hashes[step:] * (self.remaining[:-step] > step)
             hashes, covered = mix(joined), covered + step
         return hashes
+
+
+def word_count(text: Column) -> Column:
+    """The number of a text's words; 0 if it is null."""
+    return in_slices(lambda texts: pa.array(Words(texts).counts), "long", text.cast("string"))
