@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.collocations import best_collocations, count_phrases, score_collocations
 from riskloom.llm.credentials import find_secrets
+from riskloom.llm.mixing import mix_sources, weights_in_turn
 from riskloom.llm.near_duplicates import find_near_duplicates
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.personal_data import find_personal_data
@@ -93,6 +95,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(index.vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document when sources weigh 5, 2 and 1 in turn, for up to 3 epochs."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = mix_sources(docs, weights_in_turn(docs, [5, 2, 1]), share=1.0, max_epochs=3)
+    return mix.documents.drop("text_key")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times."""
+    counts = count_phrases(read_table(spark, data_dir, "documents"), max_words=3, min_count=10)
+    return best_collocations(score_collocations(counts, nested_percent=50), k=2000)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

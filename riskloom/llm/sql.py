@@ -37,3 +37,33 @@ SELECT query_id,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+sized AS (SELECT *, unnest([1, 2, 3]) AS size FROM split),
+occurrences AS (
+    SELECT lang, unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS words
+    FROM sized),
+counts AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (FROM counts WHERE len(words) > 1 AND f >= 10),
+held AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3),
+cuts AS (
+    SELECT c.*, unnest(range(1, len(c.words))) AS k FROM candidates c
+    ANTI JOIN held h ON h.lang = c.lang AND h.words = c.words AND 100 * h.f >= 50 * c.f),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * c.f * c.f // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
