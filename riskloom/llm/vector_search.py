@@ -18,28 +18,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import finite
 from riskloom.llm.arrays import to_lists, whole
 from riskloom.llm.documents import working_table
 from riskloom.operators.joins import lookup_join
 
 _PAGES = "page long, ids binary, lows binary, highs binary, cells binary"
 _BOUNDS = "query_id long, floors array<double>, pages array<long>, ceilings array<double>"
-_SCORES = "query_id long, vec_id long, score long"
+# A score that a long cannot hold is given as 0, with its sign as the overflow.
+_SCORES = "query_id long, vec_id long, overflow long, score long"
 
 
 def to_fixed_point(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding``.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the
-    vector is so long that a score might not fit in 64 bits. Of several vectors with one id, the
-    last in sort order counts, so a repeated row counts once. Other columns are ignored.
+    Rows take no part if their id or vector is null, or a component is null or not finite. One that
+    no 64-bit integer can hold raises an error that names its row. Of several vectors with one id,
+    the last in sort order counts, so a repeated row counts once. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squares < 9e18))
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    ids = F.col("vec_id").cast("long").alias("vec_id")
-    return usable.groupBy(ids).agg(F.max(vector).alias("vector"))
+    complaint = F.format_string("vector %s has a component beyond 64 bits", "vec_id")
+
+    def fixed(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(complaint))
+
+    all_finite = F.forall("embedding", lambda x: F.isnotnull(finite(x.cast("double"))))
+    usable = embeddings.where(F.isnotnull("vec_id") & all_finite)
+    vectors = usable.select(F.col("vec_id").cast("long"), F.transform("embedding", fixed))
+    return vectors.toDF("vec_id", "vector").groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 @dataclass(frozen=True)
@@ -89,6 +95,9 @@ class ApproximationFile:
         ``queries`` are rows of ``to_fixed_point``, and none finds the row with its own id. Ties go
         to the smaller ``vec_id``. A query gets all rows if there are fewer than ``k``. The shorter
         of two vectors counts as padded with zeros. Without queries or vectors there are no rows.
+
+        Scores are exact for vectors of any size. Only one that belongs in the result and doesn't
+        fit in 64 bits raises an error, which names the pair.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -100,8 +109,10 @@ class ApproximationFile:
         visits = reached.join(bars, "query_id").where("ceilings >= bar")
         visits = working_table(visits.selectExpr("query_id", "pages AS page", "bar"))
         scores = self._read(visits, asked, k, tiling.block_rows)
-        best = _ranked(scores, k, F.desc("score"), F.asc("vec_id"))
-        return best.select("query_id", "rank", "vec_id", "score")
+        best = _ranked(scores, k, F.desc("overflow"), F.desc("score"), F.asc("vec_id"))
+        complaint = F.format_string("score of %d and %d is beyond 64 bits", "query_id", "vec_id")
+        score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+        return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
     def _scan(self, asked: DataFrame, k: int, tiling: Tiling) -> DataFrame:
         bits, n_cores = self.bits, asked.sparkSession.sparkContext.defaultParallelism
@@ -178,7 +189,7 @@ class _Cells:
         shape = bits, self.width, len(self.ids)
         planes = np.unpackbits(np.frombuffer(page["cells"], np.uint8), count=math.prod(shape))
         cells = sum(plane << bit for bit, plane in enumerate(planes.reshape(shape)))
-        lows, highs = (np.take_along_axis(edges, cells, axis=1) for edges in (lows, highs))
+        lows, highs = (np.take_along_axis(ends, cells, 1).astype(float) for ends in (lows, highs))
         self._centres = (lows + highs) / 2
         # The second term covers the rounding of sums that are too large to be exact as doubles.
         self._radii = (highs - lows) / 2 + (abs(lows) + abs(highs)) * self.width * 2.0**-50
@@ -221,15 +232,19 @@ def _refine(block: pa.Table, page: pa.Table, bits: int, k: int) -> pa.Table:
     query_ids, queries = block["query_id"].to_numpy(), _matrix(block["query"], cells.width)
     _, ceilings = cells.bounds(query_ids, queries)
     visitors = zip(query_ids, queries, ceilings, block["bar"].to_numpy(), strict=True)
-    found = [np.empty((0, 3), np.int64)]
+    found, largest = [np.empty((0, 4), np.int64)], np.fabs(vectors).max(axis=0)
     for query_id, query, upper, bar in visitors:
+        if np.fabs(query) @ largest >= 2.0**62:
+            query = query.astype(object)
         unread = np.flatnonzero((upper >= bar) & np.isfinite(upper))
         unread = unread[np.argsort(-upper[unread], kind="stable")]
-        best, scores, step = unread[:0], np.empty(0, np.int64), k
+        best, scores, step = unread[:0], np.empty(0, query.dtype), k
         while len(unread) and (len(best) < k or upper[unread[0]] >= scores[-1]):
             read, unread, step = unread[:step], unread[step:], 2 * step
             best, scores = np.append(best, read), np.append(scores, vectors[read] @ query)
             leading = np.lexsort((best, -scores))[:k]
             best, scores = best[leading], scores[leading]
-        found.append(np.column_stack([np.full(len(best), query_id), cells.ids[best], scores]))
-    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
+        fits = (scores >= -(1 << 63)) & (scores < 1 << 63)
+        pairs = np.full(len(best), query_id), cells.ids[best]
+        found.append(np.array([*pairs, np.sign(scores) * ~fits, scores * fits], np.int64).T)
+    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "overflow", "score"])

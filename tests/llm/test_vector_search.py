@@ -3,6 +3,8 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import PySparkException
 
 from riskloom.llm import queries, sql, vector_search
 from riskloom.llm.vector_search import ApproximationFile, Tiling, to_fixed_point
@@ -33,9 +35,10 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark):
     rng = random.Random(19)
     vectors = [[rng.gauss(0, 0.3) for _ in range(8)] for _ in range(200)] + [[0.5] * 8] * 100
     vectors += [[], [0.0] * 8, [0.9], [0.1] * 12, [4e6, 0.1], [4e6, 0.11], [4e6 + 0.01, -3.0]]
+    vectors += [[0.0, 2e7]]
     usable = list(zip(rng.sample(range(-50, 900), len(vectors)), vectors, strict=True))
     unusable = [(None, [1.0]), (901, None), (902, [None]), (903, [math.nan]), (904, [-math.inf])]
-    index = indexed(spark, [*usable, usable[0], *unusable, (905, [1e30])], bits=3, page_rows=40)
+    index = indexed(spark, [*usable, usable[0], *unusable], bits=3, page_rows=40)
     found = index.search(index.vectors, 5, Tiling(party_rows=150, stripe_pages=3, block_rows=40))
     assert rows_of(found) == list(brute_force(usable, 5))
 
@@ -46,6 +49,33 @@ def test_with_fewer_rows_than_k_all_are_returned(spark):
     assert rows_of(index.search(index.vectors, k=5)) == list(brute_force(rows, 5))
 
 
+def test_the_report_equals_brute_force_with_very_large_vectors(spark, tmp_path):
+    rng = random.Random(26)
+    rows = [(n, [rng.gauss(0, 1), rng.gauss(0, 1)]) for n in range(3, 160)]
+    rows += [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [-3e12, 1e13])]
+    embeddings = frame(spark, "vec_id long, embedding array<double>", rows)
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows_of(queries.nearest_vectors(spark, str(tmp_path)))
+    assert found == [row for row in brute_force(rows, 5) if row[0] % 50 == 0]
+    assert found[0] == (0, 1, 1, 1_310_720_000_000)
+
+
+def test_only_a_value_that_cannot_be_represented_is_an_error(spark):
+    rows = [(0, [3e16, 3e16, 1.0]), (1, [3e16, -3e16, 2.0]), (2, [-3e16, 0.0]), (3, [0, 0, 1.0])]
+    index = indexed(spark, rows, page_rows=2)
+    first = index.vectors.where("vec_id = 0")
+    assert rows_of(index.search(first, k=2)) == [(0, 1, 1, 131_072), (0, 2, 3, 65_536)]
+    with pytest.raises(PySparkException, match="score of 0 and 2 is beyond 64 bits"):
+        index.search(first, k=3).collect()
+    with pytest.raises(PySparkException, match="vector 7 has a component beyond 64 bits"):
+        indexed(spark, [(7, [1e30])])
+
+
+def test_of_several_vectors_with_one_id_the_last_in_sort_order_counts(spark):
+    embeddings = frame(spark, SCHEMA, [(1, vector, "") for vector in ([1.0, 9.0], [2.0], [0.5])])
+    assert rows_of(to_fixed_point(embeddings)) == [(1, [512])]
+
+
 def test_parties_are_as_large_as_idle_cores_allow():
     tiling = Tiling(party_rows=1000, stripe_pages=10, block_rows=50)
     assert tiling.grid(n_queries=100_000, n_pages=200, n_cores=8) == (100, 20)
