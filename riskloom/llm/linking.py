@@ -4,6 +4,7 @@ Members are compared in tiles of bounded size, and a tile only reports a spannin
 that is too large for one tile is cut into chunks that all hold the same few pivots. The members
 that reach the most popular pivot are its core and need not meet each other. Only the other members,
 the strays, then meet every chunk. So a crowd of near copies costs linear work, and no link is lost.
+A group with many strays would cost quadratic work, and is handed back to the caller if it can help.
 """
 
 from __future__ import annotations
@@ -27,25 +28,39 @@ _PIVOTS = 8
 _PIVOT, _PROBE, _PASSIVE = range(3)
 
 
-def components_within_groups(members: DataFrame, linked: Linked) -> DataFrame:
+def components_within_groups(
+    members: DataFrame,
+    linked: Linked,
+    untangle: Callable[[DataFrame], DataFrame] | None = None,
+    stray_tiles: int = 2,
+) -> DataFrame:
     """The ``connected_components`` of the links between nodes that share a group.
 
     ``members`` has ``group``, ``node``, ``payload`` and ``share``, the part of a tile that the row
     takes up. It is read several times and should be a working table.
+
+    ``untangle`` gets the members of the groups whose strays fill more than ``stray_tiles``, and
+    returns pairs of nodes that connect at least all the linked ones.
     """
     sizes = members.groupBy("group").agg(_tiles_needed("n_chunks"), F.count("*").alias("n_members"))
     large = working_table(per_core(sizes.where("n_chunks > 1")))
     if large.isEmpty():
         tiles = members.withColumns({"tile": F.lit(0), "role": F.lit(_PROBE)})
-        return connected_components(_forests(tiles, linked).select("node", "root"))
+        return connected_components(working_table(_forests(tiles, linked)).select("node", "root"))
 
     forests = working_table(_forests(_chunks_with_pivots(members, large), linked))
-    crowded = lookup_join(members, large, ["group"])
+    links, crowded = forests.select("node", "root"), lookup_join(members, large, ["group"])
     strays = crowded.join(_cores(forests, large), ["group", "node"], "left_anti")
     strays = working_table(per_core(strays))
-    if not strays.isEmpty():
-        forests = forests.union(_forests(_strays_against_chunks(strays, crowded), linked))
-    return connected_components(forests.select("node", "root"))
+    parts = working_table(per_core(strays.groupBy("group").agg(_tiles_needed("n_parts"))))
+    is_tangled = (F.col("n_parts") > stray_tiles) & F.lit(untangle is not None)
+    tangled, others = parts.where(is_tangled), parts.where(~is_tangled)
+    if not tangled.isEmpty():
+        links = links.union(untangle(lookup_join(members, tangled, ["group"], "left_semi")))
+    if not others.isEmpty():
+        tiles = _strays_against_chunks(strays, crowded, others)
+        links = links.union(working_table(_forests(tiles, linked)).select("node", "root"))
+    return connected_components(links)
 
 
 def _tiles_needed(name: str) -> Column:
@@ -76,9 +91,7 @@ def _cores(forests: DataFrame, large: DataFrame) -> DataFrame:
     return lookup_join(trees, per_core(largest), ["group", "root"], "left_semi")
 
 
-def _strays_against_chunks(strays: DataFrame, crowded: DataFrame) -> DataFrame:
-    parts = working_table(per_core(strays.groupBy("group").agg(_tiles_needed("n_parts"))))
-
+def _strays_against_chunks(strays: DataFrame, crowded: DataFrame, parts: DataFrame) -> DataFrame:
     def dealt(rows: DataFrame, role: int, part: Column, chunk: Column) -> DataFrame:
         placed = lookup_join(rows, parts, ["group"]).withColumns({"part": part, "chunk": chunk})
         return placed.withColumns({"role": F.lit(role), "tile": F.expr("part * n_chunks + chunk")})
@@ -106,7 +119,7 @@ def _forests(tiles: DataFrame, linked: Linked) -> DataFrame:
     rows = tiles.select("group", "tile", "role", "node", "payload")
     # Tiles are much more work than their bytes suggest, so their tasks must not be merged.
     dealt = rows.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
-    return per_core(dealt.groupBy("group", "tile").applyInArrow(forest, schema))
+    return dealt.groupBy("group", "tile").applyInArrow(forest, schema)
 
 
 def _roots(links: np.ndarray) -> np.ndarray:

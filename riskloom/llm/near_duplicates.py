@@ -4,21 +4,25 @@
 2. Bands of minima put these representatives into buckets.
 3. Within a bucket, bit counts on packed signatures tell which sets could be similar enough. Sets
    that are connected in this way form a cluster.
-4. The texts of clusters are read again, to confirm links on their full sets.
+4. The texts of clusters are read again, to confirm links on their full sets. A large cluster that
+   is no single crowd, such as the pages of one template, is first split by an exact prefix filter.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import quoted
 from riskloom.llm.batches import in_slices
 from riskloom.llm.documents import (
     ROW,
+    final_table,
     keyed_texts,
     sieved,
     unused_name,
@@ -28,6 +32,7 @@ from riskloom.llm.documents import (
 )
 from riskloom.llm.linking import components_within_groups
 from riskloom.llm.minhash import SKETCH, MinHash, intersection_sizes, shingle_sets
+from riskloom.llm.prefix_filter import regrouped
 from riskloom.operators.components import component_of
 from riskloom.operators.joins import lookup_join
 from riskloom.scratch import per_core
@@ -35,6 +40,8 @@ from riskloom.scratch import per_core
 # A longer text takes up more than one place in a tile.
 _BYTES_PER_PLACE = 8192
 _WORST_MISS_RATE = 1e-3
+# Sending a signature to more tiles than this costs more than confirming its text.
+_SIGNATURE_TILES = 16
 
 
 def find_near_duplicates(
@@ -68,8 +75,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with their columns unchanged.
 
-    Of rows with the same ``doc_id`` and text, only one stays. Texts that are neither dropped nor
-    repeated bypass the shuffle, at the price of a second scan.
+    Of rows with the same ``doc_id`` and text, one stays: the first by its other columns, compared
+    in their order and as text, with nulls first. Texts that are neither dropped nor repeated bypass
+    the shuffle, at the price of a second scan.
     """
     key, copy = unused_name(), unused_name()
     found = _components(docs, shingle_words, threshold, minhash, tile_rows)
@@ -78,7 +86,8 @@ def drop_near_duplicates(
     own_key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_key)")
     keyed = docs.withColumn(key, own_key)
     maybe, others = (sieved(keyed, affected, key, how) for how in ("semi", "anti"))
-    first = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
+    rest = (F.col(quoted(name)).cast("string") for name in docs.columns if name != "text")
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*rest))
     distinct = maybe.withColumn(copy, first).where(F.col(copy) == 1)
     left = distinct.join(affected.where("NOT kept").select(key), key, "left_anti")
     return left.drop(key, copy).union(others.drop(key))
@@ -91,7 +100,13 @@ def _components(
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     if minhash.miss_rate(threshold) > _WORST_MISS_RATE:
         raise ValueError(f"a threshold of {threshold} needs more bands, or fewer rows in each")
+    search = partial(_search, docs, shingle_words, threshold, minhash, tile_rows)
+    return final_table(docs.sparkSession, search)
 
+
+def _search(
+    docs: DataFrame, shingle_words: int, threshold: float, minhash: MinHash, tile_rows: int
+) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         return minhash.sketch(shingle_sets(texts, shingle_words))
 
@@ -120,7 +135,10 @@ def _components(
 
 
 def _clusters(sets: DataFrame, minhash: MinHash, threshold: float, tile_rows: int) -> DataFrame:
-    """Connect the sets that share a bucket and whose signatures allow the threshold."""
+    """Connect the sets that share a bucket and whose signatures allow the threshold.
+
+    A huge bucket of unlike sets becomes one cluster, and so is left to the exact steps.
+    """
     banded = sets.select("node", F.explode("buckets").alias("group"))
     rosters = banded.groupBy("group").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
@@ -134,16 +152,22 @@ def _clusters(sets: DataFrame, minhash: MinHash, threshold: float, tile_rows: in
     def plausible(signatures: pa.ChunkedArray, n_probes: int) -> np.ndarray:
         return minhash.estimate(signatures, n_probes) >= lowest
 
+    def all_together(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy("group").agg(F.min("node").alias("first"))
+        return lookup_join(rows, firsts, ["group"]).select("node", "first")
+
     share = F.lit(1 / tile_rows).alias("share")
     members = members.select("group", "node", F.col("signature").alias("payload"), share)
-    return components_within_groups(working_table(per_core(members)), plausible)
+    members = working_table(per_core(members))
+    return components_within_groups(members, plausible, all_together, _SIGNATURE_TILES)
 
 
 def _confirm(
     texts: DataFrame, clusters: DataFrame, shingle_words: int, threshold: float, tile_rows: int
 ) -> DataFrame:
     """Connect the sets of each cluster whose exact similarity reaches the threshold."""
-    needed, scale = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+    fraction = Fraction(threshold).limit_denominator(10_000)
+    needed, scale = fraction.as_integer_ratio()
 
     def similar(tile_texts: pa.ChunkedArray, n_probes: int) -> np.ndarray:
         sets = shingle_sets(tile_texts, shingle_words)
@@ -151,6 +175,9 @@ def _confirm(
         shared = intersection_sizes(sets, n_probes)
         return scale * shared >= needed * (sizes[:n_probes, None] + sizes - shared)
 
+    def in_finer_groups(rows: DataFrame) -> DataFrame:
+        return components_within_groups(regrouped(rows, shingle_words, fraction), similar)
+
     ends = F.explode(F.array("node", "component")).alias("node")
     clustered = per_core(clusters.select(F.col("component").alias("group"), ends).distinct())
     share = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1)) / tile_rows
@@ -160,4 +187,4 @@ def _confirm(
         .dropDuplicates(["node"])
         .select("group", "node", F.col("text").alias("payload"), share.alias("share"))
     )
-    return components_within_groups(working_table(per_core(members)), similar)
+    return components_within_groups(working_table(per_core(members)), similar, in_finer_groups)

@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.llm import linking
 from riskloom.llm.linking import components_within_groups
 from riskloom.llm.minhash import MinHash, shingle_sets
 from riskloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -66,6 +68,46 @@ def test_dropping_leaves_one_row_of_each_group_and_all_others(spark):
     assert rows_of(left) == ordered((*row, "kept", "n_rows") for row in expected)
 
 
+def test_of_equal_rows_the_first_by_its_other_columns_stays(spark):
+    rows = [(1, "same words", source, 5) for source in "bac"] + [(1, "same words", "a", 4)]
+    docs = frame(spark, "doc_id long, text string, source string, `a.b` int", rows)
+    assert rows_of(drop_near_duplicates(docs)) == [rows[-1]]
+
+
+def templated(rng, template, own_words):
+    return f"{template} {' '.join(f'w{rng.random()}' for _ in range(own_words))}"
+
+
+def test_a_template_is_split_without_losing_a_link(spark):
+    rng = random.Random(27)
+    template = prose(rng, 100)
+    # Short pages link with each other, middling ones only with the shortest, and long ones not.
+    pages = [templated(rng, template, rng.choice([8, 12, *range(16, 30)])) for _ in range(200)]
+    texts = pages + [edited(rng, page, 1) for page in rng.choices(pages, k=60)]
+    rows = list(zip(rng.sample(range(1000), len(texts)), texts, strict=True))
+    found = find_near_duplicates(documents(spark, rows), tile_rows=16).drop("text")
+    assert rows_of(found) == ordered(brute_force(rows, 5))
+
+
+@pytest.mark.parametrize("n_crowds", [0, 2])
+def test_templates_and_crowds_cost_bytes_in_proportion(spark, monkeypatch, n_crowds):
+    def noting_forests(tiles, linked):
+        sent[-1] += tiles.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+        return forests(tiles, linked)
+
+    rng, sent, forests = random.Random(28), [], linking._forests
+    monkeypatch.setattr(linking, "_forests", noting_forests)
+    template = prose(rng, 250)
+    for size in (500, 2000):
+        period = n_crowds or size
+        pages = [templated(rng, template, 55) for _ in range(period)]
+        rows = [(n, f"{pages[n % period]} copy{n}") for n in range(size)]
+        sent.append(0)
+        found = find_near_duplicates(documents(spark, rows), tile_rows=96)
+        assert rows_of(found, "doc_id", "component_id") == [(n, n % period) for n in range(size)]
+    assert sent[1] < 6 * sent[0]
+
+
 def test_a_crowd_is_linked_in_linear_work(spark):
     size, compared = 4000, spark.sparkContext.accumulator(0)
 
