@@ -16,12 +16,16 @@ from riskloom.llm.personal_data import find_personal_data
 from riskloom.llm.quality import QualityModel, judge_quality
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.sentence_pieces import encode_and_verify
+from riskloom.llm.token_files import count_written_tokens, write_token_files
 from riskloom.llm.toxicity import ToxicityModel, score_toxicity
 from riskloom.llm.vector_search import ApproximationFile, to_fixed_point
+from riskloom.scratch import scratch_path
 
 # Vocabulary files in the folder that TOKENIZER_DIR names.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# The id of the byte tokenizer's only special token.
+END_OF_TEXT = 50256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +53,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.col("personal_data"), ["email", "ip", "card", "phone"])
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, as a scan of the corpus's flat token files finds it.
+
+    Every row is counted, a repeated one again. A null or empty text has no tokens.
+    """
+    folder = scratch_path(spark, "tokens")
+    contents = write_token_files(_texts(spark, data_dir), folder, BYTE_TOKENIZER, END_OF_TEXT)
+    counts = count_written_tokens(contents, folder, END_OF_TEXT)
+    return counts.select("doc_id", "n_tokens", "terminated")
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials, with counts of the kinds that are secrets on their face."""
     found = find_secrets(_texts(spark, data_dir))
@@ -63,10 +78,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's piece ids, and whether decoding them gives its text back."""
+    """Each document's piece ids, its best-scoring ones, and whether both decode to its text."""
     coded = encode_and_verify(_texts(spark, data_dir), PIECE_MODEL)
-    n_pieces = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
-    return coded.select("doc_id", n_pieces.alias("n_pieces"), "ids", "round_trip")
+    n_pieces = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_pieces")
+    return coded.select("doc_id", n_pieces, "ids", "round_trip", "best_ids", "best_score")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +111,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document when sources weigh 5, 2 and 1 in turn, for up to 3 epochs."""
+    """The words taken of each document if sources weigh 5, 2 and 1 in turn, in up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     mix = mix_sources(docs, weights_in_turn(docs, [5, 2, 1]), share=1.0, max_epochs=3)
     return mix.documents.drop("text_key")

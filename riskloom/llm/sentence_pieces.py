@@ -6,8 +6,10 @@ shared-prefix Viterbi. The ``sentencepiece`` library only supplies the vocabular
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from operator import invert
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.arrays import offsets_of, to_lists, to_structs
+from riskloom.llm.arrays import offsets_of, row_sums, to_lists, to_structs
 from riskloom.llm.batches import in_slices, per_worker
 from riskloom.llm.documents import with_fields
 from riskloom.llm.viterbi import Lattice
@@ -61,16 +63,22 @@ def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, model: str) -> DataFrame:
-    """``encode_pieces``, with ``round_trip``: whether decoding the ids gives the text back, as it
-    does for null. Both steps share one worker, and so one copy of the model and its caches."""
+    """``encode_pieces``, with the best-scoring pieces and a check of both.
+
+    ``best_ids`` have the highest sum of the model's scores, which is ``best_score``. For a unigram
+    model they are the ``ids``; a BPE model's may differ. ``round_trip`` says whether both decode to
+    the text, as they do for null. All steps share one worker's copy of the model and its caches.
+    """
     definition = _checked(model)
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = per_worker(PieceCodec, definition)
-        ids = codec.encode(texts)
-        return to_structs(ids=ids, round_trip=pc.equal(codec.decode(ids), texts).fill_null(True))
+        ids, best_ids = codec.encode_both(texts)
+        agree = pc.and_(*(pc.equal(codec.decode(path), texts) for path in (ids, best_ids)))
+        best = {"best_ids": best_ids, "best_score": codec.score(best_ids)}
+        return to_structs(ids=ids, **best, round_trip=agree.fill_null(True))
 
-    returns = "ids array<int>, round_trip boolean"
+    returns = "ids array<int>, best_ids array<int>, best_score double, round_trip boolean"
     return with_fields(docs, in_slices(encode, returns, F.col("text").cast("string")))
 
 
@@ -107,15 +115,30 @@ class PieceCodec:
         if self._normalize("a").startswith(_MARK):
             self._padded[[n for piece, n in self._ids.items() if piece.startswith(_MARK)]] = True
         self._apart = _unjoined_bytes(self._ids)
+        self._scores = np.array([model.get_score(number) for number in range(len(surfaces))])
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._lattice = Lattice(scores, _has_merges(definition))
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return self.encode_both(texts)[0]
+
+    def encode_both(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids by the model's own rule, and those of the best-scoring path."""
         normalized = [self._normalize(text or "") for text in texts.to_pylist()]
         marked = Texts(pa.array(normalized, pa.large_string()))
-        ids, offsets = self._cache.encode(marked, self._word_starts(marked.bytes))
-        return pc.if_else(texts.is_valid(), to_lists(ids, offsets), None)
+        both, offsets = self._cache.encode(marked, self._word_starts(marked.bytes))
+
+        def path(ids: np.ndarray) -> pa.Array:
+            lists = to_lists(ids[ids >= 0], offsets_of(row_sums(ids >= 0, offsets)))
+            return pc.if_else(texts.is_valid(), lists, None)
+
+        return path(both), path(~both)
+
+    def score(self, lists: pa.ListArray) -> pa.Array:
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        sums = row_sums(self._scores[lists.flatten().to_numpy()], offsets, float)
+        return pc.if_else(lists.is_valid(), sums, None)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -142,8 +165,12 @@ class PieceCodec:
             cuts[1:] |= self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return cuts
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encoded = {word: self._to_ids(pieces) for word, pieces in self._lattice.segment(words)}
+    def _encode_words(self, words: list[str]) -> list[array]:
+        """Each word's ids, and then the complements of its best ones, as one entry of the cache."""
+        encoded = {}
+        for word, paths in self._lattice.segment(words):
+            encoded[word] = array("i", self._to_ids(paths.pieces))
+            encoded[word].extend(map(invert, self._to_ids(paths.best)))
         return [encoded[word] for word in words]
 
     def _to_ids(self, pieces: list[str]) -> list[int]:

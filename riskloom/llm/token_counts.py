@@ -7,18 +7,18 @@ block then tells each block how many documents came before it and where its firs
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import to_lists
 from riskloom.llm.documents import shuffle_partitions, working_table
+from riskloom.llm.shared_files import open_uri
+from riskloom.sources.folders import Folder
 
 # Where Arrow can read part of a file.
 _RANGED_SCHEMES = {"file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss"}
@@ -36,8 +36,8 @@ def count_tokens(
     Two separators in a row enclose a document of no tokens. Ids after a file's last separator are
     a document that is not ``terminated``; documents don't go on into another file. An empty file
     has no documents, and a partial id at a file's end is ignored. A document may span any number
-    of blocks, and ``block_ids`` changes no result. On a file system that only Spark can open, the
-    blocks of one file are searched by one task, and Spark refuses files over 2 GB.
+    of blocks, and ``block_ids`` changes no result. Mount tables are resolved. On a file system that
+    Arrow cannot open, one task searches each file, and Spark refuses those over 2 GB.
     """
     if id_bytes not in (2, 4) or not 0 <= separator < 256**id_bytes or block_ids < 1:
         raise ValueError("ids have 2 or 4 bytes, the separator is one, and a block holds some")
@@ -55,8 +55,9 @@ def count_tokens(
 
     def search_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            file_system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", row["file"]))
-            with file_system.open_input_file(name) as source:
+            folder, _, name = row["file"].rpartition("/")
+            file_system, place = open_uri(f"{resolved[folder]}/{name}")
+            with file_system.open_input_file(place) as source:
                 yield search(**row, data=source.read_at(block_bytes, row["block"] * block_bytes))
 
     def search_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +66,9 @@ def count_tokens(
             for block, start in enumerate(range(0, len(data) - id_bytes + 1, block_bytes)):
                 yield search(file.as_py(), block, len(data) // id_bytes, data[start:][:block_bytes])
 
-    example = files.select("file").first()
-    if example and urlsplit(example["file"]).scheme in _RANGED_SCHEMES:
+    folders = files.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()
+    resolved = {folder: Folder(spark, unquote(folder)).resolved() for (folder,) in folders}
+    if all(urlsplit(uri).scheme in _RANGED_SCHEMES for uri in resolved.values()):
         planned = files.selectExpr("file", f"length DIV {id_bytes} AS n_ids").withColumn(
             "block", F.expr(f"explode(sequence(0, (n_ids - 1) DIV {block_ids}))")
         )

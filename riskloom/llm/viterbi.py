@@ -7,24 +7,48 @@ stack: a word keeps those of the prefix it shares with the word before, and adds
 from __future__ import annotations
 
 import math
+import sys
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 # SentencePiece scores an unknown character so far below its worst piece.
 _UNKNOWN_PENALTY = 10
 
-# A prefix's best score, the last piece on that path, and its end that a piece could still extend.
-_State = tuple[float, str, str]
+
+class Paths(NamedTuple):
+    """A word's ``pieces`` by the model's own rule, and its ``best`` ones with their ``score``."""
+
+    pieces: list[str]
+    best: list[str]
+    score: float
+
+
+class _Stack:
+    """For each prefix of the current word: its best score, and the lengths of three of its ends.
+
+    They are the last piece of the best path, that of the merged path, and the longest end that a
+    piece could still extend. That makes 14 bytes a character, however long the word.
+    """
+
+    def __init__(self) -> None:
+        self.scores = array("d", [0])
+        self.best, self.merged, self.unfinished = (array("H", [0]) for _ in range(3))
+
+    def keep(self, n_characters: int) -> None:
+        for column in (self.scores, self.best, self.merged, self.unfinished):
+            del column[n_characters + 1 :]
 
 
 class Lattice:
     """Segments words into pieces with the given ``scores``; unknown characters stand alone.
 
-    For a unigram model the path with the highest sum of scores wins. In a BPE model (``merges``)
-    the scores only order the merges. There, a piece may follow another only if merging their
-    characters gives these two pieces back. Exactly one path has no other step, and it is the one
-    that merging the whole word gives.
+    The best path has the highest sum of scores, and of equal ones the longest last piece. That is
+    a unigram model's rule. A BPE model (``merges``) uses its scores to order the merges, and the
+    same walk finds that path too: a piece may follow another only if merging their characters gives
+    these two pieces back, and exactly one path has no other step.
     """
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
@@ -35,38 +59,40 @@ class Lattice:
         self._may_follow = lru_cache(1 << 18)(self._stay_apart) if merges else None
         self.n_states = 0
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each word with its pieces, in sorted order. ``n_states`` counts the prefixes scored."""
-        path, previous = [(0.0, "", "")], ""
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, Paths]]:
+        """Each word with its paths, in sorted order. ``n_states`` counts the prefixes scored."""
+        stack, previous = _Stack(), ""
         for word in sorted(words):
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
-            del path[shared + 1 :]
-            self._extend(path, word[shared:])
+            stack.keep(shared)
+            self._extend(stack, word, shared)
             self.n_states += len(word) - shared
 
-            pieces, end = [], len(word)
-            while end:
-                pieces.append(path[end][1])
-                end -= len(pieces[-1])
-            yield word, pieces[::-1]
+            best = _traced(word, stack.best)
+            pieces = _traced(word, stack.merged) if self._may_follow else best
+            yield word, Paths(pieces, best, stack.scores[-1])
             previous = word
 
-    def _extend(self, path: list[_State], characters: str) -> None:
-        advance, may_follow, unfinished = self._advance, self._may_follow, path[-1][2]
-        for character in characters:
-            unfinished, candidates = advance(unfinished + character)
-            best, chosen = -math.inf, ""
+    def _extend(self, stack: _Stack, word: str, start: int) -> None:
+        advance, may_follow = self._advance, self._may_follow
+        scores, merged = stack.scores, stack.merged
+        unfinished = word[start - stack.unfinished[-1] : start]
+        for end in range(start + 1, len(word) + 1):
+            unfinished, candidates = advance(unfinished + word[end - 1])
+            best, best_size, merged_size = -math.inf, 0, 0
             for piece, size, score in candidates:
-                so_far, before, _ = path[-size]
-                if may_follow is None:
-                    if so_far + score > best:
-                        best, chosen = so_far + score, piece
-                elif size == 1 or may_follow(before, piece):
-                    best, chosen = so_far + score, piece
-                    break
-            path.append((best, chosen, unfinished))
+                at = end - size
+                if scores[at] + score > best:
+                    best, best_size = scores[at] + score, size
+                if may_follow and not merged_size:
+                    if size == 1 or may_follow(word[at - merged[at] : at], piece):
+                        merged_size = size
+            scores.append(best)
+            merged.append(merged_size)
+            stack.best.append(best_size)
+            stack.unfinished.append(len(unfinished))
 
     def _pieces_ending(self, text: str) -> tuple[str, tuple[tuple[str, int, float], ...]]:
         """The text's longest end that begins a piece, and the pieces it ends in, longest first."""
@@ -89,3 +115,12 @@ class Lattice:
             for beside in range(max(at - 1, 0), min(at + 1, len(gains))):
                 gains[beside] = score(symbols[beside] + symbols[beside + 1], -math.inf)
         return symbols[-1] == right
+
+
+def _traced(word: str, sizes: array) -> list[str]:
+    pieces, end = [], len(word)
+    while end:
+        pieces.append(sys.intern(word[end - sizes[end] : end]))
+        end -= sizes[end]
+    pieces.reverse()
+    return pieces

@@ -1,11 +1,13 @@
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.queries import PIECE_MODEL
+from riskloom.llm.queries import PIECE_MODEL, sentence_pieces
 from riskloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_and_verify, encode_pieces
 from riskloom.llm.viterbi import Lattice
 from riskloom.llm.word_cache import read_vocabulary
@@ -69,8 +71,8 @@ def test_a_unigram_model_gets_its_most_likely_pieces():
 def test_each_prefix_is_scored_once():
     lattice = Lattice({"a": -1, "b": -1, "ab": -1.5, "bb": -0.2}, merges=False)
     found = dict(lattice.segment(["abb", "b", "ab", "aba", "abbc"]))
-    assert found["aba"] == ["ab", "a"]
-    assert found["abbc"] == ["a", "bb", "c"]
+    assert found["aba"] == (["ab", "a"], ["ab", "a"], -2.5)
+    assert found["abbc"].pieces == ["a", "bb", "c"]
     assert lattice.n_states == len({"a", "ab", "aba", "abb", "abbc", "b"})
 
 
@@ -87,3 +89,46 @@ def test_models_that_cannot_be_split_into_words_are_refused():
         PieceCodec(unigram_model({"▁": -1, "a▁b": -1}))
     with pytest.raises(ValueError, match="user-defined"):
         PieceCodec(unigram_model({"▁": -1, "ab": -1}, piece_type=4))
+
+
+def test_the_best_path_is_that_of_an_exhaustive_search():
+    definition, rng = read_vocabulary(PIECE_MODEL), random.Random(25)
+    library = SentencePieceProcessor(model_proto=definition)
+
+    def all_paths(word):
+        if not word:
+            yield []
+        for end in range(1, len(word) + 1):
+            if first := library.piece_to_id(word[:end]):
+                yield from ([first, *rest] for rest in all_paths(word[end:]))
+
+    def merit(ids):
+        return sum(library.get_score(ids)), [len(library.id_to_piece(each)) for each in ids[::-1]]
+
+    words = ["".join(rng.choices("aehinorst", k=rng.randint(1, 9))) for _ in range(400)]
+    codec = PieceCodec(definition)
+    ids, best = codec.encode_both(pa.array(words))
+    assert best.to_pylist() == [max(all_paths(f"▁{word}"), key=merit) for word in words]
+    assert codec.score(best).to_pylist() == [merit(path)[0] for path in best.to_pylist()]
+    assert best != ids
+
+
+def test_a_very_long_word_takes_a_few_bytes_a_character():
+    lattice, word = Lattice({"a": -3, "b": -3, "ab": -1, "bab": -2}, merges=True), "abb" * 50_000
+    tracemalloc.start()
+    [(_, paths)] = lattice.segment([word])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert "".join(paths.pieces) == "".join(paths.best) == word
+    assert peak < 25 * len(word)
+
+
+def test_the_report_on_the_sample_documents(spark, data_dir):
+    library = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
+    texts = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    found = sentence_pieces(spark, data_dir).toArrow().sort_by("doc_id").to_pylist()
+    for text, row in zip(texts, found, strict=True):
+        assert row["ids"] == library.encode(text) and row["n_pieces"] == len(row["ids"])
+        assert row["round_trip"] and library.decode(row["best_ids"]) == text
+        assert row["best_score"] == sum(library.get_score(row["best_ids"]))
+        assert row["best_score"] >= sum(library.get_score(row["ids"]))

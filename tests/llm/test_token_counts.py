@@ -3,9 +3,13 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from riskloom.llm import queries
 from riskloom.llm.token_counts import count_tokens
+from riskloom.llm.word_cache import read_vocabulary
 from tests.frames import rows_of
+from tests.llm.corpus import documents, odd_rows, ordered
 
 SEPARATOR = 0x0101
 
@@ -43,10 +47,14 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_i
     assert scanned(counts) == expected
 
 
-def test_a_file_system_that_only_spark_can_open(spark, configure, tmp_path):
+@pytest.mark.parametrize("schemes", [{"file"}, set()])
+def test_a_mount_table_and_a_file_system_that_only_spark_can_open(
+    spark, configure, tmp_path, monkeypatch, schemes
+):
+    monkeypatch.setattr("riskloom.llm.token_counts._RANGED_SCHEMES", schemes)
     expected = write_files(tmp_path / "tokens", 2)
-    configure("fs.viewfs.mounttable.corpus.link./data", tmp_path.as_uri())
-    counts = count_tokens(spark, "viewfs://corpus/data/tokens", SEPARATOR, block_ids=16)
+    configure(f"fs.viewfs.mounttable.corpus{len(schemes)}.link./data", tmp_path.as_uri())
+    counts = count_tokens(spark, f"viewfs://corpus{len(schemes)}/data/tokens", SEPARATOR, 2, 16)
     assert scanned(counts) == expected
 
 
@@ -57,3 +65,17 @@ def test_an_empty_folder_has_no_documents(spark, tmp_path):
 def test_the_separator_must_be_an_id(spark, tmp_path):
     with pytest.raises(ValueError, match="separator"):
         count_tokens(spark, str(tmp_path), 70_000)
+
+
+@pytest.mark.parametrize("rows", [[*odd_rows(), (1, "spelled <|endoftext|> out")], []])
+def test_the_report_gives_the_tokenizers_counts_with_scratch_behind_a_mount_table(
+    spark, tmp_path, monkeypatch, rows
+):
+    hadoop, mounts = spark._jsc.hadoopConfiguration(), f"scratch{len(rows)}"
+    hadoop.set(f"fs.viewfs.mounttable.{mounts}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("riskloom.scratch._shared_root", lambda _: f"viewfs://{mounts}/shared")
+    documents(spark, rows, "name", "document").write.parquet(str(tmp_path / "documents.parquet"))
+    library = Tokenizer.from_buffer(read_vocabulary(queries.BYTE_TOKENIZER))
+    library.encode_special_tokens = True
+    expected = ((doc_id, len(library.encode(text or "")), True) for doc_id, text in rows)
+    assert rows_of(queries.token_counts(spark, str(tmp_path))) == ordered(expected)
