@@ -96,7 +96,7 @@ def working_table(rows: DataFrame) -> DataFrame:
 
 
 def final_table(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """A ``working_table`` of what ``compute`` returns. Those that it made on the way are removed."""
+    """A ``working_table`` of what ``compute`` returns. Those made on the way are removed."""
     with _heavy_writes.on(spark):
         return keep_only(spark, compute, "zstd")
 

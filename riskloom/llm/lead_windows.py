@@ -166,7 +166,8 @@ class Windows:
 
     def rows(self) -> pa.RecordBatch:
         words = {f"w{place}": self.words.take(self.ids[place]) for place in range(1, len(self.ids))}
-        return pa.record_batch({"lang": self.langs.take(self.ids[0]), **words, "count": self.counts})
+        langs = self.langs.take(self.ids[0])
+        return pa.record_batch({"lang": langs, **words, "count": self.counts})
 
     def _routes(self, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash and length of each window's shortest beginning that is not hot."""

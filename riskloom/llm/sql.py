@@ -52,7 +52,8 @@ occurrences AS (
 counts AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
 totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
 candidates AS (FROM counts WHERE len(words) > 1 AND f >= 10),
-held AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3),
+held AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM candidates WHERE len(words) = 3),
 cuts AS (
     SELECT c.*, unnest(range(1, len(c.words))) AS k FROM candidates c
     ANTI JOIN held h ON h.lang = c.lang AND h.words = c.words AND 100 * h.f >= 50 * c.f),

@@ -127,4 +127,5 @@ def subtree_totals(
                 yield pa.record_batch(kept | dict(zip(summed, results, strict=True)))
 
     routed = nodes.withColumns(route).repartition(forest.shard)
-    return routed.sortWithinPartitions("_time", "_node").mapInArrow(sweep, nodes.schema.toNullable())
+    ordered = routed.sortWithinPartitions("_time", "_node")
+    return ordered.mapInArrow(sweep, nodes.schema.toNullable())

@@ -62,3 +62,36 @@ def test_redaction_runs_no_python(spark, monkeypatch, capsys):
     assert rows_of(redacted) == list(enumerate(cases.values()))
     redacted.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def linked_by_all_pairs(text, reach):
+    found = [
+        (*match.span(), pattern)
+        for pattern in credentials._PATTERNS
+        for match in re.finditer(pattern.regex, text, re.ASCII)
+        if re.search(pattern.check, match.group())
+    ]
+    breaks = [start for start, _, pattern in found if pattern.part == "scope"]
+    parts = [each for each in found if each[2].part != "scope"]
+
+    def completes(one, other):
+        gap = max(one[0] - other[1], other[0] - one[1])
+        return (
+            (one[2].part == "secret") != (other[2].part == "secret")
+            and not any(min(one[0], other[0]) < at <= max(one[0], other[0]) for at in breaks)
+            and (0 <= gap <= reach or (gap < 0 and "url_login" in (one[2].kind, other[2].kind)))
+        )
+
+    kept = [one for one in parts if one[2].strong or any(completes(one, other) for other in parts)]
+    return sorted(((pattern.kind, *span) for *span, pattern in kept), key=lambda span: span[1])
+
+
+def test_linking_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(31)
+    parts = [KEY_ID, RANDOM, "user=ann", "pwd=tiny1", "host=db.invalid", "token=0123456789"]
+    parts += ["ftp://ann:tiny1@db.invalid", "https://docs.invalid/?id=", "\n\n", "\n[part]\n"]
+    parts += ["\n", " ", " ", " é ", " and so on ", " " * 19, " " * 20, " " * 21, "0a" * 16]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)]
+    found = spans_by_text(find_secrets(documents(spark, enumerate(texts)), reach=20), "secrets")
+    assert found == {text: linked_by_all_pairs(text, 20) for text in texts}
+    assert {span[0] for spans in found.values() for span in spans} == set(credentials.KINDS)

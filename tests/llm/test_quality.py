@@ -2,11 +2,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm.quality import QualityModel, judge_quality
 from riskloom.llm.queries import read_table
 from riskloom.llm.training import Calibration, labelled_sample
+from riskloom.llm.words import Words
 from tests.frames import frame, rows_of
 from tests.llm.corpus import documents, odd_rows, ordered, prose, words_of
 
@@ -49,6 +51,34 @@ def test_measurements_equal_brute_force(spark, model):
     assert len({(row.text, row.probability) for row in judged}) == len({text for _, text in rows})
 
 
+def test_probabilities_equal_a_sum_over_each_ngram_on_its_own(spark):
+    def word_slot(words, order):
+        return int(Words(pa.array([" ".join(words)])).window_hashes(order)[0]) >> 49
+
+    def character_slot(characters, order):
+        mixed = 0
+        for character in characters:
+            mixed = (mixed ^ ord(character)) * 0x9E3779B1 % 2**32
+        return mixed >> 17 if len(characters) == order else 0
+
+    def probability(text):
+        kinds = [(words_of(text), word_slot, n) for n in (1, 2)]
+        kinds += [(text or "", character_slot, n) for n in (2, 3)]
+        score = sum(
+            table[slot(units[at : at + order], order)] / len(units)
+            for table, (units, slot, order) in zip(weights, kinds, strict=True)
+            for at in range(len(units))
+        )
+        return 1 / (1 + np.exp(0.5 - 2 * score))
+
+    rng, weights = random.Random(32), np.random.default_rng(32).normal(size=(4, 1 << 15))
+    texts = [None, "", "é", " \n", *(prose(rng, rng.randint(1, 60)) for _ in range(40))]
+    model = QualityModel(weights.ravel(), Calibration(2.0, -0.5))
+    judged = judge_quality(documents(spark, enumerate(texts)), model)
+    found = [chance for _, chance in rows_of(judged, "doc_id", "probability")]
+    assert found == pytest.approx([probability(text) for text in texts])
+
+
 def test_held_out_labels_are_predicted_with_honest_probabilities(spark, data_dir, model):
     labels = read_table(spark, data_dir, "labels").where("doc_id % 3 = 0")
     judged = judge_quality(read_table(spark, data_dir, "documents").join(labels, "doc_id"), model)

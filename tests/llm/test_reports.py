@@ -49,6 +49,18 @@ def test_secrets_are_counted_and_digested_in_text_order(spark, data_dir, texts):
     assert rows_of(queries.secrets(spark, data_dir).drop("spans")) == expected
 
 
+def test_repeated_passages_equal_a_walk_through_the_documents(spark, data_dir, texts):
+    seen, expected = set(), []
+    for doc_id, text in texts.items():
+        words = words_of(text)
+        windows = [tuple(words[at : at + 13]) for at in range(len(words) - 12)]
+        cut = {at + n for at, window in enumerate(windows) if window in seen for n in range(13)}
+        kept = " ".join(word for at, word in enumerate(words) if at not in cut)
+        expected.append((doc_id, len(words), len(cut), sha256(kept.encode()).hexdigest()))
+        seen.update(windows)
+    assert rows_of(queries.repeated_passages(spark, data_dir)) == expected
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, data_dir, texts):
     sets = {}
     for doc_id, text in texts.items():
