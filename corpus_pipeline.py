@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.credentials import redact_secrets
-from riskloom.llm.documents import working_table
+from riskloom.llm.documents import final_table
 from riskloom.llm.near_duplicates import drop_near_duplicates
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import QualityModel, drop_low_quality
@@ -30,7 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near copies.
 
-    A repeated row stays once. Rows without words or without ``doc_id`` are in no group, and stay.
+    Of rows with the same ``doc_id`` and text, the first by its other columns stays. Rows without
+    words or without ``doc_id`` are in no group, and stay.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -71,11 +72,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = working_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet.
+
+    Once a stage has written its result, its input and its working tables are removed.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return final_table(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
