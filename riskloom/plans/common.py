@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from riskloom.operators.joins import lookup_join
 from riskloom.period import Day, Period
 from riskloom.scratch import scratch_path, scratch_scope
 from riskloom.sources.feeds import Feeds
+from riskloom.sources.key_ranges import MAX_LISTED
 from riskloom.sources.store import Store
 from riskloom.sources.tables import HOLDINGS, USER_UNITS, Source, Table
 
@@ -21,7 +22,7 @@ DEFAULT_BEGIN = "20240101"
 DEFAULT_END = "20240630"
 
 # A choice of portfolios: their ids, a DataFrame with a `unit_id` column, or None for all.
-Units = Iterable[int] | DataFrame | None
+Units = Collection[int] | DataFrame | None
 
 
 def unit_frame(spark: SparkSession, units: Units) -> DataFrame | None:
@@ -46,8 +47,22 @@ def units_of(source: Source, user_code: str) -> DataFrame:
     return permissions(source).where(F.col("user_code") == user_code).select("unit_id")
 
 
+def read_units(source: Source, table: Table, period: Period | None, units: Units) -> DataFrame:
+    """The chosen units' rows. A few are named to the source, so that it can skip the others."""
+    if units is None:
+        return source.read(table, period)
+    if isinstance(units, DataFrame):
+        some = unit_frame(source.spark, units).dropna().take(MAX_LISTED + 1)
+        unit_ids = [unit for (unit,) in some]
+    else:
+        units = unit_ids = [int(unit) for unit in units]
+    if len(unit_ids) <= MAX_LISTED:
+        return source.read(table, period, unit_ids)
+    return only_units(source.read(table, period), units)
+
+
 def read_positions(source: Source, period: Period | None = None, units: Units = None) -> DataFrame:
-    return only_units(source.read(HOLDINGS, period), units)
+    return read_units(source, HOLDINGS, period, units)
 
 
 def long_only(positions: DataFrame) -> DataFrame:
@@ -55,9 +70,9 @@ def long_only(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("mv") > 0)
 
 
-def scratch_store(spark: SparkSession) -> Store:
+def scratch_store(spark: SparkSession, **layout) -> Store:
     """An empty store that lasts as long as the application."""
-    return Store(spark, scratch_path(spark, "store"))
+    return Store(spark, scratch_path(spark, "store"), **layout)
 
 
 @dataclass(frozen=True)

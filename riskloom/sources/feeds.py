@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from os import PathLike
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.latest import latest_per_key
 from riskloom.period import Day, Period, to_day
-from riskloom.sources.tables import Table
+from riskloom.sources.folders import list_files
+from riskloom.sources.tables import Table, narrowed
 
 
 def current_rows(deliveries: DataFrame, table: Table) -> DataFrame:
@@ -38,13 +40,23 @@ class Feeds:
             return rows
         return rows.where(F.col("loaded_at") < F.lit(self.cutoff).cast("timestamp_ntz"))
 
-    def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The table's current rows, dated within ``period`` if one is given."""
+    def read(
+        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The table's current rows, of these dates and units if given."""
         if table.snapshot:
             rows = self._scan(table, table.schema)
         else:
             rows = current_rows(self.deliveries(table), table)
-        return rows.where(period.covers()) if period else rows
+        return narrowed(rows, period, unit_ids)
+
+    def files(self, table: Table) -> dict[str, int]:
+        """The table's files, each with a mark that changes when the file does."""
+        listing = list_files(self.spark, self._path(table))
+        return dict(listing.select("file", F.xxhash64(*listing.columns)).collect())
+
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
 
     def _scan(self, table: Table, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))

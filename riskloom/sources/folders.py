@@ -10,11 +10,17 @@ from functools import cached_property
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OWNER = "_owner.json"
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that a reader finds at ``path``, with its ``length`` and time, unopened."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.selectExpr("_metadata.file_path AS file", "length", "modificationTime")
+
+
 class Folder:
     """A path, seen through the session's Hadoop configuration."""
 
@@ -35,6 +41,10 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """This path from the root of its file system, with the scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def resolved(self) -> str:
         """The full URI of this existing path, behind any mount table or link."""
         return self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString()
@@ -118,6 +128,9 @@ class Versions:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def exist(self) -> bool:
+        return self._commit(1).exists()
+
     def latest(self) -> Folder:
         n_commits = self._count_commits()
         if not n_commits:

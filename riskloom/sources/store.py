@@ -1,16 +1,24 @@
 """Parquet tables that are kept up to date by key.
 
-A table is partitioned by month, by day or by a hash of its key. A write puts the partitions that it
-touches into a new version folder, ``<table>/version=N/part=2024-03``, with a manifest that says in
-which versions every partition now lies. A read needs only the latest manifest.
+A table is partitioned by month, by day or by a hash of its key. Within a partition, rows are sorted
+by key into files of bounded size, and each file's range of keys is noted beside it. So a read for a
+few units or days opens only their files, and an upsert rewrites only the files that its keys touch.
+
+A write puts its files into a new version folder, ``<table>/version=N/part=2024-03``, with a
+manifest that says in which versions every partition now lies. A read needs only the latest one.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,18 +26,40 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import frame_of
 from riskloom.period import Period
+from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.folders import Folder, Versions
-from riskloom.sources.tables import Table
+from riskloom.sources.key_ranges import Extent, Ranges, describe_files, extents_by_part, listed
+from riskloom.sources.tables import Table, narrowed
+
+DEFAULT_FILE_ROWS = 1_000_000
 
 # How much of an ISO date names its partition.
 _GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 _UNPARTITIONED = "all"
-_MANIFEST = "_manifest.json"
+_MANIFEST, _RANGES = "_manifest.json", "_ranges.json"
 # So many appended segments of one generation are merged into one of the next.
 _MERGE_WIDTH = 8
+# The most rows of a partition that one task sorts.
+_TASK_ROWS = 4_000_000
+# New dates get files of their own if they fill at least this share of one.
+_LEAST_FILL = 1 / 16
+
+
+class Segment(NamedTuple):
+    """What one version wrote to a partition, less the files that later ones have ``replaced``.
+
+    It is ``ranged`` unless it is its partition's only file or belongs to a journal. A journal's
+    segment has been merged ``generation`` times.
+    """
 
-# Each partition's segments, oldest first: the version that holds it, and how often it was merged.
-Manifest = dict[str, list[tuple[str, int]]]
+    version: str
+    generation: int = 0
+    ranged: bool = False
+    replaced: Sequence[str] = ()
+
+
+# Each partition's segments, oldest first.
+Manifest = dict[str, list[Segment]]
 
 
 class KeyViolation(ValueError):
@@ -39,51 +69,72 @@ class KeyViolation(ValueError):
 class Store:
     """A folder of keyed tables. Of two writes to a table at once, one raises ``ConcurrentWrite``.
 
-    Choose ``grain="day"`` when a month of a table is too much to rewrite for a daily update.
+    ``file_rows`` bounds what is read and rewritten for one unit in one partition. Choose
+    ``grain="day"`` if late rows of many units would otherwise touch whole months every day.
     """
 
-    def __init__(self, spark: SparkSession, path: str | PathLike, grain: str = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | PathLike,
+        grain: str = "month",
+        file_rows: int = DEFAULT_FILE_ROWS,
+    ) -> None:
         if grain not in _GRAINS:
             raise ValueError(f"the grain must be one of {', '.join(_GRAINS)}, not {grain!r}")
+        if file_rows < 1:
+            raise ValueError("a file must be allowed at least one row")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.grain = grain
+        self.file_rows = file_rows
+
+    def holds(self, table: Table) -> bool:
+        """Whether the table has any rows."""
+        return bool(self._manifest(table))
 
-    def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The rows stored now, within ``period`` if given. Later writes don't change the result."""
+    def read(
+        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The rows stored now, of these dates and units if given. Later writes don't alter them."""
         parts = manifest = self._manifest(table)
+        wanted = Extent({} if unit_ids is None else {"unit_id": listed(unit_ids)})
         if period and table.date_column == "date":
-            length = self._date_length(table)
-            first, last = str(period.begin)[:length], str(period.end)[:length]
-            parts = [part for part in manifest if first <= part <= last]
-        rows = self._scan(table, manifest, parts)
-        return rows.where(period.covers()) if period else rows
+            first, last, length = str(period.begin), str(period.end), self._date_length(table)
+            parts = [part for part in manifest if first[:length] <= part <= last[:length]]
+            wanted.spans["date"] = [(first, last)]
+        paths = self._paths(table, manifest, dict.fromkeys(parts, wanted))
+        return narrowed(self._scan(table, paths), period, unit_ids)
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which ``rows`` would fall."""
-        return self._scan(table, self._manifest(table), self._parts_of(table, rows))
+        parts = rows.select(self._part_of(table)).distinct().collect()
+        whole = {part: Extent({}) for (part,) in parts}
+        return self._scan(table, self._paths(table, self._manifest(table), whole))
 
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows of just those files that may match ``keys`` on the key columns it has."""
+        manifest = self._manifest(table)
+        extents = self._extents(table, manifest, keys) if manifest else {}
+        return self._scan(table, self._paths(table, manifest, extents))
+
+    @scratch_scope()
     def upsert(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Add rows, each replacing the stored row of its key whole. Other stored rows stay.
 
         Stored rows whose keys are in ``retract`` go even if ``rows`` has no successor for them.
         """
-        with self._change(table) as (draft, manifest):
-            touched = self._write_checked(table, rows, draft)
-            outdated = self._scan(table, touched, touched).select(*table.key)
-            if retract is not None and manifest:
-                touched = touched.keys() | self._parts_of(table, retract)
-                outdated = outdated.unionByName(retract.select(*table.key))
-            if rewritten := {part: manifest.pop(part) for part in touched if part in manifest}:
-                old_rows = self._scan(table, rewritten, rewritten)
-                self._write(table, old_rows.join(outdated, list(table.key), "left_anti"), draft)
-            manifest.update(_contents(draft))
+        with self._change(table) as (draft, manifest), checked_keys(table, rows) as incoming:
+            if manifest:
+                self._merge(table, materialize(incoming), retract, draft, manifest)
+            else:
+                self._write_all(table, incoming, draft, manifest)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        with self._change(table) as (draft, manifest):
+        """Make ``rows`` the table's whole content. Given its own rows, this tidies its files."""
+        with self._change(table) as (draft, manifest), checked_keys(table, rows) as incoming:
             manifest.clear()
-            manifest.update(self._write_checked(table, rows, draft))
+            self._write_all(table, incoming, draft, manifest)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a journal: a table that may hold equal rows, which readers take as copies.
@@ -92,28 +143,34 @@ class Store:
         their number and the times that a row is rewritten both grow only logarithmically.
         """
         with self._change(table) as (draft, manifest):
-            self._write(table, rows, draft)
+            self._write_unsorted(table, rows, draft)
             merged: Manifest = {}
-            for part in _contents(draft):
+            for part in _parts_in(draft):
                 segments, generation, peers = manifest.get(part, []), 0, _MERGE_WIDTH - 1
-                while [age for _, age in segments[-peers:]] == [generation] * peers:
+                while [each.generation for each in segments[-peers:]] == [generation] * peers:
                     merged[part] = segments[-peers:] + merged.get(part, [])
                     segments, generation = segments[:-peers], generation + 1
-                manifest[part] = [*segments, (draft.name, generation)]
+                manifest[part] = [*segments, Segment(draft.name, generation)]
             if merged:
-                self._write(table, self._scan(table, merged, merged).distinct(), draft)
+                paths = self._paths(table, merged, dict.fromkeys(merged, Extent({})))
+                self._write_unsorted(table, self._scan(table, paths).distinct(), draft)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that no new read will use, for a retention policy to clear away.
+        """Paths that no new read will use, for a retention policy to clear away.
 
-        These are whole versions where possible, and single partitions of the others.
+        These are whole versions where possible, then partitions of the others, then single files.
         """
         folder = self.folder / table.name
         closed, manifest = set(Versions(folder).closed()), self._manifest(table)
-        current = {(version, f"part={part}") for part in manifest for version, _ in manifest[part]}
+        current = {
+            (segment.version, f"part={part}"): segment.replaced
+            for part, segments in manifest.items()
+            for segment in segments
+        }
         in_use = closed & {version for version, _ in current}
-        outdated = set(folder.find("version=*/part=*")) - current
-        names = [*(closed - in_use), *("/".join(part) for part in outdated if part[0] in in_use)]
+        outdated = set(folder.find("version=*/part=*")) - current.keys()
+        outdated |= {(*place, name) for place, names in current.items() for name in names}
+        names = [*(closed - in_use), *("/".join(path) for path in outdated if path[0] in in_use)]
         return sorted((folder / name).path for name in names)
 
     @contextmanager
@@ -122,7 +179,7 @@ class Store:
         with Versions(self.folder / table.name).new() as draft:
             manifest = self._manifest(table)
             yield draft, manifest
-            _save_manifest(draft, manifest)
+            _save_manifest(draft, {part: own for part, own in manifest.items() if own})
 
     def _manifest(self, table: Table) -> Manifest:
         try:
@@ -132,7 +189,7 @@ class Store:
         manifest = latest.read_json(_MANIFEST)
         if table.date_column and any(len(part) != self._date_length(table) for part in manifest):
             raise ValueError(f"{table.name} is not partitioned by {table.grain or self.grain}")
-        return manifest
+        return {part: [Segment(*fields) for fields in own] for part, own in manifest.items()}
 
     def _date_length(self, table: Table) -> int:
         return _GRAINS[table.grain or self.grain]
@@ -144,52 +201,162 @@ class Store:
             return F.pmod(F.xxhash64(table.key[0]), F.lit(table.buckets)).cast("string")
         return F.lit(_UNPARTITIONED)
 
-    def _parts_of(self, table: Table, rows: DataFrame) -> set[str]:
-        return {part for (part,) in rows.select(self._part_of(table)).distinct().collect()}
-
-    def _scan(self, table: Table, manifest: Manifest, parts: Iterable[str]) -> DataFrame:
-        paths = [
-            f"{self.folder.path}/{table.name}/{version}/part={part}"
-            for part in parts
-            for version, _ in manifest.get(part, [])
-        ]
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*sorted(paths))
+    def _with_part(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.select(*table.columns, self._part_of(table).alias("part"))
+
+    def _extents(self, table: Table, manifest: Manifest, keys: DataFrame) -> dict[str, Extent]:
+        ranged = {part for part, own in manifest.items() if any(each.ranged for each in own)}
+        columns = [name for name in table.ranged_by if name in keys.columns]
+        typed = keys.withColumns({name: F.col(name).cast(table.columns[name]) for name in columns})
+        return extents_by_part(typed, self._part_of(table), columns, ranged)
+
+    def _folder_of(self, table: Table, part: str, segment: Segment) -> Folder:
+        return self.folder / table.name / segment.version / f"part={part}"
+
+    def _paths(self, table: Table, manifest: Manifest, extents: Mapping[str, Extent]) -> list[str]:
+        """The files, or where possible the whole folders, that the partitions' extents meet."""
+        paths = []
+        for part, extent in extents.items():
+            for segment in manifest.get(part, []):
+                folder = self._folder_of(table, part, segment)
+                files = _files(folder, segment) if extent.spans or segment.replaced else {}
+                met = [name for name, (_, ranges) in files.items() if extent.meets(ranges)]
+                is_whole = len(met) == len(files) and not segment.replaced
+                paths += [folder.path] if is_whole else [(folder / name).path for name in met]
+        return paths
+
+    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        if paths := sorted(paths):
+            return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
         return frame_of(self.spark, table.columns, []).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame, draft: Folder) -> None:
+    def _merge(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        retract: DataFrame | None,
+        draft: Folder,
+        manifest: Manifest,
+    ) -> None:
+        """Write the incoming rows together with what they leave of the files that they touch."""
+        placing = [name for name in table.columns if name in (*table.key, table.dated_by)]
+        outdated = incoming.select(*placing)
+        if retract is not None:
+            outdated = outdated.union(retract.select(*placing))
+        extents = self._extents(table, manifest, outdated)
+        for extent in extents.values():
+            if table.file_order[0] != "date" and extent.n_rows < _LEAST_FILL * self.file_rows:
+                extent.spans.pop("date", None)
+        touched = self._scan(table, self._paths(table, manifest, extents))
+        rows = touched.join(outdated, list(table.key), "left_anti").unionByName(incoming)
+        rows, levels = self._with_part(table, rows), ["part"]
+
+        sizes, cuts = [0], {}
+        for part, extent in extents.items():
+            n_rows, cuts[part] = self._take_out(table, manifest, part, extent)
+            sizes.append(n_rows + extent.n_rows)
+        if any(cuts.values()):
+            rows, levels = rows.withColumn("run", _run_of(table, cuts)), ["part", "run"]
+        if max(sizes) <= _TASK_ROWS:
+            rows = rows.repartition(self._n_tasks(sum(sizes), len(sizes)), *levels)
+        else:
+            rows = rows.repartitionByRange(self._n_tasks(sum(sizes)), "part", *table.file_order)
+        self._write_sorted(table, rows, levels, draft, manifest)
+
+    def _take_out(
+        self, table: Table, manifest: Manifest, part: str, extent: Extent
+    ) -> tuple[int, list]:
+        """Remove the files that an extent meets from the manifest.
+
+        Returns their rows, at most, and the leading key values at which they go on after a file
+        that stays. New files are cut there, so that their ranges stay as narrow as the old ones.
+        """
+        lead, n_rows, starts, left = table.file_order[0], 0, [], []
+        for segment in manifest.pop(part, []):
+            files = _files(self._folder_of(table, part, segment), segment)
+            met = {name for name, (_, ranges) in files.items() if extent.meets(ranges)}
+            n_rows += sum(files[name][0] for name in met) if files else self.file_rows
+            starts += [(ranges[lead], name in met) for name, (_, ranges) in files.items()]
+            if len(met) < len(files):
+                left.append(segment._replace(replaced=sorted({*segment.replaced, *met})))
+        manifest[part] = left
+        neighbours = pairwise([(None, False), *sorted(starts)])
+        return n_rows, [low for (_, was), ((low, _), now) in neighbours if now and not was][1:]
+
+    def _n_tasks(self, n_rows: int, n_parts: int = 1) -> int:
+        busy_cores = min(n_parts, self.spark.sparkContext.defaultParallelism)
+        return max(math.ceil(n_rows / _TASK_ROWS), busy_cores)
+
+    def _write_all(self, table: Table, rows: DataFrame, draft: Folder, manifest: Manifest) -> None:
+        # Adaptive execution would leave the many small files of a daily table to a single task.
+        is_daily = table.date_column and self._date_length(table) == _GRAINS["day"]
+        n_tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if is_daily else []
+        rows = self._with_part(table, rows).repartitionByRange(*n_tasks, "part", *table.file_order)
+        self._write_sorted(table, rows, ["part"], draft, manifest)
+
+    def _write_sorted(
+        self, table: Table, rows: DataFrame, levels: list[str], draft: Folder, manifest: Manifest
+    ) -> None:
+        """Write each task's rows in key order, and enter the new files in the manifest."""
+        writer = rows.sortWithinPartitions(*levels, *table.file_order).write.partitionBy(*levels)
+        writer.option("maxRecordsPerFile", self.file_rows).mode("append").parquet(draft.path)
+
+        n_files = Counter(folder for folder, _ in draft.find("part=*/*.parquet"))
+        ranged = []
+        for part in _parts_in(draft):
+            is_alone = n_files[f"part={part}"] == 1 and not manifest.get(part)
+            segment = Segment(draft.name, ranged=bool(table.ranged_by) and not is_alone)
+            manifest.setdefault(part, []).append(segment)
+            ranged += [(draft / f"part={part}").path] * segment.ranged
+        if ranged:
+            by_part = defaultdict(dict)
+            for path, file in describe_files(self._scan(table, ranged), table.ranged_by).items():
+                part, _, name = path.rpartition("/part=")[2].partition("/")
+                by_part[part][name] = file
+            for part, files in by_part.items():
+                (draft / f"part={part}").write_json(_RANGES, files)
+
+    def _write_unsorted(self, table: Table, rows: DataFrame, draft: Folder) -> None:
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        rows = rows.select(*table.columns, self._part_of(table).alias("part"))
         by = ["part"] if table.date_column or table.buckets else []
-        rows.hint("rebalance", *by).write.partitionBy("part").mode("append").parquet(draft.path)
-
-    def _write_checked(self, table: Table, rows: DataFrame, draft: Folder) -> Manifest:
-        """Write incoming rows and return their partitions.
+        rows = self._with_part(table, rows).hint("rebalance", *by)
+        rows.write.partitionBy("part").mode("append").parquet(draft.path)
 
-        Keys are checked in the stage ahead of the rebalancing shuffle, so every row has passed
-        before the first file is written, and the rows are computed only once.
-        """
-        try:
-            self._write(table, _refuse_bad_keys(table.conform(rows), table), draft)
-        except SparkRuntimeException as error:
-            if found := re.search(r"null or repeated key \{.*?\}", str(error)):
-                raise KeyViolation(f"{table.name} refuses the {found.group()}") from error
-            raise
-        return _contents(draft)
 
+@contextmanager
+def checked_keys(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in the table's layout. Computing them in this block raises any ``KeyViolation``.
 
-def _refuse_bad_keys(rows: DataFrame, table: Table) -> DataFrame:
+    A write shuffles them once more, so every row has passed before its first file is written.
+    """
     sound = F.col("_copy") == 1
     for name in table.key:
         sound &= F.isnotnull(name)
     key = F.to_json(F.struct(*table.key), {"ignoreNullFields": "false"})
     refusal = F.assert_true(sound, F.concat(F.lit("null or repeated key "), key))
     copy = F.row_number().over(Window.partitionBy(*table.key).orderBy(*table.key))
-    return rows.withColumn("_copy", copy).where(F.isnull(refusal)).drop("_copy")
+    try:
+        yield table.conform(rows).withColumn("_copy", copy).where(F.isnull(refusal)).drop("_copy")
+    except SparkRuntimeException as error:
+        if found := re.search(r"null or repeated key \{.*?\}", str(error)):
+            raise KeyViolation(f"{table.name} refuses the {found.group()}") from error
+        raise
+
+
+def _files(folder: Folder, segment: Segment) -> dict[str, tuple[int, Ranges]]:
+    """The rows and ranges of a segment's current files, by name; nothing if it is not ranged."""
+    files = folder.read_json(_RANGES) if segment.ranged else {}
+    return {name: files[name] for name in files.keys() - segment.replaced}
+
+
+def _run_of(table: Table, cuts: Mapping[str, list]) -> Column:
+    lead = table.file_order[0]
+    by_part = F.from_json(F.lit(json.dumps(cuts)), f"map<string, array<{table.columns[lead]}>>")
+    return F.size(F.filter(by_part[F.col("part")], lambda cut: cut <= F.col(lead)))
 
 
-def _contents(draft: Folder) -> Manifest:
-    return {name.removeprefix("part="): [(draft.name, 0)] for (name,) in draft.find("part=*")}
+def _parts_in(draft: Folder) -> list[str]:
+    return [name.removeprefix("part=") for (name,) in draft.find("part=*")]
 
 
 def _save_manifest(draft: Folder, manifest: Manifest) -> None:

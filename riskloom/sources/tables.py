@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,25 @@ class Table:
 
     @property
     def delivery_schema(self) -> str:
-        return f"load_id bigint, {self.schema}, loaded_at timestamp_ntz"
+        columns = {"load_id": "bigint", **self.columns, "loaded_at": "timestamp_ntz"}
+        return replace(self, columns=columns).schema
+
+    @property
+    def numbered(self) -> Table:
+        """A feed's table as it is stored: each row with the ``load_id`` that it came with."""
+        columns = {**self.columns, "load_id": "bigint"}
+        return self if self.snapshot else replace(self, columns=columns)
+
+    @property
+    def file_order(self) -> list[str]:
+        """The key as stored files are sorted by it: the unit first, and then the date."""
+        return sorted(self.key, key=lambda name: (name != "unit_id", name != "date"))
+
+    @property
+    def ranged_by(self) -> list[str]:
+        """The leading key columns whose lowest and highest value a store notes for each file."""
+        plain = ("int", "bigint", "string", "date")
+        return list(takewhile(lambda name: self.columns[name] in plain, self.file_order[:2]))
 
     @property
     def date_column(self) -> str | None:
@@ -91,8 +110,16 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: Table, period: Period | None = None) -> DataFrame:
-        """The table's current rows, dated within ``period`` if one is given."""
+    def read(
+        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The table's current rows, of these dates and units if given."""
+
+
+def narrowed(rows: DataFrame, period: Period | None, unit_ids: Sequence[int] | None) -> DataFrame:
+    """Filter by dates and units, in a form that a Parquet scan can skip row groups and pages by."""
+    rows = rows.where(period.covers()) if period else rows
+    return rows if unit_ids is None else rows.where(F.col("unit_id").isin(list(unit_ids)))
 
 
 def doubles(names: Iterable[str]) -> dict[str, str]:

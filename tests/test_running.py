@@ -15,7 +15,8 @@ def test_totals_run_on_across_ranges(spark, configure, keys, group_rows):
     names = [None] * 250 + ["a", "b", "b"] + ["hot"] * 347
     rows = [(name, -place, rng.randint(-9, 9)) for place, name in enumerate(names)]
     table = frame(spark, "key string, place int, value long", rng.sample(rows, len(rows)))
-    summed = with_running_totals(table, keys, [F.desc("place")], {"sum": F.col("value")}, group_rows)
+    order, values = [F.desc("place")], {"sum": F.col("value")}
+    summed = with_running_totals(table, keys, order, values, group_rows)
     groups = groupby(rows, lambda row: row[: len(keys)])
     expected = [total for _, own in groups for total in accumulate(row[2] for row in own)]
     assert summed.columns == ["key", "place", "value", "sum"]
