@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
-from riskloom.functions.literals import array_of
+from riskloom.functions.literals import array_of, quoted
 from riskloom.scratch import scratch_scope
-from riskloom.sources.customer_csv import read_customers, write_customers
+from riskloom.sources.customer_csv import DEFAULT_INDEX, read_customers, write_customers
 from riskloom.sources.folders import Folder, Versions
 from riskloom.sources.tables import CUSTOMER_HEADERS
 
@@ -52,24 +52,41 @@ def passes_all() -> Column:
 
 
 @scratch_scope()
-def clean_file(spark: SparkSession, source: str, output: str | PathLike) -> str:
+def clean_file(
+    spark: SparkSession, source: str, output: str | PathLike, index: str = DEFAULT_INDEX
+) -> str:
     """Write one UTF-8 copy of a customer file per rule, each without the records that it rejects.
 
+    Records keep their ``index``, or else get their original place in the file or folder as that.
     The three copies together replace those of any earlier run. Returns the folder that holds them.
     """
-    customers = read_customers(spark, source)
+    customers = read_customers(spark, source, index=index)
+    write = partial(write_customers, index=index)
     with Versions(Folder(spark, output)).new() as draft:
         copies = {(draft / f"rule_{n}").path: customers.where(~hits(n)) for n in RULES}
-        together(spark, (partial(write_customers, rows, path) for path, rows in copies.items()))
+        together(spark, (partial(write, rows, path) for path, rows in copies.items()))
     return draft.path
 
 
-def read_cleaned(spark: SparkSession, output: str | PathLike) -> DataFrame:
+def read_cleaned(
+    spark: SparkSession, output: str | PathLike, index: str = DEFAULT_INDEX
+) -> DataFrame:
     """The current copies that ``clean_file`` wrote, one under the other, with their ``rule_no``."""
     folder = Versions(Folder(spark, output)).latest()
-    copies = {n: read_customers(spark, (folder / f"rule_{n}").path, "UTF-8") for n in RULES}
-    numbered = (rows.select(F.lit(n).alias("rule_no"), "*") for n, rows in copies.items())
-    return reduce(DataFrame.union, numbered)
+
+    def read(rule_no: int) -> DataFrame:
+        rows = read_customers(spark, (folder / f"rule_{rule_no}").path, "UTF-8", index)
+        return rows.select(F.lit(rule_no).alias("rule_no"), "*")
+
+    return reduce(DataFrame.union, together(spark, (partial(read, n) for n in RULES)))
+
+
+def kept_by(copies: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
+    """Each record of ``read_cleaned`` once, with the ascending rules whose copy holds it."""
+    fields = [quoted(name) for name in copies.columns if name not in ("rule_no", index)]
+    rules = F.sort_array(F.collect_set("rule_no")).alias("kept_by")
+    records = copies.groupBy(quoted(index), *fields).agg(rules)
+    return records.select(quoted(index), "kept_by", *fields)
 
 
 def rule_audit(customers: DataFrame) -> DataFrame:

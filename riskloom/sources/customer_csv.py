@@ -1,30 +1,36 @@
 """Card customers as CSV: GB18030 files with Chinese headers in, UTF-8 files out.
 
-Free text may hold line breaks, so a file cannot be split and is read by one task. Deliver a large
-extract as a folder of files.
+Free text may hold line breaks, so Spark's reader gives each file to one task. Files that are too
+large for that, or whose records have to be numbered, are read in ranges by many tasks instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import quoted
 from riskloom.scratch import materialize
+from riskloom.sources.csv_records import numbered_records
+from riskloom.sources.folders import list_files
 from riskloom.sources.tables import CUSTOMER_HEADERS
 
 SOURCE_ENCODING = "GB18030"
+DEFAULT_INDEX = "row_id"
+WHOLE_FILE_BYTES = 128 << 20
 
 # RFC 4180 quoting; white space and backslashes are part of the text.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The parser swallows this character between quotes. It is NUL unless a noncharacter stands in.
+_READING = {**_DIALECT, "charToEscapeQuoteEscaping": "\ufffe"}
 _ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
 _SETTING_LOCK = Lock()
 
@@ -34,49 +40,82 @@ def read_csv(
 ) -> DataFrame:
     """The records under the file's own headers, as text unless ``infer_types``.
 
-    A record with too few or too many fields fails the read, as do files whose headers differ.
+    A record with too few or too many fields fails the read, as do files whose headers differ. To
+    infer types, each file is read by one task.
     """
-    reader = spark.read.options(
-        **_DIALECT,
+    with _charset(spark, encoding):
+        records = _whole_files(spark, path, encoding, infer_types)
+        if not infer_types and _has_large_file(spark, path):
+            records = _split_files(records, path, encoding, "_number").drop("_number")
+        return _decoded_now(records, encoding)
+
+
+def read_customers(
+    spark: SparkSession, path: str, encoding: str = SOURCE_ENCODING, index: str = DEFAULT_INDEX
+) -> DataFrame:
+    """Customers with integer codes under their English names; other columns pass through as text.
+
+    Without a column ``index``, records are numbered 0 to n - 1, by file name and then by position.
+    """
+    with _charset(spark, encoding):
+        records = _whole_files(spark, path, encoding)
+        if missing := [name for name in CUSTOMER_HEADERS.values() if name not in records.columns]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)} in {encoding}")
+        if index not in records.columns:
+            records = _split_files(records, path, encoding, index)
+        elif _has_large_file(spark, path):
+            records = _split_files(records, path, encoding, "_number").drop("_number")
+        records = _decoded_now(records, encoding)
+    named = records.withColumnsRenamed({header: name for name, header in CUSTOMER_HEADERS.items()})
+    codes = {name: F.col(name).cast("int") for name in CUSTOMER_HEADERS}
+    return named.withColumns({index: F.col(quoted(index)).cast("bigint"), **codes})
+
+
+def write_customers(
+    customers: DataFrame, path: str, encoding: str = "UTF-8", index: str = DEFAULT_INDEX
+) -> None:
+    """Write customers to a new folder under their Chinese headers, with any ``index`` first."""
+    records = customers.select(*map(quoted, sorted(customers.columns, key=index.__ne__)))
+    with _charset(customers.sparkSession, encoding):
+        writer = records.withColumnsRenamed(CUSTOMER_HEADERS).write
+        writer.csv(path, header=True, encoding=encoding, **_DIALECT)
+
+
+def _whole_files(
+    spark: SparkSession, path: str, encoding: str, infer_types: bool = False
+) -> DataFrame:
+    return spark.read.options(**_READING).csv(
+        path,
+        header=True,
         encoding=encoding,
         inferSchema=infer_types,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
     )
-    if _is_utf8(encoding):
-        return reader.csv(path)
-    # Decoding once, now, lets later passes run without the setting and on splittable files.
-    with _all_charsets(spark):
-        return materialize(reader.csv(path))
 
 
-def read_customers(spark: SparkSession, path: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
-    """Customers with integer codes under their English names; other columns pass through as text.
+def _split_files(whole: DataFrame, path: str, encoding: str, index: str) -> DataFrame:
+    return numbered_records(whole.sparkSession, path, whole.columns, encoding, _READING, index)
 
-    A file without a ``row_id`` column gets unique record numbers, consecutive within each file.
-    """
-    records = read_csv(spark, path, encoding)
-    if missing := [name for name in CUSTOMER_HEADERS.values() if name not in records.columns]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)} in {encoding}")
-    if "row_id" not in records.columns:
-        records = materialize(records.select(F.monotonically_increasing_id().alias("row_id"), "*"))
-    named = records.withColumnsRenamed({header: name for name, header in CUSTOMER_HEADERS.items()})
-    codes = {name: F.col(name).cast("int") for name in CUSTOMER_HEADERS}
-    return named.withColumns({"row_id": F.col("row_id").cast("bigint"), **codes})
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    return bool(list_files(spark, path).where(F.col("length") > WHOLE_FILE_BYTES).collect())
 
 
-def write_customers(customers: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Write customers to a new folder under their Chinese headers, with ``row_id`` first."""
-    records = customers.selectExpr("row_id", "* EXCEPT (row_id)")
-    with nullcontext() if _is_utf8(encoding) else _all_charsets(customers.sparkSession):
-        records.withColumnsRenamed(CUSTOMER_HEADERS).write.csv(path, encoding=encoding, **_DIALECT)
+def _decoded_now(records: DataFrame, encoding: str) -> DataFrame:
+    """Decoding once lets later passes run without the setting that the encoding needs."""
+    return records if _is_utf8(encoding) else materialize(records)
 
 
 def _is_utf8(encoding: str) -> bool:
     return encoding.upper() == "UTF-8"
 
 
+def _charset(spark: SparkSession, encoding: str) -> AbstractContextManager:
+    return nullcontext() if _is_utf8(encoding) else _all_charsets(spark)
+
+
 @contextmanager
 def _all_charsets(spark: SparkSession) -> Iterator[None]:
     """Spark accepts only a few encodings unless this setting is on."""

@@ -1,4 +1,5 @@
 import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from riskloom import cli
 from riskloom.plans.credit import cleaning
+from riskloom.sources import csv_records
 from riskloom.sources.customer_csv import read_csv, read_customers
 from riskloom.sources.tables import CUSTOMER_HEADERS
 from tests.frames import rows_of
@@ -82,6 +84,63 @@ def test_records_without_a_row_id_are_numbered(spark, tmp_path):
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
+def awkward_remarks(count):
+    """Made-up remarks. The second bytes of the last two characters are a backslash and a bar."""
+    rng = random.Random(4)
+    parts = [*REMARKS, "\n\n", '"\n"', ",", "\uffff", "long " * 60, "區", "乗", "億"]
+    return ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(count)]
+
+
+@pytest.mark.parametrize(("range_bytes", "line_end"), [(1 << 20, "\n"), (257, "\n"), (300, "\r\n")])
+def test_a_folder_is_numbered_in_file_order_however_it_is_divided(
+    spark, configure, tmp_path, range_bytes, line_end
+):
+    configure("spark.sql.files.maxPartitionBytes", range_bytes)
+    remarks = awkward_remarks(90) + ["twice"] * 2
+    files = {"B.csv": remarks[:1], "a b.csv": remarks[1:30], "a!.csv": remarks[30:]}
+    for name, own in files.items():
+        write_file(tmp_path / name, [{"remark": remark} for remark in own], line_end)
+    header = (tmp_path / "B.csv").read_bytes().splitlines(keepends=True)[0]
+    (tmp_path / "C.csv").write_bytes(header + line_end.encode() * 2)
+    (tmp_path / "D.csv").touch()
+    last = tmp_path / "a b.csv"
+    last.write_bytes(last.read_bytes().removesuffix(line_end.encode()))
+    customers = read_customers(spark, str(tmp_path), index="row_index")
+    assert rows_of(customers, "row_index", "remark") == list(enumerate(remarks))
+
+
+def test_one_large_file_is_read_by_many_tasks_with_equal_rows(
+    spark, configure, tmp_path, monkeypatch
+):
+    customers = [{"row_id": 7 * n, "remark": text} for n, text in enumerate(awkward_remarks(300))]
+    source = write_file(tmp_path / "in.csv", customers)
+    by_one_task, ranges, scan = read_customers(spark, source), [], csv_records._prefix_scan
+    configure("spark.sql.files.maxPartitionBytes", 2048)
+    monkeypatch.setattr("riskloom.sources.customer_csv.WHOLE_FILE_BYTES", 2048)
+    monkeypatch.setattr(csv_records, "_prefix_scan", lambda rows: ranges.extend(rows) or scan(rows))
+    by_many = read_customers(spark, source)
+    assert by_many.dtypes == by_one_task.dtypes and rows_of(by_many) == rows_of(by_one_task)
+    assert len(ranges) > 10
+
+
+# Files that are corrupted on purpose.
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [
+        (b"one", b'"one', "never closed"),
+        (b" inch", b'"', "stray quote"),
+        (b"one", b"one,more", "MALFORMED"),
+        (b"remark", b"note", "different headers"),
+    ],
+)
+def test_numbering_refuses_what_it_would_misread(spark, tmp_path, old, new, complaint):
+    customers = [{"remark": remark} for remark in ("27 inch", "one", "32 inch")]
+    broken = Path(write_file(tmp_path / "a.csv", customers)).read_bytes().replace(old, new)
+    (tmp_path / "b.csv").write_bytes(broken)
+    with pytest.raises(Exception, match=complaint):
+        read_customers(spark, str(tmp_path))
+
+
 def test_the_profile_counts_null_and_stray_codes(spark, tmp_path):
     customers = [{"housing": code, "overdue": None} for code in (0, None, 4, 4)]
     records = read_csv(spark, write_file(tmp_path / "in.csv", customers), infer_types=True)
