@@ -157,3 +157,9 @@ messages AS (
 def statement(query: str) -> str:
     """A complete statement from a query that may use the shared tables defined above."""
     return f"{_SHARED} FROM ({query})"
+
+
+def loaded_before(day: str | None, query: str, feeds: Iterable[str] = _FEEDS) -> str:
+    """The result of ``statement(query)`` if the feeds had only what came before ``day``, or all."""
+    early = f"# AS (FROM main.# WHERE loaded_at < '{day or 'infinity'}')"
+    return f"(WITH {each(early, feeds)} FROM ({statement(query)}))"

@@ -30,6 +30,7 @@ from riskloom.sources.tables import (
 SIZE_LOOKBACK_DAYS = 14
 HISTORY_LOOKBACK_MONTHS = 13
 
+SIZE_MEASURES = ("total_mv", "float_mv")
 BASIC_FACTORS = factors.SIZE_FACTORS + factors.AGE_FACTORS
 
 
@@ -44,19 +45,24 @@ class FactorPanel:
 
 @dataclass(frozen=True)
 class MarketFactors:
-    """How stock factors are derived and clipped. The stored tables use the defaults."""
+    """How stock factors are derived and clipped. The stored tables use the defaults.
+
+    With ``only_dates``, a period's other dates are left out, and these get the same values.
+    """
 
     horizons: Sequence[int] = factors.HORIZONS
     widths: ClipWidths = DEFAULT_WIDTHS
     stand_ins: Mapping[str, str] = field(default_factory=HK_STAND_INS.copy)
+    only_dates: DateAxis | None = None
 
     def basic(self, source: Source, period: Period) -> FactorPanel:
         """Market value, floating value and listing age, and their logarithms."""
         market = Market(source, period.with_lookback(days=SIZE_LOOKBACK_DAYS), self.stand_ins)
         dates, n_stocks = dates_and_stocks(*market.derivative_tables)
-        dates, calendar = dates.within(period), trading_days(source, period)
+        dates = self._wanted(dates, period)
+        calendar = self._wanted(trading_days(source, period), period)
         stock_master = source.read(STOCK_MASTER)
-        sizes = factors.size_factors(market.derivative_panel(["total_mv", "float_mv"], dates))
+        sizes = factors.size_factors(market.derivative_panel(SIZE_MEASURES, dates))
         rows = align(sizes, factors.listing_ages(stock_master, calendar), "full")
         n_stocks += count_stocks(stock_master)
         return FactorPanel(rows, DateAxis(dates.days + calendar.days), n_stocks)
@@ -66,14 +72,15 @@ class MarketFactors:
         market = self._with_history(source, period)
         dates, n_stocks = dates_and_stocks(market.quotes)
         rows = factors.technical_factors(market.trading_panel(dates), self.horizons)
-        return FactorPanel(rows.where(period.covers()), dates.within(period), n_stocks)
+        return FactorPanel(rows.where(period.covers()), self._wanted(dates, period), n_stocks)
 
     def value(self, source: Source, period: Period) -> FactorPanel:
         """Earnings, book and sales yield."""
         market = self._with_history(source, period)
         dates, n_stocks = dates_and_stocks(*market.derivative_tables)
-        ratios = market.derivative_panel(list(factors.YIELDS.values()), dates.within(period))
-        return FactorPanel(factors.valuation_yields(ratios), dates.within(period), n_stocks)
+        dates = self._wanted(dates, period)
+        ratios = market.derivative_panel(list(factors.YIELDS.values()), dates)
+        return FactorPanel(factors.valuation_yields(ratios), dates, n_stocks)
 
     def jobs(self) -> tuple[UnitJob, UnitJob, UnitJob]:
         """The jobs that store each unit's exposure to the basic, technical and value factors."""
@@ -88,12 +95,19 @@ class MarketFactors:
     ) -> UnitJob:
         def compute(source: Source, period: Period, units: Units = None) -> DataFrame:
             held, panel = read_positions(source, period, units), derive(source, period)
+            if self.only_dates is not None:
+                held = held.where(self.only_dates.contains("date"))
             return zero_filled(
                 clipped_exposures(held, panel.rows, names, self.widths, panel.n_stocks, panel.dates)
             )
 
         return UnitJob(unit_day_table(table, doubles(names)), compute)
 
+    def _wanted(self, dates: DateAxis, period: Period) -> DateAxis:
+        if self.only_dates is not None:
+            dates = DateAxis(set(dates.days) & set(self.only_dates.days))
+        return dates.within(period)
+
     def _with_history(self, source: Source, period: Period) -> Market:
         return Market(source, period.with_lookback(months=HISTORY_LOOKBACK_MONTHS), self.stand_ins)
 

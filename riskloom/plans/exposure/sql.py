@@ -1,14 +1,12 @@
 """What the exposure queries return, in DuckDB SQL."""
 
 from riskloom.plans.common_sql import (
-    HORIZONS,
     IN_REPORT,
     STYLES,
     WHOLE,
     as_of,
     clipped,
     each,
-    grid,
     statement,
     valid_messages,
 )
@@ -36,34 +34,33 @@ def value_table(ratios: str) -> str:
     return _exposure_table(panel, ["ep_ttm", "bp_lf", "sp_ttm"])
 
 
-_BASIC_PANEL = f"""(
-    FROM (
-        SELECT date, stk_code, {market.SIZE_COLUMNS}
-        FROM {market.filled_derivatives(_since("derivatives", "2023-12-18"))}
-        UNION ALL BY NAME {market.STOCK_LISTING_AGE})
-    WHERE {IN_REPORT})"""
-_BASIC = _exposure_table(
-    _BASIC_PANEL, ["mv", "float_mv", "mv_log", "float_mv_log", "list_years", "list_years_log"]
-)
+def basic_panel(since: str, in_range: str) -> str:
+    return f"""(
+        FROM (
+            SELECT date, stk_code, {market.SIZE_COLUMNS}
+            FROM {market.filled_derivatives(_since("derivatives", since))}
+            UNION ALL BY NAME {market.STOCK_LISTING_AGE})
+        WHERE {in_range})"""
+
+
+def basic_table(panel: str) -> str:
+    factors = ["mv", "float_mv", "mv_log", "float_mv_log", "list_years", "list_years_log"]
+    return _exposure_table(panel, factors)
+
+
+def technical_table(panel: str) -> str:
+    return _exposure_table(panel, market.TECHNICAL_FACTORS)
+
+
+def filled_since(since: str, in_range: str) -> str:
+    return f"(FROM {market.filled_derivatives(_since('derivatives', since))} WHERE {in_range})"
 
-_RECENT_QUOTES = _since("quotes", "2022-12-01")
-_RECENT_DERIVATIVES = _since("derivatives", "2022-12-01")
-
-_TECHNICAL_PANEL = f"""(
-    WITH recent AS {_RECENT_QUOTES},
-    traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
-    daily AS (
-        SELECT *, {market.RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
-        FROM {as_of("traded", _RECENT_DERIVATIVES, "free_share")} {market.HISTORY})
-    SELECT date, stk_code, adj_close / nullif({market.HIGH}, 0) - 1 AS distance_1y,
-        {market.MOMENTUM_COLUMNS}, {market.VOLATILITY_COLUMNS}, {market.TURNOVER_COLUMNS}
-    FROM daily {market.HISTORY} QUALIFY {IN_REPORT})"""
-_TECHNICAL = _exposure_table(
-    _TECHNICAL_PANEL,
-    ["distance_1y", *(f"{kind}{days}" for days in HORIZONS for kind in ("mom", "std", "turn"))],
-)
 
-_RATIOS = f"(FROM {market.filled_derivatives(_RECENT_DERIVATIVES)} WHERE {IN_REPORT})"
+_BASIC_PANEL = basic_panel("2023-12-18", IN_REPORT)
+_BASIC = basic_table(_BASIC_PANEL)
+_TECHNICAL_PANEL = market.technical_panel("2022-12-01", IN_REPORT)
+_TECHNICAL = technical_table(_TECHNICAL_PANEL)
+_RATIOS = filled_since("2022-12-01", IN_REPORT)
 _VALUE = value_table(_RATIOS)
 _STYLE = f"FROM styles_wide WHERE {IN_REPORT}"
 

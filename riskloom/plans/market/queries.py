@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.numeric import reciprocal
 from riskloom.operators.panel import count_stocks
 from riskloom.operators.winsorize import clip_steps
+from riskloom.period import Day
 from riskloom.plans.allocation.industries import Industries
+from riskloom.plans.common import scratch_store
 from riskloom.plans.market import factors, quality, research
+from riskloom.plans.market.backtest import quintile_wealth
 from riskloom.plans.market.panels import OPEN_FLAGS, Market, prices_with_staleness, trading_days
+from riskloom.plans.market.stored_panels import paired_panels, store_panels
+from riskloom.plans.market.technical_state import ROLLED_FACTORS, roll_forward
+from riskloom.scratch import scratch_path
 from riskloom.sources.feeds import Feeds
+from riskloom.sources.panel_store import PanelStore, buckets_for
 from riskloom.sources.tables import (
     DERIVATIVE_A,
     DERIVATIVE_HK,
@@ -130,3 +139,35 @@ def style_factor_returns(spark: SparkSession, data_dir: str, penalty: float = 1.
     returns = research.next_returns(Market(feeds).price_panel())
     stocks = research.with_next_returns(feeds.read(STYLE_FACTORS), returns)
     return research.factor_returns(stocks, penalty)
+
+
+def factor_quintile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily wealth and drawdown of five equal-weighted portfolios per style, re-formed monthly."""
+    feeds = Feeds(spark, data_dir)
+    market = Market(feeds)
+    return quintile_wealth(feeds.read(STYLE_FACTORS), STYLES, market.prices(), market.quote_dates)
+
+
+def roll_technical_factors(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[Day] = ("20240626", "20240627", "20240628", "20240629"),
+) -> DataFrame:
+    """Each stock's technical factors as successive runs roll them forward from saved state.
+
+    The state is built from what was loaded before the first cutoff. A run follows for each further
+    cutoff, and a last one for all that remains.
+    """
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    for seen in (*map(feeds.loaded_before, cutoffs), feeds):
+        roll_forward(seen, store)
+    return store.read(ROLLED_FACTORS).where("run_no > 0")
+
+
+def join_stored_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote, valuation and style scores of each stock and date, paired from bucketed copies."""
+    feeds = Feeds(spark, data_dir)
+    n_buckets = buckets_for(count_stocks(feeds.read(QUOTES)))
+    panels = PanelStore(spark, scratch_path(spark, "panels"), n_buckets)
+    store_panels(feeds, panels)
+    return paired_panels(panels)

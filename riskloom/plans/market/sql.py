@@ -1,6 +1,15 @@
 """What the stock-level queries return, in DuckDB SQL."""
 
-from riskloom.plans.common_sql import HORIZONS, STYLES, as_of, clipped, each, grid, statement
+from riskloom.plans.common_sql import (
+    HORIZONS,
+    STYLES,
+    as_of,
+    clipped,
+    each,
+    grid,
+    loaded_before,
+    statement,
+)
 
 HISTORY = "WINDOW history AS (PARTITION BY stk_code ORDER BY date)"
 RETURN = "adj_close / nullif(lag(adj_close) OVER history, 0) - 1"
@@ -22,6 +31,23 @@ SIZE_COLUMNS = """total_mv AS mv, float_mv, ln(if(total_mv > 0, total_mv, NULL))
     ln(if(float_mv > 0, float_mv, NULL)) AS float_mv_log"""
 YIELD_COLUMNS = """1 / nullif(pe_ttm, 0) AS ep_ttm, 1 / nullif(pb_lf, 0) AS bp_lf,
     1 / nullif(ps_ttm, 0) AS sp_ttm"""
+TECHNICAL_FACTORS = [
+    "distance_1y",
+    *(f"{kind}{days}" for days in HORIZONS for kind in ("mom", "std", "turn")),
+]
+
+
+def technical_panel(since: str, in_range: str) -> str:
+    derivatives = f"(FROM derivatives WHERE date >= '{since}')"
+    return f"""(
+        WITH recent AS (FROM quotes WHERE date >= '{since}'),
+        traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
+        daily AS (
+            SELECT *, {RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
+            FROM {as_of("traded", derivatives, "free_share")} {HISTORY})
+        SELECT date, stk_code, adj_close / nullif({HIGH}, 0) - 1 AS distance_1y,
+            {MOMENTUM_COLUMNS}, {VOLATILITY_COLUMNS}, {TURNOVER_COLUMNS}
+        FROM daily {HISTORY} QUALIFY {in_range})"""
 
 
 def filled_derivatives(rows: str = "derivatives") -> str:
@@ -139,3 +165,48 @@ FACTOR_RANK_CORRELATION = statement(f"""
     SELECT date, factor, count(*) AS n_stocks,
         if(min(rx) < max(rx) AND min(ry) < max(ry), corr(rx, ry), NULL) AS rank_corr
     FROM ranks GROUP BY ALL HAVING count(*) >= 3""")
+
+FACTOR_QUINTILE_BACKTEST = statement(f"""
+    WITH positive AS (FROM quotes WHERE adj_close > 0),
+    prices AS {as_of(grid("quotes", "positive"), "positive", "adj_close")},
+    eligible AS (
+        SELECT *, count(*) OVER (PARTITION BY factor, date) AS n,
+            row_number() OVER (PARTITION BY factor, date ORDER BY x, stk_code) - 1 AS i
+        FROM scores UNPIVOT (x FOR factor IN ({each("#", STYLES)}))
+        JOIN prices USING (date, stk_code)),
+    bought AS (
+        SELECT factor, (1 + 5 * i // n)::INTEGER AS quintile, date AS start, stk_code,
+            adj_close AS paid
+        FROM eligible WHERE n >= 5
+        QUALIFY date = max(date) OVER (PARTITION BY factor, date_trunc('month', date))),
+    spans AS (
+        SELECT *, lead(start, 1, 'infinity') OVER (PARTITION BY factor ORDER BY start) AS stop
+        FROM (SELECT DISTINCT factor, start FROM bought)),
+    growths AS (
+        SELECT factor, quintile, start, date, stop, count(*) AS n_stocks,
+            avg(adj_close / paid) AS growth
+        FROM bought JOIN spans USING (factor, start) JOIN prices USING (stk_code)
+        WHERE date BETWEEN start AND stop GROUP BY ALL),
+    compounded AS (
+        SELECT *, growth * product(if(date = stop, growth, 1))
+            OVER (PARTITION BY factor, quintile ORDER BY start, date) AS wealth
+        FROM growths QUALIFY date < stop)
+    SELECT factor, quintile, date, n_stocks, wealth,
+        wealth / max(wealth) OVER (PARTITION BY factor, quintile ORDER BY date) - 1 AS drawdown
+    FROM compounded""")
+
+_LATEST_FACTORS = f"""
+    SELECT stk_code, date, {each("#", TECHNICAL_FACTORS)}
+    FROM {technical_panel("-infinity", "date = (SELECT max(date) FROM quotes)")}"""
+
+ROLL_TECHNICAL_FACTORS = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, * FROM {loaded_before(cutoff, _LATEST_FACTORS)}"
+    for run_no, cutoff in enumerate(["2024-06-27", "2024-06-28", "2024-06-29", None], 1)
+)
+
+JOIN_STORED_PANELS = statement("""
+    SELECT date, stk_code, q.date IS NOT NULL AS has_quote, d.date IS NOT NULL AS has_derivative,
+        s.date IS NOT NULL AS has_style, adj_close, vol,
+        d.* EXCLUDE (date, stk_code), s.* EXCLUDE (date, stk_code)
+    FROM quotes q FULL JOIN derivatives d USING (date, stk_code)
+    FULL JOIN scores s USING (date, stk_code)""")

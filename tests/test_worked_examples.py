@@ -271,3 +271,34 @@ def test_skipped_units_are_reported_and_outlast_runs_for_other_units(spark, one_
     assert rows_of(store.read(SKIPPED_UNITS)) == [(2, "unclassified")]
     IndustryAnalysis(one_stock, day(1), day(31), [3]).report_skipped(store)
     assert rows_of(store.read(SKIPPED_UNITS)) == [(2, "unclassified"), (3, "no_holdings")]
+
+
+def test_each_kind_of_stored_zero_is_told_apart(report):
+    ratios = {"a": (20.0, 2.0), "b": (-20.0, 2.0), "c": (None, 2.0)}
+    derivatives = [(day(1), code, 100.0, 100.0, 1.0, *ratios[code], 4.0) for code in ratios]
+    holdings = [*held(1, 1, a=0.5, b=0.5), *held(2, 1, c=0.5), *held(3, 1, a=0.3, b=-0.3, c=0.5)]
+    found = report("unit_zero_fill_audit", holdings=holdings, derivative_a=derivatives)
+    valuation = found.where("table_name = 'unit_factor_value'")
+    assert rows_of(valuation, "unit_id", "factor", "n_positions", "n_covered", "status") == [
+        (1, "ep_ttm", 2, 2, "real"),
+        (2, "ep_ttm", 1, 0, "no_value"),
+        (3, "ep_ttm", 3, 2, "no_weight"),
+    ]
+
+
+def test_a_quintile_keeps_its_shares_until_a_month_has_five_stocks_again(report):
+    def scores(number, codes):
+        return [(day(number), code, *[float(place)] * 10) for place, code in enumerate(codes)]
+
+    # January's last date and all of February have too few scores, and a price of 0 is no price.
+    style_factors = [*scores(30, "abcdef"), *scores(31, "abcd"), *scores(65, "cabde")]
+    quotes = [*quoted(30, **dict.fromkeys("abcdef", 10.0)), *quoted(31, a=20.0), *quoted(45, b=5.0)]
+    quotes += [*quoted(65, a=0.0, b=4.0), *quoted(66, c=15.0)]
+    found = report("factor_quintile_backtest", style_factors=style_factors, stock_quotes=quotes)
+    assert rows_of(found.where("factor = 'beta' AND quintile = 1").drop("factor", "quintile")) == [
+        (day(30), 2, 1, 0),
+        (day(31), 2, 1.5, 0),
+        (day(45), 2, 1.25, approx(-1 / 6)),
+        (day(65), 1, approx(1.2), approx(-0.2)),
+        (day(66), 1, approx(1.8), 0),
+    ]
