@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.segments import DEFAULT_K, DEFAULT_SEED, SegmentModel
+from riskloom.period import Period
 from riskloom.plans.allocation import queries as allocation_queries
 from riskloom.plans.credit import cleaning
 from riskloom.plans.credit import queries as credit_queries
@@ -17,15 +18,18 @@ from riskloom.plans.credit.segmentation import Segmentation
 from riskloom.plans.exposure import queries as exposure_queries
 from riskloom.plans.exposure.jobs import EXPOSURE_JOBS
 from riskloom.plans.market import queries as market_queries
+from riskloom.plans.market.stored_panels import store_panels
 from riskloom.plans.portfolios import queries as portfolio_queries
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS
 from riskloom.plans.upkeep import queries as upkeep_queries
 from riskloom.plans.upkeep.restartable import backfill_steps, full_update_steps, run_steps
 from riskloom.plans.upkeep.tasks import TASKS, Outcome, Request, run_task
+from riskloom.plans.upkeep.withdrawals import withdraw
 from riskloom.session import build_session
-from riskloom.sources.customer_csv import read_customers
+from riskloom.sources.customer_csv import DEFAULT_INDEX, read_customers
 from riskloom.sources.feeds import Feeds
-from riskloom.sources.store import Store
+from riskloom.sources.panel_store import PanelStore, buckets_for
+from riskloom.sources.store import DEFAULT_FILE_ROWS, Store
 from riskloom.sources.tables import INDUSTRY_MEMBERS
 from riskloom.streaming.jobs import STREAMS, run_stream
 
@@ -58,27 +62,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _task(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Run one refresh or analysis for a user's portfolios."""
     request = Request(args.code, args.user, args.begin, args.end)
-    store = Store(spark, args.store, args.grain)
+    store = _store(spark, args)
     return run_task(request, Feeds(spark, args.feeds), store, args.from_store)
 
 
 def _full_update(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Load all input tables and build all result tables."""
-    store = Store(spark, args.store, args.grain)
+    store = _store(spark, args)
     steps = full_update_steps(Feeds(spark, args.feeds), store, args.begin, args.end)
     return _steps_outcome(run_steps(steps, store, args.run_id, args.stop_after))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Fill one result table for every month that has holdings."""
-    store = Store(spark, args.store, args.grain)
+    store = _store(spark, args)
     steps = backfill_steps(_BACKFILLS[args.table], Feeds(spark, args.feeds), store)
     return _steps_outcome(run_steps(steps, store, args.run_id, args.stop_after))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Remove stored positions that were sent in error, and redo the results that rested on them."""
+    withdraw(_store(spark, args), spark.read.parquet(args.input))
+    return Outcome(True, f"applied the withdrawals in {args.input}")
+
+
+def _store_panels(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Store a range of the quote, valuation and style panels, ready to be joined."""
+    panels = PanelStore(spark, args.output, args.buckets)
+    store_panels(Feeds(spark, args.feeds), panels, Period.parse(args.begin, args.end))
+    return Outcome(True, args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Start or resume a streaming job."""
-    store = Store(spark, args.store, args.grain)
+    store = _store(spark, args)
     options = {"every": args.every}
     if args.name == "industry_concentration":
         options["memberships"] = store.read(INDUSTRY_MEMBERS)
@@ -100,7 +117,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _clean_customers(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Write the three cleaned copies of a GB18030 customer file."""
-    return Outcome(True, cleaning.clean_file(spark, args.input, args.output))
+    return Outcome(True, cleaning.clean_file(spark, args.input, args.output, args.index))
 
 
 def _segment_customers(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -115,6 +132,10 @@ def _segment_customers(spark: SparkSession, args: argparse.Namespace) -> Outcome
     return Outcome(True, segmentation.publish(args.output))
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return Store(spark, args.store, args.grain, args.file_rows)
+
+
 def _steps_outcome(ran: Sequence[str]) -> Outcome:
     return Outcome(True, f"ran {', '.join(ran)}" if ran else "nothing was left to run")
 
@@ -126,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--feeds", required=True, help="the folder of raw tables")
     store.add_argument("--store", required=True, help="the folder of stored tables")
     store.add_argument("--grain", default="month", choices=["month", "day"], help="its partitions")
+    store.add_argument("--file-rows", type=int, default=DEFAULT_FILE_ROWS, help="most rows a file")
     dates.add_argument("--begin", required=True, metavar="YYYYMMDD")
     dates.add_argument("--end", required=True, metavar="YYYYMMDD")
     resumable.add_argument("--run-id", required=True, help="give the same one again to resume")
@@ -148,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     command("full-update", _full_update, feeds, store, dates, resumable)
     backfill = command("backfill", _backfill, feeds, store, resumable)
     backfill.add_argument("table", choices=_BACKFILLS)
+    withdrawal = command("withdraw", _withdraw, store)
+    withdrawal.add_argument("--input", required=True, help="Parquet with the keys and a load_id")
+    panels = command("store-panels", _store_panels, feeds, dates, output)
+    panels.add_argument("--buckets", type=int, default=buckets_for(0), help="for a new folder")
     stream = command("stream", _stream, store)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inboxes", required=True, help="holds a folder of files per table")
@@ -155,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", help="a saved model, for customer_scoring")
     query = command("query", _query, feeds, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    command("clean-customers", _clean_customers, customers, output)
+    clean = command("clean-customers", _clean_customers, customers, output)
+    clean.add_argument("--index", default=DEFAULT_INDEX, help="the id column to keep or to add")
     segment = command("segment-customers", _segment_customers, customers, output)
     segment.add_argument("--cleaned", action="store_true", help="apply all cleaning rules first")
     segment.add_argument("-k", type=int, default=DEFAULT_K, help="clusters per segmentation")

@@ -7,6 +7,7 @@ and returns what is stored then. That shows what a job would do without touching
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
 from riskloom.operators.joins import lookup_join
-from riskloom.period import Day, to_day
+from riskloom.period import Day, Period, to_day
+from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, INDUSTRY_DETAIL
+from riskloom.plans.allocation.industries import CONCENTRATION_RATIOS
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, scratch_store, units_of
-from riskloom.plans.exposure.jobs import STYLE, VALUE, supplied_style_exposures
-from riskloom.plans.upkeep import refresh, restartable
-from riskloom.plans.upkeep.restatement import restate
+from riskloom.plans.exposure.jobs import BASIC, STYLE, VALUE, supplied_style_exposures
+from riskloom.plans.upkeep import corrections, ingestion, refresh, reruns, restartable
+from riskloom.plans.upkeep.restatement import before_and_after, restate
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS, UNIT_RECORDS, MessageKind
@@ -28,6 +31,8 @@ DEFAULT_AS_OF = "20240401"
 # A month before the store's last load, to pick up the rows that came late for that load.
 DEFAULT_REFRESH_BEGIN = "20240301"
 DEFAULT_MESSAGE_RANGES = (("20221101", "20240331"), (DEFAULT_REFRESH_BEGIN, DEFAULT_END))
+# The day after the default range, on which its results would first have been built.
+DEFAULT_REPORT_DAY = "20240701"
 DEFAULT_USER = "equity_desk"
 
 
@@ -115,8 +120,23 @@ def refresh_consensus_forecasts(
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividend, forecast and unit messages that a refresh sets aside, each with the reason."""
     messages = Feeds(spark, data_dir).deliveries(tables.FEED_MESSAGES)
-    kinds = (DIVIDENDS, FORECASTS, UNIT_RECORDS)
-    return reduce(DataFrame.union, (refresh.rejections(kind.parse(messages)) for kind in kinds))
+    invalid = (ingestion.rejections(kind.parse(messages)) for kind in ingestion.KINDS)
+    return reduce(DataFrame.union, invalid)
+
+
+def ingest_new_messages(spark: SparkSession, data_dir: str, day: Day = "20240628") -> DataFrame:
+    """The accounts of three runs: for the messages loaded before ``day``, on it, and after it.
+
+    After the second, that day of the stored dividends, forecasts and unit records is refreshed.
+    """
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    that_night = feeds.loaded_before(to_day(day) + timedelta(1))
+    ingestion.ingest_messages(feeds.loaded_before(day), store)
+    ingestion.ingest_messages(that_night, store)
+    one_day = partial(refresh.refresh_messages, that_night, store, day, day)
+    together(spark, (partial(one_day, kind) for kind in ingestion.KINDS))
+    ingestion.ingest_messages(feeds, store)
+    return store.read(ingestion.MESSAGE_RUNS)
 
 
 def refresh_portfolio_tables(
@@ -176,6 +196,82 @@ def value_backfill_with_restart(
     return store.read(VALUE.table)
 
 
+def nightly_update(
+    spark: SparkSession, data_dir: str, begin: Day = "20240627", end: Day = DEFAULT_END
+) -> DataFrame:
+    """Every result value of two nightly runs on a store that holds what came before ``begin``.
+
+    The first takes in and computes that day. The second takes in the rest, and computes the range.
+    """
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    reruns.take_in_inputs(feeds.loaded_before(begin), store)
+    runs = [(feeds.loaded_before(to_day(begin) + timedelta(1)), begin), (feeds, end)]
+    values = []
+    for run_no, (seen, last_day) in enumerate(runs, 1):
+        reruns.run_nightly(seen, store, begin, last_day)
+        for table in restartable.RESULT_TABLES:
+            rows = _result_values(store.read(table, Period.parse(begin, last_day)), table)
+            values.append(rows.select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, values)
+
+
+def rerun_chosen_units(
+    spark: SparkSession,
+    data_dir: str,
+    units: Sequence[int] | None = None,
+    as_of: Day = DEFAULT_REPORT_DAY,
+    begin: Day = DEFAULT_BEGIN,
+    end: Day = DEFAULT_END,
+    file_rows: int = 4096,
+) -> DataFrame:
+    """All stored industry concentration after some units, or the three stalest, are rerun.
+
+    The store's files are kept small here, so that even a small table shows what a rerun leaves be.
+    """
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark, file_rows=file_rows)
+    refresh.load_whole(feeds.loaded_before(as_of), store, [tables.HOLDINGS])
+    refresh.load_whole(feeds, store, [tables.INDUSTRY_MEMBERS, tables.INDUSTRY_NAMES])
+    reruns.recompute(store, Period.parse(begin, end))
+    units = reruns.stalest_units(feeds, as_of, 3) if units is None else list(units)
+    reruns.rerun_units(feeds, store, begin, end, units)
+    rerun = F.col("unit_id").isin(units).alias("rerun")
+    stored = store.read(INDUSTRY_CONCENTRATION)
+    return stored.select(*INDUSTRY_CONCENTRATION.key, rerun, *CONCENTRATION_RATIOS)
+
+
+def propagate_market_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Day = DEFAULT_REPORT_DAY,
+    begin: Day = DEFAULT_BEGIN,
+    end: Day = DEFAULT_END,
+) -> DataFrame:
+    """Size and valuation exposures before and after, on the dates that later values reach."""
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    refresh.load_whole(feeds, store, [tables.HOLDINGS, tables.STOCK_MASTER, tables.TRADE_CALENDAR])
+    corrections.build_market_exposures(feeds.loaded_before(as_of), store, begin, end)
+    before = {job.table.name: store.read(job.table) for job in (BASIC, VALUE)}
+    affected = corrections.apply_market_corrections(feeds, store, begin, end)
+
+    def effect(table: tables.Table) -> DataFrame:
+        reached = affected[table.name].contains("date")
+        old, new = before[table.name].where(reached), store.read(table).where(reached)
+        return before_and_after(old, new).select(F.lit(table.name).alias("table_name"), "*")
+
+    return effect(BASIC.table).union(effect(VALUE.table))
+
+
+def _result_values(rows: DataFrame, table: tables.Table) -> DataFrame:
+    """A result table with one row per value, under its column's or its industry's name."""
+    key = [*tables.UNIT_DAY, "ind_level"]
+    if table == INDUSTRY_DETAIL:
+        values = rows.selectExpr(*key, "ind_name AS item", "weight_ind AS value")
+    else:
+        levelled = rows if "ind_level" in table.key else rows.withColumn("ind_level", F.lit(0))
+        values = levelled.unpivot(key, None, "item", "value")
+    return values.select(F.lit(table.name).alias("table_name"), "*")
+
+
 def _store_as_of(feeds: Feeds, as_of: Day, loaded: Iterable[tables.Table]) -> Store:
     store = scratch_store(feeds.spark)
     refresh.load_whole(feeds.loaded_before(as_of), store, loaded)

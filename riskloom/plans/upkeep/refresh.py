@@ -10,30 +10,22 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
 from riskloom.period import Day, Period
-from riskloom.plans.common import Units, only_units, read_positions
-from riskloom.scratch import materialize, scratch_scope
-from riskloom.sources.feeds import Feeds, current_rows
+from riskloom.plans.common import Units, only_units, read_units
+from riskloom.plans.upkeep.deliveries import not_withdrawn
+from riskloom.plans.upkeep.ingestion import ingest_messages, standing_messages
+from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import UNIT_RECORDS, MessageKind
 from riskloom.sources.store import Store
-from riskloom.sources.tables import FEED_MESSAGES, HOLDINGS, INDUSTRY_MEMBERS, Table
-
-REJECTED_MESSAGES = Table(
-    "rejected_messages",
-    {
-        "load_id": "bigint",
-        **FEED_MESSAGES.columns,
-        "loaded_at": "timestamp_ntz",
-        "reason": "string",
-    },
-    ("load_id",),
-    dated_by="loaded_at",
-)
+from riskloom.sources.tables import HOLDINGS, INDUSTRY_MEMBERS, Table
 
 
 def load_whole(feeds: Feeds, store: Store, tables: Iterable[Table]) -> None:
     """Replace each stored table in full with the current rows of its feed or snapshot."""
-    for table in tables:
-        store.replace(table, feeds.read(table))
+
+    def load(table: Table) -> None:
+        store.replace(table.numbered, not_withdrawn(store, table, feeds.read(table.numbered)))
+
+    together(store.spark, (partial(load, table) for table in tables))
 
 
 def refresh_dates(
@@ -43,22 +35,30 @@ def refresh_dates(
 
     Stored rows of other dates stay as they are, even if the feed has corrected them since.
     """
-    store.upsert(table, _in_market(feeds.read(table, Period.parse(begin, end)), market))
+    _upsert(store, table, _in_market(feeds.read(table.numbered, Period.parse(begin, end)), market))
 
 
 def refresh_memberships(feeds: Feeds, store: Store, begin: Day, end: Day) -> None:
     """Upsert the industry memberships that begin or end in the range."""
     period = Period.parse(begin, end)
     changed = period.covers("valid_from") | period.covers("valid_to")
-    store.upsert(INDUSTRY_MEMBERS, feeds.read(INDUSTRY_MEMBERS).where(changed))
+    _upsert(store, INDUSTRY_MEMBERS, feeds.read(INDUSTRY_MEMBERS.numbered).where(changed))
 
 
 def refresh_messages(
     feeds: Feeds, store: Store, begin: Day, end: Day, kind: MessageKind, market: str | None = None
 ) -> None:
-    """Upsert a kind's valid messages dated in the range, and set the invalid ones aside."""
-    parsed = _parse_range(feeds, kind, Period.parse(begin, end))
-    _store_messages(store, kind, _in_market(parsed, market))
+    """Take in the new messages, and upsert a kind's valid ones that are dated in the range."""
+    period = Period.parse(begin, end)
+    ingest_messages(feeds, store)
+    store.upsert(kind.table, _in_market(standing_messages(store, kind, period), market))
+
+
+def refresh_positions(
+    feeds: Feeds, store: Store, begin: Day, end: Day, units: Units = None
+) -> None:
+    """Upsert the chosen units' positions for the range."""
+    _upsert(store, HOLDINGS, read_units(feeds, HOLDINGS.numbered, Period.parse(begin, end), units))
 
 
 def refresh_portfolios(
@@ -66,30 +66,15 @@ def refresh_portfolios(
 ) -> None:
     """Upsert the chosen units' records, and then their positions, for the range."""
     period = Period.parse(begin, end)
-    parsed = _parse_range(feeds, UNIT_RECORDS, period)
-    anonymous = parsed.where(F.isnull("unit_id"))
-    named = only_units(parsed.where(F.isnotnull("unit_id")), units)
-    _store_messages(store, UNIT_RECORDS, named.unionByName(anonymous))
-    store.upsert(HOLDINGS, read_positions(feeds, period, units))
+    ingest_messages(feeds, store)
+    records = standing_messages(store, UNIT_RECORDS, period)
+    store.upsert(UNIT_RECORDS.table, only_units(records, units))
+    refresh_positions(feeds, store, begin, end, units)
 
 
-def rejections(parsed: DataFrame) -> DataFrame:
-    """Each invalid delivery once, as it arrived, with the ``reason``."""
-    return parsed.where(F.isnotnull("reason")).select(*REJECTED_MESSAGES.columns).distinct()
+def _upsert(store: Store, table: Table, rows: DataFrame) -> None:
+    store.upsert(table.numbered, not_withdrawn(store, table, rows))
 
 
 def _in_market(rows: DataFrame, market: str | None) -> DataFrame:
     return rows if market is None else rows.where(F.col("market") == market)
-
-
-def _parse_range(feeds: Feeds, kind: MessageKind, period: Period) -> DataFrame:
-    """Messages dated in the period, and those that might be, because their date is unreadable."""
-    return kind.parse(feeds.deliveries(FEED_MESSAGES)).where(period.covers() | F.isnull("date"))
-
-
-@scratch_scope()
-def _store_messages(store: Store, kind: MessageKind, parsed: DataFrame) -> None:
-    parsed = materialize(parsed)
-    valid = current_rows(parsed.where(F.isnull("reason")), kind.table)
-    outputs = [(kind.table, valid), (REJECTED_MESSAGES, rejections(parsed))]
-    together(store.spark, (partial(store.upsert, table, rows) for table, rows in outputs))

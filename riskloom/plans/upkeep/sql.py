@@ -2,15 +2,18 @@
 
 from riskloom.plans.allocation import sql as allocation
 from riskloom.plans.common_sql import (
+    IN_REPORT,
     STYLES,
     each,
     json_member,
+    loaded_before,
     settled,
     statement,
     style_exposures,
     valid_messages,
 )
 from riskloom.plans.exposure import sql as exposure
+from riskloom.plans.market import sql as market
 from riskloom.plans.portfolios.sql import unit_records
 
 _EARLY = "loaded_at < '2024-04-01'"
@@ -62,6 +65,12 @@ REFRESH_CONSENSUS_FORECASTS = _stored_messages(
     "consensus", "eps", json_member("analysts", "'BIGINT', 'UBIGINT'", "INTEGER") + " AS analysts"
 )
 
+_KINDS = (
+    ("'dividend_a', 'dividend_hk'", "stk_code", "cash"),
+    ("'consensus_a', 'consensus_hk'", "stk_code", "eps"),
+    ("'unit_record'", "unit_id", "nav"),
+)
+
 REJECTED_MESSAGES = statement(
     " UNION ".join(
         f"""SELECT * EXCLUDE (date, body),
@@ -69,11 +78,7 @@ REJECTED_MESSAGES = statement(
                 WHEN json_type(body) = 'OBJECT' THEN 'bad_{amount}' ELSE 'bad_payload' END AS reason
         FROM messages ANTI JOIN {valid_messages(feeds, subject, amount)} USING (load_id)
         WHERE feed IN ({feeds})"""
-        for feeds, subject, amount in (
-            ("'dividend_a', 'dividend_hk'", "stk_code", "cash"),
-            ("'consensus_a', 'consensus_hk'", "stk_code", "eps"),
-            ("'unit_record'", "unit_id", "nav"),
-        )
+        for feeds, subject, amount in _KINDS
     )
 )
 
@@ -118,3 +123,92 @@ VALUE_BACKFILL_WITH_RESTART = statement(
             ON d.date BETWEEN date_trunc('month', days.date) - INTERVAL 13 MONTH AND days.date
         GROUP BY ALL)""")
 )
+
+_VALID_SUBJECTS = " UNION ".join(
+    f"SELECT load_id, {subject}::VARCHAR AS subject FROM {valid_messages(feeds, subject, amount)}"
+    for feeds, subject, amount in _KINDS
+)
+
+INGEST_NEW_MESSAGES = statement(f"""
+    WITH offered AS (
+        SELECT DISTINCT load_id, feed, if(date IS NULL, 'unreadable', date_text) AS day, subject,
+            CASE WHEN loaded_at < '2024-06-28' THEN 1 WHEN loaded_at < '2024-06-29' THEN 2 ELSE 3
+                END AS run_no
+        FROM messages LEFT JOIN ({_VALID_SUBJECTS}) USING (load_id)
+        WHERE feed IN ({", ".join(feeds for feeds, *_ in _KINDS)})),
+    runs AS (
+        SELECT run_no, feed, day, count(*) AS n_new, count(*) - count(subject) AS n_rejected
+        FROM offered GROUP BY ALL),
+    standing AS (
+        SELECT r.*, subject, max(load_id) AS now, max(load_id) FILTER (o.run_no < r.run_no) AS was
+        FROM runs r LEFT JOIN offered o
+            ON o.feed = r.feed AND o.day = r.day AND o.run_no <= r.run_no AND subject IS NOT NULL
+        GROUP BY ALL)
+    SELECT run_no, feed, day, n_new, n_rejected, count(now) - count(was) AS n_added,
+        count(*) FILTER (now > was) AS n_replaced, count(now) AS n_stored
+    FROM standing GROUP BY ALL""")
+
+
+def _nightly_values(end: str) -> str:
+    in_range = f"date BETWEEN '2024-06-27' AND '{end}'"
+    factors = {
+        "basic": exposure.basic_table(exposure.basic_panel("2024-06-13", in_range)),
+        "tech": exposure.technical_table(market.technical_panel("2023-05-27", in_range)),
+        "value": exposure.value_table(exposure.filled_since("2023-05-27", in_range)),
+        "style": "FROM styles_wide",
+    }
+    wide = {f"unit_factor_{x}": f"SELECT 0 AS ind_level, * FROM ({factors[x]})" for x in factors}
+    wide["unit_industry_concentration"] = "SELECT * EXCLUDE (n_industries) FROM concentration"
+    values = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, date, unit_id, ind_level, item, value FROM ({rows})
+        UNPIVOT INCLUDE NULLS (value FOR item IN (COLUMNS(* EXCLUDE (date, unit_id, ind_level))))"""
+        for name, rows in wide.items()
+    )
+    return f"""
+        FROM ({values} UNION ALL
+            SELECT 'unit_industry_detail', date, unit_id, ind_level, ind_name, weight_ind
+            FROM ({allocation.UNIT_INDUSTRY_DETAIL}))
+        WHERE {in_range}"""
+
+
+NIGHTLY_UPDATE = f"""
+    SELECT 1 AS run_no, * FROM {loaded_before("2024-06-28", _nightly_values("2024-06-27"))}
+    UNION ALL SELECT 2, * FROM {loaded_before(None, _nightly_values("2024-06-30"))}"""
+
+_CONCENTRATION = f"FROM concentration WHERE {IN_REPORT}"
+
+RERUN_CHOSEN_UNITS = f"""
+    WITH chosen AS (
+        SELECT unit_id FROM holdings GROUP BY unit_id
+        ORDER BY count(DISTINCT load_id) FILTER (loaded_at >= '2024-07-01')
+            / count(DISTINCT load_id) DESC, unit_id
+        LIMIT 3)
+    SELECT date, unit_id, ind_level, true AS rerun, cr1, cr3, cr5
+    FROM ({statement(_CONCENTRATION)}) SEMI JOIN chosen USING (unit_id)
+    UNION ALL SELECT date, unit_id, ind_level, false, cr1, cr3, cr5
+    FROM {loaded_before("2024-07-01", _CONCENTRATION, ["holdings"])}
+    ANTI JOIN chosen USING (unit_id)"""
+
+
+def _corrected(name: str, exposures: str, since: str, measures: list[str]) -> str:
+    def both(query: str, key: str) -> str:
+        early = loaded_before("2024-07-01", query, ["derivative_a", "derivative_hk"])
+        return f"{early} early FULL JOIN ({statement(query)}) late USING ({key})"
+
+    inputs = f"FROM {exposure.filled_since(since, IN_REPORT)}"
+    differs = " OR ".join(f"early.{x} IS DISTINCT FROM late.{x}" for x in measures)
+    values = f"FROM ({exposures}) UNPIVOT (x FOR factor IN (COLUMNS(* EXCLUDE (date, unit_id))))"
+    return f"""
+        SELECT 'unit_factor_{name}' AS table_name, date, unit_id, factor,
+            early.x AS value_before, late.x AS value_after
+        FROM {both(values, "date, unit_id, factor")}
+        WHERE date IN (SELECT date FROM {both(inputs, "date, stk_code")} WHERE {differs})"""
+
+
+PROPAGATE_MARKET_CORRECTIONS = " UNION ALL ".join(
+    _corrected(*table)
+    for table in (
+        ("basic", exposure.UNIT_FACTOR_BASIC, "2023-12-18", ["total_mv", "float_mv"]),
+        ("value", exposure.UNIT_FACTOR_VALUE, "2022-12-01", ["pe_ttm", "pb_lf", "ps_ttm"]),
+    )
+)

@@ -9,7 +9,10 @@ from riskloom.period import Day, Period
 from riskloom.plans.allocation.analysis import update_industry_analysis
 from riskloom.plans.common import Units, units_of
 from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE
+from riskloom.plans.market.technical_state import roll_forward
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS
+from riskloom.plans.upkeep.corrections import apply_market_corrections
+from riskloom.plans.upkeep.ingestion import ingest_messages
 from riskloom.plans.upkeep.refresh import (
     load_whole,
     refresh_dates,
@@ -17,6 +20,7 @@ from riskloom.plans.upkeep.refresh import (
     refresh_messages,
     refresh_portfolios,
 )
+from riskloom.plans.upkeep.reruns import rerun_units, run_nightly
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS
@@ -29,8 +33,12 @@ def _market_wide(refresh: Callable[..., None], **options) -> Task:
     return lambda feeds, store, begin, end, units: refresh(feeds, store, begin, end, **options)
 
 
+def _undated(job: Callable[..., None], **options) -> Task:
+    return lambda feeds, store, begin, end, units: job(feeds, store, **options)
+
+
 def _snapshot(table: tables.Table) -> Task:
-    return lambda feeds, store, begin, end, units: load_whole(feeds, store, [table])
+    return _undated(load_whole, tables=[table])
 
 
 REFRESH_TASKS: dict[str, Task] = {
@@ -57,7 +65,15 @@ ANALYSIS_TASKS: dict[str, Task] = {
     "value_exposure": VALUE.update,
     "style_exposure": STYLE.update,
 }
-TASKS = REFRESH_TASKS | ANALYSIS_TASKS
+# These take in what is new in the feeds, and bring stored results up to date with it.
+INCREMENTAL_TASKS: dict[str, Task] = {
+    "nightly_update": run_nightly,
+    "rerun_units": rerun_units,
+    "market_corrections": _market_wide(apply_market_corrections),
+    "ingest_messages": _undated(ingest_messages),
+    "roll_technical_factors": _undated(roll_forward),
+}
+TASKS = REFRESH_TASKS | ANALYSIS_TASKS | INCREMENTAL_TASKS
 
 
 @dataclass(frozen=True)

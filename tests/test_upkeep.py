@@ -4,7 +4,7 @@ from riskloom import Period, cli
 from riskloom.plans.common import units_of
 from riskloom.plans.exposure.jobs import STYLE
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS, position_analysis
-from riskloom.plans.upkeep.refresh import REJECTED_MESSAGES
+from riskloom.plans.upkeep.ingestion import KINDS, REJECTED_MESSAGES
 from riskloom.plans.upkeep.restartable import INPUT_TABLES, run_steps
 from riskloom.plans.upkeep.tasks import REFRESH_TASKS, Request, run_task
 from riskloom.sources import tables
@@ -63,11 +63,11 @@ def test_one_market_can_be_refreshed_alone(feeds, store):
 def test_every_message_is_either_valid_or_set_aside_once_with_a_reason(feeds, store):
     for _ in range(2):
         run("refresh_dividends_a", feeds, store)
-    messages = feeds.deliveries(tables.FEED_MESSAGES).where("feed = 'dividend_a'")
+    messages = feeds.deliveries(tables.FEED_MESSAGES).where("feed <> 'DIVIDEND_A'")
     rejected = store.read(REJECTED_MESSAGES)
-    invalid = set(rows_of(messages, "load_id")) - set(rows_of(DIVIDENDS.valid(messages), "load_id"))
-    assert rows_of(rejected, "load_id") == sorted(invalid)
-    reasons = {reason for (reason,) in rows_of(rejected, "reason")}
+    valid = {row for kind in KINDS for row in rows_of(kind.valid(messages), "load_id")}
+    assert rows_of(rejected, "load_id") == sorted(set(rows_of(messages, "load_id")) - valid)
+    reasons = {reason for (reason,) in rows_of(rejected.where("feed = 'dividend_a'"), "reason")}
     assert reasons == {"no_stk_code", "bad_date", "bad_payload", "bad_cash"}
 
 
