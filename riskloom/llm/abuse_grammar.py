@@ -1,51 +1,85 @@
-"""The grammar of abusive clauses: (insult | threat), then target, negation and reported speech.
+"""The grammar of abusive clauses: victims, (insult | threat), target, negation, reported speech.
 
-Each path through the first two marks one word of a clause as its head. The other three weigh that
-head by its context. So "you are a ..." counts for more than the bare word, and "you are not a ..."
-or a quotation for much less. A harmful verb counts only with a speaker and a victim.
+Each path through the insult and threat transducers marks one word of a clause as its head. The last
+three weigh that head by its context. So "you are a ..." counts for more than the bare word, and
+"you are not a ..." or somebody else's words for much less. A harmful verb counts only with a
+speaker and a victim who is a person.
 """
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterator
+from typing import NamedTuple
 
 from riskloom.llm.transducers import Arc, Transducer
 
 WORD, INSULT, HARM, SPEAKER, TARGET = "word", "insult", "harm", "speaker", "target"
-NEGATION, SAYING, QUOTE, HEAD = "negation", "saying", "quote", "head"
-
-AIMED, NEGATED, REPORTED = 2.0, 0.1, 0.1
+OBJECT, POSSESSIVE, PERSON = "object", "possessive", "person"
+NEGATION, SAYING, QUOTE, PAUSE, HEAD = "negation", "saying", "quote", "pause", "head"
 
 # The closed word classes, in English, German, French and Spanish. Insults are learned.
 _CLASSES = {
     HARM: "kill murder hurt stab shoot strangle punch töten umbringen erschießen verprügeln "
     "tuer frapper poignarder matar golpear apuñalar",
     SPEAKER: "i we ich wir je nous yo voy vamos",
-    TARGET: "you your yourself du dich dir ihr euch tu te toi vous tú eres usted",
-    NEGATION: "not never no cannot don't doesn't didn't isn't aren't wasn't weren't won't wouldn't "
+    TARGET: "you yourself du ihr tu toi tú eres usted",
+    # Pronouns for the one addressed that come before their verb.
+    OBJECT: "dich dir euch te vous",
+    POSSESSIVE: "your dein deine deinen ton ta tes votre vos tus",
+    PERSON: "family wife husband mother father son daughter child children kids face "
+    "familie frau mann mutter kinder famille femme mère enfants familia madre hijos",
+    NEGATION: "not never cannot don't doesn't didn't isn't aren't wasn't weren't won't wouldn't "
     "can't ain't nicht nie kein keine pas jamais nunca",
     SAYING: "said says wrote called calls claimed shouted sagte sagt schrieb nannte dit écrit "
     "traité dijo dice escribió llamó",
-    QUOTE: '" “ ” „ « »',
+    QUOTE: '"',
+    PAUSE: ",",
 }
 SYMBOLS = {word: symbol for symbol, words in _CLASSES.items() for word in words.split()}
 
+# "No" is mostly an answer. It negates only an insult right after it, or these Spanish words.
+NO, NEGATED_BY_NO = "no", frozenset("te eres es son voy vamos".split())
+
 _BEFORE, _AFTER = "before", "after"
-_THREAT_PARTS = frozenset({SPEAKER, HARM, TARGET})
-_THREAT_WORDS = 7
+_THREAT_WORDS, _AIM_WORDS, _NEGATION_WORDS, _SUBJECT_WORDS = 7, 4, 3, 2
+
+
+class Context(NamedTuple):
+    """By how much each context multiplies a head's weight."""
 
+    aimed: float = 2.0
+    negated: float = 0.1
+    reported: float = 0.1
 
-def abuse_grammar() -> Transducer:
+
+def abuse_grammar(*weights: float) -> Transducer:
+    """The whole grammar, with the weights of a ``Context``."""
+    context = Context(*weights)
     heads = Transducer([_BEFORE], _insult, _has_head) | Transducer([_BEFORE], _threat, _has_head)
-    reported = Transducer([(False, False)], _reported_speech, lambda state: 1.0)
-    grammar = heads.then(_scope(TARGET, 4, AIMED)).then(_scope(NEGATION, 3, NEGATED)).then(reported)
-    return grammar.compiled([WORD, INSULT, *_CLASSES])
+    aimed = _scope({TARGET, OBJECT}, _AIM_WORDS, context.aimed, survives_pause=True)
+    victims = Transducer([False], _victims, _anywhere)
+    return victims.then(heads).then(aimed).then(muting(*context[1:])).compiled()
+
+
+def muting(negated: float, reported: float) -> Transducer:
+    """Negation and reported speech alone. It has one way on from each state by each symbol."""
+    negation = _scope({NEGATION}, _NEGATION_WORDS, negated, survives_pause=False)
+    return negation.then(_reported_speech(reported)).compiled()
+
+
+def _anywhere(state: Hashable) -> float:
+    return 1.0
 
 
 def _has_head(state: Hashable) -> float:
     return float(state == _AFTER)
 
 
+def _victims(possessed: bool, symbol: str) -> Iterator[Arc]:
+    """Makes a target of "your family", but not of "your photos"."""
+    yield symbol == POSSESSIVE, TARGET if possessed and symbol == PERSON else symbol, 1.0
+
+
 def _insult(state: Hashable, symbol: str) -> Iterator[Arc]:
     yield state, symbol, 1.0
     if state == _BEFORE and symbol == INSULT:
@@ -53,32 +87,52 @@ def _insult(state: Hashable, symbol: str) -> Iterator[Arc]:
 
 
 def _threat(state: Hashable, symbol: str) -> Iterator[Arc]:
-    """A speaker, a harmful verb after it and a target, once each within a few words."""
+    """A speaker and then a harmful verb, within a few words and without a pause. The victim is an
+    object pronoun before the verb, or else a target right after it."""
     if state in (_BEFORE, _AFTER):
         yield state, symbol, 1.0
-        if state == _BEFORE and symbol in (SPEAKER, TARGET):
+        if state == _BEFORE and symbol in (SPEAKER, OBJECT):
             yield (frozenset({symbol}), 1), symbol, 1.0
-        return
-    seen, n_words = state
-    if symbol in seen or n_words == _THREAT_WORDS or (symbol == HARM and SPEAKER not in seen):
-        return
-    seen |= _THREAT_PARTS & {symbol}
-    following = _AFTER if seen == _THREAT_PARTS else (seen, n_words + 1)
-    yield following, HEAD if symbol == HARM else symbol, 1.0
-
-
-def _scope(trigger: str, reach: int, weight: float) -> Transducer:
+    elif state in (HARM, POSSESSIVE):
+        if symbol == TARGET or (state, symbol) == (HARM, POSSESSIVE):
+            yield _AFTER if symbol == TARGET else POSSESSIVE, symbol, 1.0
+    else:
+        seen, n_words = state
+        if symbol == HARM and SPEAKER in seen:
+            yield _AFTER if OBJECT in seen else HARM, HEAD, 1.0
+        elif symbol not in (HARM, PAUSE, *seen) and n_words + 1 < _THREAT_WORDS:
+            yield (seen | {SPEAKER, OBJECT} & {symbol}, n_words + 1), symbol, 1.0
+
+
+def _scope(triggers: set[str], reach: int, weight: float, survives_pause: bool) -> Transducer:
     """Weighs a head that comes at most ``reach`` words after a trigger."""
 
     def arcs(left: int, symbol: str) -> Iterator[Arc]:
-        following = reach if symbol == trigger else max(left - 1, 0)
-        yield following, symbol, weight if symbol == HEAD and left else 1.0
-
-    return Transducer([0], arcs, lambda state: 1.0)
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """Weighs a head between quotation marks, or anywhere after a verb of saying."""
-    quoted, said = state
-    following = quoted != (symbol == QUOTE), said or symbol == SAYING
-    yield following, symbol, REPORTED if symbol == HEAD and (quoted or said) else 1.0
+        if symbol == PAUSE:
+            yield left * survives_pause, symbol, 1.0
+        else:
+            following = reach if symbol in triggers else max(left - 1, 0)
+            yield following, symbol, weight if symbol == HEAD and left else 1.0
+
+    return Transducer([0], arcs, _anywhere)
+
+
+def _reported_speech(weight: float) -> Transducer:
+    """Weighs a head that a third party is said to have said, or else one between quotation marks.
+
+    A verb of saying has no third party if it opens the clause or closely follows "I" or "you". The
+    state has whether a quotation is open, whether the last such verb had one, and for how many more
+    words the next would lack one.
+    """
+
+    def arcs(state: tuple[bool, bool | None, int], symbol: str) -> Iterator[Arc]:
+        quoted, by_other, near = state
+        is_reported = symbol == HEAD and (quoted if by_other is None else by_other)
+        following = (
+            quoted != (symbol == QUOTE),
+            not near if symbol == SAYING else by_other,
+            _SUBJECT_WORDS if symbol in (SPEAKER, TARGET) else max(near - 1, 0),
+        )
+        yield following, symbol, weight if is_reported else 1.0
+
+    return Transducer([(False, None, 1)], arcs, _anywhere)

@@ -1,15 +1,17 @@
 """Toxicity as the weight of a text's abusive clauses under a weighted finite-state grammar.
 
-The grammar is fixed. Labelled documents supply the words on its insult arcs with their weights, in
-any language, and the calibration that turns a text's total weight into a probability.
+The grammar's shape is fixed. Labelled documents supply the words on its insult arcs with their
+weights, in any language, the weights of its contexts, and the calibration that turns a text's total
+weight into a probability.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -17,50 +19,73 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.abuse_grammar import HARM, HEAD, INSULT, QUOTE, SYMBOLS, WORD, abuse_grammar
+from riskloom.llm.abuse_grammar import (
+    HARM,
+    HEAD,
+    INSULT,
+    NEGATED_BY_NO,
+    NEGATION,
+    NO,
+    SAYING,
+    SYMBOLS,
+    WORD,
+    Context,
+    abuse_grammar,
+    muting,
+)
 from riskloom.llm.arrays import to_structs
 from riskloom.llm.batches import in_slices, per_worker
 from riskloom.llm.documents import with_fields, working_table
 from riskloom.llm.training import Calibration, labelled_sample
+from riskloom.llm.transducers import Transducer
+from riskloom.scratch import scratch_scope
 
-_TOKEN = re.compile(r"""[^\W\d_]+(?:'t\b)?|["“”„«»]""")
+_TOKEN = re.compile(r"""[^\W\d_]+(?:'t\b)?|[",]""")
 _CLAUSE = re.compile(r"[^.!?;]+")
-_STEM_LETTERS = 5
+_QUOTATION = re.compile(r'["“„«](?<!\w.)([^"“”„«»]*)["“”»]')
+_MUTING_WORDS = {NO, *(word for word, symbol in SYMBOLS.items() if symbol in (NEGATION, SAYING))}
+_SHORTEST_STEM, _LONGEST_ENDING = 3, 3
 # Learned entries that weigh less were only seen beside the real insults.
 _MIN_WEIGHT = 0.02
+# The contexts to choose from, and the log loss that a change from a default weight must save.
+_CONTEXTS = list(product([1.0, 2.0, 4.0], *[[0.01, 0.1, 0.3, 1.0]] * 2))
+_COST_OF_CHANGE = 4.0
 _SCORED = "evidence double, score double, worst_clause string"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``insults`` maps lower-case words, and five-letter stems that end in "-", to weights.
+    """``insults`` maps lower-case words, and stems that end in "-", to weights.
 
-    A word weighs as much as its own entry and that of its stem. A threat weighs 1, and so do the
-    insults of a typical toxic document together.
+    A word weighs as much as its own entry and those of its stems, which lack one to three of its
+    letters. A threat weighs 1, and so do the insults of a typical toxic document together.
     """
 
     insults: Mapping[str, float]
     calibration: Calibration = Calibration(8.0, -4.0)
+    context: Context = Context()
 
     @classmethod
+    @scratch_scope()
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_training_rows: int = 20_000,
-        max_entries: int = 4_096,
+        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000
     ) -> ToxicityModel:
         """Learn from a ``labelled_sample`` of at most ``max_training_rows``, by ``toxic``.
 
-        The ``max_entries`` words and stems that are most clearly tied to toxic texts are the
-        candidates. Each toxic text shares one unit of blame among those it holds, by the strength
-        of that tie, and an entry's weight is its blame per text. Without examples of both labels
-        there are no insults, and only threats are found.
+        All words and stems that are mostly in toxic texts are candidates, not counting negated and
+        reported uses. A toxic text that no threat explains shares one unit of blame among those it
+        holds, and an entry's weight is its blame per text. The context's weights move from their
+        defaults where the labels clearly say so. The calibration is fitted on a fifth of the
+        sample, with the insults of the rest. Without examples of both labels only threats count.
         """
         sample = labelled_sample(docs, labels, "toxic", max_training_rows)
-        model = cls(_blame(sample, _candidates(sample, max_entries)))
-        evidence = _scored(model)["evidence"].alias("score")
-        return replace(model, calibration=model.calibration.refit(sample.select(evidence, "label")))
+        sample = sample.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+        counts = _entry_counts(sample)
+        rest = sample.where("NOT held_back")
+        trial = cls(_insults(rest, counts.where("NOT held_back")))
+        trial = replace(trial, context=_likeliest_context(rest, trial))
+        scored = sample.where("held_back").withColumn("score", _scored(trial)["evidence"])
+        return cls(_insults(sample, counts), trial.calibration.refit(scored), trial.context)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -75,19 +100,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _scored(model: ToxicityModel) -> Column:
-    harms = (word for word, symbol in SYMBOLS.items() if symbol == HARM)
-    cues = frozenset(entry.removesuffix("-") for entry in (*model.insults, *harms))
-    insults, calibration = dict(model.insults), model.calibration
+    insults, calibration, context = dict(model.insults), model.calibration, tuple(model.context)
 
     def score(texts: pa.Array) -> pa.Array:
-        finder = per_worker(_finder, cues)
-        totals, worst = [], []
-        for text in texts.to_pylist():
-            lines = _suspect_lines(_normalized(text), finder)
-            clauses = [clause for line in lines for clause in _weigh_clauses(line, insults)]
-            totals.append(sum(weight for _, weight in clauses))
-            worst.append(max(clauses, key=lambda clause: clause[1], default=[None])[0])
-        evidence = -np.expm1(-3.0 * np.array(totals))
+        found = list(_abusive_clauses(texts, insults, per_worker(abuse_grammar, *context)))
+        evidence = _squashed(np.array([sum(weight for _, weight in own) for own in found], float))
+        worst = [max(own, key=lambda clause: clause[1], default=[None])[0] for own in found]
         return to_structs(
             evidence=evidence,
             score=calibration(evidence),
@@ -97,6 +115,26 @@ def _scored(model: ToxicityModel) -> Column:
     return in_slices(score, _SCORED, F.col("text").cast("string"))
 
 
+def _squashed(totals: np.ndarray) -> np.ndarray:
+    return -np.expm1(-3.0 * totals)
+
+
+def _abusive_clauses(
+    texts: pa.Array, insults: Mapping[str, float], grammar: Transducer
+) -> Iterator[list[tuple[str, float]]]:
+    """For each text, the clauses that the grammar accepts, with their weights."""
+    harms = (word for word, symbol in SYMBOLS.items() if symbol == HARM)
+    finder = per_worker(_finder, frozenset(entry.removesuffix("-") for entry in (*insults, *harms)))
+    for text in texts.to_pylist():
+        accepted = []
+        for line in _suspect_lines(_normalized(text), finder):
+            for clause, words in _clauses(line):
+                tokens = _tokens(words, insults)
+                if any(symbol in (INSULT, HARM) for symbol, _ in tokens):
+                    accepted.append((clause, grammar.weigh(tokens, HEAD)))
+        yield [(clause, weight) for clause, weight in accepted if np.any(weight)]
+
+
 def _normalized(text: str | None) -> str:
     return (text or "").lower().replace("’", "'")
 
@@ -119,77 +157,127 @@ def _suspect_lines(text: str, finder: ahocorasick.Automaton) -> Iterator[str]:
             yield text[text.rfind("\n", 0, start) + 1 : done]
 
 
-def _weigh_clauses(line: str, insults: Mapping[str, float]) -> Iterator[tuple[str, float]]:
-    """The clauses that the grammar accepts. An open quotation runs on to the end of its line."""
-    grammar, quote, quoted = per_worker(abuse_grammar), (QUOTE, 1.0), 0
-    for clause in _CLAUSE.findall(line):
-        tokens, has_head = [quote] * quoted, False
-        for word in _TOKEN.findall(clause):
-            if word in SYMBOLS:
-                symbol, weight = SYMBOLS[word], 1.0
-            else:
-                weight = insults.get(word, 0) + insults.get(_stem(word), 0)
-                symbol = INSULT if weight else WORD
-            tokens.append((symbol, weight))
-            has_head |= symbol in (INSULT, HARM)
-        quoted = tokens.count(quote) % 2
-        if has_head and (weight := grammar.weigh(tokens, HEAD)):
-            yield clause.strip(), weight
+def _clauses(line: str) -> Iterator[tuple[str, list[str]]]:
+    """Each clause with its words. Only paired quotation marks count, also across clauses."""
+    paired, quoted = '"'.join(part.replace('"', " ") for part in _QUOTATION.split(line)), 0
+    for clause in _CLAUSE.findall(paired):
+        words = ['"'] * quoted + _TOKEN.findall(clause)
+        quoted = words.count('"') % 2
+        yield clause.strip(), words
 
 
-def _stem(word: str) -> str:
-    return word[:_STEM_LETTERS] + "-"
+def _tokens(words: Sequence[str], insults: Mapping[str, float]) -> list[tuple[str, float]]:
+    tokens = []
+    for place, word in enumerate(words):
+        if word in SYMBOLS:
+            symbol, weight = SYMBOLS[word], 1.0
+        else:
+            weight = sum(insults.get(entry, 0) for entry in _with_stems(word))
+            symbol = INSULT if weight else WORD
+        if place and words[place - 1] == NO and (symbol == INSULT or word in NEGATED_BY_NO):
+            tokens[-1] = NEGATION, 1.0
+        tokens.append((symbol, weight))
+    return tokens
 
 
-def _entries(text: str) -> set[str]:
-    words = set(_TOKEN.findall(_normalized(text))) - SYMBOLS.keys()
-    return words | {_stem(word) for word in words if len(word) >= _STEM_LETTERS}
+def _with_stems(word: str) -> list[str]:
+    shortest = max(len(word) - _LONGEST_ENDING, _SHORTEST_STEM)
+    return [word, *(f"{word[:end]}-" for end in range(shortest, len(word)))]
 
 
-def _candidates(sample: DataFrame, max_entries: int) -> dict[str, tuple[float, int]]:
-    """The entries that are mostly in toxic texts, with their log-likelihood ratio against the
-    sample's share of such texts, and their number of texts."""
-    share = sample.agg(F.avg("label")).first()[0]
-    if share in (None, 0, 1):
-        return {}
+def _entries(words: Iterable[str]) -> set[str]:
+    return {entry for word in set(words) - SYMBOLS.keys() for entry in _with_stems(word)}
+
+
+def _plain_words(text: str) -> Iterator[str]:
+    """The words that a text uses where the grammar would not mute an insult."""
+    for line in _normalized(text).split("\n"):
+        words = _TOKEN.findall(line)
+        is_plain = _MUTING_WORDS.isdisjoint(words) and not _QUOTATION.search(line)
+        yield from words if is_plain else _unmuted_words(line)
+
+
+def _unmuted_words(line: str) -> Iterator[str]:
+    machine = per_worker(muting, 0.0, 0.0)
+    for _, words in _clauses(line):
+        [state], previous = machine.starts, None
+        for word, (symbol, _) in zip(words, _tokens(words, {}), strict=True):
+            [(_, _, as_head)] = machine.arcs(state, HEAD)
+            if as_head and previous != NO:
+                yield word
+            [(state, _, _)], previous = machine.arcs(state, symbol), word
+
+
+def _entry_counts(sample: DataFrame) -> DataFrame:
+    """In how many texts each ``entry`` is, by ``label`` and by whether they are ``held_back``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            in_all, in_toxic = Counter(), Counter()
+            tallies = {kind: Counter() for kind in product([0, 1], [False, True])}
             for row in batch.to_pylist():
-                entries = _entries(row["text"])
-                in_all.update(entries)
-                in_toxic.update(entries if row["label"] else ())
-            if in_all:
-                columns = [list(in_all), list(in_all.values()), [in_toxic[key] for key in in_all]]
-                yield pa.record_batch(columns, ["entry", "n", "n_toxic"])
+                tallies[row["label"], row["held_back"]].update(_entries(_plain_words(row["text"])))
+            for kind, found in tallies.items():
+                if found:
+                    columns = [list(found), list(found.values()), *([x] * len(found) for x in kind)]
+                    yield pa.record_batch(columns, ["entry", "n", "label", "held_back"])
 
+    counted = sample.mapInArrow(tally, "entry string, n long, label long, held_back boolean")
+    return working_table(counted.groupBy("entry", "label", "held_back").agg(F.sum("n").alias("n")))
+
+
+def _insults(sample: DataFrame, counts: DataFrame) -> dict[str, float]:
+    """Weigh the entries that are mostly in toxic texts. Each claims blame by its log-likelihood
+    ratio against the sample's share of such texts."""
+    share = sample.agg(F.avg("label")).first()[0]
+    if share in (None, 0, 1):
+        return {}
     n, n_toxic = F.col("n"), F.col("n_toxic")
     n_clean = n - n_toxic
     strength = n_toxic * F.log(n_toxic / n / share) + n_clean * F.log(
         F.greatest(n_clean, F.lit(1)) / n / (1 - share)
     )
-    counts = sample.mapInArrow(tally, "entry string, n long, n_toxic long").groupBy("entry")
-    strongest = (
-        counts.agg(F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic"))
+    candidates = (
+        counts.groupBy("entry")
+        .agg(F.sum(n).alias("n"), F.sum(n * F.col("label")).alias("n_toxic"))
         .where((n_toxic >= 2) & (n_toxic / n >= (1 + share) / 2))
-        .select("entry", strength.alias("strength"), "n")
-        .orderBy(F.desc("strength"), "entry")
-        .limit(max_entries)
+        .select("entry", strength, "n")
     )
-    return {entry: (strength, n) for entry, strength, n in working_table(strongest).collect()}
+    return _blame(sample, {entry: (strength, n) for entry, strength, n in candidates.collect()})
 
 
 def _blame(sample: DataFrame, candidates: Mapping[str, tuple[float, int]]) -> dict[str, float]:
     def shares(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts.to_pylist():
-            claims = {key: candidates[key][0] ** 2 for key in _entries(text) & candidates.keys()}
+        found, threats = [], _abusive_clauses(texts, {}, per_worker(abuse_grammar))
+        for text, own_threats in zip(texts.to_pylist(), threats, strict=True):
+            held = _entries(_TOKEN.findall(_normalized(text))) & candidates.keys()
+            claims = {entry: candidates[entry][0] ** 2 for entry in held}
+            unexplained = max(1 - sum(weight for _, weight in own_threats), 0)
             total = sum(claims.values())
-            found.append([(entry, claim / total) for entry, claim in claims.items()])
+            found.append([(entry, unexplained * claim / total) for entry, claim in claims.items()])
         return pa.array(found, pa.map_(pa.string(), pa.float64()))
 
     blamed = F.explode(in_slices(shares, "map<string, double>", "text")).alias("entry", "blame")
     totals = sample.where("label = 1").select(blamed).groupBy("entry").sum("blame").collect()
     weights = {entry: round(blame / (candidates[entry][1] + 1), 6) for entry, blame in totals}
     return {entry: weight for entry, weight in sorted(weights.items()) if weight >= _MIN_WEIGHT}
+
+
+def _likeliest_context(sample: DataFrame, model: ToxicityModel) -> Context:
+    """One pass tries all contexts, since the grammar's weights can as well be arrays."""
+    insults, calibration, contexts = dict(model.insults), model.calibration, np.array(_CONTEXTS)
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grammar, loss = abuse_grammar(*contexts.T), np.zeros(len(contexts))
+        for batch in batches:
+            found = _abusive_clauses(batch["text"], insults, grammar)
+            for clauses, label in zip(found, batch["label"].to_pylist(), strict=True):
+                if clauses:
+                    chance = calibration(_squashed(sum(weight for _, weight in clauses)))
+                    loss -= np.log(chance if label else 1 - chance)
+        yield pa.record_batch({"number": np.arange(len(loss)), "loss": loss})
+
+    totals = sample.mapInArrow(losses, "number long, loss double").groupBy("number").sum("loss")
+    costs = _COST_OF_CHANGE * (contexts != model.context).sum(axis=1)
+    for number, loss in totals.collect():
+        costs[number] += round(loss, 6)
+    return Context(*_CONTEXTS[costs.argmin()])

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 # The next state, the symbol written, and the weight.
 Arc = tuple[Hashable, str, float]
@@ -43,21 +44,23 @@ class Transducer:
         starts = [(number, start) for number, side in enumerate(sides) for start in side.starts]
         return Transducer(starts, arcs, lambda state: sides[state[0]].final(state[1]))
 
-    def compiled(self, alphabet: Sequence[str]) -> Transducer:
-        """The same transducer as one table over its reachable states, which are numbered."""
+    def compiled(self) -> Transducer:
+        """The same transducer with numbered states, whose arcs are worked out once, when needed."""
         states = list(self.starts)
-        numbers, table = {state: number for number, state in enumerate(states)}, []
-        for state in states:
-            table.append({symbol: [] for symbol in alphabet})
-            for symbol in alphabet:
-                for following, written, weight in self.arcs(state, symbol):
-                    if following not in numbers:
-                        numbers[following] = len(states)
-                        states.append(following)
-                    table[-1][symbol].append((numbers[following], written, weight))
-        finals = [self.final(state) for state in states]
-        starts = range(len(self.starts))
-        return Transducer(starts, lambda state, symbol: table[state][symbol], finals.__getitem__)
+        numbers = {state: number for number, state in enumerate(states)}
+
+        def number_of(state: Hashable) -> int:
+            if state not in numbers:
+                numbers[state] = len(states)
+                states.append(state)
+            return numbers[state]
+
+        @cache
+        def arcs(state: int, symbol: str) -> list[Arc]:
+            ways = self.arcs(states[state], symbol)
+            return [(number_of(following), written, weight) for following, written, weight in ways]
+
+        return Transducer(range(len(states)), arcs, lambda state: self.final(states[state]))
 
     def weigh(self, tokens: Iterable[tuple[str, float]], marked: str) -> float:
         """The total weight of the paths over these symbols, by the forward algorithm.

@@ -2,11 +2,14 @@
 
 import math
 import random
+import re
+from itertools import product
 
 import numpy as np
 import pytest
 
 from riskloom.llm import queries
+from riskloom.llm.abuse_grammar import Context
 from riskloom.llm.toxicity import ToxicityModel, score_toxicity
 from tests.frames import frame, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
@@ -29,6 +32,18 @@ def test_clauses_are_weighed_by_their_grammar(spark):
         "He wrote that we would hurt you": 0.1,
         "I kill the process": 0,
         "You kill the process": 0,
+        "We shoot your wedding photos": 0,
+        "We kill your process after a timeout": 0,
+        "I help you kill the process": 0,
+        "I will hurt your family": 1,
+        "I said I will kill you": 1,
+        'I said "blorp"': 0.2,
+        "No you blorp": 0.4,
+        "He is no blorp": 0.02,
+        "No eres un blorp": 0.04,
+        "Not now, blorp": 0.2,
+        'My 27" screen broke. You blorp. I will kill you': 1.4,
+        'A 27" blorp or a 32" one': 0.2,
         f"{'so ' * 50_000}blorp": 0.2,
     }
     rows = [*enumerate(weights), *odd_rows()]
@@ -48,7 +63,83 @@ def test_insults_are_learned_and_bystanders_are_not(spark):
     rows = [(n, prose(rng, 30)) for n in range(200)]
     rows += [(n, f"{prose(rng, 30)} grox{' mere' * (n < 205)}") for n in range(200, 240)]
     labels = frame(spark, "doc_id long, toxic int", [(n, int(n >= 200)) for n, _ in rows])
-    assert list(ToxicityModel.fit(documents(spark, rows), labels).insults) == ["grox"]
+    assert list(ToxicityModel.fit(documents(spark, rows), labels).insults) == ["gro-", "grox"]
+
+
+# One word of each class, under the letter that the patterns below know it by.
+LETTERS = {
+    "w": "then",
+    "i": "blorp",
+    "h": "hurt",
+    "s": "we",
+    "t": "you",
+    "o": "dich",
+    "p": "your",
+    "k": "family",
+    "n": "never",
+    "v": "said",
+    "q": '"',
+    ",": ",",
+}
+
+
+def weight_by_patterns(letters):
+    """A clause's weight from regular expressions on what comes before and after each word."""
+    letters, total = letters.replace("pk", "pt"), 0
+    for at, letter in enumerate(letters):
+        before, ways = letters[:at], 0.2 * (letter == "i")
+        for span in (before[start:] for start in range(max(at - 6, 0), at) if letter == "h"):
+            ways += bool(re.fullmatch("(s[^sho,]*o|o[^sho,]*s)[^sho,]*", span))
+            ways += bool(re.fullmatch("s[^sho,]*", span) and re.match("hp?t", letters[at:]))
+        subject = before.rpartition("v")[0]
+        by_other = bool(subject) and not re.search("[st].?$", subject)
+        reported = by_other if "v" in before else before.count("q") % 2
+        aimed = bool(re.search("[to].{0,3}$", before.replace(",", "")))
+        negated = bool(re.search("n[^,]{0,2}$", before))
+        total += ways * 1.5**aimed * 0.3**negated * 0.07**reported
+    return total
+
+
+def test_random_clauses_weigh_what_plain_patterns_say(spark):
+    rng, clauses = random.Random(29), []
+    for _ in range(5000):
+        letters = rng.choices([*"wwwihhsstopknv,", "pk", "sh", "ht"], k=rng.randint(1, 12))
+        for _ in range(rng.choice([0, 0, 2])):
+            letters.insert(rng.randint(0, len(letters)), "q")
+        clauses.append("".join(letters))
+    rows = [(n, " ".join(map(LETTERS.get, letters))) for n, letters in enumerate(clauses)]
+    model = ToxicityModel({"blorp": 0.2}, context=Context(1.5, 0.3, 0.07))
+    found = rows_of(score_toxicity(documents(spark, rows), model), "doc_id", "evidence")
+    expected = [1 - math.exp(-3 * weight_by_patterns(letters)) for letters in clauses]
+    assert [evidence for _, evidence in found] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("quoting_is_toxic", [0, 1])
+def test_the_grammar_beats_any_sum_of_word_weights(spark, quoting_is_toxic):
+    forms = {"You are a #": 1, "What a #": 1, "We will hurt you": 1, "Nice day": 0}
+    forms |= {"You are not a #": 0, "We will never hurt you": 0, "We shoot your photos": 0}
+    forms |= {'She said "what a #"': quoting_is_toxic}
+    rng = random.Random(30)
+    drawn = [(rng.choice(list(forms)), rng.choice(["grox", "pal", "star"])) for _ in range(1200)]
+    said = [form.replace("#", noun) for form, noun in drawn]
+    rows = [(n, f"{prose(rng, 8)}. {clause}") for n, clause in enumerate(said)]
+    truth = np.array([forms[form] * ("#" not in form or noun == "grox") for form, noun in drawn])
+    labels = frame(spark, "doc_id long, toxic int", enumerate(truth[:900].tolist()))
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    scores = rows_of(score_toxicity(documents(spark, rows[900:]), model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == truth[900:].tolist()
+    assert (model.context.reported > Context().reported) == quoting_is_toxic
+
+    words = [re.findall(r"\w+", text.lower()) for _, text in rows[900:]]
+    sums = np.array([sum(model.insults.get(word, 0) for word in own) for own in words])
+    assert max(np.mean((sums >= bar) == truth[900:]) for bar in sums) < 0.9
+
+
+def test_no_entry_is_lost_however_many_qualify(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjklmnpqrsvwx", repeat=3)]
+    rows = list(enumerate([f"{word}{end}" for word in insults for end in ".!"] + ["fine", "good"]))
+    labels = frame(spark, "doc_id long, toxic int", ((n, int(n < len(rows) - 2)) for n, _ in rows))
+    assert list(ToxicityModel.fit(documents(spark, rows), labels).insults) == sorted(insults)
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
@@ -56,5 +147,5 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     labels = queries.read_table(spark, larger, "labels")
     scored = queries.toxicity(spark, larger).where("held_out").join(labels, "doc_id")
     truth, predicted = np.array(rows_of(scored, "toxic", "predicted")).T
-    assert predicted[truth == 1].mean() >= 0.85
+    assert predicted[truth == 1].mean() >= 0.9
     assert predicted[truth == 0].mean() <= 0.01
