@@ -4,7 +4,8 @@ A block sends each bucket one row with all its records for it, and gets one flag
 the order asked. With n blocks and n buckets that makes n * n rows, which on a very large corpus
 hold one record each. There the rows take two shuffles instead: a relay gathers what a team of
 sqrt(n) blocks has for a range of sqrt(n) buckets, and asks in their name. A relay holds about as
-many records as a block does, and nobody sends more than sqrt(n) rows.
+many records as a block does, and nobody sends more than sqrt(n) rows. It asks about equal records
+only once, so one that every block has reaches its bucket sqrt(n) times.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import from_blobs, run_offsets, to_blobs
+from riskloom.llm.arrays import from_blobs, mix, run_offsets, to_blobs
 
 MAX_DIRECT_BLOCKS = 16_384
 
@@ -32,12 +33,15 @@ _ANSWERS = "sender long, receiver long, flags binary"
 class Inquiry:
     """The exchange between ``n_blocks`` blocks and as many buckets, of records with ``fields``.
 
-    Relays are used above ``max_direct_blocks``. The answers are the same either way.
+    Records are equal if they differ at most in the field ``rank``. A judge may flag a record only
+    for having an equal, or an equal of lower rank. Relays are used above ``max_direct_blocks``,
+    and the answers are the same either way.
     """
 
     fields: Mapping[str, type]
     n_blocks: int
     max_direct_blocks: int = MAX_DIRECT_BLOCKS
+    rank: str | None = None
 
     def questions(self, block: int, buckets: np.ndarray, records: Records) -> pa.Table:
         """The rows of ``schema`` in which a block asks about ``records``, sorted by bucket."""
@@ -61,7 +65,9 @@ class Inquiry:
             "range", F.expr(f"receiver DIV {self._span}")
         )
         answered = relays.cogroup(replies.groupBy("sender", "range"))
-        return answered.applyInArrow(_hand_back, _ANSWERS)
+        return answered.applyInArrow(
+            lambda rows, heard: self._hand_back(rows, heard, judge), _ANSWERS
+        )
 
     @staticmethod
     def flags(answers: pa.Table) -> np.ndarray:
@@ -91,22 +97,33 @@ class Inquiry:
         return questions.groupBy("receiver").applyInArrow(answer, _ANSWERS)
 
     def _forward(self, rows: pa.Table) -> pa.Table:
+        records, lanes, order, runs = self._gathered(rows.sort_by("sender"))
+        firsts = order[runs[:-1]]
+        merged = {name: values[firsts] for name, values in records.items()}
+        if self.rank in records:
+            merged[self.rank] = np.minimum.reduceat(records[self.rank][order], runs[:-1])
+        buckets = rows["receiver"][0].as_py() * self._span + lanes[firsts].astype(np.int64)
+        return _bundled(rows["team"][0].as_py(), buckets, merged)
+
+    def _hand_back(
+        self, rows: pa.Table, replies: pa.Table, judge: Callable[[Records], np.ndarray]
+    ) -> pa.Table:
+        """Flag a record if its bucket did so for the team, or the judge does within the team."""
         rows = rows.sort_by("sender")
-        records, _ = self._unbundled(rows)
-        lanes, _ = from_blobs(rows["lanes"], np.uint16)
-        order = np.argsort(lanes, kind="stable")
-        buckets = rows["receiver"][0].as_py() * self._span + lanes[order].astype(np.int64)
-        by_bucket = {name: values[order] for name, values in records.items()}
-        return _bundled(rows["team"][0].as_py(), buckets, by_bucket)
-
-
-def _hand_back(rows: pa.Table, replies: pa.Table) -> pa.Table:
-    """Undo the order in which a relay forwarded its team's records."""
-    rows = rows.sort_by("sender")
-    lanes, offsets = from_blobs(rows["lanes"], np.uint16)
-    flags = np.empty(len(lanes), bool)
-    flags[np.argsort(lanes, kind="stable")] = Inquiry.flags(replies)
-    return _replies(rows, flags, offsets)
+        records, lanes, order, runs = self._gathered(rows)
+        flags = np.empty(len(lanes), bool)
+        flags[order] = np.repeat(self.flags(replies), np.diff(runs))
+        for bucket in np.split(order, run_offsets(lanes[order])[1:-1]):
+            flags[bucket] |= judge({name: values[bucket] for name, values in records.items()})
+        return _replies(rows, flags, from_blobs(rows["lanes"], np.uint16)[1])
+
+    def _gathered(self, rows: pa.Table) -> tuple[Records, np.ndarray, np.ndarray, np.ndarray]:
+        """A relay's records, their lanes, their order by lane, and its runs of equal records."""
+        records, lanes = self._unbundled(rows)[0], from_blobs(rows["lanes"], np.uint16)[0]
+        identity = [values for name, values in records.items() if name != self.rank]
+        hashes = mix(sum(values.astype(np.uint64) for values in identity))
+        order = np.argsort(lanes.astype(np.uint64) << 48 | hashes >> 16, kind="stable")
+        return records, lanes, order, run_offsets(*(values[order] for values in (lanes, *identity)))
 
 
 def _bundled(sender: int, receivers: np.ndarray, records: Records) -> pa.Table:

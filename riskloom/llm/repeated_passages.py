@@ -169,7 +169,8 @@ class _Level:
     @property
     def _inquiry(self) -> Inquiry:
         details = {"hashes": np.uint64, "first_docs": np.int64} if self.decisive else {}
-        return Inquiry({"tags": np.uint32, **details}, self.n_blocks, self.max_direct_blocks)
+        fields = {"tags": np.uint32, **details}
+        return Inquiry(fields, self.n_blocks, self.max_direct_blocks, rank="first_docs")
 
     def _ask(self, block: pa.Table) -> pa.Table:
         windows = _Windows(block, self)

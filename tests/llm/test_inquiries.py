@@ -35,3 +35,19 @@ def test_a_block_among_25_million_sends_5000_rows():
     rows = inquiry.questions(0, buckets, {"tags": buckets.astype(np.uint32)})
     assert len(rows) == 5000
     assert rows.nbytes < 7 * len(buckets)
+
+
+def test_a_record_that_every_block_has_is_asked_about_once_per_team(spark):
+    inquiry = Inquiry({"tags": np.uint32, "docs": np.int64}, 100, 10, rank="docs")
+
+    def has_earlier(records):
+        assert len(records["tags"]) <= 10
+        return records["docs"] > records["docs"].min()
+
+    def ask(block):
+        records = {"tags": np.array([5], np.uint32), "docs": np.array([abs(block - 42)])}
+        return inquiry.questions(block, np.array([73]), records)
+
+    questions = spark.createDataFrame(pa.concat_tables(map(ask, range(100))), inquiry.schema)
+    answers = inquiry.answers(questions, has_earlier).collect()
+    assert {row.sender: row.flags[0] for row in answers} == {n: n != 42 for n in range(100)}
