@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.panel import DateAxis, count_stocks
+from riskloom.operators.ranking import largest_group
 from riskloom.operators.segments import DEFAULT_K
 from riskloom.period import Day, Period
 from riskloom.plans.allocation.industries import Industries
@@ -21,14 +23,15 @@ from riskloom.plans.common import (
     permissions,
     scratch_store,
 )
-from riskloom.plans.exposure import attribution, audit, comparison, jobs, risk, yields
+from riskloom.plans.exposure import attribution, audit, comparison, jobs, prepared, risk, yields
 from riskloom.plans.exposure.kernel import by_factor, clipped_exposures, style_exposures
 from riskloom.plans.market import research
 from riskloom.plans.market.factors import YEAR
 from riskloom.plans.market.panels import Market
-from riskloom.scratch import materialize
+from riskloom.scratch import materialize, scratch_path
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS
+from riskloom.sources.panel_store import PanelStore, buckets_for
 from riskloom.sources.tables import (
     DERIVATIVE_A,
     FEED_MESSAGES,
@@ -83,6 +86,28 @@ def unit_factor_style(
     return jobs.STYLE.run_on_folder(spark, data_dir, begin, end, units)
 
 
+def roll_unit_factor_tech(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[Day] = ("20240627", "20240628")
+) -> DataFrame:
+    """The latest day's technical exposures from saved state: at each cutoff, then with all rows."""
+    feeds, store, runs = Feeds(spark, data_dir), scratch_store(spark), []
+    for run_no, seen in enumerate([*map(feeds.loaded_before, cutoffs), feeds], 1):
+        day = prepared.roll_technical_exposures(seen, store)
+        runs.append(store.read(jobs.TECHNICAL.table, day).selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.union, runs)
+
+
+def stored_style_exposure(
+    spark: SparkSession, data_dir: str, begin: Day = DEFAULT_BEGIN, end: Day = DEFAULT_END
+) -> DataFrame:
+    """The ten style exposures from bucketed positions and scores, which join without a shuffle."""
+    feeds, period = Feeds(spark, data_dir), Period.parse(begin, end)
+    n_buckets = buckets_for(largest_group(feeds.deliveries(HOLDINGS), ["date"]))
+    panels = PanelStore(spark, scratch_path(spark, "panels"), n_buckets)
+    prepared.store_style_inputs(feeds, panels, period)
+    return prepared.bucketed_style_exposures(panels, period)
+
+
 def unit_factor_profile(
     spark: SparkSession, data_dir: str, begin: Day = DEFAULT_BEGIN, end: Day = DEFAULT_END
 ) -> DataFrame:

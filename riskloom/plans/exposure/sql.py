@@ -7,6 +7,7 @@ from riskloom.plans.common_sql import (
     as_of,
     clipped,
     each,
+    loaded_before,
     statement,
     valid_messages,
 )
@@ -58,7 +59,7 @@ def filled_since(since: str, in_range: str) -> str:
 
 _BASIC_PANEL = basic_panel("2023-12-18", IN_REPORT)
 _BASIC = basic_table(_BASIC_PANEL)
-_TECHNICAL_PANEL = market.technical_panel("2022-12-01", IN_REPORT)
+_TECHNICAL_PANEL = market.technical_panel("'2024-01-01'", IN_REPORT)
 _TECHNICAL = technical_table(_TECHNICAL_PANEL)
 _RATIOS = filled_since("2022-12-01", IN_REPORT)
 _VALUE = value_table(_RATIOS)
@@ -69,6 +70,15 @@ UNIT_FACTOR_TECH = statement(_TECHNICAL)
 UNIT_FACTOR_VALUE = statement(_VALUE)
 UNIT_FACTOR_STYLE = statement(_STYLE)
 
+STORED_STYLE_EXPOSURE = UNIT_FACTOR_STYLE
+
+_LATEST_PANEL = market.technical_panel(market.LATEST_DATE, f"date = {market.LATEST_DATE}")
+
+ROLL_UNIT_FACTOR_TECH = " UNION ALL ".join(
+    f"SELECT {run_no} AS run_no, * FROM {loaded_before(cutoff, technical_table(_LATEST_PANEL))}"
+    for run_no, cutoff in enumerate(["2024-06-27", "2024-06-28", None], 1)
+)
+
 UNIT_FACTOR_PROFILE = statement(f"""
     FROM ({_BASIC}) FULL JOIN ({_TECHNICAL}) USING (date, unit_id)
     FULL JOIN ({_VALUE}) USING (date, unit_id) FULL JOIN ({_STYLE}) USING (date, unit_id)""")

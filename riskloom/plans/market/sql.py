@@ -11,6 +11,7 @@ from riskloom.plans.common_sql import (
     statement,
 )
 
+LATEST_DATE = "(SELECT max(date) FROM quotes)"
 HISTORY = "WINDOW history AS (PARTITION BY stk_code ORDER BY date)"
 RETURN = "adj_close / nullif(lag(adj_close) OVER history, 0) - 1"
 HIGH = "max(adj_close) OVER (history ROWS 242 PRECEDING)"
@@ -37,10 +38,11 @@ TECHNICAL_FACTORS = [
 ]
 
 
-def technical_panel(since: str, in_range: str) -> str:
-    derivatives = f"(FROM derivatives WHERE date >= '{since}')"
+def technical_panel(begin: str, in_range: str) -> str:
+    since = f"{begin}::DATE - INTERVAL 13 MONTH"
+    derivatives = f"(FROM derivatives WHERE date >= {since})"
     return f"""(
-        WITH recent AS (FROM quotes WHERE date >= '{since}'),
+        WITH recent AS (FROM quotes WHERE date >= {since}),
         traded AS {as_of(grid("recent", "recent"), "recent", "adj_close", "vol")},
         daily AS (
             SELECT *, {RETURN} AS ret, vol / nullif(free_share, 0) AS turnover
@@ -197,7 +199,7 @@ FACTOR_QUINTILE_BACKTEST = statement(f"""
 
 _LATEST_FACTORS = f"""
     SELECT stk_code, date, {each("#", TECHNICAL_FACTORS)}
-    FROM {technical_panel("-infinity", "date = (SELECT max(date) FROM quotes)")}"""
+    FROM {technical_panel("'-infinity'", f"date = {LATEST_DATE}")}"""
 
 ROLL_TECHNICAL_FACTORS = " UNION ALL ".join(
     f"SELECT {run_no} AS run_no, * FROM {loaded_before(cutoff, _LATEST_FACTORS)}"

@@ -2,8 +2,8 @@
 
 A stock's state is one row. It holds the stock's deliveries since the ``horizon``, a year and a day
 of panel dates back, and before that only those whose values are still being filled forward. A run
-merges its new deliveries into that row and derives the factors within it, so no history is scanned,
-sorted or shuffled. Since deliveries are kept, not sums, a correction can also lower a high.
+merges its new deliveries into that row and derives the factors within it, without a window over
+history. Since deliveries are kept, and not sums, a correction can also lower a high.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import finite, ratio, relative_change
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis
+from riskloom.period import Period
 from riskloom.plans.market.factors import HORIZONS, YEAR, technical_names
 from riskloom.plans.market.panels import HK_STAND_INS
 from riskloom.scratch import materialize, scratch_scope
@@ -70,16 +71,45 @@ def roll_forward(feeds: Feeds, store: Store) -> None:
         whole = _series(lambda feed: lookup_join(feeds.deliveries(feed), behind, ["stk_code"]))
         news = materialize(news.join(behind, "stk_code", "left_anti").union(whole))
 
-    quoted = (rows.select(F.explode("quotes.date").alias("date")) for rows in (state, news))
-    axis = DateAxis(DateAxis.of(*quoted).days[-_DATES_NEEDED:])
+    axis = recent_dates(state, news)
     horizon = axis.days[0] if len(axis) == _DATES_NEEDED else None
     store.replace(TECHNICAL_STATE, _merged(state, news, horizon))
     if axis:
-        factors = _latest_factors(store.read(TECHNICAL_STATE), axis)
+        factors = latest_factors(store.read(TECHNICAL_STATE), axis)
         store.upsert(ROLLED_FACTORS, factors.withColumn("run_no", F.lit(arrivals.run_no - 1)))
     arrivals.record()
 
 
+def recent_dates(*states: DataFrame) -> DateAxis:
+    """The quote dates that the factors of the latest one look back over."""
+    quoted = (rows.select(F.explode("quotes.date").alias("date")) for rows in states)
+    return DateAxis(DateAxis.of(*quoted).days[-_DATES_NEEDED:])
+
+
+def latest_factors(state: DataFrame, axis: DateAxis, since: date | None = None) -> DataFrame:
+    """Each stock's factors on the last of the ``recent_dates``, from data ``since`` a day."""
+    if since:
+        recent = {name: F.filter(name, lambda entry: entry["date"] >= since) for name in _MEASURES}
+        state, axis = state.withColumns(recent), axis.within(Period(since, axis.days[-1]))
+    filled = state.where("size(quotes) > 0").select(
+        "stk_code",
+        *(_filled(series, name, axis) for series, names in _MEASURES.items() for name in names),
+    )
+    prices = F.col("adj_close")
+    daily = filled.select(
+        "stk_code",
+        prices,
+        F.zip_with(prices, F.slice(prices, 2, len(axis)), relative_change).alias("returns"),
+        F.zip_with("vol", "free_share", ratio).alias("turnovers"),
+    )
+    factors = {"distance_1y": relative_change(F.get(prices, 0), F.array_max(_last(prices, YEAR)))}
+    for n_dates in HORIZONS:
+        factors[f"mom{n_dates}"] = relative_change(F.get(prices, 0), F.get(prices, n_dates))
+        factors[f"std{n_dates}"] = _deviation(F.col("returns"), n_dates) * math.sqrt(YEAR)
+        factors[f"turn{n_dates}"] = _mean(F.col("turnovers"), n_dates)
+    return daily.withColumns({"date": F.lit(axis.days[-1]), **factors})
+
+
 def _series(deliveries: Callable[[Table], DataFrame]) -> DataFrame:
     """Per stock, ``quotes`` and ``shares`` in any order. Once settled, the calendar bounds them."""
     quotes, a, hk = (current_rows(deliveries(feed), feed.numbered) for feed in _FEEDS)
@@ -129,26 +159,6 @@ def _merged(state: DataFrame, news: DataFrame, horizon: date | None) -> DataFram
     return rows
 
 
-def _latest_factors(state: DataFrame, axis: DateAxis) -> DataFrame:
-    filled = state.where("size(quotes) > 0").select(
-        "stk_code",
-        *(_filled(series, name, axis) for series, names in _MEASURES.items() for name in names),
-    )
-    prices = F.col("adj_close")
-    daily = filled.select(
-        "stk_code",
-        prices,
-        F.zip_with(prices, F.slice(prices, 2, len(axis)), relative_change).alias("returns"),
-        F.zip_with("vol", "free_share", ratio).alias("turnovers"),
-    )
-    factors = {"distance_1y": relative_change(F.get(prices, 0), F.array_max(_last(prices, YEAR)))}
-    for n_dates in HORIZONS:
-        factors[f"mom{n_dates}"] = relative_change(F.get(prices, 0), F.get(prices, n_dates))
-        factors[f"std{n_dates}"] = _deviation(F.col("returns"), n_dates) * math.sqrt(YEAR)
-        factors[f"turn{n_dates}"] = _mean(F.col("turnovers"), n_dates)
-    return daily.withColumns({"date": F.lit(axis.days[-1]), **factors})
-
-
 def _filled(series: str, measure: str, axis: DateAxis) -> Column:
     """A measure's latest value on each date of the axis, from the last back to its first value."""
     known = F.filter(series, lambda entry: entry[measure].isNotNull())

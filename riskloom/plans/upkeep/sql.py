@@ -153,7 +153,7 @@ def _nightly_values(end: str) -> str:
     in_range = f"date BETWEEN '2024-06-27' AND '{end}'"
     factors = {
         "basic": exposure.basic_table(exposure.basic_panel("2024-06-13", in_range)),
-        "tech": exposure.technical_table(market.technical_panel("2023-05-27", in_range)),
+        "tech": exposure.technical_table(market.technical_panel("'2024-06-27'", in_range)),
         "value": exposure.value_table(exposure.filled_since("2023-05-27", in_range)),
         "style": "FROM styles_wide",
     }

@@ -9,6 +9,7 @@ from riskloom.period import Day, Period
 from riskloom.plans.allocation.analysis import update_industry_analysis
 from riskloom.plans.common import Units, units_of
 from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE
+from riskloom.plans.exposure.prepared import roll_technical_exposures
 from riskloom.plans.market.technical_state import roll_forward
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS
 from riskloom.plans.upkeep.corrections import apply_market_corrections
@@ -41,6 +42,10 @@ def _snapshot(table: tables.Table) -> Task:
     return _undated(load_whole, tables=[table])
 
 
+def _roll_exposures(feeds: Feeds, store: Store, begin: Day, end: Day, units: Units) -> None:
+    roll_technical_exposures(feeds, store, units)
+
+
 REFRESH_TASKS: dict[str, Task] = {
     "refresh_calendar": _market_wide(refresh_dates, table=tables.TRADE_CALENDAR),
     "refresh_stock_master": _snapshot(tables.STOCK_MASTER),
@@ -72,6 +77,7 @@ INCREMENTAL_TASKS: dict[str, Task] = {
     "market_corrections": _market_wide(apply_market_corrections),
     "ingest_messages": _undated(ingest_messages),
     "roll_technical_factors": _undated(roll_forward),
+    "roll_technical_exposure": _roll_exposures,
 }
 TASKS = REFRESH_TASKS | ANALYSIS_TASKS | INCREMENTAL_TASKS
 

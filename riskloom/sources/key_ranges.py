@@ -41,7 +41,7 @@ def extents_by_part(
 ) -> dict[str, Extent]:
     """The extent of ``keys`` in each partition. In those of ``exact_for``, few are listed."""
     values = keys.select(part.alias("_part"), *(_comparable(keys, name) for name in columns))
-    figures = (F.struct(F.min(x), F.max(x), F.approx_count_distinct(x)) for x in columns)
+    figures = (F.struct(F.min(x), F.max(x), F.approx_count_distinct(x, 0.2)) for x in columns)
     extents, few = {}, {name: [] for name in columns}
     for name, n_rows, *described in values.groupBy("_part").agg(F.count("*"), *figures).collect():
         extents[name] = Extent({}, n_rows)

@@ -18,12 +18,13 @@ from riskloom.sources.store import checked_keys
 from riskloom.sources.tables import STOCK_DAY, Table
 
 _MONTHS = "_months.json"
-# So many stocks give a bucket about half a million rows a month.
-_STOCKS_PER_BUCKET, _FEWEST_BUCKETS = 25_000, 8
+# So many rows a day give a bucket about half a million a month.
+_DAILY_BUCKET_ROWS, _FEWEST_BUCKETS = 25_000, 8
 
 
-def buckets_for(n_stocks: int) -> int:
-    return max(math.ceil(n_stocks / _STOCKS_PER_BUCKET), _FEWEST_BUCKETS)
+def buckets_for(rows_per_date: int) -> int:
+    """A number of buckets that suits the largest panel of a folder."""
+    return max(math.ceil(rows_per_date / _DAILY_BUCKET_ROWS), _FEWEST_BUCKETS)
 
 
 class PanelStore:

@@ -7,7 +7,8 @@ import pytest
 
 from riskloom import Period, Store
 from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, INDUSTRY_DETAIL
-from riskloom.plans.exposure.jobs import BASIC, STYLE, VALUE
+from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE
+from riskloom.plans.exposure.prepared import roll_technical_exposures
 from riskloom.plans.market import factors
 from riskloom.plans.market.panels import Market
 from riskloom.plans.market.technical_state import ROLLED_FACTORS, TECHNICAL_STATE, roll_forward
@@ -190,6 +191,13 @@ def test_factors_roll_forward_and_reread_history_only_for_old_corrections(raw, s
         roll_forward(raw.feeds, store)
     assert not cost.written and store.read(ROLLED_FACTORS).count() == 6
 
+    # The portfolio job looks back 13 months only, so for it "b" has no factors any more.
+    raw.send(HOLDINGS, [position(1, 1, 601, "a"), position(2, 1, 601, "b")])
+    today = roll_technical_exposures(raw.feeds, store)
+    in_full = TECHNICAL.compute(raw.feeds, today, None)
+    assert_same_rows(store.read(TECHNICAL.table).toArrow(), in_full.toArrow())
+    assert rows_of(store.read(TECHNICAL.table), "distance_1y") == [(12 / 16 - 1,)]
+
 
 def test_corrections_recompute_the_dates_that_they_reach_and_no_others(raw, spark, tmp_path):
     def corrected():

@@ -141,16 +141,25 @@ def skewed_books(n_units):
 
 
 @pytest.mark.parametrize(
-    ("search", "argument", "most_rows", "most_growth"),
-    [(overlap.closest_books, 5, 1_000_000, 8), (near_copies.families, Fraction(3, 5), 400_000, 20)],
+    ("search", "argument", "most_rows", "counts_input"),
+    [
+        (overlap.closest_books, 5, 600_000, False),
+        (near_copies.families, Fraction(3, 5), 250_000, True),
+    ],
 )
 def test_skewed_books_form_few_of_their_64_million_pairs(
-    spark, pairs_formed, search, argument, most_rows, most_growth
+    spark, pairs_formed, search, argument, most_rows, counts_input
 ):
-    formed = []
+    """Four times the units may cost eight times the rows, where quadratic work would cost 16.
+
+    The families' pairs alone do grow quadratically here. They must stay so few that they don't
+    outweigh the positions, which are read in any case.
+    """
+    handled = []
     for n_units in (2000, 8000):
         pairs_formed.clear()
-        found = search(as_frame(spark, skewed_books(n_units)), argument)
+        books = skewed_books(n_units)
+        found = search(as_frame(spark, books), argument)
         assert found.select("unit_id").distinct().count() == n_units
-        formed.append(sum(pairs_formed))
-    assert formed[1] < min(most_rows, most_growth * formed[0])
+        handled.append(sum(pairs_formed) + counts_input * sum(map(len, books.values())))
+    assert sum(pairs_formed) < most_rows and handled[1] < 8 * handled[0]

@@ -4,6 +4,7 @@ import pytest
 
 from riskloom import Period, cli
 from riskloom.operators.panel import align
+from riskloom.plans.exposure.prepared import bucketed_style_exposures
 from riskloom.plans.market.stored_panels import DERIVATIVES, paired_panels, store_panels
 from riskloom.sources.panel_store import PanelStore
 from riskloom.sources.store import KeyViolation
@@ -31,6 +32,9 @@ def test_a_later_session_joins_stored_panels_without_an_exchange(spark, feeds, t
         plan = final_plan(joined, capsys)
         assert "Exchange" not in plan
         assert len(re.findall("SelectedBucketsCount: 3 out of 3", plan)) == n_scans
+    exposures = final_plan(bucketed_style_exposures(panels), capsys)
+    assert len(re.findall("Exchange", exposures)) == 1
+    assert re.search(r"Exchange hashpartitioning\(date#\d+, unit_id", exposures)
     fresh = feeds.read(HOLDINGS, SPRING).join(feeds.read(STYLE_FACTORS), list(STOCK_DAY), "left")
     assert rows_of(scored) == rows_of(fresh) != []
 
