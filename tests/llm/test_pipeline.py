@@ -21,7 +21,8 @@ def write_table(folder, name, **columns):
 @pytest.fixture(scope="module")
 def no_rows(tmp_path_factory):
     folder, ids = tmp_path_factory.mktemp("no_rows"), pa.array([], pa.int64())
-    write_table(folder, "documents", doc_id=ids, text=pa.array([], pa.string()))
+    texts = pa.array([], pa.string())
+    write_table(folder, "documents", doc_id=ids, text=texts, lang=texts, source=texts)
     write_table(folder, "labels", doc_id=ids, quality=ids, toxic=ids)
     write_table(folder, "embeddings", vec_id=ids, embedding=pa.array([], pa.list_(pa.float32())))
     return str(folder)
@@ -95,6 +96,9 @@ def test_the_packing_stage_takes_odd_rows_on_its_own(spark, no_rows):
         queries.sentence_pieces,
         queries.toxicity,
         queries.nearest_vectors,
+        queries.token_counts,
+        queries.source_mix,
+        queries.collocations,
     ],
 )
 def test_empty_tables_give_no_rows(spark, no_rows, query):
