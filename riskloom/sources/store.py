@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from itertools import pairwise
 from os import PathLike
 from typing import NamedTuple
@@ -36,7 +37,7 @@ DEFAULT_FILE_ROWS = 1_000_000
 # How much of an ISO date names its partition.
 _GRAINS = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}
 _UNPARTITIONED = "all"
-_MANIFEST, _RANGES = "_manifest.json", "_ranges.json"
+_MANIFEST, _COLUMNS, _RANGES = "_manifest.json", "_columns.json", "_ranges.json"
 # So many appended segments of one generation are merged into one of the next.
 _MERGE_WIDTH = 8
 # The most rows of a partition that one task sorts.
@@ -122,19 +123,21 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Add rows, each replacing the stored row of its key whole. Other stored rows stay.
 
-        Stored rows whose keys are in ``retract`` go even if ``rows`` has no successor for them.
+        Stored rows whose keys are in ``retract`` go even if ``rows`` has no successor for them. If
+        the table was stored with further columns, the other rows keep them, and the new get nulls.
         """
+        if further := self._further_columns(table):
+            table = replace(table, columns={**table.columns, **further})
+            rows = rows.withColumns(dict.fromkeys(further, F.lit(None)))
         with self._change(table) as (draft, manifest), checked_keys(table, rows) as incoming:
-            if manifest:
-                self._merge(table, materialize(incoming), retract, draft, manifest)
-            else:
-                self._write_all(table, incoming, draft, manifest)
+            self._merge(table, materialize(incoming), retract, draft, manifest)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. Given its own rows, this tidies its files."""
+        """Make ``rows`` the table's whole content. Unlike an upsert, this writes them only once."""
         with self._change(table) as (draft, manifest), checked_keys(table, rows) as incoming:
             manifest.clear()
-            self._write_all(table, incoming, draft, manifest)
+            rows = self._with_part(table, incoming).repartitionByRange("part", *table.file_order)
+            self._write_sorted(table, rows, ["part"], draft, manifest)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a journal: a table that may hold equal rows, which readers take as copies.
@@ -179,6 +182,7 @@ class Store:
         with Versions(self.folder / table.name).new() as draft:
             manifest = self._manifest(table)
             yield draft, manifest
+            draft.write_json(_COLUMNS, dict(table.columns))
             _save_manifest(draft, {part: own for part, own in manifest.items() if own})
 
     def _manifest(self, table: Table) -> Manifest:
@@ -191,6 +195,13 @@ class Store:
             raise ValueError(f"{table.name} is not partitioned by {table.grain or self.grain}")
         return {part: [Segment(*fields) for fields in own] for part, own in manifest.items()}
 
+    def _further_columns(self, table: Table) -> dict[str, str]:
+        versions = Versions(self.folder / table.name)
+        if not versions.exist() or not ((latest := versions.latest()) / _COLUMNS).exists():
+            return {}
+        stored = latest.read_json(_COLUMNS)
+        return {name: stored[name] for name in stored if name not in table.columns}
+
     def _date_length(self, table: Table) -> int:
         return _GRAINS[table.grain or self.grain]
 
@@ -287,13 +298,6 @@ class Store:
         busy_cores = min(n_parts, self.spark.sparkContext.defaultParallelism)
         return max(math.ceil(n_rows / _TASK_ROWS), busy_cores)
 
-    def _write_all(self, table: Table, rows: DataFrame, draft: Folder, manifest: Manifest) -> None:
-        # Adaptive execution would leave the many small files of a daily table to a single task.
-        is_daily = table.date_column and self._date_length(table) == _GRAINS["day"]
-        n_tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if is_daily else []
-        rows = self._with_part(table, rows).repartitionByRange(*n_tasks, "part", *table.file_order)
-        self._write_sorted(table, rows, ["part"], draft, manifest)
-
     def _write_sorted(
         self, table: Table, rows: DataFrame, levels: list[str], draft: Folder, manifest: Manifest
     ) -> None:

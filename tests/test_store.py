@@ -182,3 +182,10 @@ def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
         inside = together(spark, [working_table, working_table])
     after = working_table()
     assert [table.exists() for table in (before, *inside, after)] == [True, False, False, True]
+
+
+def test_an_upsert_without_a_stored_column_leaves_it_to_the_other_rows(spark, store):
+    numbered = PRICES.numbered
+    store.upsert(numbered, frame(spark, numbered.schema, [(*row, 7) for row in STORED]))
+    store.upsert(PRICES, frame(spark, PRICES.schema, [(JANUARY, "b", 9.0)]))
+    assert rows_of(store.read(numbered), "price", "load_id") == [(1.0, 7), (3.0, 7), (9.0, None)]
