@@ -58,7 +58,9 @@ def withdrawals_of(table: Table) -> Table:
 def not_withdrawn(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Those rows of the ``numbered`` table that no later withdrawal has taken back."""
     ledger = withdrawals_of(table)
-    return _unless_outranked(rows, store.read(ledger), table) if store.holds(ledger) else rows
+    if not store.holds(ledger):
+        return rows
+    return _unless_outranked(rows, store.read_near(ledger, rows), table)
 
 
 def _unless_outranked(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:

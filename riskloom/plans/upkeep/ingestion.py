@@ -40,7 +40,7 @@ REJECTED_MESSAGES = Table(
     ("load_id",),
     dated_by="loaded_at",
 )
-# A journal of the messages taken in. A resent one keeps its ``loaded_at``, and is found by that.
+# The messages that were taken in. A resent one keeps its ``loaded_at``, and is found by that.
 MESSAGE_RECEIPTS = Table(
     "message_receipts",
     {"load_id": "bigint", "loaded_at": "timestamp_ntz", "run_no": "int"},
@@ -78,7 +78,7 @@ def ingest_messages(feeds: Feeds, store: Store) -> None:
     is_known = F.col("feed").isin([feed for kind in KINDS for feed in kind.markets])
     new = materialize(arrivals.of(FEED_MESSAGES).where(is_known).distinct())
     if store.holds(MESSAGE_RECEIPTS):
-        receipts = store.read_around(MESSAGE_RECEIPTS, new).where(F.col("run_no") < run_no)
+        receipts = store.read_near(MESSAGE_RECEIPTS, new).where(F.col("run_no") < run_no)
         new = materialize(new.join(receipts, "load_id", "left_anti"))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     parsed = materialize(reduce(stack, (kind.parse(new) for kind in KINDS)))
@@ -89,7 +89,7 @@ def ingest_messages(feeds: Feeds, store: Store) -> None:
         partial(store.upsert, PARSED_MESSAGES, valid),
         partial(store.upsert, REJECTED_MESSAGES, rejections(parsed)),
         partial(store.upsert, MESSAGE_RUNS, account),
-        partial(store.append, MESSAGE_RECEIPTS, new.withColumn("run_no", run_no)),
+        partial(store.upsert, MESSAGE_RECEIPTS, new.withColumn("run_no", run_no)),
     ]
     together(store.spark, writes)
     arrivals.record()

@@ -71,6 +71,7 @@ def test_each_reader_gets_held_back_rows_and_new_files_once(raw, store):
     assert taken(raw.feeds.loaded_before(day(2))) == (1, [1])
     raw.send(QUOTES, [quote(4, -50, "a", 1.0), quote(5, 9, "a", 1.0)])
     assert taken(raw.feeds.loaded_before(day(3))) == (2, [2, 4])
+    assert taken(raw.feeds.loaded_before(day(2))) == (3, [])
     assert taken(raw.feeds) == (3, [3, 5])
     with raw.history_unreadable():
         assert taken(raw.feeds) == taken(raw.feeds) == (4, [])
