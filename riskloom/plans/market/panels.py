@@ -33,10 +33,17 @@ def merge_markets(
     a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str] = HK_STAND_INS
 ) -> DataFrame:
     """Both size and valuation tables under the A names. An A row overrides an HK row of its key."""
+    return _prefer_a(_stacked(a, hk, stand_ins))
+
+
+def _stacked(a: DataFrame, hk: DataFrame, stand_ins: Mapping[str, str]) -> DataFrame:
     from_hk = (f"{stand_ins.get(name, name)} AS {name}" for name in MEASURES)
-    both = a.selectExpr(*STOCK_DAY, *MEASURES, "true AS in_a").union(
+    return a.selectExpr(*STOCK_DAY, *MEASURES, "true AS in_a").union(
         hk.selectExpr(*STOCK_DAY, *from_hk, "false")
     )
+
+
+def _prefer_a(both: DataFrame) -> DataFrame:
     return latest_per_key(both, STOCK_DAY, "in_a").drop("in_a")
 
 
@@ -95,7 +102,9 @@ class Market:
     ) -> DataFrame:
         """Each stock's latest size and valuation, on every date of either market or on ``axis``."""
         axis = self.derivative_dates() if axis is None else axis
-        return fill_forward(self.derivatives, axis, measures)
+        # One shuffle by stock serves both the merge of the markets and the fill.
+        by_stock = _stacked(*self.derivative_tables, self._stand_ins).repartition("stk_code")
+        return fill_forward(_prefer_a(by_stock), axis, measures)
 
     def trading_panel(self, axis: DateAxis | None = None) -> DataFrame:
         """Latest ``adj_close``, ``vol`` and ``free_share`` from each stock's first quote on."""

@@ -9,13 +9,15 @@ history. Since deliveries are kept, and not sums, a correction can also lower a
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import array_of
 from riskloom.functions.numeric import finite, ratio, relative_change
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis
@@ -91,12 +93,8 @@ def latest_factors(state: DataFrame, axis: DateAxis, since: date | None = None)
     if since:
         recent = {name: F.filter(name, lambda entry: entry["date"] >= since) for name in _MEASURES}
         state, axis = state.withColumns(recent), axis.within(Period(since, axis.days[-1]))
-    filled = state.where("size(quotes) > 0").select(
-        "stk_code",
-        *(_filled(series, name, axis) for series, names in _MEASURES.items() for name in names),
-    )
     prices = F.col("adj_close")
-    daily = filled.select(
+    daily = _filled(state.where("size(quotes) > 0"), axis).select(
         "stk_code",
         prices,
         F.zip_with(prices, F.slice(prices, 2, len(axis)), relative_change).alias("returns"),
@@ -159,14 +157,25 @@ def _merged(state: DataFrame, news: DataFrame, horizon: date | None) -> DataFram
     return rows
 
 
-def _filled(series: str, measure: str, axis: DateAxis) -> Column:
-    """A measure's latest value on each date of the axis, from the last back to its first value."""
-    known = F.filter(series, lambda entry: entry[measure].isNotNull())
-    starts = F.transform(known["date"], lambda day: axis.position(day))
-    stops = F.slice(F.array_prepend(starts, len(axis)), 1, F.size(known))
-    lengths = F.zip_with(stops, starts, lambda stop, start: stop - start)
-    runs = F.zip_with(known[measure], lengths, lambda value, n: F.array_repeat(value, n))
-    return F.flatten(runs).alias(measure)
+def _filled(state: DataFrame, axis: DateAxis) -> DataFrame:
+    """Each measure's latest value on each date of the axis, from the last back to its first."""
+    first, span = axis.days[0], (axis.days[-1] - axis.days[0]).days + 1
+    days = (first + timedelta(offset) for offset in range(span + 1))
+    n_dates_from = array_of((len(axis) - bisect_left(axis.days, day) for day in days), "int")
+
+    def reach(day: Column) -> Column:
+        offset = F.greatest(F.datediff(day, F.lit(first)), F.lit(0))
+        return n_dates_from[F.least(offset, F.lit(span))]
+
+    for series, measures in _MEASURES.items():
+        for name in measures:
+            run = "(value, n) -> array_repeat(value, reaches[n] - nvl(get(reaches, n - 1), 0))"
+            state = (
+                state.withColumn("known", F.expr(f"filter({series}, x -> x.{name} IS NOT NULL)"))
+                .withColumn("reaches", F.transform("known.date", reach))
+                .withColumn(name, F.expr(f"flatten(transform(known.{name}, {run}))"))
+            )
+    return state
 
 
 def _last(values: Column, n_dates: int) -> Column:
@@ -175,12 +184,14 @@ def _last(values: Column, n_dates: int) -> Column:
 
 def _mean(values: Column, n_dates: int) -> Column:
     """Of the newest values; null unless all are there."""
-    total = F.aggregate(_last(values, n_dates), F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.when(F.size(values) >= n_dates, finite(total / n_dates))
+    return F.when(F.size(values) >= n_dates, _total(_last(values, n_dates)) / n_dates)
 
 
 def _deviation(values: Column, n_dates: int) -> Column:
     means = F.array_repeat(_mean(values, n_dates), n_dates)
     squares = F.zip_with(_last(values, n_dates), means, lambda x, mean: (x - mean) * (x - mean))
-    total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square, finite)
-    return F.sqrt(total / (n_dates - 1))
+    return F.sqrt(_total(squares) / (n_dates - 1))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value, finite)
