@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import final_table, sieved, working_table
+from riskloom.llm.documents import final_table, shuffle_partitions, sieved, working_table
 from riskloom.llm.time_forward import Forest, subtree_totals
 from riskloom.llm.words import word_count
 from riskloom.operators.joins import lookup_join
@@ -38,8 +38,9 @@ _DIGEST_BATCH = 10_000
 class Shards:
     """Sizes that bound a task's work and change no result.
 
-    A shard has at most ``n_nodes`` below its root. The crown is cut into bands of ``n_levels``, in
-    case a single conversation is enormous. A queue spills beyond ``queue_rows`` messages.
+    A shard has at most ``n_nodes`` below its root, and no more than a task's even share. The crown
+    is cut into bands of ``n_levels``, in case a single conversation is enormous. A queue spills
+    beyond ``queue_rows`` messages.
     """
 
     n_nodes: int = 1 << 14
@@ -159,6 +160,7 @@ def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> tuple[DataFrame, int
 
 
 def _nodes(steps: DataFrame, longest: int, shards: Shards) -> DataFrame:
+    most_below = min(shards.n_nodes, steps.count() // shuffle_partitions(steps.sparkSession))
     # The members' later turns bound the nodes below, and a parent has more of them than its child.
     n_below, n_convs = F.sum("n_later"), F.count("*")
     nodes = working_table(
@@ -168,7 +170,7 @@ def _nodes(steps: DataFrame, longest: int, shards: Shards) -> DataFrame:
             F.lit(0).cast("long").alias("n_children"),
             (n_below == 0).cast("long").alias("n_leaves"),
             ((n_convs - 1) * F.col("n_words")).alias("saved_tokens"),
-            ((n_below > shards.n_nodes) | (F.col("depth") == 0)).alias("in_crown"),
+            ((n_below > most_below) | (F.col("depth") == 0)).alias("in_crown"),
         )
     )
     parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id", "in_crown AS is_top")
