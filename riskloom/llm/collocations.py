@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import final_table
+from riskloom.llm.documents import final_table, working_table
 from riskloom.llm.lead_windows import PADDING, count_windows
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.running import with_running_totals
 
 UNKNOWN_LANG = "und"
 SCORE_SCALE = 1_000_000
@@ -103,12 +104,8 @@ def score_collocations(counts: DataFrame, nested_percent: int = 50) -> DataFrame
 
 def best_collocations(scored: DataFrame, k: int) -> DataFrame:
     """Each language's first ``k`` with their ``rank``: by score, count, and then phrase."""
-    order = F.desc("score"), F.desc("a"), "phrase"
-
-    def leading(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-    best = leading(leading(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_LANES))), "lang")
-    rank = F.col("rank").cast("long").alias("rank")
-    return best.select("lang", rank, *scored.drop("lang").columns)
+    order, lane = [F.desc("score"), F.desc("a"), "phrase"], F.xxhash64("phrase") % _LANES
+    place = F.row_number().over(Window.partitionBy("lang", F.abs(lane)).orderBy(*order))
+    thinned = working_table(scored.withColumn("rank", place).where(F.col("rank") <= k).drop("rank"))
+    ranked = with_running_totals(thinned, ["lang"], order, {"rank": F.lit(1)})
+    return ranked.where(F.col("rank") <= k).select("lang", "rank", *scored.drop("lang").columns)
