@@ -2,18 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import together
 from riskloom.functions.numeric import finite
 from riskloom.operators.joins import lookup_join
-from riskloom.plans.common import long_only
-from riskloom.plans.exposure.kernel import by_factor
-from riskloom.sources.tables import STOCK_DAY, UNIT_DAY
+from riskloom.period import Period
+from riskloom.plans.common import UnitJob, long_only, read_positions
+from riskloom.plans.exposure.jobs import STYLE, FactorPanel, MarketFactors
+from riskloom.plans.exposure.kernel import by_factor, style_exposures
+from riskloom.scratch import materialize
+from riskloom.sources.store import Store
+from riskloom.sources.tables import STOCK_DAY, STYLE_FACTORS, UNIT_DAY, Source
 
 _ZERO = 1e-12
 
 
+def store_and_audit(
+    source: Source, store: Store, period: Period, factors: MarketFactors | None = None
+) -> DataFrame:
+    """Upsert the four exposure tables, and ``explain_zeros`` in each, under its ``table_name``.
+
+    The positions and each panel are derived once, for both purposes.
+    """
+    factors = factors or MarketFactors()
+    held = materialize(long_only(read_positions(source, period)))
+
+    def audited(job: UnitJob, exposures: DataFrame, panel: DataFrame) -> DataFrame:
+        store.upsert(job.table, exposures)
+        zeros = explain_zeros(store.read(job.table, period), held, panel)
+        return zeros.select(F.lit(job.table.name).alias("table_name"), "*")
+
+    def clipped(job: UnitJob, derive: Callable[[Source, Period], FactorPanel]) -> DataFrame:
+        names = [name for name in job.table.columns if name not in UNIT_DAY]
+        panel = derive(source, period)
+        panel = replace(panel, rows=materialize(panel.rows.select(*STOCK_DAY, *names)))
+        return audited(job, factors.exposures(held, panel, names), panel.rows)
+
+    def supplied() -> DataFrame:
+        scores = materialize(source.read(STYLE_FACTORS, period).where(F.isnotnull("size")))
+        return audited(STYLE, style_exposures(held, scores), scores)
+
+    jobs = zip(factors.jobs(), (factors.basic, factors.technical, factors.value), strict=True)
+    audits = [*(partial(clipped, *pair) for pair in jobs), supplied]
+    return reduce(DataFrame.union, together(store.spark, audits))
+
+
 def explain_zeros(stored: DataFrame, positions: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per stored zero, with the long positions behind it and a ``status``.
 

@@ -90,16 +90,20 @@ class MarketFactors:
             self._job("unit_factor_value", list(factors.YIELDS), self.value),
         )
 
+    def exposures(self, held: DataFrame, panel: FactorPanel, names: Sequence[str]) -> DataFrame:
+        """The rows that a job stores for these positions, from a panel that is at hand."""
+        if self.only_dates is not None:
+            held = held.where(self.only_dates.contains("date"))
+        return zero_filled(
+            clipped_exposures(held, panel.rows, names, self.widths, panel.n_stocks, panel.dates)
+        )
+
     def _job(
         self, table: str, names: Sequence[str], derive: Callable[[Source, Period], FactorPanel]
     ) -> UnitJob:
         def compute(source: Source, period: Period, units: Units = None) -> DataFrame:
-            held, panel = read_positions(source, period, units), derive(source, period)
-            if self.only_dates is not None:
-                held = held.where(self.only_dates.contains("date"))
-            return zero_filled(
-                clipped_exposures(held, panel.rows, names, self.widths, panel.n_stocks, panel.dates)
-            )
+            held = read_positions(source, period, units)
+            return self.exposures(held, derive(source, period), names)
 
         return UnitJob(unit_day_table(table, doubles(names)), compute)
 

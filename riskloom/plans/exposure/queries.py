@@ -15,14 +15,7 @@ from riskloom.operators.ranking import largest_group
 from riskloom.operators.segments import DEFAULT_K
 from riskloom.period import Day, Period
 from riskloom.plans.allocation.industries import Industries
-from riskloom.plans.common import (
-    DEFAULT_BEGIN,
-    DEFAULT_END,
-    UnitJob,
-    Units,
-    permissions,
-    scratch_store,
-)
+from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, Units, permissions, scratch_store
 from riskloom.plans.exposure import attribution, audit, comparison, jobs, prepared, risk, yields
 from riskloom.plans.exposure.kernel import by_factor, clipped_exposures, style_exposures
 from riskloom.plans.market import research
@@ -122,17 +115,7 @@ def unit_zero_fill_audit(
 ) -> DataFrame:
     """Store the four exposure tables, and tell their real zeros from the undefined exposures."""
     feeds, store, period = Feeds(spark, data_dir), scratch_store(spark), Period.parse(begin, end)
-    market = jobs.MarketFactors()
-    panels = [each(feeds, period).rows for each in (market.basic, market.technical, market.value)]
-    panels.append(feeds.read(STYLE_FACTORS, period).where(F.isnotnull("size")))
-
-    def zeros_of(job: UnitJob, panel: DataFrame) -> DataFrame:
-        job.update(feeds, store, begin, end)
-        zeros = audit.explain_zeros(store.read(job.table), feeds.read(HOLDINGS, period), panel)
-        return zeros.select(F.lit(job.table.name).alias("table_name"), "*")
-
-    audits = (partial(zeros_of, *pair) for pair in zip(jobs.EXPOSURE_JOBS, panels, strict=True))
-    return reduce(DataFrame.union, together(spark, audits))
+    return audit.store_and_audit(feeds, store, period)
 
 
 def factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
