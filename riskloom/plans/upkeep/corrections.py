@@ -32,7 +32,7 @@ from riskloom.plans.market.panels import merge_markets
 from riskloom.plans.upkeep.deliveries import store_deliveries, take_in
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.arrivals import Arrivals
-from riskloom.sources.feeds import Feeds, current_rows
+from riskloom.sources.feeds import Feeds
 from riskloom.sources.store import Store
 from riskloom.sources.tables import DERIVATIVE_A, DERIVATIVE_HK, STOCK_DAY, Table
 
@@ -68,7 +68,7 @@ def apply_market_corrections(
     history = period.with_lookback(months=HISTORY_LOOKBACK_MONTHS)
 
     def take(feed: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
-        new = materialize(current_rows(arrivals.of(feed), feed.numbered))
+        new = materialize(arrivals.of(feed))
         earlier = _blurred(store.read(feed.numbered, history), new, feed)
         store_deliveries(store, feed, new)
         return new.where(history.covers()).select("stk_code"), earlier, store.read(feed, history)
@@ -94,7 +94,7 @@ def apply_market_corrections(
 
 def _blurred(stored: DataFrame, new: DataFrame, feed: Table) -> DataFrame:
     """The stored rows, with NaN, which equals no stored value, in those that are new deliveries."""
-    marks = new.select(*STOCK_DAY, "load_id", F.lit(math.nan).alias("unknown"))
+    marks = new.select(*STOCK_DAY, "load_id").distinct().withColumn("unknown", F.lit(math.nan))
     measures = {name: F.coalesce("unknown", name) for name in feed.columns if name not in STOCK_DAY}
     marked = stored.join(marks, [*STOCK_DAY, "load_id"], "left")
     return marked.withColumns(measures).select(*feed.columns)

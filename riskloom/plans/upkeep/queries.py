@@ -20,7 +20,14 @@ from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, INDUSTRY_
 from riskloom.plans.allocation.industries import CONCENTRATION_RATIOS
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, scratch_store, units_of
 from riskloom.plans.exposure.jobs import BASIC, STYLE, VALUE, supplied_style_exposures
-from riskloom.plans.upkeep import corrections, ingestion, refresh, reruns, restartable
+from riskloom.plans.upkeep import (
+    corrections,
+    ingestion,
+    position_corrections,
+    refresh,
+    reruns,
+    restartable,
+)
 from riskloom.plans.upkeep.restatement import before_and_after, restate
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
@@ -261,6 +268,35 @@ def propagate_market_corrections(
     return effect(BASIC.table).union(effect(VALUE.table))
 
 
+def propagate_position_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Day = DEFAULT_REPORT_DAY,
+    begin: Day = DEFAULT_BEGIN,
+    end: Day = DEFAULT_END,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """The values in all six result tables that later positions, scores and memberships change.
+
+    A missing value is null. Numbers must differ by more than ``tolerance``, relative above 1.
+    """
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    others = [each for each in restartable.INPUT_TABLES if each not in position_corrections.FEEDS]
+    refresh.load_whole(feeds, store, others)
+
+    def stored_values(name: str) -> DataFrame:
+        values = (_result_values(store.read(table), table) for table in restartable.RESULT_TABLES)
+        return reduce(DataFrame.union, values).withColumnRenamed("value", name)
+
+    position_corrections.build_results(feeds.loaded_before(as_of), store, begin, end)
+    before = stored_values("value_before")
+    position_corrections.apply_position_corrections(feeds, store, begin, end)
+    both = before.join(stored_values("value_after"), before.columns[:-1], "full")
+    old, new = F.col("value_before"), F.col("value_after")
+    differs = F.abs(new - old) > tolerance * F.greatest(F.abs(old), F.lit(1.0))
+    return both.where(F.coalesce(differs, old.isNull() != new.isNull()))
+
+
 def _result_values(rows: DataFrame, table: tables.Table) -> DataFrame:
     """A result table with one row per value, under its column's or its industry's name."""
     key = [*tables.UNIT_DAY, "ind_level"]

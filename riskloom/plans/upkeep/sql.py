@@ -155,8 +155,12 @@ def _nightly_values(end: str) -> str:
         "basic": exposure.basic_table(exposure.basic_panel("2024-06-13", in_range)),
         "tech": exposure.technical_table(market.technical_panel("'2024-06-27'", in_range)),
         "value": exposure.value_table(exposure.filled_since("2023-05-27", in_range)),
-        "style": "FROM styles_wide",
     }
+    return _result_values(factors, in_range)
+
+
+def _result_values(market_exposures: dict[str, str], in_range: str) -> str:
+    factors = {**market_exposures, "style": "FROM styles_wide"}
     wide = {f"unit_factor_{x}": f"SELECT 0 AS ind_level, * FROM ({factors[x]})" for x in factors}
     wide["unit_industry_concentration"] = "SELECT * EXCLUDE (n_industries) FROM concentration"
     values = " UNION ALL ".join(
@@ -212,3 +216,21 @@ PROPAGATE_MARKET_CORRECTIONS = " UNION ALL ".join(
         ("value", exposure.UNIT_FACTOR_VALUE, "2022-12-01", ["pe_ttm", "pb_lf", "ps_ttm"]),
     )
 )
+
+_REPORT_VALUES = _result_values(
+    {
+        "basic": exposure.UNIT_FACTOR_BASIC,
+        "tech": exposure.UNIT_FACTOR_TECH,
+        "value": exposure.UNIT_FACTOR_VALUE,
+    },
+    IN_REPORT,
+)
+_POSITION_FEEDS = ["holdings", "style_factors", "industry_members"]
+
+PROPAGATE_POSITION_CORRECTIONS = f"""
+    SELECT table_name, date, unit_id, ind_level, item,
+        early.value AS value_before, late.value AS value_after
+    FROM {loaded_before("2024-07-01", _REPORT_VALUES, _POSITION_FEEDS)} early
+    FULL JOIN ({statement(_REPORT_VALUES)}) late USING (table_name, date, unit_id, ind_level, item)
+    WHERE coalesce(abs(late.value - early.value) > 1e-9 * greatest(abs(early.value), 1),
+        (early.value IS NULL) <> (late.value IS NULL))"""

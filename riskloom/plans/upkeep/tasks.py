@@ -14,6 +14,7 @@ from riskloom.plans.market.technical_state import roll_forward
 from riskloom.plans.portfolios.positions import POSITION_ANALYSIS
 from riskloom.plans.upkeep.corrections import apply_market_corrections
 from riskloom.plans.upkeep.ingestion import ingest_messages
+from riskloom.plans.upkeep.position_corrections import apply_position_corrections
 from riskloom.plans.upkeep.refresh import (
     load_whole,
     refresh_dates,
@@ -75,6 +76,7 @@ INCREMENTAL_TASKS: dict[str, Task] = {
     "nightly_update": run_nightly,
     "rerun_units": rerun_units,
     "market_corrections": _market_wide(apply_market_corrections),
+    "position_corrections": _market_wide(apply_position_corrections),
     "ingest_messages": _undated(ingest_messages),
     "roll_technical_factors": _undated(roll_forward),
     "roll_technical_exposure": _roll_exposures,

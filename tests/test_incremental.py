@@ -1,18 +1,29 @@
 """The jobs that take in only what is new: their results, their costs, and their restarts."""
 
 from datetime import datetime, time
+from functools import partial
 from itertools import count, product
 
 import pytest
 
 from riskloom import Period, Store
-from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, INDUSTRY_DETAIL
+from riskloom.concurrency import together
+from riskloom.plans.allocation.analysis import (
+    INDUSTRY_CONCENTRATION,
+    INDUSTRY_DETAIL,
+    IndustryAnalysis,
+)
 from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE
 from riskloom.plans.exposure.prepared import roll_technical_exposures
 from riskloom.plans.market import factors
 from riskloom.plans.market.panels import Market
 from riskloom.plans.market.technical_state import ROLLED_FACTORS, TECHNICAL_STATE, roll_forward
 from riskloom.plans.upkeep import corrections, ingestion, refresh, reruns, withdrawals
+from riskloom.plans.upkeep.position_corrections import (
+    Reach,
+    apply_position_corrections,
+    build_results,
+)
 from riskloom.plans.upkeep.restartable import RESULT_TABLES
 from riskloom.sources import tables
 from riskloom.sources.arrivals import Arrivals
@@ -224,9 +235,11 @@ def test_corrections_recompute_the_dates_that_they_reach_and_no_others(raw, spar
     assert len(parts_of(cost.written, BASIC.table)) == 4 and not parts_of(cost.written, VALUE.table)
     assert rows_of(store.read(BASIC.table).select("unit_id").distinct()) == [(1,)]
 
-    # Another job stores one correction first, and a row without values adds a date to the axis.
+    # Another job stores one correction first, which then comes again under a higher number. A row
+    # without values adds a date to the axis.
     raw.send(DERIVATIVE_A, [sizes(103, 5, "b", pe=20.0)])
     refresh.refresh_dates(raw.feeds, store, day(5), day(5), DERIVATIVE_A)
+    raw.send(DERIVATIVE_A, [sizes(104, 5, "b", pe=20.0)])
     raw.send(DERIVATIVE_HK, [(1, day(9), "h", *[None] * 5, evening(9))])
     assert corrected() == [[5, 9], [5, 9]]
     with measured(store) as cost:
@@ -234,6 +247,60 @@ def test_corrections_recompute_the_dates_that_they_reach_and_no_others(raw, spar
     assert not cost.written
 
 
+def test_position_corrections_redo_only_the_pairs_they_reach(raw, spark, tmp_path, monkeypatch):
+    def assert_stored(table, compute):
+        assert_same_rows(store.read(table).toArrow(), table.conform(compute()).toArrow())
+
+    def assert_all_fresh():
+        analysis = IndustryAnalysis(raw.feeds, day(1), day(6))
+        fresh = [analysis.detail, analysis.concentration]
+        fresh += [partial(job.compute, raw.feeds, week, None) for job in reruns.EXPOSURE_JOBS]
+        pairs = zip(RESULT_TABLES, fresh, strict=True)
+        together(spark, (partial(assert_stored, *pair) for pair in pairs))
+
+    def member(load_id, code, since, until, industry):
+        return load_id, code, day(since), until and day(until), industry, industry, evening(9)
+
+    # Unit 1 holds "a" and "b", unit 2 holds "c", and unit 3 is short of "a".
+    store, week = Store(spark, tmp_path / "store", "day"), Period(day(1), day(6))
+    correct = partial(apply_position_corrections, raw.feeds, store, day(1), day(6))
+    cells = list(enumerate(product(range(1, 7), "abc")))
+    raw.send(QUOTES, (quote(n, *cell, 9.0 + n % 5) for n, cell in cells))
+    raw.send(DERIVATIVE_A, (sizes(n, *cell, mv=100.0 + n) for n, cell in cells))
+    raw.send(HOLDINGS, (position(n, 1 + (code == "c"), x, code) for n, (x, code) in cells))
+    raw.send(HOLDINGS, ((50 + x, 3, day(x), "a", -5.0, -0.2, evening(x)) for x in range(1, 7)))
+    send_classification(raw, "abc", range(1, 7))
+    refresh.load_whole(raw.feeds, store, [QUOTES, DERIVATIVE_A])
+    build_results(raw.feeds, store, day(1), day(6))
+
+    # A new weight and a closed position count. Equal values, a lower number and a later date don't.
+    raw.send(HOLDINGS, [position(100, 1, 1, "a", 0.1), (101, 2, day(2), "c", 0.0, 0.0, evening(9))])
+    raw.send(HOLDINGS, [position(102, 1, 3, "a"), position(-1, 1, 4, "a", 0.9)])
+    raw.send(HOLDINGS, [position(103, 1, 7, "a")])
+    raw.send(tables.STYLE_FACTORS, [(100, day(4), "a", *[1.0] * 10, evening(9))])
+    raw.send(tables.INDUSTRY_MEMBERS, [member(100, "a", -999, 6, "a"), member(101, "c", 3, 4, "x")])
+    with measured(store) as cost:
+        assert correct() == Reach(market_exposures=2, style_exposures=3, industries=5)
+    assert_all_fresh()
+    assert parts_of(cost.written, TECHNICAL.table) == {str(day(x)) for x in (1, 2)}
+    assert parts_of(cost.written, STYLE.table) == {str(day(x)) for x in (1, 2, 4)}
+    assert parts_of(cost.written, INDUSTRY_DETAIL) == {str(day(x)) for x in (1, 2, 3, 6)}
+
+    # A run stores its deliveries and fails, and the same values then come again.
+    for load_id in (200, 201):
+        raw.send(HOLDINGS, [position(load_id, 4, 5, "b")])
+        raw.send(tables.INDUSTRY_MEMBERS, [member(load_id, "b", -999, 2, "b")])
+        if load_id == 200:
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
+                patch.setattr("riskloom.plans.upkeep.position_corrections.recompute", fail)
+                correct()
+    assert correct() == Reach(market_exposures=1, style_exposures=1, industries=7)
+    assert_all_fresh()
+    with raw.history_unreadable(), measured(store) as cost:
+        assert correct() == Reach()
+    assert not cost.read and not cost.written
+
+
 def test_a_withdrawn_position_takes_its_results_along_and_stays_away(raw, store, monkeypatch):
     def stored():
         return [
