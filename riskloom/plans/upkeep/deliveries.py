@@ -34,6 +34,34 @@ def take_in(feeds: Feeds, store: Store, tables: Sequence[Table], reader: str) ->
         arrivals.record()
 
 
+def take_changes(
+    arrivals: Arrivals, store: Store, table: Table, watched: Sequence[str] | None = None
+) -> DataFrame:
+    """Store a feed's new deliveries, and return the rows whose ``watched`` values may have changed.
+
+    By default all are watched. ``was`` holds those stored before, if any. They are ``blurred`` if
+    they may themselves have come with these deliveries, through another job or a failed run. What
+    stood before them is then unknown, so the row counts as changed.
+    """
+    key, deliveries = list(table.key), materialize(arrivals.of(table))
+    values = F.struct(*(watched or [name for name in table.columns if name not in key]))
+    lowest = deliveries.groupBy(*key).agg(F.min("load_id").alias("lowest_id"))
+    stored = store.read_near(table.numbered, deliveries.select(*key))
+    stored = stored.select(*key, F.col("load_id").alias("stored_id"), values.alias("was"))
+    changes = materialize(
+        current_rows(deliveries, table.numbered)
+        .join(lowest, key)
+        .join(stored, key, "left")
+        .where("stored_id IS NULL OR stored_id <= load_id")
+        .withColumn("blurred", F.expr("nvl(stored_id >= lowest_id, was IS NOT NULL)"))
+        .where(F.col("blurred") | ~values.eqNullSafe(F.col("was")))
+        .select(*table.columns, "was", "blurred")
+    )
+    if arrivals.has_news(table):
+        store_deliveries(store, table, deliveries)
+    return changes
+
+
 @scratch_scope()
 def store_deliveries(store: Store, table: Table, deliveries: DataFrame) -> None:
     """Upsert the ``newer_rows`` among the deliveries."""

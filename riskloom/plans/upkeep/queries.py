@@ -19,16 +19,17 @@ from riskloom.period import Day, Period, to_day
 from riskloom.plans.allocation.analysis import INDUSTRY_CONCENTRATION, INDUSTRY_DETAIL
 from riskloom.plans.allocation.industries import CONCENTRATION_RATIOS
 from riskloom.plans.common import DEFAULT_BEGIN, DEFAULT_END, scratch_store, units_of
-from riskloom.plans.exposure.jobs import BASIC, STYLE, VALUE, supplied_style_exposures
+from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE, supplied_style_exposures
 from riskloom.plans.upkeep import (
     corrections,
     ingestion,
     position_corrections,
+    quote_corrections,
     refresh,
     reruns,
     restartable,
 )
-from riskloom.plans.upkeep.restatement import before_and_after, restate
+from riskloom.plans.upkeep.restatement import before_and_after, only_changed, restate
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS, UNIT_RECORDS, MessageKind
@@ -292,9 +293,24 @@ def propagate_position_corrections(
     before = stored_values("value_before")
     position_corrections.apply_position_corrections(feeds, store, begin, end)
     both = before.join(stored_values("value_after"), before.columns[:-1], "full")
-    old, new = F.col("value_before"), F.col("value_after")
-    differs = F.abs(new - old) > tolerance * F.greatest(F.abs(old), F.lit(1.0))
-    return both.where(F.coalesce(differs, old.isNull() != new.isNull()))
+    return only_changed(both, tolerance)
+
+
+def propagate_quote_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Day = DEFAULT_REPORT_DAY,
+    begin: Day = DEFAULT_BEGIN,
+    end: Day = DEFAULT_END,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """The technical exposures that later quotes and share counts change by over ``tolerance``."""
+    feeds, store = Feeds(spark, data_dir), scratch_store(spark)
+    refresh.load_whole(feeds, store, [tables.HOLDINGS])
+    quote_corrections.build_technical_exposures(feeds.loaded_before(as_of), store, begin, end)
+    before = store.read(TECHNICAL.table)
+    quote_corrections.apply_quote_corrections(feeds, store, begin, end)
+    return only_changed(before_and_after(before, store.read(TECHNICAL.table)), tolerance)
 
 
 def _result_values(rows: DataFrame, table: tables.Table) -> DataFrame:

@@ -226,11 +226,23 @@ _REPORT_VALUES = _result_values(
     IN_REPORT,
 )
 _POSITION_FEEDS = ["holdings", "style_factors", "industry_members"]
+_CHANGED = """coalesce(abs(late.value - early.value) > 1e-9 * greatest(abs(early.value), 1),
+    (early.value IS NULL) <> (late.value IS NULL))"""
 
 PROPAGATE_POSITION_CORRECTIONS = f"""
     SELECT table_name, date, unit_id, ind_level, item,
         early.value AS value_before, late.value AS value_after
     FROM {loaded_before("2024-07-01", _REPORT_VALUES, _POSITION_FEEDS)} early
     FULL JOIN ({statement(_REPORT_VALUES)}) late USING (table_name, date, unit_id, ind_level, item)
-    WHERE coalesce(abs(late.value - early.value) > 1e-9 * greatest(abs(early.value), 1),
-        (early.value IS NULL) <> (late.value IS NULL))"""
+    WHERE {_CHANGED}"""
+
+_TECHNICAL_VALUES = f"""
+    FROM ({exposure.UNIT_FACTOR_TECH})
+    UNPIVOT (value FOR factor IN (COLUMNS(* EXCLUDE (date, unit_id))))"""
+_QUOTE_FEEDS = ["stock_quotes", "derivative_a", "derivative_hk"]
+
+PROPAGATE_QUOTE_CORRECTIONS = f"""
+    SELECT date, unit_id, factor, early.value AS value_before, late.value AS value_after
+    FROM {loaded_before("2024-07-01", _TECHNICAL_VALUES, _QUOTE_FEEDS)} early
+    FULL JOIN ({statement(_TECHNICAL_VALUES)}) late USING (date, unit_id, factor)
+    WHERE {_CHANGED}"""

@@ -15,6 +15,7 @@ from riskloom.plans.portfolios.positions import POSITION_ANALYSIS
 from riskloom.plans.upkeep.corrections import apply_market_corrections
 from riskloom.plans.upkeep.ingestion import ingest_messages
 from riskloom.plans.upkeep.position_corrections import apply_position_corrections
+from riskloom.plans.upkeep.quote_corrections import apply_quote_corrections
 from riskloom.plans.upkeep.refresh import (
     load_whole,
     refresh_dates,
@@ -47,6 +48,12 @@ def _roll_exposures(feeds: Feeds, store: Store, begin: Day, end: Day, units: Uni
     roll_technical_exposures(feeds, store, units)
 
 
+def apply_all_corrections(feeds: Feeds, store: Store, begin: Day, end: Day) -> None:
+    """Bring all six result tables of a range in line with what the six feeds have sent since."""
+    for apply in (apply_market_corrections, apply_quote_corrections, apply_position_corrections):
+        apply(feeds, store, begin, end)
+
+
 REFRESH_TASKS: dict[str, Task] = {
     "refresh_calendar": _market_wide(refresh_dates, table=tables.TRADE_CALENDAR),
     "refresh_stock_master": _snapshot(tables.STOCK_MASTER),
@@ -77,6 +84,8 @@ INCREMENTAL_TASKS: dict[str, Task] = {
     "rerun_units": rerun_units,
     "market_corrections": _market_wide(apply_market_corrections),
     "position_corrections": _market_wide(apply_position_corrections),
+    "quote_corrections": _market_wide(apply_quote_corrections),
+    "all_corrections": _market_wide(apply_all_corrections),
     "ingest_messages": _undated(ingest_messages),
     "roll_technical_factors": _undated(roll_forward),
     "roll_technical_exposure": _roll_exposures,

@@ -8,6 +8,7 @@ import pytest
 
 from riskloom import Period, Store
 from riskloom.concurrency import together
+from riskloom.operators.panel import DateAxis
 from riskloom.plans.allocation.analysis import (
     INDUSTRY_CONCENTRATION,
     INDUSTRY_DETAIL,
@@ -24,7 +25,13 @@ from riskloom.plans.upkeep.position_corrections import (
     apply_position_corrections,
     build_results,
 )
+from riskloom.plans.upkeep.quote_corrections import (
+    apply_quote_corrections,
+    build_technical_exposures,
+)
 from riskloom.plans.upkeep.restartable import RESULT_TABLES
+from riskloom.plans.upkeep.restatement import before_and_after, only_changed
+from riskloom.plans.upkeep.tasks import Request, run_task
 from riskloom.sources import tables
 from riskloom.sources.arrivals import Arrivals
 from riskloom.sources.messages import DIVIDENDS
@@ -71,6 +78,18 @@ def send_classification(raw, codes, days):
     raw.send(tables.STYLE_FACTORS, scores)
 
 
+def assert_all_fresh(feeds, store, period):
+    def assert_stored(table, compute):
+        assert store.holds(table)
+        assert_same_rows(store.read(table).toArrow(), table.conform(compute()).toArrow())
+
+    analysis = IndustryAnalysis(feeds, period.begin, period.end)
+    fresh = [analysis.detail, analysis.concentration]
+    fresh += [partial(job.compute, feeds, period, None) for job in reruns.EXPOSURE_JOBS]
+    pairs = zip(RESULT_TABLES, fresh, strict=True)
+    together(store.spark, (partial(assert_stored, *pair) for pair in pairs))
+
+
 def test_each_reader_gets_held_back_rows_and_new_files_once(raw, store):
     def taken(feeds, reader="one"):
         arrivals = Arrivals(feeds, store, reader, [QUOTES])
@@ -247,17 +266,42 @@ def test_corrections_recompute_the_dates_that_they_reach_and_no_others(raw, spar
     assert not cost.written
 
 
-def test_position_corrections_redo_only_the_pairs_they_reach(raw, spark, tmp_path, monkeypatch):
-    def assert_stored(table, compute):
-        assert_same_rows(store.read(table).toArrow(), table.conform(compute()).toArrow())
+def test_a_corrected_quote_reaches_through_its_fill_and_one_year_of_dates(raw, store):
+    def corrected():
+        return apply_quote_corrections(raw.feeds, store, period.begin, period.end).days
+
+    # "b" has no quotes from day 21 to day 24.
+    period = Period(day(260), day(274))
+    cells = [(x, code) for x in range(1, 275) for code in "ab" if code == "a" or not 20 < x < 25]
+    raw.send(QUOTES, (quote(n, x, code, 10.0 + x % 7) for n, (x, code) in enumerate(cells)))
+    raw.send(DERIVATIVE_A, (sizes(n, *cell) for n, cell in enumerate(cells)))
+    raw.send(HOLDINGS, (position(n, 1, *cell) for n, cell in enumerate(cells[-30:])))
+    refresh.load_whole(raw.feeds, store, [HOLDINGS])
+    build_technical_exposures(raw.feeds, store, period.begin, period.end)
+    before = store.read(TECHNICAL.table)
+
+    # An old price and a recent share count matter. Equal values and other measures don't.
+    raw.send(QUOTES, [quote(900, 20, "b", 3.0), quote(901, 210, "a", 10.0)])
+    raw.send(QUOTES, [quote(-1, 99, "a", 1.0)])
+    raw.send(DERIVATIVE_A, [sizes(900, 273, "a", shares=20.0), sizes(901, 200, "a", pe=99.0)])
+    reached = [day(x) for x in (*range(260, 24 + 243 + 1), 273, 274)]
+    assert corrected() == reached
+    after = store.read(TECHNICAL.table)
+    assert_same_rows(after.toArrow(), TECHNICAL.compute(raw.feeds, period, None).toArrow())
+    assert DateAxis.of(only_changed(before_and_after(before, after), 1e-9)).days == reached
+    with raw.history_unreadable():
+        assert corrected() == []
 
-    def assert_all_fresh():
-        analysis = IndustryAnalysis(raw.feeds, day(1), day(6))
-        fresh = [analysis.detail, analysis.concentration]
-        fresh += [partial(job.compute, raw.feeds, week, None) for job in reruns.EXPOSURE_JOBS]
-        pairs = zip(RESULT_TABLES, fresh, strict=True)
-        together(spark, (partial(assert_stored, *pair) for pair in pairs))
 
+def test_all_corrections_together_equal_a_fresh_run(feeds, store):
+    period = Period(day(1), day(60))
+    reruns.run_nightly(feeds.loaded_before(day(30)), store, period.begin, period.end)
+    request = Request("all_corrections", "equity_desk", period.begin, period.end)
+    assert run_task(request, feeds, store).success
+    assert_all_fresh(feeds, store, period)
+
+
+def test_position_corrections_redo_only_the_pairs_they_reach(raw, spark, tmp_path, monkeypatch):
     def member(load_id, code, since, until, industry):
         return load_id, code, day(since), until and day(until), industry, industry, evening(9)
 
@@ -281,7 +325,7 @@ def test_position_corrections_redo_only_the_pairs_they_reach(raw, spark, tmp_pat
     raw.send(tables.INDUSTRY_MEMBERS, [member(100, "a", -999, 6, "a"), member(101, "c", 3, 4, "x")])
     with measured(store) as cost:
         assert correct() == Reach(market_exposures=2, style_exposures=3, industries=5)
-    assert_all_fresh()
+    assert_all_fresh(raw.feeds, store, week)
     assert parts_of(cost.written, TECHNICAL.table) == {str(day(x)) for x in (1, 2)}
     assert parts_of(cost.written, STYLE.table) == {str(day(x)) for x in (1, 2, 4)}
     assert parts_of(cost.written, INDUSTRY_DETAIL) == {str(day(x)) for x in (1, 2, 3, 6)}
@@ -295,7 +339,7 @@ def test_position_corrections_redo_only_the_pairs_they_reach(raw, spark, tmp_pat
                 patch.setattr("riskloom.plans.upkeep.position_corrections.recompute", fail)
                 correct()
     assert correct() == Reach(market_exposures=1, style_exposures=1, industries=7)
-    assert_all_fresh()
+    assert_all_fresh(raw.feeds, store, week)
     with raw.history_unreadable(), measured(store) as cost:
         assert correct() == Reach()
     assert not cost.read and not cost.written
