@@ -67,11 +67,14 @@ class PrefixTrie:
     itself included, it has ``n_leaves`` and ``saved_tokens``: the words that need no repeating if
     shared turns are stored once. The root has depth 0 and a null ``parent_conv_id``.
 
-    ``ends`` has the ``node`` at which each ``conv_id`` ends. Without conversations both are empty.
+    ``paths`` has the ``node`` that each ``conv_id`` passes at each ``depth``, with its ``parent``
+    and the ``n_later`` turns still to come. ``turns`` are the ``numbered_turns`` it was built from.
+    Without conversations all three are empty.
     """
 
     nodes: DataFrame
-    ends: DataFrame
+    paths: DataFrame
+    turns: DataFrame
 
     @classmethod
     def build(cls, conversations: DataFrame, shards: Shards = Shards()) -> PrefixTrie:
@@ -85,7 +88,43 @@ class PrefixTrie:
         """From ``numbered_turns``. Any ``conv_ids`` that have no turn end at the root."""
         steps, longest = _steps(turns, conv_ids)
         nodes = final_table(turns.sparkSession, lambda: _nodes(steps, longest, shards))
-        return cls(nodes, steps.where("n_later = 0").select("node", "conv_id"))
+        return cls(nodes, steps, turns)
+
+    @property
+    def ends(self) -> DataFrame:
+        """The ``node`` at which each ``conv_id`` ends."""
+        return self.paths.where("n_later = 0").select("node", "conv_id")
+
+    def with_texts(self, conversations: DataFrame) -> DataFrame:
+        """``nodes`` with their ``parent``, and with the ``role`` and ``text`` of their last turn.
+
+        This holds every shared turn once, and with ``ends`` it gives all conversations back. The
+        three are null for the root. A null role or text is empty, as in ``numbered_turns``.
+        """
+        place = ["conv_id", "depth"]
+        linked = self.nodes.join(self.paths.select(*place, "parent"), place)
+        keyed = linked.join(self.turns.select(*place, "turn_key"), place, "left")
+        role, text = _spoken()
+        said = conversations.select(_turn_key(), role.alias("role"), text.alias("text"))
+        found = lookup_join(keyed, said.distinct(), ["turn_key"], "left")
+        return found.drop("turn_key")
+
+    def shared_openings(self) -> DataFrame:
+        """Per ``conv_id``, how many of its first turns and words a smaller id begins with too.
+
+        Leaving ``n_shared_turns`` out of the loss trains on each node once. ``follows`` is the
+        smallest id with that whole opening, and null if no turn is shared.
+        """
+        owners = self.nodes.where("n_convs > 1").selectExpr("node", "conv_id AS owner")
+        passed = lookup_join(self.paths.where("depth > 0"), owners, ["node"])
+        openings = passed.where("owner < conv_id").groupBy("conv_id")
+        shared = openings.agg(
+            F.count("*").alias("n_shared_turns"),
+            F.sum("n_words").alias("n_shared_words"),
+            F.max("owner").alias("follows"),
+        )
+        whole = self.paths.where("depth = 0").selectExpr("conv_id", "n_later AS n_turns")
+        return whole.join(shared, "conv_id", "left").fillna(0, ["n_shared_turns", "n_shared_words"])
 
     def with_end_digests(self) -> DataFrame:
         """``nodes`` with ``ends_sha256``, of the ascending, comma-joined ids that end there.
@@ -101,9 +140,17 @@ class PrefixTrie:
         return found.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _numbered(conversations: DataFrame) -> DataFrame:
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+def _spoken() -> list[Column]:
+    return [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text")]
+
+
+def _turn_key() -> Column:
+    role, text = _spoken()
     spelled = F.concat_ws(":", F.length(role), role, text)
+    return F.substring(F.unhex(F.sha2(spelled, 256)), 1, 16).alias("turn_key")
+
+
+def _numbered(conversations: DataFrame) -> DataFrame:
     turns = conversations.where(F.isnotnull("conv_id")).select(
         "conv_id", "turn", "role", "text", F.xxhash64("conv_id", "turn").alias("slot")
     )
@@ -112,9 +159,9 @@ def _numbered(conversations: DataFrame) -> DataFrame:
         return rows.select(
             F.col("conv_id").cast("long").alias("conv_id"),
             "turn",
-            F.when(F.lit(may_tie), F.array(role, text)).alias("tie"),
-            F.substring(F.unhex(F.sha2(spelled, 256)), 1, 16).alias("turn_key"),
-            word_count(text).alias("n_words"),
+            F.when(F.lit(may_tie), F.array(*_spoken())).alias("tie"),
+            _turn_key(),
+            word_count(F.col("text")).alias("n_words"),
         )
 
     # Only turns that share their number need their text to be put in order.

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from contextlib import closing
 from hashlib import sha256
+from os.path import commonprefix
 
 import pyarrow.parquet as pq
 import pytest
@@ -97,6 +98,34 @@ def test_a_worked_example_with_a_conversation_that_has_no_turns(spark):
     ]
     ended = trie.ends.join(trie.nodes.select("node", "depth"), "node")
     assert rows_of(ended, "conv_id", "depth") == [(0, 0), (1, 2), (2, 2), (3, 1)]
+    assert rows_of(trie.shared_openings()) == [
+        (0, 0, 0, 0, None),
+        (1, 2, 0, 0, None),
+        (2, 2, 1, 2, 1),
+        (3, 1, 1, 2, 1),
+    ]
+
+
+def test_texts_and_openings_give_every_conversation_back(spark):
+    def way_to(node):
+        row = stored[node]
+        return [] if row.parent is None else [*way_to(bytes(row.parent)), (row.role, row.text)]
+
+    def opening(conv_id, turns):
+        earlier = (other for other in expected if other < conv_id)
+        matches = ((-len(commonprefix([turns, expected[other]])), other) for other in earlier)
+        length, follows = min(matches, default=(0, None))
+        n_words = sum(len(words_of(text)) for _, text in turns[:-length])
+        return conv_id, len(turns), -length, n_words, follows if length else None
+
+    clashing = {name: F.lit(name) for name in ("depth", "node", "parent", "turn_key")}
+    conversations = frame(spark, SCHEMA, awkward_rows()).withColumns(clashing)
+    trie, expected = PrefixTrie.build(conversations), in_order(awkward_rows())
+    nodes = trie.with_texts(conversations).collect()
+    stored = {bytes(row.node): row for row in nodes}
+    assert len(nodes) == len(stored) == len(brute_force(expected))
+    assert {row.conv_id: way_to(bytes(row.node)) for row in trie.ends.collect()} == expected
+    assert rows_of(trie.shared_openings()) == sorted(opening(*each) for each in expected.items())
 
 
 def test_the_sample_conversations(spark, data_dir):
@@ -106,7 +135,10 @@ def test_the_sample_conversations(spark, data_dir):
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert nodes_of(PrefixTrie.build(frame(spark, SCHEMA, []))) == []
+    nothing = frame(spark, SCHEMA, [])
+    trie = PrefixTrie.build(nothing)
+    assert nodes_of(trie) == []
+    assert trie.with_texts(nothing).isEmpty() and trie.shared_openings().isEmpty()
 
 
 def test_the_queue_spills_loses_nothing_and_removes_its_files(tmp_path):
