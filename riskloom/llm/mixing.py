@@ -3,7 +3,7 @@
 Each source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish
 time is the words of its queue up to its end, over the source's target. A range sort by that time
 merges all queues into one stream, which is cut off at the budget. So not only the whole mix has the
-wanted proportions, but every long stretch of it too. No text is shuffled.
+wanted proportions, but every long stretch of it too. No text is shuffled until it is asked for.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import array_of
 from riskloom.functions.numeric import finite
-from riskloom.llm.documents import ROW, final_table, working_table
-from riskloom.llm.words import word_count
+from riskloom.llm.batches import in_slices
+from riskloom.llm.documents import ROW, distinct_texts, final_table, working_table
+from riskloom.llm.words import Words, word_count
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.running import with_running_totals
 
@@ -36,6 +39,26 @@ class Mix:
     schedule: DataFrame
     documents: DataFrame
 
+    def with_texts(self, docs: DataFrame) -> DataFrame:
+        """The ``schedule`` with each piece's ``text``, from the ``docs`` that were mixed.
+
+        A whole document is unchanged. A cut falls just before a word, so no blank is lost either.
+        """
+        pieces = lookup_join(self.schedule, distinct_texts(docs), ROW)
+        return pieces.withColumn("text", in_slices(_excerpts, "string", "text", "start", "length"))
+
+    def write_shards(self, docs: DataFrame, path: str, shard_words: int = 1 << 27) -> None:
+        """Write ``with_texts`` as Parquet to a new folder, in the order to train in.
+
+        Folder ``shard=N`` has the pieces that begin in the Nth run of ``shard_words``, so a shard
+        exceeds that by less than its last document. An empty mix gives no shard.
+        """
+        if shard_words < 1:
+            raise ValueError("a shard needs room for at least one word")
+        pieces = self.with_texts(docs).withColumn("shard", F.expr(f"position DIV {shard_words}"))
+        in_order = pieces.repartition("shard").sortWithinPartitions("shard", "position")
+        in_order.write.partitionBy("shard").parquet(path)
+
 
 def mix_sources(
     docs: DataFrame,
@@ -142,3 +165,17 @@ def _queues(sized: DataFrame, max_epochs: int, seed: int, whole_documents: bool)
         .where("length > 0")
         .select("row", *ROW, "source", "epoch", "start", "length", finish.alias("finish"))
     )
+
+
+def _excerpts(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
+    words = Words(texts)
+
+    def cut_before(word: np.ndarray) -> np.ndarray:
+        cuts = np.where(word > 0, words.texts.offsets[1:], words.texts.offsets[:-1])
+        inner = (word > 0) & (word < words.counts)
+        cuts[inner] = words.starts[(words.offsets[:-1] + word)[inner]]
+        return cuts
+
+    first = starts.to_numpy()
+    cuts = cut_before(first), cut_before(first + lengths.to_numpy())
+    return pa.array(words.texts.slices(*cuts), pa.string())

@@ -128,3 +128,33 @@ def test_the_report_on_the_sample_documents(spark, data_dir):
         served[source] += row.taken
     assert served.total() == sizes.total()
     assert all(abs(served[source] - targets[source]) <= len(targets) / 2 for source in targets)
+
+
+def test_shards_hold_the_scheduled_words_in_order(spark, tmp_path):
+    rows = corpus() + [(doc_id, text, "fair") for doc_id, text in odd_rows()]
+    rows += [(doc_id, text, "tiny") for doc_id, text in [*odd_rows()[:-1], (8000, " a\t b \n")]]
+    clashing = {name: F.lit(name) for name in ("position", "start", "length", "shard", "text_key")}
+    docs = frame(spark, SCHEMA, rows).withColumns(clashing)
+    mix = mix_sources(docs, weights_of(spark, WEIGHTS.items()), share=0.1)
+    mix.write_shards(docs, str(tmp_path / "mix"), shard_words=1000)
+
+    files = {int(file.parent.name[6:]): file for file in tmp_path.glob("mix/shard=*/*.parquet")}
+    shards = {number: pq.ParquetFile(files[number]).read().to_pylist() for number in sorted(files)}
+    assert all(row["position"] // 1000 == number for number in shards for row in shards[number])
+    pieces = [row for own in shards.values() for row in own]
+    assert [tuple(row.values())[:-1] for row in pieces] == rows_of(mix.schedule)
+
+    originals, n_cut = dict(docs.select(F.xxhash64("text"), "text").collect()), 0
+    for row in pieces:
+        whole = originals[row["text_key"]]
+        assert words_of(row["text"]) == words_of(whole)[row["start"] :][: row["length"]]
+        assert row["text"] in whole
+        assert (row["text"] == whole) == (row["length"] == len(words_of(whole)))
+        n_cut += row["text"] != whole
+    assert n_cut and [row["text"] for row in pieces].count(" a\t b \n") == 3
+
+
+def test_an_empty_mix_has_no_shard(spark, tmp_path):
+    docs = frame(spark, SCHEMA, [(1, None, "big"), (2, "", "big")])
+    mix_sources(docs, weights_of(spark, WEIGHTS.items())).write_shards(docs, str(tmp_path / "mix"))
+    assert not list(tmp_path.glob("mix/shard=*"))
