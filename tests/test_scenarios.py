@@ -8,6 +8,9 @@ import pytest
 
 from riskloom.functions import scenarios
 from riskloom.plans.exposure.queries import unit_value_at_risk
+from riskloom.plans.exposure.risk import value_at_risk
+from riskloom.plans.market.panels import Market
+from riskloom.sources.tables import HOLDINGS
 from tests.compare import assert_matches_sql, sql_of
 from tests.frames import day
 
@@ -65,7 +68,9 @@ def test_no_positions_give_no_rows():
     assert not list(scenarios.partial_losses(iter([nothing])))
 
 
-def test_a_unit_that_spans_many_batches_gets_the_same_value_at_risk(spark, configure, awkward_dir):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    found = unit_value_at_risk(spark, awkward_dir)
-    assert_matches_sql(found, sql_of(unit_value_at_risk), awkward_dir)
+@pytest.mark.parametrize(("batch_rows", "block_stocks"), [(2, 1024), (10_000, 2)])
+def test_a_split_unit_gets_the_same_value_at_risk(feeds, configure, batch_rows, block_stocks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = value_at_risk(feeds.read(HOLDINGS), Market(feeds), 243, 20, block_stocks)
+    assert_matches_sql(found, sql_of(unit_value_at_risk), feeds.folder)
