@@ -13,7 +13,6 @@ from riskloom.operators.joins import lookup_join
 from riskloom.period import Day, Period
 from riskloom.scratch import scratch_path, scratch_scope
 from riskloom.sources.feeds import Feeds
-from riskloom.sources.key_ranges import MAX_LISTED
 from riskloom.sources.store import Store
 from riskloom.sources.tables import HOLDINGS, USER_UNITS, Source, Table
 
@@ -23,6 +22,8 @@ DEFAULT_END = "20240630"
 
 # A choice of portfolios: their ids, a DataFrame with a `unit_id` column, or None for all.
 Units = Collection[int] | DataFrame | None
+# Up to so many units are named in the scan's filter. More are joined.
+MAX_LISTED = 1024
 
 
 def unit_frame(spark: SparkSession, units: Units) -> DataFrame | None:
@@ -48,7 +49,7 @@ def units_of(source: Source, user_code: str) -> DataFrame:
 
 
 def read_units(source: Source, table: Table, period: Period | None, units: Units) -> DataFrame:
-    """The chosen units' rows. A few are named to the source, so that it can skip the others."""
+    """The chosen units' rows. The source is told of them, so that it can skip the others."""
     if units is None:
         return source.read(table, period)
     if isinstance(units, DataFrame):
@@ -58,7 +59,7 @@ def read_units(source: Source, table: Table, period: Period | None, units: Units
         units = unit_ids = [int(unit) for unit in units]
     if len(unit_ids) <= MAX_LISTED:
         return source.read(table, period, unit_ids)
-    return only_units(source.read(table, period), units)
+    return source.read(table, period, unit_frame(source.spark, units))
 
 
 def read_positions(source: Source, period: Period | None = None, units: Units = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from os import PathLike
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.latest import latest_per_key
 from riskloom.period import Day, Period, to_day
 from riskloom.sources.folders import list_files
-from riskloom.sources.tables import Table, narrowed
+from riskloom.sources.tables import Table, UnitIds, narrowed
 
 
 def current_rows(deliveries: DataFrame, table: Table) -> DataFrame:
@@ -41,7 +40,7 @@ class Feeds:
         return rows.where(F.col("loaded_at") < F.lit(self.cutoff).cast("timestamp_ntz"))
 
     def read(
-        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+        self, table: Table, period: Period | None = None, unit_ids: UnitIds = None
     ) -> DataFrame:
         """The table's current rows, of these dates and units if given."""
         if table.snapshot:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# More values of a column than this are described by their lowest and highest alone.
-MAX_LISTED = 1024
+from riskloom.functions.literals import array_of
+
+# The most file boundaries that a plan holds. Beyond that, neighbouring files are judged together.
+MAX_CUTS = 1 << 16
 
 # Whole numbers, text, or dates in ISO form, which Python and Spark all order alike.
 Value = int | str
 # The lowest and highest value of each leading key column in a file.
 Ranges = Mapping[str, Sequence[Value]]
+# Per partition, ascending values of one column at which files begin.
+Cuts = Mapping[str, Sequence[Value]]
 
 
 @dataclass(frozen=True)
@@ -37,25 +43,51 @@ def listed(values: Iterable[Value]) -> list[tuple[Value, Value]]:
 
 
 def extents_by_part(
-    keys: DataFrame, part: Column, columns: Sequence[str], exact_for: Iterable[str]
+    keys: DataFrame,
+    part: Column,
+    columns: Sequence[str],
+    files_of: Callable[[str], Sequence[Ranges]],
 ) -> dict[str, Extent]:
-    """The extent of ``keys`` in each partition. In those of ``exact_for``, few are listed."""
+    """The extent of ``keys`` in each partition, fine enough to tell its files apart."""
     values = keys.select(part.alias("_part"), *(_comparable(keys, name) for name in columns))
-    figures = (F.struct(F.min(x), F.max(x), F.approx_count_distinct(x, 0.2)) for x in columns)
-    extents, few = {}, {name: [] for name in columns}
-    for name, n_rows, *described in values.groupBy("_part").agg(F.count("*"), *figures).collect():
-        extents[name] = Extent({}, n_rows)
-        for column, (low, high, n_values) in zip(columns, described, strict=True):
-            extents[name].spans[column] = [] if low is None else [(low, high)]
-            if name in exact_for and low != high and n_values <= MAX_LISTED:
-                few[column].append(name)
-    if any(few.values()):
-        sets = (F.collect_set(F.when(F.col("_part").isin(few[x]), F.col(x))).alias(x) for x in few)
-        for row in values.groupBy("_part").agg(*sets).collect():
-            extents[row["_part"]].spans.update({x: listed(row[x]) for x in columns if row[x]})
+    bounds = (F.array(F.min(name), F.max(name)) for name in columns)
+    extents, cuts = {}, {name: {} for name in columns}
+    for name, n_rows, *described in values.groupBy("_part").agg(F.count("*"), *bounds).collect():
+        spans = ([] if low is None else [(low, high)] for low, high in described)
+        extents[name] = Extent(dict(zip(columns, spans, strict=True)), n_rows)
+        files = files_of(name)
+        for column, (low, high) in zip(columns, described, strict=True):
+            starts = {ranges[column][0] for ranges in files if low is not None}
+            if inside := sorted(start for start in starts if low < start <= high):
+                cuts[column][name] = inside
+    for column in filter(cuts.get, columns):
+        for name, spans in _spans_between(values, column, cuts[column]).items():
+            extents[name].spans[column] = spans
     return extents
 
 
+def spans_among(keys: DataFrame, column: str, files: Iterable[Ranges]) -> list[tuple[Value, Value]]:
+    """Spans that cover a column's values, and meet only those of the files that may hold one."""
+    values = keys.select(F.lit("").alias("_part"), _comparable(keys, column))
+    return _spans_between(values, column, {"": sorted({ranges[column][0] for ranges in files})})[""]
+
+
+def cuts_up_to(value: Column, part: Column, cuts: Cuts, sql_type: str) -> Column:
+    """How many of its partition's cuts are at most ``value``, by binary search."""
+    sizes = [len(own) for own in cuts.values()]
+    places = dict(zip(cuts, pairwise(accumulate(sizes, initial=0)), strict=True))
+    own = F.from_json(F.lit(json.dumps(places)), "map<string, array<int>>")[part]
+    all_cuts = array_of(chain.from_iterable(cuts.values()), sql_type)
+    strides = array_of((1 << bit for bit in reversed(range(max(sizes).bit_length()))), "int")
+
+    def advance(left: Column, stride: Column) -> Column:
+        start, stop = left[0] + stride, left[1]
+        passed = (start <= stop) & (F.get(all_cuts, start - 1) <= value)
+        return F.when(passed, F.array(start, stop)).otherwise(left)
+
+    return F.aggregate(strides, own, advance)[0] - own[0]
+
+
 def describe_files(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, Ranges]]:
     """The number of rows and the ranges of each file that ``rows`` is a scan of."""
     values = rows.select("_metadata.file_path", *(_comparable(rows, name) for name in columns))
@@ -64,6 +96,26 @@ def describe_files(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[i
     return {path: (n, dict(zip(columns, ranges, strict=True))) for path, n, *ranges in files}
 
 
+def _spans_between(
+    values: DataFrame, column: str, cuts: Cuts
+) -> dict[str, list[tuple[Value, Value]]]:
+    """Per partition, the lowest and highest value from each cut up to the next.
+
+    No span then reaches into a file from below, so it meets one only if its lowest value lies in
+    it. That prunes as well as a list of all values would, with at most one row per file.
+    """
+    every = 1 + sum(map(len, cuts.values())) // MAX_CUTS
+    cuts = {part: own[every - 1 :: every] for part, own in cuts.items()}
+    sql_type = "string" if dict(values.dtypes)[column] == "string" else "bigint"
+    known = values.select("_part", column).dropna().where(F.col("_part").isin(*cuts)).distinct()
+    slots = known.withColumn("_slot", cuts_up_to(F.col(column), F.col("_part"), cuts, sql_type))
+    bounds = slots.groupBy("_part", "_slot").agg(F.min(column), F.max(column))
+    spans = {part: [] for part in cuts}
+    for part, _, low, high in sorted(bounds.collect()):
+        spans[part].append((low, high))
+    return spans
+
+
 def _overlap(spans: Sequence[tuple[Value, Value]], low: Value, high: Value) -> bool:
     first = bisect_left(spans, low, key=itemgetter(1))
     return first < len(spans) and spans[first][0] <= high

@@ -1,8 +1,8 @@
 """Parquet tables that are kept up to date by key.
 
 A table is partitioned by month, by day or by a hash of its key. Within a partition, rows are sorted
-by key into files of bounded size, and each file's range of keys is noted beside it. So a read for a
-few units or days opens only their files, and an upsert rewrites only the files that its keys touch.
+by key into files of bounded size, and each file's range of keys is noted beside it. So a read for
+some units or days opens only their files, and an upsert rewrites only the files that its keys touch.
 
 A write puts its files into a new version folder, ``<table>/version=N/part=2024-03``, with a
 manifest that says in which versions every partition now lies. A read needs only the latest one.
@@ -10,13 +10,13 @@ manifest that says in which versions every partition now lies. A read needs only
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 from os import PathLike
 from typing import NamedTuple
@@ -29,8 +29,16 @@ from riskloom.functions.literals import frame_of
 from riskloom.period import Period
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.folders import Folder, Versions
-from riskloom.sources.key_ranges import Extent, Ranges, describe_files, extents_by_part, listed
-from riskloom.sources.tables import Table, narrowed
+from riskloom.sources.key_ranges import (
+    Extent,
+    Ranges,
+    cuts_up_to,
+    describe_files,
+    extents_by_part,
+    listed,
+    spans_among,
+)
+from riskloom.sources.tables import Table, UnitIds, narrowed
 
 DEFAULT_FILE_ROWS = 1_000_000
 
@@ -95,15 +103,22 @@ class Store:
         return bool(self._manifest(table))
 
     def read(
-        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+        self, table: Table, period: Period | None = None, unit_ids: UnitIds = None
     ) -> DataFrame:
         """The rows stored now, of these dates and units if given. Later writes don't alter them."""
         parts = manifest = self._manifest(table)
-        wanted = Extent({} if unit_ids is None else {"unit_id": listed(unit_ids)})
+        wanted = Extent({})
         if period and table.date_column == "date":
             first, last, length = str(period.begin), str(period.end), self._date_length(table)
             parts = [part for part in manifest if first[:length] <= part <= last[:length]]
             wanted.spans["date"] = [(first, last)]
+        if isinstance(unit_ids, DataFrame):
+            files = [ranges for part in parts for ranges in self._ranges(table, manifest, part)]
+            if files and "unit_id" in table.ranged_by:
+                typed = unit_ids.select(F.col("unit_id").cast(table.columns["unit_id"]))
+                wanted.spans["unit_id"] = spans_among(typed, "unit_id", files)
+        elif unit_ids is not None:
+            wanted.spans["unit_id"] = listed(unit_ids)
         paths = self._paths(table, manifest, dict.fromkeys(parts, wanted))
         return narrowed(self._scan(table, paths), period, unit_ids)
 
@@ -216,10 +231,18 @@ class Store:
         return rows.select(*table.columns, self._part_of(table).alias("part"))
 
     def _extents(self, table: Table, manifest: Manifest, keys: DataFrame) -> dict[str, Extent]:
-        ranged = {part for part, own in manifest.items() if any(each.ranged for each in own)}
         columns = [name for name in table.ranged_by if name in keys.columns]
         typed = keys.withColumns({name: F.col(name).cast(table.columns[name]) for name in columns})
-        return extents_by_part(typed, self._part_of(table), columns, ranged)
+        files_of = partial(self._ranges, table, manifest)
+        return extents_by_part(typed, self._part_of(table), columns, files_of)
+
+    def _ranges(self, table: Table, manifest: Manifest, part: str) -> list[Ranges]:
+        """The ranges of those of a partition's current files that have them on record."""
+        return [
+            ranges
+            for segment in manifest.get(part, [])
+            for _, ranges in _files(self._folder_of(table, part, segment), segment).values()
+        ]
 
     def _folder_of(self, table: Table, part: str, segment: Segment) -> Folder:
         return self.folder / table.name / segment.version / f"part={part}"
@@ -267,7 +290,9 @@ class Store:
             n_rows, cuts[part] = self._take_out(table, manifest, part, extent)
             sizes.append(n_rows + extent.n_rows)
         if any(cuts.values()):
-            rows, levels = rows.withColumn("run", _run_of(table, cuts)), ["part", "run"]
+            lead = table.file_order[0]
+            run = cuts_up_to(F.col(lead), F.col("part"), cuts, table.columns[lead])
+            rows, levels = rows.withColumn("run", run), ["part", "run"]
         if max(sizes) <= _TASK_ROWS:
             rows = rows.repartition(self._n_tasks(sum(sizes), len(sizes)), *levels)
         else:
@@ -353,12 +378,6 @@ def _files(folder: Folder, segment: Segment) -> dict[str, tuple[int, Ranges]]:
     return {name: files[name] for name in files.keys() - segment.replaced}
 
 
-def _run_of(table: Table, cuts: Mapping[str, list]) -> Column:
-    lead = table.file_order[0]
-    by_part = F.from_json(F.lit(json.dumps(cuts)), f"map<string, array<{table.columns[lead]}>>")
-    return F.size(F.filter(by_part[F.col("part")], lambda cut: cut <= F.col(lead)))
-
-
 def _parts_in(draft: Folder) -> list[str]:
     return [name.removeprefix("part=") for (name,) in draft.find("part=*")]
 

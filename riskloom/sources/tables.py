@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import parse_day
 from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import finite
+from riskloom.operators.joins import lookup_join
 from riskloom.period import Period
 
 STOCK_DAY = ("date", "stk_code")
 UNIT_DAY = ("date", "unit_id")
 
+# A few units by their ids, any number as a DataFrame with a `unit_id` column, or None for all.
+UnitIds = Sequence[int] | DataFrame | None
+
 # The ten supplied style scores, spelled as the feed spells them.
 STYLES = (
     "beta",
@@ -111,14 +115,16 @@ class Source(Protocol):
     spark: SparkSession
 
     def read(
-        self, table: Table, period: Period | None = None, unit_ids: Sequence[int] | None = None
+        self, table: Table, period: Period | None = None, unit_ids: UnitIds = None
     ) -> DataFrame:
         """The table's current rows, of these dates and units if given."""
 
 
-def narrowed(rows: DataFrame, period: Period | None, unit_ids: Sequence[int] | None) -> DataFrame:
-    """Filter by dates and units, in a form that a Parquet scan can skip row groups and pages by."""
+def narrowed(rows: DataFrame, period: Period | None, unit_ids: UnitIds) -> DataFrame:
+    """Filter by dates and units. A Parquet scan skips row groups by the dates and by listed ids."""
     rows = rows.where(period.covers()) if period else rows
+    if isinstance(unit_ids, DataFrame):
+        return lookup_join(rows, unit_ids.select("unit_id"), ["unit_id"], "left_semi")
     return rows if unit_ids is None else rows.where(F.col("unit_id").isin(list(unit_ids)))
 
 

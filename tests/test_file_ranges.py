@@ -2,13 +2,16 @@
 
 import random
 import shutil
+from bisect import bisect_right
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import Period, Store
 from riskloom.plans.common import read_positions
+from riskloom.sources.key_ranges import cuts_up_to, spans_among
 from riskloom.sources.tables import HOLDINGS, stock_day_table
 from tests.costs import measured
 from tests.frames import day, final_plan, frame, rows_of
@@ -24,7 +27,7 @@ def store_of(spark, folder, rows, file_rows=200):
     return store
 
 
-@pytest.mark.parametrize("limits", [{}, {"store._TASK_ROWS": 50, "key_ranges.MAX_LISTED": 2}])
+@pytest.mark.parametrize("limits", [{}, {"store._TASK_ROWS": 50, "key_ranges.MAX_CUTS": 2}])
 def test_any_upserts_and_retractions_give_what_a_dictionary_does(
     spark, tmp_path, monkeypatch, limits
 ):
@@ -74,6 +77,49 @@ def test_three_units_are_a_small_read_even_after_many_reruns(spark, tmp_path):
         assert cost.rows_read <= 3 * 200 < 0.04 * 16_000
 
 
+def test_thousands_of_units_open_only_their_own_files(spark, tmp_path):
+    def one_each(units, mv):
+        return [(unit, day(1), "a", mv, 0.1) for unit in units]
+
+    # Three families at both ends and in the middle, so the lowest and highest id rule nothing out.
+    chosen = [*range(1000), *range(20_000, 21_000), *range(39_000, 40_000)]
+    store = store_of(spark, tmp_path, one_each(range(40_000), 1.0), file_rows=1000)
+    with measured(store) as cost:
+        store.upsert(HOLDINGS, frame(spark, HOLDINGS.schema, one_each(chosen, 2.0)))
+    assert (cost.rows_read, cost.rows_written) == (3000, 3000)
+    as_text = frame(spark, "unit_id string", [(None,), ("-7",), *((str(x),) for x in chosen * 2)])
+    for units in (chosen, as_text):
+        with measured(store) as cost:
+            assert rows_of(read_positions(store, units=units)) == one_each(chosen, 2.0)
+        assert cost.rows_read == 3000
+    assert store.read(HOLDINGS).count() == 40_000
+
+
+@pytest.mark.parametrize("max_cuts", [1000, 10])
+def test_spans_meet_every_file_with_a_key_and_unless_thinned_no_other(spark, monkeypatch, max_cuts):
+    monkeypatch.setattr("riskloom.sources.key_ranges.MAX_CUTS", max_cuts)
+    rng = random.Random(4)
+    keys = [start + n for start in rng.sample(range(-9000, 9000), 40) for n in range(50)]
+    files = [(low, low + rng.choice([0, 30, 900])) for low in rng.choices(range(-9000, 9000), k=300)]
+    ranges = [{"key": file} for file in files]
+    spans = spans_among(frame(spark, "key int", zip(keys)), "key", ranges)
+    met = {(low, high) for low, high in files if any(a <= high and low <= b for a, b in spans)}
+    needed = {(low, high) for low, high in files if any(low <= key <= high for key in keys)}
+    assert len(spans) <= min(max_cuts, len(files)) + 1
+    assert met == needed if max_cuts > len(files) else met > needed
+
+
+def test_the_search_among_cuts_equals_bisection(spark, capsys):
+    # The last two sort one way by code point and the other way in UTF-16.
+    values = ["", "a", "b", "c", "d", "e", "f", "Ａ", "\U0001d400"]
+    cuts = {"none": [], "one": ["c"], "twice": ["b", "b", "e"], "all": values}
+    rows = frame(spark, "part string, value string", product(cuts, values)).repartition(2)
+    found = rows.withColumn("slot", cuts_up_to(F.col("value"), F.col("part"), cuts, "string"))
+    expected = [(part, x, bisect_right(cuts[part], x)) for part, x in product(cuts, values)]
+    assert rows_of(found) == sorted(expected)
+    assert "from_json" not in final_plan(found, capsys)
+
+
 def test_a_new_day_of_all_units_rewrites_nothing(spark, tmp_path):
     store = store_of(spark, tmp_path, positions(range(100)))
     with measured(store) as cost:
