@@ -29,7 +29,13 @@ from riskloom.plans.upkeep import (
     reruns,
     restartable,
 )
-from riskloom.plans.upkeep.restatement import before_and_after, only_changed, restate
+from riskloom.plans.upkeep.restatement import (
+    before_and_after,
+    changes_made,
+    only_changed,
+    restate,
+    result_values,
+)
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS, UNIT_RECORDS, MessageKind
@@ -218,7 +224,7 @@ def nightly_update(
     for run_no, (seen, last_day) in enumerate(runs, 1):
         reruns.run_nightly(seen, store, begin, last_day)
         for table in restartable.RESULT_TABLES:
-            rows = _result_values(store.read(table, Period.parse(begin, last_day)), table)
+            rows = result_values(store.read(table, Period.parse(begin, last_day)), table)
             values.append(rows.select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(DataFrame.union, values)
 
@@ -284,16 +290,9 @@ def propagate_position_corrections(
     feeds, store = Feeds(spark, data_dir), scratch_store(spark)
     others = [each for each in restartable.INPUT_TABLES if each not in position_corrections.FEEDS]
     refresh.load_whole(feeds, store, others)
-
-    def stored_values(name: str) -> DataFrame:
-        values = (_result_values(store.read(table), table) for table in restartable.RESULT_TABLES)
-        return reduce(DataFrame.union, values).withColumnRenamed("value", name)
-
     position_corrections.build_results(feeds.loaded_before(as_of), store, begin, end)
-    before = stored_values("value_before")
-    position_corrections.apply_position_corrections(feeds, store, begin, end)
-    both = before.join(stored_values("value_after"), before.columns[:-1], "full")
-    return only_changed(both, tolerance)
+    apply = partial(position_corrections.apply_position_corrections, feeds, store, begin, end)
+    return changes_made(apply, store, restartable.RESULT_TABLES, tolerance)
 
 
 def propagate_quote_corrections(
@@ -313,17 +312,6 @@ def propagate_quote_corrections(
     return only_changed(before_and_after(before, store.read(TECHNICAL.table)), tolerance)
 
 
-def _result_values(rows: DataFrame, table: tables.Table) -> DataFrame:
-    """A result table with one row per value, under its column's or its industry's name."""
-    key = [*tables.UNIT_DAY, "ind_level"]
-    if table == INDUSTRY_DETAIL:
-        values = rows.selectExpr(*key, "ind_name AS item", "weight_ind AS value")
-    else:
-        levelled = rows if "ind_level" in table.key else rows.withColumn("ind_level", F.lit(0))
-        values = levelled.unpivot(key, None, "item", "value")
-    return values.select(F.lit(table.name).alias("table_name"), "*")
-
-
 def _store_as_of(feeds: Feeds, as_of: Day, loaded: Iterable[tables.Table]) -> Store:
     store = scratch_store(feeds.spark)
     refresh.load_whole(feeds.loaded_before(as_of), store, loaded)

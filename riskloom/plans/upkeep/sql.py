@@ -217,7 +217,7 @@ PROPAGATE_MARKET_CORRECTIONS = " UNION ALL ".join(
     )
 )
 
-_REPORT_VALUES = _result_values(
+REPORT_VALUES = _result_values(
     {
         "basic": exposure.UNIT_FACTOR_BASIC,
         "tech": exposure.UNIT_FACTOR_TECH,
@@ -226,15 +226,15 @@ _REPORT_VALUES = _result_values(
     IN_REPORT,
 )
 _POSITION_FEEDS = ["holdings", "style_factors", "industry_members"]
-_CHANGED = """coalesce(abs(late.value - early.value) > 1e-9 * greatest(abs(early.value), 1),
+VALUE_CHANGED = """coalesce(abs(late.value - early.value) > 1e-9 * greatest(abs(early.value), 1),
     (early.value IS NULL) <> (late.value IS NULL))"""
 
 PROPAGATE_POSITION_CORRECTIONS = f"""
     SELECT table_name, date, unit_id, ind_level, item,
         early.value AS value_before, late.value AS value_after
-    FROM {loaded_before("2024-07-01", _REPORT_VALUES, _POSITION_FEEDS)} early
-    FULL JOIN ({statement(_REPORT_VALUES)}) late USING (table_name, date, unit_id, ind_level, item)
-    WHERE {_CHANGED}"""
+    FROM {loaded_before("2024-07-01", REPORT_VALUES, _POSITION_FEEDS)} early
+    FULL JOIN ({statement(REPORT_VALUES)}) late USING (table_name, date, unit_id, ind_level, item)
+    WHERE {VALUE_CHANGED}"""
 
 _TECHNICAL_VALUES = f"""
     FROM ({exposure.UNIT_FACTOR_TECH})
@@ -245,4 +245,4 @@ PROPAGATE_QUOTE_CORRECTIONS = f"""
     SELECT date, unit_id, factor, early.value AS value_before, late.value AS value_after
     FROM {loaded_before("2024-07-01", _TECHNICAL_VALUES, _QUOTE_FEEDS)} early
     FULL JOIN ({statement(_TECHNICAL_VALUES)}) late USING (date, unit_id, factor)
-    WHERE {_CHANGED}"""
+    WHERE {VALUE_CHANGED}"""

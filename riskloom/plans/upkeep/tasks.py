@@ -24,6 +24,7 @@ from riskloom.plans.upkeep.refresh import (
     refresh_portfolios,
 )
 from riskloom.plans.upkeep.reruns import rerun_units, run_nightly
+from riskloom.plans.upkeep.snapshot_changes import apply_snapshot_changes
 from riskloom.sources import tables
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import DIVIDENDS, FORECASTS
@@ -49,7 +50,8 @@ def _roll_exposures(feeds: Feeds, store: Store, begin: Day, end: Day, units: Uni
 
 
 def apply_all_corrections(feeds: Feeds, store: Store, begin: Day, end: Day) -> None:
-    """Bring all six result tables of a range in line with what the six feeds have sent since."""
+    """Bring all six result tables of a range in line with the feeds and snapshots as they are."""
+    apply_snapshot_changes(feeds, store, begin, end)
     for apply in (apply_market_corrections, apply_quote_corrections, apply_position_corrections):
         apply(feeds, store, begin, end)
 
@@ -85,6 +87,7 @@ INCREMENTAL_TASKS: dict[str, Task] = {
     "market_corrections": _market_wide(apply_market_corrections),
     "position_corrections": _market_wide(apply_position_corrections),
     "quote_corrections": _market_wide(apply_quote_corrections),
+    "snapshot_changes": _market_wide(apply_snapshot_changes),
     "all_corrections": _market_wide(apply_all_corrections),
     "ingest_messages": _undated(ingest_messages),
     "roll_technical_factors": _undated(roll_forward),

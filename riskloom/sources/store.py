@@ -102,6 +102,11 @@ class Store:
         """Whether the table has any rows."""
         return bool(self._manifest(table))
 
+    def version(self, table: Table) -> str | None:
+        """A name for the table's state that every write changes; None before the first."""
+        versions = Versions(self.folder / table.name)
+        return versions.latest().name if versions.exist() else None
+
     def read(
         self, table: Table, period: Period | None = None, unit_ids: UnitIds = None
     ) -> DataFrame:
