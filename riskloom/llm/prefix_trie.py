@@ -3,7 +3,9 @@
 Texts are reduced to fingerprints where they are read. A running sum of those names every prefix,
 and one aggregate turns prefixes into nodes. Subtree totals then travel by time-forward processing:
 first within the shards, which are the largest subtrees that fit a task, and then from their roots
-through the crown of nodes above them. A very common first turn is just one node of that crown.
+through the crown of nodes above them. A very common first turn is just one node of that crown. A
+crown that is itself too large for a task, as when many long conversations have copies, is cut into
+shards in turn.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -39,13 +42,22 @@ class Shards:
     """Sizes that bound a task's work and change no result.
 
     A shard has at most ``n_nodes`` below its root, and no more than a task's even share. The crown
-    is cut into bands of ``n_levels``, in case a single conversation is enormous. A queue spills
-    beyond ``queue_rows`` messages.
+    is cut into bands of ``n_levels``, in case a single conversation is enormous, and into further
+    shards until no band has over ``crown_nodes``. A queue spills beyond ``queue_rows`` messages.
     """
 
     n_nodes: int = 1 << 14
     n_levels: int = 1 << 14
     queue_rows: int = 1 << 18
+    crown_nodes: int = 1 << 18
+
+    def __post_init__(self) -> None:
+        if min(self.n_nodes, self.n_levels, self.queue_rows, self.crown_nodes) < 1:
+            raise ValueError("shards, bands and queues need room for at least one node")
+
+    @property
+    def band(self) -> Column:
+        return F.expr(f"depth DIV {self.n_levels}")
 
 
 def numbered_turns(conversations: DataFrame) -> DataFrame:
@@ -208,8 +220,9 @@ def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> tuple[DataFrame, int
 
 def _nodes(steps: DataFrame, longest: int, shards: Shards) -> DataFrame:
     most_below = min(shards.n_nodes, steps.count() // shuffle_partitions(steps.sparkSession))
-    # The members' later turns bound the nodes below, and a parent has more of them than its child.
+    # The paths' later steps bound the nodes below, and a parent has more of them than its child.
     n_below, n_convs = F.sum("n_later"), F.count("*")
+    in_crown = ((n_below > most_below) | (F.col("depth") == 0)).alias("in_crown")
     nodes = working_table(
         steps.groupBy("node", "parent", "depth", "n_words").agg(
             F.min("conv_id").alias("conv_id"),
@@ -217,22 +230,46 @@ def _nodes(steps: DataFrame, longest: int, shards: Shards) -> DataFrame:
             F.lit(0).cast("long").alias("n_children"),
             (n_below == 0).cast("long").alias("n_leaves"),
             ((n_convs - 1) * F.col("n_words")).alias("saved_tokens"),
-            ((n_below > most_below) | (F.col("depth") == 0)).alias("in_crown"),
+            in_crown,
         )
     )
+    nodes, paths, finished = nodes.withColumn("via", F.col("conv_id")), steps, []
+    while True:
+        lower, crown = _peeled(nodes, paths, shards)
+        finished.append(lower)
+        banded = nodes.where("in_crown").select(shards.band.alias("band"))
+        if largest_group(banded, ["band"]) <= shards.crown_nodes:
+            break
+        paths = working_table(_paths_to_tips(nodes.where("in_crown"), paths))
+        sizes = paths.groupBy("node", "depth").agg(in_crown, F.min("conv_id").alias("via"))
+        unsized = crown.drop("in_crown", "via", "parent_conv_id", "is_top")
+        nodes = working_table(unsized.join(sizes, ["node", "depth"]))
+    finished.append(_crown_totals(crown.select(*_NODE), steps, longest, shards))
+    return reduce(DataFrame.union, (rows.select(*_NODE) for rows in finished))
+
+
+def _peeled(nodes: DataFrame, paths: DataFrame, shards: Shards) -> tuple[DataFrame, DataFrame]:
+    """The finished nodes of the shards, and the crown with what their roots hand up to it."""
     parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id", "in_crown AS is_top")
     crown_keys = parents.where("is_top")
 
-    # A node lies in the shard that its smallest member enters on leaving the crown.
-    entering = lookup_join(steps, crown_keys, ["parent"], "left_semi").groupBy("conv_id")
-    entered = entering.agg(F.max_by(F.xxhash64("node"), "depth").alias("shard"))
+    # A node lies in the shard that a path via it enters on leaving the crown.
+    entering = lookup_join(paths, crown_keys, ["parent"], "left_semi")
+    shard = F.max_by(F.xxhash64("node"), "depth").alias("shard")
+    entered = entering.groupBy(F.col("conv_id").alias("via")).agg(shard)
     lower = lookup_join(nodes.where("NOT in_crown"), parents, ["parent"])
-    lower = lookup_join(lower, entered, ["conv_id"])
+    lower = lookup_join(lower, entered, ["via"])
     lower = working_table(_swept(lower, F.col("shard"), F.col("is_top"), shards))
 
     crown = lookup_join(nodes.where("in_crown"), crown_keys, ["parent"], "left")
-    crown = _crown_totals(_handed_up(lower.where("is_top"), crown), steps, longest, shards)
-    return lower.select(*_NODE).union(crown)
+    return lower, _handed_up(lower.where("is_top"), crown)
+
+
+def _paths_to_tips(crown: DataFrame, paths: DataFrame) -> DataFrame:
+    """One path to each childless node of the crown, ending there. Copies then count only once."""
+    tips = crown.join(crown.selectExpr("parent AS node").distinct(), "node", "left_anti")
+    chosen = lookup_join(paths, tips.selectExpr("via AS conv_id", "depth AS last"), ["conv_id"])
+    return chosen.where("depth <= last").withColumn("n_later", F.expr("last - depth")).drop("last")
 
 
 def _crown_totals(crown: DataFrame, steps: DataFrame, longest: int, shards: Shards) -> DataFrame:
@@ -240,7 +277,7 @@ def _crown_totals(crown: DataFrame, steps: DataFrame, longest: int, shards: Shar
 
     If there are several, a sweep over just their roots gives what each band adds to the one above.
     """
-    band, begins = F.expr(f"depth DIV {shards.n_levels}"), F.col("depth") % shards.n_levels == 0
+    band, begins = shards.band, F.col("depth") % shards.n_levels == 0
     if longest >= shards.n_levels:
         crown = working_table(crown)
         roots = working_table(_swept(crown, band, begins, shards).where(begins))
@@ -268,7 +305,8 @@ def _handed_up(roots: DataFrame, nodes: DataFrame) -> DataFrame:
     sums = {"n_children": F.count("*"), **{name: F.sum(name) for name in _TOTALS}}
     sent = roots.groupBy(*parent).agg(*(sums[name].alias(f"more_{name}") for name in sums))
     added = {name: F.expr(f"{name} + nvl(more_{name}, 0)") for name in sums}
-    return lookup_join(nodes, sent, ["conv_id", "depth"], "left").withColumns(added).select(*_NODE)
+    received = lookup_join(nodes, sent, ["conv_id", "depth"], "left")
+    return received.withColumns(added).select(*nodes.columns)
 
 
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,17 @@ import random
 from collections import defaultdict
 from contextlib import closing
 from hashlib import sha256
+from itertools import product
 from os.path import commonprefix
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import prefix_trie
 from riskloom.llm.prefix_trie import PrefixTrie, Shards, numbered_turns
 from riskloom.llm.time_forward import SpillingQueue
+from riskloom.operators.ranking import largest_group
 from riskloom.session import MAX_GROUP_ROWS
 from tests.frames import frame, rows_of
 from tests.llm.corpus import ordered, prose, words_of
@@ -85,6 +88,22 @@ def test_equals_brute_force_however_the_work_is_cut_up(spark, configure, shards,
     assert nodes_of(PrefixTrie.build(conversations, shards)) == brute_force(in_order(rows))
 
 
+def test_long_conversations_with_copies_do_not_pile_up_in_one_task(spark, monkeypatch):
+    def noting_sweep(nodes, forest, *arguments):
+        swept.append(largest_group(nodes.select(forest.shard.alias("shard")), ["shard"]))
+        return sweep(nodes, forest, *arguments)
+
+    # Thirty tasks in three families were each tried six times, and the tries part near their end.
+    rng, rows, swept, sweep = random.Random(29), [], [], prefix_trie.subtree_totals
+    for conv_id, (task, attempt) in zip(rng.sample(range(999), 180), product(range(30), range(6))):
+        said = [f"family {task % 3}"] * 3 + [f"task {task}"] * 22 + [f"try {attempt}"] * attempt
+        rows += [(conv_id, turn, "user", text) for turn, text in enumerate(said)]
+    monkeypatch.setattr(prefix_trie, "subtree_totals", noting_sweep)
+    trie = PrefixTrie.build(frame(spark, SCHEMA, rows), Shards(n_nodes=15, crown_nodes=16))
+    assert nodes_of(trie) == brute_force(in_order(rows))
+    assert len(swept) == 4 and max(swept) <= 16
+
+
 def test_a_worked_example_with_a_conversation_that_has_no_turns(spark):
     said = {1: ["good day", "how are you"], 2: ["good day", "bye"], 3: ["good day"]}
     rows = [(key, n, "user", text) for key, texts in said.items() for n, text in enumerate(texts)]
