@@ -6,6 +6,7 @@ partitioned by stock stays small however many stocks there are.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import reduce
@@ -50,6 +51,11 @@ class DateAxis:
     def within(self, period: Period | None) -> DateAxis:
         return DateAxis(day for day in self.days if not period or period.begin <= day <= period.end)
 
+    def leading_up_to(self, wanted: DateAxis, n_dates: int) -> DateAxis:
+        """The ``wanted`` dates of this axis, each with the ``n_dates`` before it."""
+        ends = (bisect_right(self.days, day) for day in wanted.days)
+        return DateAxis(day for end in ends for day in self.days[max(end - 1 - n_dates, 0) : end])
+
     def months(self) -> list[Period]:
         """The calendar months that have a date on the axis, oldest first."""
         return list(dict.fromkeys(Period.month_of(day) for day in self.days))

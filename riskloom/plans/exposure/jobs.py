@@ -71,8 +71,10 @@ class MarketFactors:
         """The distance from the yearly high, and momentum, volatility and turnover."""
         market = self._with_history(source, period)
         dates, n_stocks = dates_and_stocks(market.quotes)
-        rows = factors.technical_factors(market.trading_panel(dates), self.horizons)
-        return FactorPanel(rows.where(period.covers()), self._wanted(dates, period), n_stocks)
+        wanted = self._wanted(dates, period)
+        in_windows = dates.leading_up_to(wanted, max([factors.YEAR, *self.horizons]))
+        rows = factors.technical_factors(market.trading_panel(in_windows), self.horizons)
+        return FactorPanel(rows.where(wanted.contains("date")), wanted, n_stocks)
 
     def value(self, source: Source, period: Period) -> FactorPanel:
         """Earnings, book and sales yield."""

@@ -14,7 +14,7 @@ from riskloom.plans.allocation.analysis import (
     INDUSTRY_DETAIL,
     IndustryAnalysis,
 )
-from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE
+from riskloom.plans.exposure.jobs import BASIC, STYLE, TECHNICAL, VALUE, MarketFactors
 from riskloom.plans.exposure.prepared import roll_technical_exposures
 from riskloom.plans.market import factors
 from riskloom.plans.market.panels import Market
@@ -293,6 +293,19 @@ def test_a_corrected_quote_reaches_through_its_fill_and_one_year_of_dates(raw, s
         assert corrected() == []
 
 
+def test_dates_far_apart_are_derived_from_just_their_own_windows(raw):
+    # "b" is suspended when the last date's window begins, and "c" is listed within that window.
+    days = {"a": range(1, 901), "b": [*range(1, 500), *range(700, 901)], "c": range(800, 901)}
+    cells = list(enumerate((x, code) for code in days for x in days[code]))
+    raw.send(QUOTES, (quote(n, *cell, 10.0 + n % 11, 1.0 + n % 5) for n, cell in cells))
+    raw.send(DERIVATIVE_A, (sizes(n, *cell, shares=50.0 + n % 3) for n, cell in cells[::40]))
+    wanted, market = DateAxis(map(day, (5, 300, 880))), Market(raw.feeds)
+    assert len(market.quote_dates.leading_up_to(wanted, factors.YEAR)) == 5 + 244 + 244
+    found = MarketFactors(only_dates=wanted).technical(raw.feeds, Period(day(1), day(900))).rows
+    whole = factors.technical_factors(market.trading_panel()).where(wanted.contains("date"))
+    assert_same_rows(found.toArrow(), whole.toArrow())
+
+
 def test_all_corrections_together_equal_a_fresh_run(feeds, store):
     period = Period(day(1), day(60))
     reruns.run_nightly(feeds.loaded_before(day(30)), store, period.begin, period.end)
