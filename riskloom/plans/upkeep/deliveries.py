@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
+from riskloom.operators.day_sets import DaySets
+from riskloom.operators.latest import without_floods
+from riskloom.operators.sizing import spread
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.arrivals import Arrivals
-from riskloom.sources.feeds import Feeds, current_rows
+from riskloom.sources.feeds import Feeds, current_rows, highest_deliveries
 from riskloom.sources.store import Store
 from riskloom.sources.tables import Table
 
@@ -46,7 +49,7 @@ def take_changes(
     key, deliveries = list(table.key), materialize(arrivals.of(table))
     values = F.struct(*(watched or [name for name in table.columns if name not in key]))
     lowest = deliveries.groupBy(*key).agg(F.min("load_id").alias("lowest_id"))
-    stored = store.read_near(table.numbered, deliveries.select(*key))
+    stored = stored_near(store, table.numbered, deliveries)
     stored = stored.select(*key, F.col("load_id").alias("stored_id"), values.alias("was"))
     changes = materialize(
         current_rows(deliveries, table.numbered)
@@ -65,16 +68,33 @@ def take_changes(
 @scratch_scope()
 def store_deliveries(store: Store, table: Table, deliveries: DataFrame) -> None:
     """Upsert the ``newer_rows`` among the deliveries."""
-    store.upsert(table.numbered, newer_rows(store, table, deliveries))
+    if store.version(table):
+        store.upsert(table.numbered, newer_rows(store, table, deliveries))
+    else:
+        load_deliveries(store, table, deliveries)
+
+
+def load_deliveries(store: Store, table: Table, deliveries: DataFrame) -> None:
+    """Make each key's highest delivery the table's whole content, but for withdrawn ones."""
+    rows, n_rows = _conformed(table, deliveries)
+    store.replace(table.numbered, not_withdrawn(store, table, rows), highest_deliveries, n_rows)
 
 
 def newer_rows(store: Store, table: Table, deliveries: DataFrame) -> DataFrame:
     """Each key's highest delivery, unless it or a higher one is stored, or a higher withdrawal."""
-    rows = current_rows(deliveries, table.numbered)
-    if store.holds(table):
-        rows = materialize(rows)
-        rows = _unless_outranked(rows, store.read_near(table.numbered, rows), table)
-    return not_withdrawn(store, table, rows)
+    rows = highest_deliveries(spread(*_conformed(table, deliveries), *table.key), table.key)
+    for rivals in (table.numbered, withdrawals_of(table)):
+        if store.holds(rivals):
+            near = stored_near(store, rivals, table.conform(deliveries))
+            rows = _unless_outranked(rows, near.hint("merge"), table)
+    return rows
+
+
+def stored_near(store: Store, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows of some keys, among few others: those of the same unit or stock and day."""
+    rows = store.read_near(table, keys)
+    owners = [name for name in ("unit_id", "stk_code") if name in table.key]
+    return DaySets(keys, owners[0]).pick(rows) if owners and "date" in table.key else rows
 
 
 def withdrawals_of(table: Table) -> Table:
@@ -91,6 +111,10 @@ def not_withdrawn(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     return _unless_outranked(rows, store.read_near(ledger, rows), table)
 
 
+def _conformed(table: Table, deliveries: DataFrame) -> tuple[DataFrame, int]:
+    return without_floods(table.numbered.conform(deliveries), table.key, [F.desc("load_id")])
+
+
 def _unless_outranked(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
     rivals = others.select(*table.key, F.col("load_id").alias("_rival"))
     compared = rows.join(rivals, list(table.key), "left")

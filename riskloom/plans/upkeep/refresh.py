@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.period import Day, Period
 from riskloom.plans.common import Units, only_units, read_units
-from riskloom.plans.upkeep.deliveries import not_withdrawn
+from riskloom.plans.upkeep.deliveries import load_deliveries, not_withdrawn
 from riskloom.plans.upkeep.ingestion import ingest_messages, standing_messages
 from riskloom.sources.feeds import Feeds
 from riskloom.sources.messages import UNIT_RECORDS, MessageKind
@@ -23,7 +23,10 @@ def load_whole(feeds: Feeds, store: Store, tables: Iterable[Table]) -> None:
     """Replace each stored table in full with the current rows of its feed or snapshot."""
 
     def load(table: Table) -> None:
-        store.replace(table.numbered, not_withdrawn(store, table, feeds.read(table.numbered)))
+        if table.snapshot:
+            store.replace(table, feeds.read(table))
+        else:
+            load_deliveries(store, table, feeds.deliveries(table))
 
     together(store.spark, (partial(load, table) for table in tables))
 
