@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
 from riskloom.functions.numeric import finite
+from riskloom.operators.day_sets import DaySets
 from riskloom.operators.joins import lookup_join
 from riskloom.period import Period
-from riskloom.plans.common import UnitJob, long_only, read_positions
+from riskloom.plans.common import UnitJob, gather_dates, long_only, read_daily_positions
 from riskloom.plans.exposure.jobs import STYLE, FactorPanel, MarketFactors
 from riskloom.plans.exposure.kernel import by_factor, style_exposures
 from riskloom.scratch import materialize
+from riskloom.sources.feeds import Unsettled, settled_by
 from riskloom.sources.store import Store
 from riskloom.sources.tables import STOCK_DAY, STYLE_FACTORS, UNIT_DAY, Source
 
@@ -31,7 +33,8 @@ def store_and_audit(
     The positions and each panel are derived once, for both purposes.
     """
     factors = factors or MarketFactors()
-    held = materialize(long_only(read_positions(source, period)))
+    held = materialize(long_only(read_daily_positions(source, period)[0]))
+    daily, n_positions = gather_dates(held)
 
     def audited(job: UnitJob, exposures: DataFrame, panel: DataFrame) -> DataFrame:
         store.upsert(job.table, exposures)
@@ -42,11 +45,12 @@ def store_and_audit(
         names = [name for name in job.table.columns if name not in UNIT_DAY]
         panel = derive(source, period)
         panel = replace(panel, rows=materialize(panel.rows.select(*STOCK_DAY, *names)))
-        return audited(job, factors.exposures(held, panel, names), panel.rows)
+        return audited(job, factors.exposures(daily, panel, names, n_positions), panel.rows)
 
     def supplied() -> DataFrame:
-        scores = materialize(source.read(STYLE_FACTORS, period).where(F.isnotnull("size")))
-        return audited(STYLE, style_exposures(held, scores), scores)
+        scores = settled_by(Unsettled(source).read(STYLE_FACTORS, period), STYLE_FACTORS, STOCK_DAY)
+        scores = materialize(scores.where(F.isnotnull("size")))
+        return audited(STYLE, style_exposures(daily, scores, n_positions=n_positions), scores)
 
     jobs = zip(factors.jobs(), (factors.basic, factors.technical, factors.value), strict=True)
     audits = [*(partial(clipped, *pair) for pair in jobs), supplied]
@@ -62,9 +66,11 @@ def explain_zeros(stored: DataFrame, positions: DataFrame, panel: DataFrame) ->
     factors = [name for name in stored.columns if name not in UNIT_DAY]
     zeros = by_factor(stored).where(F.abs("exposure") < _ZERO)
     wanted = zeros.groupBy(*UNIT_DAY).agg(F.collect_list("factor").alias("factors"))
-    held = lookup_join(long_only(positions), wanted, UNIT_DAY)
+    # Zeros are rare, so the positions and stocks behind them are picked out before any shuffle.
+    behind = DaySets(zeros, "unit_id").pick(long_only(positions))
+    held = lookup_join(behind, wanted, UNIT_DAY)
     known = F.array(*(F.when(finite(name).isNotNull(), name) for name in factors)).alias("known")
-    stocks = panel.select(*STOCK_DAY, known).hint("merge")
+    stocks = DaySets(behind, "stk_code").pick(panel).select(*STOCK_DAY, known).hint("merge")
     rows = lookup_join(held, stocks, STOCK_DAY, "left").withColumn("factor", F.explode("factors"))
     weight = F.when(F.array_contains("known", F.col("factor")), F.col("weight"))
     return rows.groupBy(*UNIT_DAY, "factor").agg(
