@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from riskloom.period import Period
 from riskloom.plans.exposure.jobs import STYLE
-from riskloom.plans.upkeep.deliveries import newer_rows, store_deliveries, withdrawals_of
+from riskloom.plans.upkeep.deliveries import (
+    newer_rows,
+    not_withdrawn,
+    store_deliveries,
+    stored_near,
+    withdrawals_of,
+)
 from riskloom.plans.upkeep.reruns import recompute
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.feeds import current_rows
@@ -29,8 +35,13 @@ def receive_positions(store: Store, deliveries: DataFrame, period: Period | None
 
     Results are redone where a position changed, within ``period`` if one is given.
     """
-    newer = materialize(newer_rows(store, HOLDINGS, deliveries))
-    _change_positions(store, newer, newer, period)
+    if store.version(HOLDINGS):
+        newer = materialize(newer_rows(store, HOLDINGS, deliveries))
+        if _note_stale(store, newer):
+            store.upsert(HOLDINGS.numbered, newer)
+    elif _note_stale(store, not_withdrawn(store, HOLDINGS, HOLDINGS.numbered.conform(deliveries))):
+        store_deliveries(store, HOLDINGS, deliveries)
+    _redo_stale(store, period)
 
 
 @scratch_scope()
@@ -44,17 +55,22 @@ def withdraw(store: Store, withdrawals: DataFrame, period: Period | None = None)
     latest = materialize(current_rows(withdrawals, WITHDRAWALS))
     store_deliveries(store, WITHDRAWALS, latest)
     orders = latest.withColumnRenamed("load_id", "withdrawn_by")
-    matched = store.read_near(HOLDINGS.numbered, latest).join(orders, list(HOLDINGS.key))
+    matched = stored_near(store, HOLDINGS.numbered, latest).join(orders, list(HOLDINGS.key))
     gone = materialize(matched.where("load_id IS NULL OR load_id < withdrawn_by"))
-    _change_positions(store, gone, gone.limit(0), period)
+    if _note_stale(store, gone):
+        store.upsert(HOLDINGS.numbered, gone.limit(0), retract=gone)
+    _redo_stale(store, period)
 
 
-def _change_positions(
-    store: Store, keys: DataFrame, successors: DataFrame, period: Period | None
-) -> None:
-    if not keys.isEmpty():
-        store.upsert(STALE_RESULTS, keys.select(*UNIT_DAY).distinct())
-        store.upsert(HOLDINGS.numbered, successors, retract=keys)
+def _note_stale(store: Store, changing: DataFrame) -> bool:
+    """Note the units and dates of positions that are about to change. False if there are none."""
+    if changing.isEmpty():
+        return False
+    store.upsert(STALE_RESULTS, changing.select(*UNIT_DAY).distinct())
+    return True
+
+
+def _redo_stale(store: Store, period: Period | None) -> None:
     stale = store.read(STALE_RESULTS, period)
     first, last = stale.agg(F.min("date"), F.max("date")).first()
     if first:
