@@ -95,7 +95,8 @@ def stored_style_exposure(
 ) -> DataFrame:
     """The ten style exposures from bucketed positions and scores, which join without a shuffle."""
     feeds, period = Feeds(spark, data_dir), Period.parse(begin, end)
-    n_buckets = buckets_for(largest_group(feeds.deliveries(HOLDINGS), ["date"]))
+    delivered = feeds.deliveries(HOLDINGS).where(period.covers())
+    n_buckets = buckets_for(largest_group(delivered, ["date"]), len(DateAxis.of(delivered)))
     panels = PanelStore(spark, scratch_path(spark, "panels"), n_buckets)
     prepared.store_style_inputs(feeds, panels, period)
     return prepared.bucketed_style_exposures(panels, period)

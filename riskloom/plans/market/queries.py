@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.numeric import reciprocal
-from riskloom.operators.panel import count_stocks
+from riskloom.operators.panel import count_stocks, dates_and_stocks
 from riskloom.operators.winsorize import clip_steps
 from riskloom.period import Day
 from riskloom.plans.allocation.industries import Industries
@@ -167,7 +167,8 @@ def roll_technical_factors(
 def join_stored_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote, valuation and style scores of each stock and date, paired from bucketed copies."""
     feeds = Feeds(spark, data_dir)
-    n_buckets = buckets_for(count_stocks(feeds.read(QUOTES)))
+    dates, n_stocks = dates_and_stocks(feeds.read(QUOTES))
+    n_buckets = buckets_for(n_stocks, len(dates))
     panels = PanelStore(spark, scratch_path(spark, "panels"), n_buckets)
     store_panels(feeds, panels)
     return paired_panels(panels)

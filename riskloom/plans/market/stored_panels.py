@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import together
 from riskloom.period import Period
 from riskloom.plans.market.panels import Market
+from riskloom.sources.feeds import Unsettled, settled_by
 from riskloom.sources.panel_store import PanelStore
 from riskloom.sources.tables import (
     DERIVATIVE_A,
@@ -29,8 +30,11 @@ PANELS = {"has_quote": QUOTES, "has_derivative": DERIVATIVES, "has_style": STYLE
 
 def store_panels(source: Source, panels: PanelStore, period: Period | None = None) -> None:
     """Store the three panels, unfilled and unclipped: whole, or just their rows of ``period``."""
-    market = Market(source, period)
-    contents = (market.quotes, market.derivatives, source.read(STYLE_FACTORS, period))
+    quotes, scores = (
+        settled_by(Unsettled(source).read(table, period), table, STOCK_DAY)
+        for table in (QUOTES, STYLE_FACTORS)
+    )
+    contents = (quotes, Market(source, period).derivatives, scores)
     pairs = zip(PANELS.values(), contents, strict=True)
     together(panels.spark, (partial(panels.write, table, rows, period) for table, rows in pairs))
 

@@ -18,13 +18,14 @@ from riskloom.sources.store import checked_keys
 from riskloom.sources.tables import STOCK_DAY, Table
 
 _MONTHS = "_months.json"
-# So many rows a day give a bucket about half a million a month.
-_DAILY_BUCKET_ROWS, _FEWEST_BUCKETS = 25_000, 8
+# One task pairs a bucket over all its months, so that is what its rows are bounded for.
+_BUCKET_ROWS, _FEWEST_BUCKETS = 500_000, 8
+_TWO_YEARS = 500
 
 
-def buckets_for(rows_per_date: int) -> int:
-    """A number of buckets that suits the largest panel of a folder."""
-    return max(math.ceil(rows_per_date / _DAILY_BUCKET_ROWS), _FEWEST_BUCKETS)
+def buckets_for(rows_per_date: int, n_dates: int = _TWO_YEARS) -> int:
+    """A number of buckets that suits a folder's largest panel, if ``n_dates`` are read at once."""
+    return max(math.ceil(rows_per_date * n_dates / _BUCKET_ROWS), _FEWEST_BUCKETS)
 
 
 class PanelStore:
@@ -85,7 +86,7 @@ class PanelStore:
     def _insert(self, table: Table, rows: DataFrame, draft: Folder) -> None:
         # Spark's own choice of bucket, so that one task writes a bucket's month, as one file.
         bucket = F.pmod(F.hash(*STOCK_DAY), F.lit(self.n_buckets))
-        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.n_buckets)
         monthly = rows.withColumn("month", F.substring(F.col("date").cast("string"), 1, 7))
         monthly.repartition(n_tasks, "month", bucket).write.insertInto(self._declare(table, draft))
 
