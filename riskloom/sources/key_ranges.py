@@ -50,9 +50,10 @@ def extents_by_part(
 ) -> dict[str, Extent]:
     """The extent of ``keys`` in each partition, fine enough to tell its files apart."""
     values = keys.select(part.alias("_part"), *(_comparable(keys, name) for name in columns))
-    bounds = (F.array(F.min(name), F.max(name)) for name in columns)
+    bounds = (_bounds(keys, name) for name in columns)
     extents, cuts = {}, {name: {} for name in columns}
-    for name, n_rows, *described in values.groupBy("_part").agg(F.count("*"), *bounds).collect():
+    parts = keys.withColumn("_part", part).groupBy("_part").agg(F.count("*"), *bounds)
+    for name, n_rows, *described in parts.collect():
         spans = ([] if low is None else [(low, high)] for low, high in described)
         extents[name] = Extent(dict(zip(columns, spans, strict=True)), n_rows)
         files = files_of(name)
@@ -90,8 +91,8 @@ def cuts_up_to(value: Column, part: Column, cuts: Cuts, sql_type: str) -> Column
 
 def describe_files(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, Ranges]]:
     """The number of rows and the ranges of each file that ``rows`` is a scan of."""
-    values = rows.select("_metadata.file_path", *(_comparable(rows, name) for name in columns))
-    bounds = (F.array(F.min(name), F.max(name)) for name in columns)
+    values = rows.select("_metadata.file_path", *columns)
+    bounds = (_bounds(rows, name) for name in columns)
     files = values.groupBy("file_path").agg(F.count("*"), *bounds).collect()
     return {path: (n, dict(zip(columns, ranges, strict=True))) for path, n, *ranges in files}
 
@@ -121,6 +122,15 @@ def _overlap(spans: Sequence[tuple[Value, Value]], low: Value, high: Value) -> b
     return first < len(spans) and spans[first][0] <= high
 
 
+def _bounds(rows: DataFrame, name: str) -> Column:
+    """Aggregate: a column's lowest and highest ``Value``."""
+    if dict(rows.dtypes)[name] != "date":
+        return F.array(F.min(name), F.max(name))
+    # A group has few dates. Spelling out each row's would have Spark sort all the rows.
+    days = F.collect_set(name).cast("array<string>")
+    return F.array(F.array_min(days), F.array_max(days))
+
+
 def _comparable(rows: DataFrame, name: str) -> Column:
     is_whole = dict(rows.dtypes)[name] in ("tinyint", "smallint", "int", "bigint")
     return F.col(name) if is_whole else F.col(name).cast("string").alias(name)
