@@ -23,20 +23,29 @@ _BATCH_LOSSES = 1 << 19
 Block = tuple[np.ndarray, ...]
 
 
-def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def partial_losses(
+    batches: Iterator[pa.RecordBatch], one_in: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """Add up neighbouring rows of one ``unit_id`` to rows of ``PARTIAL_LOSSES``.
 
     An input row is one stock of a unit, with its ``returns`` on the whole date axis, and with the
     ``days`` on which it is held. Each has a ``date``, a ``weight``, and ``n`` scenarios that end
     before position ``stop`` of the axis. Missing weights and returns count as 0.
+
+    With ``one_in``, rows must be sorted by unit, and say whether it ``is_split`` over tasks. Losses
+    to which nothing can be added any more are then cut to the worst one in so many.
     """
     blocks, n_losses = [], 0
     for batch in batches:
         units = batch["unit_id"].to_numpy()
         ends = [*(np.flatnonzero(units[1:] != units[:-1]) + 1).tolist(), len(units)]
         for start, end in zip([0, *ends], ends, strict=False):
+            # A unit at either end of a batch may go on in the neighbouring one.
+            is_whole = 0 < start and end < len(units) and end - start <= _BLOCK_STOCKS
+            is_final = one_in and is_whole and not batch["is_split"][start].as_py()
             for first in range(start, end, _BLOCK_STOCKS):
-                for block in _replay(batch[first : min(first + _BLOCK_STOCKS, end)]):
+                stocks = batch[first : min(first + _BLOCK_STOCKS, end)]
+                for block in _replay(stocks, one_in if is_final else None):
                     blocks.append(block)
                     if (n_losses := n_losses + len(block[3])) >= _BATCH_LOSSES:
                         yield _to_batch(blocks)
@@ -45,7 +54,7 @@ def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _to_batch(blocks)
 
 
-def _replay(stocks: pa.RecordBatch) -> Iterator[Block]:
+def _replay(stocks: pa.RecordBatch, one_in: int | None) -> Iterator[Block]:
     held, histories = stocks["days"].flatten(), stocks["returns"]
     stock_of = np.repeat(np.arange(len(stocks)), stocks["days"].value_lengths().to_numpy())
     weights = held.field("weight").fill_null(0.0).to_numpy()
@@ -74,7 +83,12 @@ def _replay(stocks: pa.RecordBatch) -> Iterator[Block]:
         in_window = (start[:, None] <= columns) & (columns < stop[:, None])
         unpriced = (np.abs(books) * (n_known[:, stop] == n_known[:, start]).T).sum(axis=1)
         unit = np.full(len(stop), stocks["unit_id"][0].as_py(), np.int64)
-        yield days[own], unit, counts[own], losses[in_window], unpriced
+        n_kept, kept = counts[own], in_window
+        if one_in:
+            losses = np.sort(np.where(in_window, losses, -np.inf))[:, ::-1]
+            n_kept = np.ceil(counts[own] / one_in).astype(counts.dtype)
+            kept = np.arange(len(columns)) < n_kept[:, None]
+        yield days[own], unit, n_kept, losses[kept], unpriced
 
 
 def _to_batch(blocks: list[Block]) -> pa.RecordBatch:

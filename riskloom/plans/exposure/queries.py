@@ -22,7 +22,7 @@ from riskloom.plans.market import research
 from riskloom.plans.market.factors import YEAR
 from riskloom.plans.market.panels import Market
 from riskloom.scratch import materialize, scratch_path
-from riskloom.sources.feeds import Feeds
+from riskloom.sources.feeds import Feeds, Unsettled, settled_by
 from riskloom.sources.messages import DIVIDENDS, FORECASTS
 from riskloom.sources.panel_store import PanelStore, buckets_for
 from riskloom.sources.tables import (
@@ -181,7 +181,8 @@ def unit_var_backtest(
 ) -> DataFrame:
     """Whether each portfolio's value at risk holds: about one day in twenty should lose more."""
     feeds = Feeds(spark, data_dir)
-    positions, market = feeds.read(HOLDINGS), Market(feeds)
+    held = settled_by(Unsettled(feeds).read(HOLDINGS), HOLDINGS, ["unit_id", "stk_code"])
+    positions, market = materialize(held.drop("mv")), Market(feeds)
     limits = risk.value_at_risk(positions, market, n_scenarios, one_in)
     return risk.backtest(limits, positions, market)
 
