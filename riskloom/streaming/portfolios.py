@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.concurrency import together
-from riskloom.operators.joins import lookup_join
-from riskloom.operators.panel import DateAxis
+from riskloom.operators.day_sets import DaySets
+from riskloom.operators.panel import DateAxis, count_stocks
 from riskloom.plans.allocation.industries import (
     CONCENTRATION_RATIOS,
     Industries,
     concentration,
     level_one_weights,
 )
+from riskloom.plans.common import gather_dates
 from riskloom.plans.exposure.kernel import style_exposures
 from riskloom.scratch import materialize, scratch_scope
-from riskloom.sources.feeds import current_rows
+from riskloom.sources.feeds import current_rows, settled_by
 from riskloom.sources.store import Store
 from riskloom.sources.tables import (
     HOLDINGS,
@@ -54,7 +55,8 @@ def keep_industry_concentration(
         store.append(journal, batch)
         touched = materialize(batch.select(*UNIT_DAY).distinct())
         dates = DateAxis.of(touched)
-        positions = _positions_of(touched, store.read_around(journal, touched))
+        deliveries = DaySets(touched, "unit_id").pick(store.read_around(journal, touched))
+        positions = current_rows(deliveries, HOLDINGS)
         weights = level_one_weights(Industries.of(memberships, dates).classify(positions))
         store.upsert(LIVE_CONCENTRATION, concentration(weights, UNIT_DAY))
 
@@ -86,16 +88,14 @@ def keep_style_exposure(
             ],
         )
         all_holdings = store.read_around(holdings_journal, dates)
-        rescored = new_scores.select(*STOCK_DAY).distinct()
-        affected = new_holdings.union(lookup_join(all_holdings, rescored, STOCK_DAY, "left_semi"))
+        affected = new_holdings.union(DaySets(new_scores, "stk_code").pick(all_holdings))
         touched = materialize(affected.select(*UNIT_DAY).distinct())
-        all_scores = current_rows(store.read_around(scores_journal, dates), STYLE_FACTORS)
-        exposures = style_exposures(_positions_of(touched, all_holdings), all_scores)
+        deliveries = DaySets(touched, "unit_id").pick(all_holdings)
+        held, n_positions = gather_dates(HOLDINGS.numbered.conform(deliveries))
+        all_scores = STYLE_FACTORS.numbered.conform(store.read_around(scores_journal, dates))
+        current = settled_by(all_scores, STYLE_FACTORS, STOCK_DAY)
+        exposures = style_exposures(held, current, count_stocks(all_scores), n_positions)
         store.upsert(LIVE_STYLE_EXPOSURE, exposures, retract=touched)
 
     both = holdings.unionByName(scores, allowMissingColumns=True)
     return start(both.writeStream.foreachBatch(apply), store, name, every)
-
-
-def _positions_of(unit_days: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return current_rows(lookup_join(deliveries, unit_days, UNIT_DAY, "left_semi"), HOLDINGS)
