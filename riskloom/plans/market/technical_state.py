@@ -12,7 +12,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import array_of
 from riskloom.functions.numeric import finite, ratio, relative_change
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.latest import without_floods
 from riskloom.operators.panel import DateAxis
+from riskloom.operators.sizing import spread
 from riskloom.period import Period
 from riskloom.plans.market.factors import HORIZONS, YEAR, technical_names
 from riskloom.plans.market.panels import HK_STAND_INS
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.arrivals import Arrivals
-from riskloom.sources.feeds import Feeds, current_rows
+from riskloom.sources.feeds import Feeds, highest_deliveries
 from riskloom.sources.store import Store
 from riskloom.sources.tables import DERIVATIVE_A, DERIVATIVE_HK, QUOTES, Table, doubles
 
@@ -75,7 +77,8 @@ def roll_forward(feeds: Feeds, store: Store) -> None:
 
     axis = recent_dates(state, news)
     horizon = axis.days[0] if len(axis) == _DATES_NEEDED else None
-    store.replace(TECHNICAL_STATE, _merged(state, news, horizon))
+    both = state.select(*news.columns).union(news)
+    store.replace(TECHNICAL_STATE, both, partial(_merged, horizon=horizon))
     if axis:
         factors = latest_factors(store.read(TECHNICAL_STATE), axis)
         store.upsert(ROLLED_FACTORS, factors.withColumn("run_no", F.lit(arrivals.run_no - 1)))
@@ -110,20 +113,25 @@ def latest_factors(state: DataFrame, axis: DateAxis, since: date | None = None)
 
 def _series(deliveries: Callable[[Table], DataFrame]) -> DataFrame:
     """Per stock, ``quotes`` and ``shares`` in any order. Once settled, the calendar bounds them."""
-    quotes, a, hk = (current_rows(deliveries(feed), feed.numbered) for feed in _FEEDS)
 
-    def shares(rows: DataFrame, in_a: bool, column: str) -> DataFrame:
-        entry = f"struct(date, {in_a} AS in_a, load_id, {column} AS free_share)"
-        return rows.selectExpr("stk_code", "NULL", entry)
+    def delivered(feed: Table, *columns: str) -> DataFrame:
+        rows = feed.numbered.conform(deliveries(feed))
+        return rows.selectExpr("stk_code", "date", "load_id", *columns)
 
-    entry = "struct(date, load_id, adj_close, vol)"
-    entries = [
-        quotes.selectExpr("stk_code", f"{entry} AS quotes", "NULL AS shares"),
-        shares(a, True, "free_share"),
-        shares(hk, False, HK_STAND_INS["free_share"]),
+    feeds = [
+        delivered(QUOTES, "adj_close", "vol"),
+        delivered(DERIVATIVE_A, "true AS in_a", "free_share"),
+        delivered(DERIVATIVE_HK, "false AS in_a", f"{HK_STAND_INS['free_share']} AS free_share"),
     ]
-    stocks = reduce(DataFrame.union, entries).groupBy("stk_code")
-    return stocks.agg(*(F.collect_list(series).alias(series) for series in _MEASURES))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+    key = ["stk_code", "date", "in_a"]
+    by_stock = spread(*without_floods(rows, key, [F.desc("load_id")]), "stk_code")
+    quotes = "IF(in_a IS NULL, struct(date, load_id, adj_close, vol), NULL)"
+    shares = "IF(in_a IS NULL, NULL, struct(date, in_a, load_id, free_share))"
+    stocks = highest_deliveries(by_stock, key).groupBy("stk_code")
+    return stocks.agg(
+        F.expr(f"collect_list({quotes}) AS quotes"), F.expr(f"collect_list({shares}) AS shares")
+    )
 
 
 def _reaching_back(state: DataFrame, news: DataFrame) -> DataFrame:
@@ -134,9 +142,10 @@ def _reaching_back(state: DataFrame, news: DataFrame) -> DataFrame:
     return news.join(state.drop(*_MEASURES), "stk_code").where(in_pruned_part).select("stk_code")
 
 
-def _merged(state: DataFrame, news: DataFrame, horizon: date | None) -> DataFrame:
-    both = state.select(*news.columns).union(news).groupBy("stk_code")
-    rows = both.agg(*(F.flatten(F.collect_list(series)).alias(series) for series in _MEASURES))
+def _merged(both: DataFrame, key: list[str], horizon: date | None) -> DataFrame:
+    """Each stock's new state, from its rows of saved and of new deliveries."""
+    stocks = both.groupBy(*key)
+    rows = stocks.agg(*(F.flatten(F.collect_list(series)).alias(series) for series in _MEASURES))
     rows = rows.withColumn("horizon", F.lit(horizon).cast("date"))
     for series, measures in _MEASURES.items():
         first_of_date = f"(entry, n) -> n = 0 OR entry.date <> get({series}, n - 1).date"
