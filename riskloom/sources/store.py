@@ -385,7 +385,8 @@ class Store:
     ) -> None:
         """Write each task's rows in key order, and enter the new files in the manifest."""
         writer = rows.sortWithinPartitions(*levels, *table.file_order).write.partitionBy(*levels)
-        writer.option("maxRecordsPerFile", self.file_rows).mode("append").parquet(draft.path)
+        writer = writer.option("maxRecordsPerFile", self.file_rows).mode("append")
+        writer.parquet(draft.path, compression="zstd")
 
         n_files = Counter(folder for folder, _ in draft.find("part=*/*.parquet"))
         ranged = []
