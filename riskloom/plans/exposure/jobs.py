@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.operators.panel import DateAxis, align, count_stocks, dates_and_stocks
+from riskloom.functions.literals import quoted
+from riskloom.operators.panel import DateAxis, count_stocks, dates_and_stocks, first_dates
 from riskloom.operators.winsorize import DEFAULT_WIDTHS, ClipWidths
 from riskloom.period import Period
 from riskloom.plans.common import UnitJob, Units, read_daily_positions
@@ -17,6 +19,8 @@ from riskloom.plans.market import factors
 from riskloom.plans.market.panels import HK_STAND_INS, Market, trading_days
 from riskloom.sources.feeds import Unsettled, settled_by
 from riskloom.sources.tables import (
+    DERIVATIVE_A,
+    DERIVATIVE_HK,
     STOCK_DAY,
     STOCK_MASTER,
     STYLE_FACTORS,
@@ -59,13 +63,15 @@ class MarketFactors:
 
     def basic(self, source: Source, period: Period) -> FactorPanel:
         """Market value, floating value and listing age, and their logarithms."""
-        market = Market(source, period.with_lookback(days=SIZE_LOOKBACK_DAYS), self.stand_ins)
+        seen = period.with_lookback(days=SIZE_LOOKBACK_DAYS)
+        market = Market(source, seen, self.stand_ins)
         dates, n_stocks = dates_and_stocks(*market.derivative_tables)
         dates = self._wanted(dates, period)
         calendar = self._wanted(trading_days(source, period), period)
         stock_master = source.read(STOCK_MASTER)
         sizes = factors.size_factors(market.derivative_panel(SIZE_MEASURES, dates))
-        rows = align(sizes, factors.listing_ages(stock_master, calendar), "full")
+        sent = (Unsettled(source).read(table, seen) for table in (DERIVATIVE_A, DERIVATIVE_HK))
+        rows = factors.with_listing_ages(sizes, dates, first_dates(*sent), stock_master, calendar)
         n_stocks += count_stocks(stock_master)
         return FactorPanel(rows, DateAxis(dates.days + calendar.days), n_stocks)
 
@@ -144,5 +150,14 @@ EXPOSURE_JOBS = (BASIC, TECHNICAL, VALUE, STYLE)
 
 
 def side_by_side(results: Iterable[DataFrame]) -> DataFrame:
-    """One row per date and unit found in any result; one that lacks the row gives nulls."""
-    return reduce(lambda left, right: left.join(right, list(UNIT_DAY), "full"), results)
+    """One row per date and unit found in any result; one that lacks the row gives nulls.
+
+    Each result has a date and unit at most once, and a null one matches no other. Every value is
+    shuffled once, where a chain of outer joins would move the ever wider rows at each link.
+    """
+    has_null = F.isnull("date") | F.isnull("unit_id")
+    marked = (rows.withColumn("_apart", F.when(has_null, n)) for n, rows in enumerate(results))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    key = [*UNIT_DAY, "_apart"]
+    values = (F.max(quoted(name)).alias(name) for name in rows.columns if name not in key)
+    return rows.repartition(*UNIT_DAY).groupBy(*key).agg(*values).drop("_apart")
