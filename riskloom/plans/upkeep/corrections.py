@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import together
+from riskloom.operators.day_sets import DaySets
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.panel import DateAxis, fill_forward
+from riskloom.operators.sizing import counted_lookup, spread
 from riskloom.period import Day, Period
 from riskloom.plans.exposure.jobs import (
     BASIC,
@@ -28,7 +30,7 @@ from riskloom.plans.exposure.jobs import (
     MarketFactors,
 )
 from riskloom.plans.market.factors import YIELDS
-from riskloom.plans.market.panels import merge_markets
+from riskloom.plans.market.panels import merge_markets, stack_markets
 from riskloom.plans.upkeep.deliveries import store_deliveries, take_in
 from riskloom.scratch import materialize, scratch_scope
 from riskloom.sources.arrivals import Arrivals
@@ -69,18 +71,22 @@ def apply_market_corrections(
 
     def take(feed: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
         new = materialize(arrivals.of(feed))
-        earlier = _blurred(store.read(feed.numbered, history), new, feed)
+        cells, before = DaySets(new, "stk_code"), store.read(feed.numbered, history)
         store_deliveries(store, feed, new)
-        return new.where(history.covers()).select("stk_code"), earlier, store.read(feed, history)
+        after = store.read(feed, history)
+        unknown = _blurred(cells.pick(before), new, feed).withColumn("is_new", F.lit(False))
+        changes = unknown.unionByName(cells.pick(after).withColumn("is_new", F.lit(True)))
+        return before, materialize(changes), after
 
-    codes, before, after = zip(*together(store.spark, (partial(take, feed) for feed in _FEEDS)))
-    stocks = materialize(reduce(DataFrame.union, codes).distinct())
+    before, changes, after = zip(*together(store.spark, (partial(take, feed) for feed in _FEEDS)))
+    codes = reduce(DataFrame.union, (rows.select("stk_code") for rows in changes))
+    stocks = counted_lookup(materialize(codes.distinct()))
 
     def restate(name: str) -> DateAxis:
         measures, lookback = _INPUTS[name]
         seen = period.with_lookback(**lookback).covers()
-        old, new = ([rows.where(seen) for rows in side] for side in (before, after))
-        dates = _affected_dates(old, new, stocks, measures, period, factors)
+        states = ([rows.where(seen) for rows in state] for state in (before, changes, after))
+        dates = _affected_dates(*states, stocks, measures, period, factors)
         if dates:
             [job] = (j for j in replace(factors, only_dates=dates).jobs() if j.table.name == name)
             outdated = store.read(job.table, period).where(dates.contains("date"))
@@ -93,30 +99,42 @@ def apply_market_corrections(
 
 
 def _blurred(stored: DataFrame, new: DataFrame, feed: Table) -> DataFrame:
-    """The stored rows, with NaN, which equals no stored value, in those that are new deliveries."""
-    marks = new.select(*STOCK_DAY, "load_id").distinct().withColumn("unknown", F.lit(math.nan))
-    measures = {name: F.coalesce("unknown", name) for name in feed.columns if name not in STOCK_DAY}
-    marked = stored.join(marks, [*STOCK_DAY, "load_id"], "left")
+    """The stored rows that are new deliveries, filled with NaN, which equals no stored value."""
+    measures = {name: F.lit(math.nan) for name in feed.columns if name not in STOCK_DAY}
+    marked = stored.join(new, [*STOCK_DAY, "load_id"], "left_semi")
     return marked.withColumns(measures).select(*feed.columns)
 
 
 def _affected_dates(
     before: Sequence[DataFrame],
+    changes: Sequence[DataFrame],
     after: Sequence[DataFrame],
     stocks: DataFrame,
     measures: Sequence[str],
     period: Period,
     factors: MarketFactors,
 ) -> DateAxis:
-    """The period's dates on which any filled measure differs. A missing value equals null."""
+    """The period's dates on which any filled measure differs. A missing value equals null.
+
+    A row from ``before`` is shuffled once, and stands in both the old and the new state unless
+    one of the ``changes`` takes its place in the state that ``is_new`` names.
+    """
     axis, earlier = DateAxis.of(*after).within(period), {name: f"{name}_was" for name in measures}
 
-    def observations(tables: Sequence[DataFrame]) -> DataFrame:
-        touched = (lookup_join(rows, stocks, ["stk_code"], "left_semi") for rows in tables)
-        return merge_markets(*touched, factors.stand_ins).select(*STOCK_DAY, *measures)
+    def versions(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        touched = lookup_join(stored, stocks, ["stk_code"], "left_semi")
+        return touched.unionByName(changed, allowMissingColumns=True)
+
+    def standing(name: str, is_new: bool) -> Column:
+        precedence = F.expr("2 * int(in_a) + int(is_new IS NOT NULL)")
+        return F.max_by(name, F.when(F.nvl("is_new", F.lit(is_new)) == is_new, precedence))
 
-    old, new = observations(before).withColumnsRenamed(earlier), observations(after)
-    both = old.unionByName(new, allowMissingColumns=True)
+    rows = stack_markets(*map(versions, before, changes), factors.stand_ins, "is_new")
+    cells = spread(rows, rows.count(), "stk_code").groupBy(*STOCK_DAY)
+    both = cells.agg(
+        *(standing(name, True).alias(name) for name in measures),
+        *(standing(name, False).alias(was) for name, was in earlier.items()),
+    )
     filled = fill_forward(both, axis, [*measures, *earlier.values()])
     differs = F.expr(" OR ".join(f"NOT {name} <=> {was}" for name, was in earlier.items()))
     affected = DateAxis.of(filled.where(differs)).days
