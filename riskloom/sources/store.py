@@ -50,7 +50,7 @@ _UNPARTITIONED = "all"
 _MANIFEST, _COLUMNS, _RANGES = "_manifest.json", "_columns.json", "_ranges.json"
 # So many appended segments of one generation are merged into one of the next.
 _MERGE_WIDTH = 8
-# The most rows of a partition that one task sorts. Tasks are sized for this share of that.
+# The most rows that one task sorts. Tasks are sized for this share of that.
 _TASK_ROWS, _TASK_FILL = 4_000_000, 1 / 4
 # New dates get files of their own if they fill at least this share of one.
 _LEAST_FILL = 1 / 16
@@ -343,7 +343,8 @@ class Store:
             rows, runs = rows.withColumn("run", run), ["run"]
         folders = [*_part_columns(table), *runs]
         order = [*folders, *table.file_order]
-        if max(sizes) > _TASK_ROWS:
+        # A hash may send any number of partitions to one task, so all together have to fit it.
+        if sum(sizes) > _TASK_ROWS:
             rows = rows.repartitionByRange(self._n_tasks(sum(sizes), len(sizes)), *order)
         elif folders:
             rows = rows.repartition(self._n_tasks(sum(sizes), len(sizes)), *folders)
